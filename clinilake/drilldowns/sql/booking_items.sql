@@ -1,0 +1,2 @@
+SELECT appointment_id, prescription_id, item_id, medication_id, price
+FROM appointment JOIN prescription_item USING (prescription_id)
