@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from clinilake.functions.dates import month_start, months_apart
 from clinilake.functions.measures import band, group_total, so_far, sums
 from clinilake.operators.ranking import day_percentiles
-from clinilake.plans.dimensions import with_name, with_practice
+from clinilake.plans.dimensions import with_name
 from clinilake.plans.prescriptions import (
     AS_OF,
     claimants,
     dated_payments,
     dated_prescriptions,
     first_payments,
-    naming_a_prescription,
+    prescribing_specialties,
     prescription_costs,
     with_cost_and_paid,
 )
@@ -59,17 +59,13 @@ def allocated_recovery_by_specialty(spark: SparkSession, source: Source) -> Data
     Shares with the same denominator are added as whole numbers and divided only once.
     """
     wh = Warehouse(spark, source)
-    bookings = naming_a_prescription(wh["appointment"])
-    shares = (
-        with_practice(bookings, wh, "specialty_id", how="left")
-        .groupBy("prescription_id", "specialty_id")
-        .agg(F.count("*").alias("own"))
-        .withColumn("sharers", group_total("own", "prescription_id"))
+    shares = prescribing_specialties(wh, "left").withColumn(
+        "sharers", group_total("times", "prescription_id")
     )
     shared = with_cost_and_paid(wh["prescription"], wh).join(shares, "prescription_id", "left")
-    own = F.col("own").cast("decimal(18,0)")
+    own = F.col("times").cast("decimal(18,0)")
     return (
-        with_name(shared.fillna(1, ["own", "sharers"]), wh, "specialty", "left")
+        with_name(shared.fillna(1, ["times", "sharers"]), wh, "specialty", "left")
         .groupBy("specialty_name", "sharers")
         .agg(F.sum(own * F.col("cost")).alias("cost"), F.sum(own * F.col("paid")).alias("paid"))
         .groupBy("specialty_name")

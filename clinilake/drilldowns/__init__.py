@@ -25,7 +25,6 @@ from clinilake.drilldowns.listings import (
     all_bookings,
     booking_dates,
     booking_facilities,
-    booking_items,
     booking_specialties,
     booking_wait_bands,
     booking_waits,
@@ -40,6 +39,7 @@ from clinilake.drilldowns.listings import (
     prescription_dates,
     prescription_payment_dates,
     prescription_payments,
+    specialty_items,
 )
 from clinilake.drilldowns.money import (
     claims_by_patient,
@@ -57,7 +57,6 @@ __all__ = [
     "all_bookings",
     "booking_dates",
     "booking_facilities",
-    "booking_items",
     "booking_specialties",
     "booking_totals",
     "booking_wait_bands",
@@ -97,6 +96,7 @@ __all__ = [
     "prescription_payments",
     "price_gap_by_prescription",
     "recovery_by_prescription",
+    "specialty_items",
     "staff_directory",
     "status_spellings",
     "statuses_in_use",

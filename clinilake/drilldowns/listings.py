@@ -14,7 +14,12 @@ from clinilake.plans.dimensions import (
     with_name,
     with_specialty_name,
 )
-from clinilake.plans.prescriptions import dated_payments, naming_a_prescription, with_each_payment
+from clinilake.plans.prescriptions import (
+    dated_payments,
+    naming_a_prescription,
+    prescribing_specialties,
+    with_each_payment,
+)
 from clinilake.reports.appointments import wait_band
 from clinilake.sources.warehouse import Source, Warehouse
 
@@ -84,11 +89,15 @@ def booking_wait_bands(spark: SparkSession, source: Source) -> DataFrame:
     return booking_waits(spark, source).withColumn("wait_band", wait_band(F.col("wait_days")))
 
 
-def booking_items(spark: SparkSession, source: Source) -> DataFrame:
-    """Each appointment with every line of its prescription, as the spend reports count them."""
+def specialty_items(spark: SparkSession, source: Source) -> DataFrame:
+    """Each line under every specialty that prescribed it, with the ``times`` it is counted there.
+
+    This is the many-to-many match of bookings and lines behind the spend reports. Repeats are
+    kept as a count, so a prescription with many bookings and many lines does not square.
+    """
     wh = Warehouse(spark, source)
-    pairs = wh["appointment"].join(wh["prescription_item"], "prescription_id")
-    return pairs.select("appointment_id", "prescription_id", "item_id", "medication_id", "price")
+    matched = wh["prescription_item"].join(prescribing_specialties(wh), "prescription_id")
+    return matched.select("item_id", "specialty_id", "medication_id", "price", "times")
 
 
 def prescription_dates(spark: SparkSession, source: Source) -> DataFrame:

@@ -7,7 +7,7 @@ from clinilake.loading.deletes import restricted_deletes
 from clinilake.loading.keys import assign_identity, build_calendar
 from clinilake.loading.load import load_warehouse
 from clinilake.loading.merge import merge_appointments, merge_medication_prices
-from clinilake.loading.snapshot import write_warehouse
+from clinilake.loading.snapshot import import_warehouse, write_warehouse
 from clinilake.loading.summary import refresh_monthly_summary
 
 __all__ = [
@@ -16,6 +16,7 @@ __all__ = [
     "conform_rejects",
     "conform_table",
     "covered_visits_as_of",
+    "import_warehouse",
     "load_warehouse",
     "merge_appointments",
     "merge_medication_prices",

@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinilake.loading.conform import QUARANTINE, conform_columns
 from clinilake.operators.frames import null_cells, union_all
 from clinilake.schema import STORED_TABLES, TABLES
+from clinilake.sources.files import Location
+from clinilake.sources.formats import FORMATS
 from clinilake.sources.scratch import output_folder
+from clinilake.sources.tables import Table
 from clinilake.sources.warehouse import Source, Warehouse, write_tables
 
 
@@ -25,6 +29,27 @@ def write_warehouse(
     return union_all(_describe(written[name], name) for name in STORED_TABLES)
 
 
+def import_warehouse(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Make a warehouse from a database's CSV export, one ``<table>.csv`` file or folder each.
+
+    Columns are taken by position, so the header may use the old system's names. A row with a
+    value that its column cannot hold goes to ``output/quarantine`` as JSON.
+    """
+    typed, rejects = {}, []
+    for name, spec in TABLES.items():
+        path = f"{source}/{name}.csv"
+        if name in STORED_TABLES or Location(spark, path).exists():
+            as_text = ", ".join(f"{column} string" for column in spec.columns)
+            rows = spark.read.load(path, "csv", as_text, **FORMATS["csv"].read_options)
+            typed[name], refused = conform_columns(rows, name)
+            row = F.to_json(F.struct(*spec.columns)).alias("row")
+            rejects.append(refused.select(F.lit(name).alias("table_name"), "column_name", row))
+    folder = output_folder(spark, output)
+    Table(spark, f"{folder}/{QUARANTINE}").replace(union_all(rejects))
+    written = write_tables(spark, folder, typed)
+    return union_all(_describe(written[name], name) for name in typed)
+
+
 def _describe(rows: DataFrame, name: str) -> DataFrame:
     return rows.agg(
         F.lit(name).alias("table_name"),

@@ -14,10 +14,11 @@ from clinilake.functions.dates import epoch_seconds, is_valid_time, utc_timestam
 from clinilake.functions.measures import or_zero
 from clinilake.functions.status import is_decided, is_no_show, is_not_cancelled
 from clinilake.models.features import with_features
+from clinilake.operators.frames import measure
 from clinilake.plans.bookings import dated_bookings, with_requested_date
 from clinilake.plans.dimensions import with_birth_date, with_practice
 from clinilake.plans.prescriptions import AS_OF
-from clinilake.sources.scratch import materialize, materialize_and_measure, output_folder
+from clinilake.sources.scratch import materialize, output_folder
 from clinilake.sources.tables import VersionLog
 from clinilake.sources.warehouse import Source, Warehouse
 
@@ -72,12 +73,13 @@ class NoShowModel:
     def train(cls, outcomes: DataFrame) -> "NoShowModel":
         labelled = outcomes.withColumn("label", F.col("no_show").cast("int"))
         # Rebalancing spreads the solver's passes over all cores, however the input was stored.
-        training, seen = materialize_and_measure(labelled.hint("rebalance"), rate=F.avg("label"))
+        training = materialize(labelled.hint("rebalance"))
+        base_rate = measure(training, rate=F.avg("label"))["rate"]
         record = [F.count("*").alias("bookings"), F.sum("label").alias("missed")]
         histories = {key: materialize(training.groupBy(key).agg(*record)) for key in _HISTORY_WEIGHTS}
-        if seen["rate"] is None:
+        if base_rate is None:
             return cls(0.5, histories)
-        model = cls(seen["rate"], histories)
+        model = cls(base_rate, histories)
         learner = LogisticRegression(regParam=0.005, tol=1e-4, maxIter=50)
         model.classifier = learner.fit(model._with_features(training, in_history=True))
         return model

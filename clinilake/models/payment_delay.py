@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinilake.models.features import with_features
+from clinilake.operators.frames import measure
 from clinilake.plans.prescriptions import dated_prescriptions, first_payments, per_prescription
-from clinilake.sources.scratch import materialize_and_measure
+from clinilake.sources.scratch import materialize
 from clinilake.sources.warehouse import Source, Warehouse
 
 
@@ -43,18 +44,16 @@ def payment_delay_prediction(
     do not move. Predictions stay within the range seen in training.
     """
     is_training = F.col("years") < 0
-    paid, seen = materialize_and_measure(
-        _paid_prescriptions(Warehouse(spark, source), predict_from),
-        longest=F.max(F.when(is_training, F.col("delay_days"))),
-    )
+    paid = materialize(_paid_prescriptions(Warehouse(spark, source), predict_from))
+    longest = measure(paid.filter(is_training), days=F.max("delay_days"))["days"]
     paid = with_features(paid, numbers=["log_cost", "log_items", "years"], labels=["facility_id"])
-    if seen["longest"]:
+    if longest:
         training = paid.filter(is_training).withColumn("label", F.log1p("delay_days"))
         learner = LinearRegression(regParam=0.005, solver="l-bfgs", tol=1e-4, maxIter=50)
         predicted = learner.fit(training).transform(paid)
     else:
         predicted = paid.withColumn("prediction", F.lit(0.0))
-    days = F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), F.lit(seen["longest"]))
+    days = F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), F.lit(longest))
     return predicted.filter(~is_training).select(
         "prescription_id", "delay_days", days.alias("predicted_days")
     )

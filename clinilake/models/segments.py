@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clinilake.functions.status import outcome_counts
 from clinilake.sources.parallel import for_each
-from clinilake.sources.scratch import materialize, materialize_and_measure
+from clinilake.sources.scratch import materialize
 from clinilake.sources.warehouse import Source, Warehouse
 
 _COUNTS = ("attended", "no_shows", "cancelled", "prescriptions")
@@ -29,11 +29,12 @@ def patient_segments(spark: SparkSession, source: Source, *, segments: int = 6)
             F.count_distinct("prescription_id").alias("prescriptions"),
         )
     )
-    profiles, seen = materialize_and_measure(patients.groupBy(*_COUNTS).count(), size=F.count("*"))
-    if not seen["size"]:
+    profiles = materialize(patients.groupBy(*_COUNTS).count())
+    clusters = min(segments, profiles.count())
+    if clusters < 2:
         return patients.withColumn("segment", F.lit(0))
     point = array_to_vector(F.array(*[F.log1p(count) for count in _COUNTS]))
-    learner = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=100, tol=0.01)
+    learner = KMeans(k=clusters, weightCol="count", predictionCol="segment", maxIter=100, tol=0.01)
     points = profiles.withColumn("features", point)
     fits = for_each(spark, range(_STARTS), lambda seed: learner.fit(points, {learner.seed: seed}))
     best = min(fits.values(), key=lambda model: model.summary.trainingCost)

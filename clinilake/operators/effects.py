@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinilake.functions.measures import sums
-from clinilake.operators.frames import union_all
+from clinilake.operators.frames import measure, union_all
 from clinilake.operators.joins import skew_join
-from clinilake.sources.scratch import IterationStore, materialize, materialize_and_measure
+from clinilake.sources.scratch import IterationStore, materialize
 
 MAX_ITERATIONS = 1000
 
@@ -26,10 +26,8 @@ def two_way_effects(cells: DataFrame, penalty: float, tolerance: float = 1e-9) -
     controls = cells.groupBy("control").agg(
         (1 / (F.sum(trials) + penalty)).alias("shrinkage"), F.sum("total").alias("control_total")
     )
-    cells, overall = materialize_and_measure(
-        skew_join(cells, controls, "control"), mean=F.sum("total") / F.sum(trials)
-    )
-    mean = F.lit(overall["mean"]).cast("double")
+    cells = materialize(skew_join(cells, controls, "control"))
+    mean = F.lit(measure(cells, mean=F.sum("total") / F.sum(trials))["mean"]).cast("double")
     unexplained = F.col("total") - trials * shrinkage * (F.col("control_total") + penalty * mean)
     system = cells.groupBy("subject").agg(
         *sums("trials", "total"),
@@ -73,7 +71,8 @@ def _conjugate_gradients(
     store = IterationStore()
     state = system.withColumns({"effect": F.lit(0.0), "direction": residual / diagonal})
     for _ in range(MAX_ITERATIONS):
-        state, seen = store.save(_with_product(state, cells, penalty), **measures)
+        state = store.save(_with_product(state, cells, penalty))
+        seen = measure(state, **measures)
         if (seen["error"] or 0.0) <= tolerance:
             return state
         step = seen["residual_norm"] / seen["curvature"]

@@ -25,6 +25,11 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence], *names: str) ->
     return spark.range(0, 1, numPartitions=1).select(F.inline(F.array(*structs)))
 
 
+def measure(frame: DataFrame, /, **aggregates: Column) -> dict:
+    """Compute a few aggregates over all rows now, and return them by name."""
+    return frame.agg(*[value.alias(name) for name, value in aggregates.items()]).first().asDict()
+
+
 def null_cells(frame: DataFrame) -> Column:
     """An aggregate that counts the null values over all columns of ``frame``."""
     return F.count("*") * len(frame.columns) - reduce(add, map(F.count, frame.columns))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinilake.functions.measures import sums
-from clinilake.operators.frames import union_all
+from clinilake.operators.frames import measure, union_all
 from clinilake.operators.joins import skew_join
 from clinilake.sources.scratch import IterationStore, materialize
 
@@ -37,7 +37,8 @@ def page_rank(
     ]
     degrees = union_all([nodes, *ends]).groupBy("node").agg(*sums("weight_in", "weight_out"))
     start = degrees.fillna(0).withColumns({"score": F.lit(1.0), "last_score": F.lit(0.0)})
-    state, seen = store.save(start, **measures)
+    state = store.save(start)
+    seen = measure(state, **measures)
     links = materialize(
         edges.join(state.withColumnRenamed("node", "source"), "source").select(
             F.col("source").alias("node"),
@@ -58,7 +59,8 @@ def page_rank(
                 F.col("target").alias("node"), (score * F.col("share")).alias("score")
             )
             state = union_all([base, received]).groupBy("node").agg(*sums(*base.columns[1:]))
-        state, seen = store.save(state, **measures)
+        state = store.save(state)
+        seen = measure(state, **measures)
         error = 2 * contraction / (1 - contraction) * seen["change"] / seen["mass"]
     return state.select("node", "weight_in", "weight_out", (score / seen["mass"]).alias("score"))
 
@@ -76,11 +78,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     downward = edges.select(
         F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root")
     )
-    links, seen = store.save(downward.filter(node != root).distinct(), **measures)
+    links = store.save(downward.filter(node != root).distinct())
     seen_before = None
-    while seen["edges"] and seen != seen_before:
+    while (seen := measure(links, **measures)) != seen_before:
         seen_before = seen
-        links, seen = store.save(_small_star(_large_star(links)), **measures)
+        links = store.save(_small_star(_large_star(links)))
     return links
 
 

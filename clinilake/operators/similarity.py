@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clinilake.operators.frames import union_all
 from clinilake.operators.joins import skew_join
-from clinilake.sources.scratch import materialize_and_measure
+from clinilake.sources.scratch import materialize
 
 # A bucket is compared directly if that takes at most this many comparisons per entry.
 COMPARISONS_PER_ENTRY = 32
@@ -34,13 +34,11 @@ def similar_texts(texts: DataFrame, max_edits: int) -> DataFrame:
     )
     comparable = []
     while True:
-        entries, seen = materialize_and_measure(
-            _with_crowding(_split(entries, max_edits), max_edits), crowded=F.count_if("is_crowded")
-        )
-        comparable.append(entries.filter(~F.col("is_crowded")))
-        if not seen["crowded"]:
+        placed = materialize(_with_crowding(_split(entries, max_edits), max_edits))
+        comparable.append(placed.filter(~F.col("is_crowded")))
+        entries = placed.filter("is_crowded")
+        if entries.isEmpty():
             return _compare(union_all(comparable), max_edits)
-        entries = entries.filter("is_crowded")
 
 
 def _shorter_length() -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clinilake.operators.frames import union_all
 from clinilake.operators.joins import skew_join, without_match
-from clinilake.plans.dimensions import of_covered_patients, with_date
+from clinilake.plans.dimensions import of_covered_patients, with_date, with_practice
 from clinilake.sources.warehouse import Warehouse
 
 # The day up to which the books are closed, unless a job is given another.
@@ -97,6 +97,12 @@ def with_each_payment(prescriptions: DataFrame, wh: Warehouse) -> DataFrame:
     return union_all([skew_join(payments, prescriptions, "prescription_id"), unpaid])
 
 
+def prescribing_specialties(wh: Warehouse, how: str = "inner") -> DataFrame:
+    """How many ``times`` the bookings of each ``specialty_id`` name each prescription."""
+    bookings = with_practice(naming_a_prescription(wh["appointment"]), wh, "specialty_id", how=how)
+    return bookings.groupBy("prescription_id", "specialty_id").agg(F.count("*").alias("times"))
+
+
 def claimants(wh: Warehouse, column: str) -> DataFrame:
     """For each claimable prescription, ``column`` of its first booking by a covered patient."""
     covered = of_covered_patients(wh["appointment"], wh)

@@ -6,10 +6,10 @@ SELECT a.*, ds.doctor_id, ds.specialty_id, s.specialty_name, p.has_coverage,
        coalesce(a.status = 'Atendido', false) AS came,
        coalesce(upper(a.status) = 'AUSENTE', false) AS missed,
        coalesce(a.status = 'Cancelado', false) AS called_off,
-       CASE WHEN a.scheduled_time ~ '([01]\d|2[0-3]):[0-5]\d:[0-5]\d[+-](0\d|1[0-5])'
+       CASE WHEN a.scheduled_time SIMILAR TO '([01]\d|2[0-3]):[0-5]\d:[0-5]\d[+-](0\d|1[0-5])'
             THEN scheduled.day + a.scheduled_time[1:8]::TIME - to_hours(a.scheduled_time[9:]::INT)
        END AS scheduled_at,
-       CASE WHEN a.attended_time ~ '([01]\d|2[0-3]):[0-5]\d:[0-5]\d[+-](0\d|1[0-5])'
+       CASE WHEN a.attended_time SIMILAR TO '([01]\d|2[0-3]):[0-5]\d:[0-5]\d[+-](0\d|1[0-5])'
             THEN seen.day + a.attended_time[1:8]::TIME - to_hours(a.attended_time[9:]::INT)
        END AS attended_at
 FROM appointment a

@@ -7,12 +7,12 @@ WITH cut AS (
     FROM cut JOIN declared_column ON table_name = target_table
 ), checked AS (
     SELECT message_id, count(*) AS width,
-           arg_min(column_name, position) FILTER (WHERE NOT CASE kind
-               WHEN 'bigint' THEN text ~ '[+-]?[0-9]+' AND try_cast(text AS BIGINT) IS NOT NULL
-               WHEN 'int' THEN text ~ '[+-]?[0-9]+' AND try_cast(text AS INT) IS NOT NULL
-               WHEN 'boolean' THEN text ~ '[tT]([rR][uU][eE])?|[fF]([aA][lL][sS][eE])?'
-               WHEN 'time' THEN text ~ '([01]\d|2[0-3]):[0-5]\d:[0-5]\d[+-](0\d|1[0-5])'
-           END AND text IS NOT NULL) AS bad_column
+        arg_min(column_name, position) FILTER (WHERE NOT CASE kind
+            WHEN 'bigint' THEN text SIMILAR TO '[+-]?\d+' AND try_cast(text AS BIGINT) IS NOT NULL
+            WHEN 'int' THEN text SIMILAR TO '[+-]?\d+' AND try_cast(text AS INT) IS NOT NULL
+            WHEN 'boolean' THEN text SIMILAR TO '[tT]([rR][uU][eE])?|[fF]([aA][lL][sS][eE])?'
+            WHEN 'time' THEN text SIMILAR TO '([01]\d|2[0-3]):[0-5]\d:[0-5]\d[+-](0\d|1[0-5])'
+        END AND text IS NOT NULL) AS bad_column
     FROM cell
     GROUP BY message_id
 )

@@ -17,11 +17,11 @@ from clinilake.plans.dimensions import (
     of_covered_patients,
     with_date_parts,
     with_name,
-    with_practice,
 )
 from clinilake.plans.prescriptions import (
     naming_a_prescription,
     per_prescription,
+    prescribing_specialties,
     prescription_costs,
     repriced_prescriptions,
     with_each_payment,
@@ -35,12 +35,6 @@ def _costs_with_date_parts(wh: Warehouse, role: str = "") -> DataFrame:
     return with_date_parts(costed, wh, "date_id", role)
 
 
-def _bookings_per_specialty(wh: Warehouse) -> DataFrame:
-    """How many ``times`` each specialty's bookings name each prescription."""
-    bookings = with_practice(naming_a_prescription(wh["appointment"]), wh, "specialty_id")
-    return bookings.groupBy("prescription_id", "specialty_id").agg(F.count("*").alias("times"))
-
-
 def _sum_repeated(measure: str) -> Column:
     return F.sum(F.col(measure) * F.col("times"))
 
@@ -76,7 +70,7 @@ def prescribing_by_specialty(spark: SparkSession, source: Source) -> DataFrame:
     contents = per_prescription(
         wh["prescription_item"], items=F.count("medication_id"), cost=F.sum("price")
     )
-    prescribed = _bookings_per_specialty(wh).join(contents, "prescription_id")
+    prescribed = prescribing_specialties(wh).join(contents, "prescription_id")
     return (
         with_name(prescribed, wh, "specialty")
         .groupBy("specialty_name")
@@ -156,7 +150,7 @@ def specialty_spend_ytd(spark: SparkSession, source: Source) -> DataFrame:
     Spend falls in the month of the prescription, once per booking that names it.
     """
     wh = Warehouse(spark, source)
-    prescribed = _bookings_per_specialty(wh).join(_costs_with_date_parts(wh), "prescription_id")
+    prescribed = prescribing_specialties(wh).join(_costs_with_date_parts(wh), "prescription_id")
     return (
         with_name(prescribed, wh, "specialty")
         .groupBy("specialty_name", "year", "month")

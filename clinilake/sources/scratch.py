@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from clinilake.sources.files import Location
 
@@ -38,18 +38,9 @@ def output_folder(spark: SparkSession, output: str | None, apart_from: object =
     return folder
 
 
-def _save(rows: DataFrame, folder: str, measures: dict[str, Column]) -> tuple[DataFrame, dict]:
-    observation = Observation()
-    if measures:
-        rows = rows.observe(observation, *[value.alias(name) for name, value in measures.items()])
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    saved = rows.sparkSession.read.schema(rows.schema).parquet(folder)
-    return saved, observation.get if measures else {}
-
-
-def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """``materialize`` rows, and compute the named aggregates over them in the same pass."""
-    return _save(rows, new_folder(rows.sparkSession, "stage"), measures)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -58,7 +49,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     Parquet is used rather than ``checkpoint()`` because later steps then read only the columns
     they need, and Spark plans their joins from the true size.
     """
-    return materialize_and_measure(rows)[0]
+    return _write_and_read(rows, new_folder(rows.sparkSession, "stage"))
 
 
 class IterationStore:
@@ -67,10 +58,10 @@ class IterationStore:
     def __init__(self) -> None:
         self._last_written: Location | None = None
 
-    def save(self, state: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-        """Write and measure the next state, then free the one that this store wrote before."""
+    def save(self, state: DataFrame) -> DataFrame:
+        """Materialize the next state, then free the one that this store wrote before."""
         folder = new_folder(state.sparkSession, "iteration")
-        saved = _save(state, folder, measures)
+        saved = _write_and_read(state, folder)
         if self._last_written:
             self._last_written.remove()
         self._last_written = Location(state.sparkSession, folder)
