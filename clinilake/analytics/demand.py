@@ -27,11 +27,11 @@ def demand_trend(spark: SparkSession, source: Source) -> DataFrame:
     warehouse to the last.
     """
     wh = Warehouse(spark, source)
-    counts = (
-        with_specialty_name(dated_bookings(wh), wh)
-        .groupBy("specialty_name", month_start("scheduled_on").alias("month_start"))
-        .count()
+    per_practice = dated_bookings(wh).groupBy(
+        "doctor_specialty_id", month_start("scheduled_on").alias("month_start")
     )
+    named = with_specialty_name(per_practice.count(), wh)
+    counts = named.groupBy("specialty_name", "month_start").agg(*sums("count"))
     everything = Window.partitionBy()
     entry = F.when(F.col("month_start").isNotNull(), F.struct("month_start", "count"))
     series = (

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from clinilake.functions.dates import month_start, year_and_month
 from clinilake.functions.measures import group_total, or_zero, so_far, sums
+from clinilake.operators.frames import latest_per_key
 from clinilake.operators.joins import skew_join
 from clinilake.operators.ranking import integer_slices, with_running_total
 from clinilake.operators.sequences import Timeline, is_hot_key, with_previous
@@ -13,12 +14,17 @@ from clinilake.plans.dimensions import merge_namesakes, with_name, with_practice
 from clinilake.plans.prescriptions import (
     dated_items,
     dated_prescriptions,
+    prescription_contents,
     prescription_costs,
+    prescription_holders,
     priced_items,
 )
 from clinilake.sources.scratch import materialize
 from clinilake.sources.warehouse import Source, Warehouse
 
+# A prescription with more medications than this is searched rather than listed for its holders.
+LONG_PRESCRIPTION = 16
+
 
 def spend_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Spend per medication and month, rolled up to month, quarter, year and a grand total.
@@ -152,10 +158,9 @@ def patient_spend_deciles(spark: SparkSession, source: Source) -> DataFrame:
     cut through a histogram of spends and the patients themselves are never ranked.
     """
     wh = Warehouse(spark, source)
-    held = wh["appointment"].select("patient_id", "prescription_id").dropna().distinct()
     costs = dated_prescriptions(wh).join(prescription_costs(wh), "prescription_id")
     histogram = materialize(
-        skew_join(held, costs, "prescription_id")
+        skew_join(prescription_holders(wh), costs, "prescription_id")
         .groupBy("patient_id", F.year("prescribed_on").alias("year"))
         .agg(F.sum("cost").alias("spend"))
         .filter(F.col("spend") > 0)
@@ -184,21 +189,43 @@ def patient_spend_deciles(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _refill_candidates(wh: Warehouse) -> DataFrame:
+    """Patient, prescription, date and medication, wherever that could be part of a refill.
+
+    A long prescription that many patients share would give their product. Each patient's longest
+    one is therefore only searched for the medications on their others; the rest cannot repeat.
+    """
+    contents = materialize(prescription_contents(wh))
+    sized = contents.groupBy("prescription_id").count()
+    dated = sized.join(dated_prescriptions(wh), "prescription_id")
+    held = materialize(skew_join(prescription_holders(wh), dated, "prescription_id"))
+    long_ones = held.filter(F.col("count") > LONG_PRESCRIPTION)
+    longest = latest_per_key(long_ones, ["patient_id"], ["count", "prescription_id"])
+    listed = (
+        held.filter(F.col("count") <= LONG_PRESCRIPTION)
+        .unionByName(long_ones.join(longest, ["patient_id", "prescription_id"], "anti"))
+        .join(contents, "prescription_id")
+    )
+    searched = (
+        skew_join(listed.select("patient_id", "medication_id"), longest, "patient_id")
+        .distinct()
+        .join(contents, ["prescription_id", "medication_id"])
+    )
+    return materialize(listed.unionByName(searched).drop("count"))
+
+
 def early_refills(spark: SparkSession, source: Source, *, within_days: int = 14) -> DataFrame:
     """Medications prescribed to the same patient again at most ``within_days`` after the last time.
 
     Repeated lines and bookings that share a prescription are not refills.
     """
     wh = Warehouse(spark, source)
-    held = wh["appointment"].select("patient_id", "prescription_id").dropna().distinct()
-    contents = wh["prescription_item"].select("prescription_id", "medication_id").dropna().distinct()
-    dated = skew_join(held, dated_prescriptions(wh), "prescription_id")
     hot = is_hot_key(wh["appointment"], "patient_id")
     timeline = Timeline.by_day(
         ["patient_id", "medication_id"], "prescribed_on", "prescription_id", hot
     )
     return (
-        with_previous(dated.join(contents, "prescription_id"), timeline)
+        with_previous(_refill_candidates(wh), timeline)
         .select(
             "patient_id",
             "medication_id",

@@ -2,7 +2,7 @@
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinilake.functions.dates import month_start, months_apart
@@ -52,6 +52,13 @@ def net_cost_recovery(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _sum_of_shares(amount: str) -> Column:
+    """The sum of ``amount`` over ``sharers``, such that shares which cancel give exactly zero."""
+    whole = F.call_function("div", F.col(amount), F.col("sharers"))
+    fraction = (F.col(amount) % F.col("sharers")).cast("double") / F.col("sharers")
+    return F.sum(whole) + F.round(F.sum(fraction), 12)
+
+
 def allocated_recovery_by_specialty(spark: SparkSession, source: Source) -> DataFrame:
     """Cost and reimbursements per specialty, a shared prescription being split among its bookings.
 
@@ -69,10 +76,7 @@ def allocated_recovery_by_specialty(spark: SparkSession, source: Source) -> Data
         .groupBy("specialty_name", "sharers")
         .agg(F.sum(own * F.col("cost")).alias("cost"), F.sum(own * F.col("paid")).alias("paid"))
         .groupBy("specialty_name")
-        .agg(
-            F.sum(F.col("cost").cast("double") / F.col("sharers")).alias("cost"),
-            F.sum(F.col("paid").cast("double") / F.col("sharers")).alias("reimbursed"),
-        )
+        .agg(_sum_of_shares("cost").alias("cost"), _sum_of_shares("paid").alias("reimbursed"))
         .withColumn("recovery_rate", F.try_divide("reimbursed", "cost"))
     )
 

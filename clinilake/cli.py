@@ -5,11 +5,12 @@ import datetime
 import inspect
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from clinilake import analytics, drilldowns, exports, loading, models, quality, reports, streaming
 from clinilake.session import build_session
 from clinilake.sources.formats import FORMATS
+from clinilake.sources.scratch import free_stages
 from clinilake.sources.tables import Table
 from clinilake.streaming.runtime import Pace
 
@@ -26,6 +27,10 @@ def _options(job: Callable) -> dict[str, object]:
     return {p.name: p.default for p in parameters if p.kind is p.KEYWORD_ONLY}
 
 
+def _writes_tables(job: Callable) -> bool:
+    return "output" in inspect.signature(job).parameters
+
+
 def _add_option(command: argparse.ArgumentParser, name: str, default: object) -> None:
     flag, note = f"--{name.replace('_', '-')}", "default: %(default)s"
     match default:
@@ -52,24 +57,29 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--output", help="the folder to write to")
         command.add_argument("--master", help="such as local[8]; default: as spark-submit sets it")
         command.add_argument("--show", type=int, default=20, help="how many result rows to print")
-        if "output" not in inspect.signature(job).parameters:
+        if not _writes_tables(job):
             command.add_argument("--format", choices=FORMATS, default="parquet")
         for option, default in _options(job).items():
             _add_option(command, option, default)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    args = build_parser().parse_args(arguments)
-    job, spark = JOBS[args.job], build_session(args.master)
+def run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    job = JOBS[args.job]
     if "interval" in args:
         args.pace = Pace(args.files_per_batch, args.interval)
     options = {name: getattr(args, name) for name in _options(job)}
-    if "format" not in args:
-        result = job(spark, args.source, args.output, **options)
-    else:
-        result = job(spark, args.source, **options)
-        if args.output:
-            table = Table(spark, f"{args.output}/{args.job}")
-            result = table.replace(result, file_format=args.format).read()
-    result.show(args.show, truncate=60)
+    if _writes_tables(job):
+        return job(spark, args.source, args.output, **options)
+    result = job(spark, args.source, **options)
+    if not args.output:
+        return result
+    return Table(spark, f"{args.output}/{args.job}").replace(result, file_format=args.format).read()
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    args = build_parser().parse_args(arguments)
+    try:
+        run_job(build_session(args.master), args).show(args.show, truncate=60)
+    finally:
+        free_stages()

@@ -15,7 +15,7 @@ from clinilake.functions.ordering import ascending, largest_first
 from clinilake.functions.status import is_cancelled, outcome_counts
 from clinilake.operators.joins import repeat_for_each
 from clinilake.plans.bookings import dated_bookings
-from clinilake.plans.dimensions import with_date_parts, with_name, with_specialty_name
+from clinilake.plans.dimensions import with_name, with_specialty_name, with_year_and_month
 from clinilake.sources.warehouse import Source, Warehouse
 
 
@@ -165,6 +165,6 @@ def practice_months(spark: SparkSession, source: Source) -> DataFrame:
 def practice_monthly_demand(spark: SparkSession, source: Source) -> DataFrame:
     """The roster grid filled with bookings, zero where a practice had none in that month."""
     wh, cell = Warehouse(spark, source), ["doctor_specialty_id", "month"]
-    dated = with_date_parts(wh["appointment"], wh, "scheduled_date_id")
+    dated = with_year_and_month(wh["appointment"], wh, "scheduled_date_id")
     demand = dated.groupBy(*cell).agg(F.count("*").alias("demand"))
     return practice_months(spark, source).join(demand, cell, "left").fillna(0, "demand")

@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinilake.functions.dates import checked_date
+from clinilake.functions.dates import checked_month_start
 from clinilake.functions.ordering import ascending
 from clinilake.functions.status import is_cancelled, is_no_show
 from clinilake.plans.bookings import dated_bookings, with_requested_date
 from clinilake.plans.dimensions import (
-    date_from_parts,
+    with_checked_date,
     with_coverage,
-    with_date_parts,
+    with_date,
     with_name,
     with_specialty_name,
+    with_year_and_month,
 )
 from clinilake.plans.prescriptions import (
     dated_payments,
@@ -103,8 +104,7 @@ def specialty_items(spark: SparkSession, source: Source) -> DataFrame:
 def prescription_dates(spark: SparkSession, source: Source) -> DataFrame:
     """The date of each prescription that has a calendar row; an impossible one fails the job."""
     wh = Warehouse(spark, source)
-    dated = with_date_parts(wh["prescription"], wh, "date_id")
-    return dated.select("prescription_id", date_from_parts().alias("prescribed_on"))
+    return with_checked_date(wh["prescription"], wh, "date_id", "prescribed_on")
 
 
 def prescription_payments(spark: SparkSession, source: Source) -> DataFrame:
@@ -115,9 +115,9 @@ def prescription_payments(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def prescription_payment_dates(spark: SparkSession, source: Source) -> DataFrame:
-    """``prescription_payments`` with the day, month and year of each payment that has them."""
+    """``prescription_payments`` with the real date of each payment that has one."""
     payments = prescription_payments(spark, source)
-    return with_date_parts(payments, Warehouse(spark, source), "date_id", "paid_", "left")
+    return with_date(payments, Warehouse(spark, source), "date_id", "paid_on", "left")
 
 
 def payment_register(spark: SparkSession, source: Source) -> DataFrame:
@@ -133,9 +133,8 @@ def payment_register(spark: SparkSession, source: Source) -> DataFrame:
 def payment_months(spark: SparkSession, source: Source) -> DataFrame:
     """The month in which the cost recovery report counts each payment."""
     wh = Warehouse(spark, source)
-    first_day = checked_date(F.col("year"), F.col("month"), F.lit(1))
-    dated = with_date_parts(wh["payment"], wh, "date_id", how="left")
-    return dated.select("payment_id", first_day.alias("payment_month"))
+    dated = with_year_and_month(wh["payment"], wh, "date_id", "left")
+    return dated.select("payment_id", checked_month_start().alias("payment_month"))
 
 
 def payments_in_date_order(spark: SparkSession, source: Source) -> DataFrame:

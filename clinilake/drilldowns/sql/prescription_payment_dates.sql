@@ -1,5 +1,4 @@
-SELECT prescription_id, payment_id, amount, day_no AS paid_day, month_no AS paid_month,
-       year_no AS paid_year
+SELECT prescription_id, payment_id, amount, day AS paid_on
 FROM prescription
 LEFT JOIN payment USING (prescription_id)
-LEFT JOIN calendar ON calendar.date_id = payment.date_id
+LEFT JOIN real_date ON real_date.date_id = payment.date_id

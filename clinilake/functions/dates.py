@@ -17,11 +17,17 @@ def real_date(year: Column, month: Column, day: Column) -> Column:
     return F.when(year.between(1, 9999), midnight.cast("date"))
 
 
-def checked_date(year: Column, month: Column, day: Column) -> Column:
-    """The date that the parts form: null if one is null, an error if it is impossible."""
+def checked(date: Column, year: Column, month: Column, day: Column) -> Column:
+    """The ``real_date`` of the parts, but an error where they are all there and form none."""
     complete = year.isNotNull() & month.isNotNull() & day.isNotNull()
     message = F.format_string("impossible date in the calendar: %d-%d-%d", year, month, day)
-    return F.when(complete, F.coalesce(real_date(year, month, day), F.raise_error(message)))
+    return F.when(complete & date.isNull(), F.raise_error(message)).otherwise(date)
+
+
+def checked_month_start(year: str = "year", month: str = "month") -> Column:
+    """The first day of a stored year and month: null if one is null, an error if impossible."""
+    parts = F.col(year), F.col(month), F.lit(1)
+    return checked(real_date(*parts), *parts)
 
 
 def month_start(date: Column | str) -> Column:

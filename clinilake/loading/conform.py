@@ -9,7 +9,7 @@ from clinilake.functions.dates import is_valid_time
 from clinilake.plans.messages import misfits, typed_messages
 from clinilake.schema import SPARK_TYPES, TABLES
 from clinilake.sources.parallel import for_each
-from clinilake.sources.scratch import new_folder, output_folder
+from clinilake.sources.scratch import output_folder, stage_folder
 from clinilake.sources.tables import Table
 from clinilake.sources.warehouse import Source, Warehouse
 
@@ -49,7 +49,7 @@ def conform_table(
     links are not checked here.
     """
     distinct = Warehouse(spark, source)["intake"].distinct()
-    staged = Table(spark, new_folder(spark, "stage")).replace(distinct, partition=target_partition())
+    staged = Table(spark, stage_folder(spark)).replace(distinct, partition=target_partition())
     landed = land(staged, output_folder(spark, output), Table.replace)
     return landed[table].read().drop("changed_at", "sent_at")
 

@@ -36,11 +36,14 @@ def restricted_deletes(spark: SparkSession, source: Source, output: str | None =
 
     found = stored_keys(wh, tables).join(requests, TABLE_KEY).withColumn("is_stored", F.lit(True))
     restricting = [link for link in LINKS if link.parent in _PARENTS]
+    links = [stored_links(_without(wh, name, requests), name, restricting) for name in _CHILDREN]
     blockers = (
-        union_all(stored_links(_without(wh, name, requests), name, restricting) for name in _CHILDREN)
+        union_all(links)
         .groupBy("parent", "parent_key")
         .count()
         .toDF(*TABLE_KEY, "blockers")
+        # If the requests are few, Spark applies this before the count and shuffles next to nothing.
+        .join(requests, TABLE_KEY, "semi")
     )
     outcome = (
         F.when(F.col("is_stored").isNull(), "missing")

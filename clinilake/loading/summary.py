@@ -14,6 +14,7 @@ from clinilake.sources.tables import Table
 from clinilake.sources.warehouse import Source, Warehouse
 
 _CELL = ("facility_id", "year", "month")
+_BEFORE_ANY_DELIVERY = ""
 
 
 def _partition() -> Column:
@@ -54,14 +55,22 @@ def _corrections(wh: Warehouse) -> DataFrame:
     )
 
 
-def _apply(summary: Table, parts: list[DataFrame], label: str) -> None:
-    """Make the summary equal the sum of ``parts``, rewriting only the months that differ."""
+def _months_to_rewrite(summary: Table, entries: DataFrame, reached: str) -> dict[str, list[str]]:
+    """For each delivery from ``reached`` on, the months whose figures it alters.
+
+    Everything up to ``reached`` is set against the written summary, so a delivery that was
+    applied leaves nothing to do, and one that has grown since leaves just the difference.
+    """
     undone = summary.read().withColumns({name: -F.col(name) for name in OUTCOME_COUNTS})
-    differences = union_all([*parts, undone]).groupBy(*_CELL).agg(*sums(*OUTCOME_COUNTS))
-    differs = F.greatest(*[F.abs(name) for name in OUTCOME_COUNTS]) > 0
-    touched = differences.filter(differs).agg(F.collect_set(_partition())).first()[0]
-    wanted = union_all(parts).groupBy(*_CELL).agg(*sums(*OUTCOME_COUNTS))
-    summary.replace_partitions(wanted.filter("appointments > 0"), _partition(), touched, label)
+    return dict(
+        union_all([entries, undone])
+        .groupBy(F.greatest("delivery", F.lit(reached)).alias("delivery"), *_CELL)
+        .agg(*sums(*OUTCOME_COUNTS))
+        .filter(F.greatest(*[F.abs(name) for name in OUTCOME_COUNTS]) > 0)
+        .groupBy("delivery")
+        .agg(F.collect_set(_partition()))
+        .collect()
+    )
 
 
 def refresh_monthly_summary(
@@ -80,13 +89,12 @@ def refresh_monthly_summary(
     summary = Table(spark, f"{folder}/monthly_summary")
     summary.replace(stored.read(), stored_label, partition=_partition())
 
-    corrections = materialize(_corrections(wh))
-    deliveries = sorted(corrections.agg(F.collect_set("delivery")).first()[0]) or [""]
-    intake_label = wh.fingerprint(["intake"])
-    reached = min(summary.labels[-1].partition("@")[2], deliveries[-1])
-    for delivery in deliveries:
-        label = f"{intake_label}@{delivery}"
-        if delivery >= reached and label != summary.labels[-1]:
-            received = corrections.filter(F.col("delivery") <= delivery)
-            _apply(summary, [stored.read(), received], label)
+    entries = materialize(_corrections(wh)).unionByName(
+        stored.read().withColumn("delivery", F.lit(_BEFORE_ANY_DELIVERY))
+    )
+    reached = max(summary.labels[1:], default=_BEFORE_ANY_DELIVERY)
+    for delivery, months in sorted(_months_to_rewrite(summary, entries, reached).items()):
+        received = entries.filter(F.col("delivery") <= delivery)
+        cells = received.groupBy(*_CELL).agg(*sums(*OUTCOME_COUNTS)).filter("appointments > 0")
+        summary.replace_partitions(cells, _partition(), months, delivery)
     return summary.read()

@@ -11,7 +11,11 @@ from pyspark.sql import functions as F
 from clinilake.functions.measures import or_zero, sums
 from clinilake.operators.joins import skew_join
 from clinilake.plans.dimensions import age_band, with_birth_date, with_practice
-from clinilake.plans.prescriptions import dated_prescriptions, per_prescription
+from clinilake.plans.prescriptions import (
+    dated_prescriptions,
+    per_prescription,
+    prescription_contents,
+)
 from clinilake.sources.scratch import materialize
 from clinilake.sources.warehouse import Source, Warehouse
 
@@ -80,10 +84,9 @@ def _poisson_deviance(observed: Column, expected: Column) -> Column:
     return 2 * (observed * F.log(observed / expected) - observed + expected)
 
 
-def _mix_scores(prescriptions: DataFrame, items: DataFrame) -> DataFrame:
+def _mix_scores(prescriptions: DataFrame, contents: DataFrame) -> DataFrame:
     """Find each doctor's most over-used medication; only medications they used are looked at."""
     stratum, practice = ["specialty_id", "case"], [*_PRESCRIBER, "case"]
-    contents = items.select("prescription_id", "medication_id").dropna().distinct()
     uses = materialize(
         contents.join(prescriptions, "prescription_id")
         .groupBy(*practice, "medication_id")
@@ -134,10 +137,10 @@ def unusual_prescribers(
     reason to look, not a finding; a doctor without peers scores 0.
     """
     wh = Warehouse(spark, source)
-    prescriptions, items = materialize(_attributed_prescriptions(wh)), wh["prescription_item"]
+    prescriptions = materialize(_attributed_prescriptions(wh))
     return (
-        _cost_scores(prescriptions, items)
-        .join(_mix_scores(prescriptions, items), _PRESCRIBER, "left")
+        _cost_scores(prescriptions, wh["prescription_item"])
+        .join(_mix_scores(prescriptions, prescription_contents(wh)), _PRESCRIBER, "left")
         .withColumn("score", F.hypot(or_zero("cost_score"), or_zero("mix_score")))
         .withColumn("audit", F.col("score") > audit_above)
     )

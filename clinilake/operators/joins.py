@@ -35,16 +35,6 @@ def skew_join(
     return facts.join(summary.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def without_match(summary: DataFrame, keys: DataFrame, on: str | list[str]) -> DataFrame:
-    """The rows of an aggregate that match none of the distinct ``keys``.
-
-    Catalyst would move an anti join below the aggregate, onto the raw rows and their hot keys.
-    It leaves an outer join where it is.
-    """
-    marked = summary.join(keys.withColumn("_matched", F.lit(True)), on, "left")
-    return marked.filter(F.col("_matched").isNull()).select(*summary.columns)
-
-
 def repeat_for_each(rows: DataFrame, axis: DataFrame, column: str) -> DataFrame:
     """Repeat every row once per distinct value of ``axis[column]``, null included.
 

@@ -7,7 +7,7 @@ a left join keeps them with nulls.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinilake.functions.dates import checked_date, real_date
+from clinilake.functions.dates import checked, real_date
 from clinilake.functions.measures import band
 from clinilake.schema import TABLES
 from clinilake.sources.warehouse import Warehouse
@@ -34,21 +34,23 @@ def with_date(rows: DataFrame, wh: Warehouse, key: str, name: str, how: str = "i
     return rows.join(days.filter(F.col(name).isNotNull()), key, how).drop(key)
 
 
-def with_date_parts(
-    rows: DataFrame, wh: Warehouse, key: str, role: str = "", how: str = "inner"
-) -> DataFrame:
-    """Swap the date id ``key`` for ``day``, ``month`` and ``year`` as stored, valid or not.
+def with_year_and_month(rows: DataFrame, wh: Warehouse, key: str, how: str = "inner") -> DataFrame:
+    """Swap the date id ``key`` for ``year`` and ``month`` as stored, valid or not."""
+    months = wh.dimension("calendar").select("date_id", "year_no", "month_no")
+    return rows.join(months.toDF(key, "year", "month"), key, how).drop(key)
 
-    ``role`` is put before these names, so that the calendar can be joined more than once.
-    """
-    parts = [F.col(f"{part}_no").alias(role + part) for part in ("day", "month", "year")]
-    calendar = wh.dimension("calendar").select(F.col("date_id").alias(key), *parts)
-    return rows.join(calendar, key, how).drop(key)
 
+def with_checked_date(
+    rows: DataFrame, wh: Warehouse, key: str, name: str, how: str = "inner"
+) -> DataFrame:
+    """Like ``with_date``, but an incomplete calendar row gives null and an impossible one fails.
 
-def date_from_parts(role: str = "") -> Column:
-    """The date of ``with_date_parts``. An impossible one fails the job only if a row uses it."""
-    return checked_date(F.col(f"{role}year"), F.col(f"{role}month"), F.col(f"{role}day"))
+    The failure is raised after the join, so calendar rows that nothing uses are harmless.
+    """
+    parts = ("year_no", "month_no", "day_no")
+    days = wh.dimension("calendar").withColumnRenamed("date_id", key)
+    dated = rows.join(days.withColumn(name, calendar_date()), key, how)
+    return dated.withColumn(name, checked(F.col(name), *map(F.col, parts))).drop(key, *parts)
 
 
 def with_practice(rows: DataFrame, wh: Warehouse, *ids: str, how: str = "inner") -> DataFrame:

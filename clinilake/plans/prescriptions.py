@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinilake.operators.frames import union_all
-from clinilake.operators.joins import skew_join, without_match
+from clinilake.operators.joins import skew_join
 from clinilake.plans.dimensions import of_covered_patients, with_date, with_practice
 from clinilake.sources.warehouse import Warehouse
 
@@ -34,6 +34,16 @@ def prescription_costs(wh: Warehouse) -> DataFrame:
     return per_prescription(wh["prescription_item"], cost=F.sum("price"))
 
 
+def prescription_contents(wh: Warehouse) -> DataFrame:
+    """The distinct pairs of ``prescription_id`` and ``medication_id``."""
+    return wh["prescription_item"].select("prescription_id", "medication_id").dropna().distinct()
+
+
+def prescription_holders(wh: Warehouse) -> DataFrame:
+    """The distinct pairs of ``prescription_id`` and ``patient_id`` among the bookings."""
+    return wh["appointment"].select("prescription_id", "patient_id").dropna().distinct()
+
+
 def repriced_prescriptions(wh: Warehouse) -> DataFrame:
     """``historical_cost`` and ``current_cost`` of each prescription's known medications."""
     prices = wh.dimension("medication").select("medication_id", "current_price")
@@ -93,7 +103,7 @@ def with_each_payment(prescriptions: DataFrame, wh: Warehouse) -> DataFrame:
     """
     payments = naming_a_prescription(wh["payment"])
     paid = payments.select("prescription_id").distinct()
-    unpaid = without_match(prescriptions, paid, "prescription_id")
+    unpaid = prescriptions.join(paid, "prescription_id", "anti")
     return union_all([skew_join(payments, prescriptions, "prescription_id"), unpaid])
 
 

@@ -131,10 +131,9 @@ def price_outliers(
     The median is the exact lower one, read off a histogram of prices. A medication with fewer
     than ``min_items`` lines in a year has no outliers.
     """
-    group = ["medication_id", "year"]
-    items = priced_items(Warehouse(spark, source)).withColumn("year", F.year("prescribed_on"))
-    price, median = F.col("price").cast("bigint"), F.col("median_price").cast("bigint")
-    histogram = items.groupBy(*group, "price").count()
+    wh, group = Warehouse(spark, source), ["medication_id", "year"]
+    year = F.year("prescribed_on").alias("year")
+    histogram = materialize(priced_items(wh).groupBy("medication_id", year, "price").count())
     before, total = F.col("before"), F.col("total")
     holds_middle = (before * 2 < total) & ((before + F.col("count")) * 2 >= total)
     medians = (
@@ -142,11 +141,17 @@ def price_outliers(
         .filter(holds_middle & (total >= min_items))
         .select(*group, F.col("price").alias("median_price"))
     )
+    price, median = F.col("price").cast("bigint"), F.col("median_price").cast("bigint")
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
+    # Few prices are outlying, so they pick their lines before these are dated a second time.
+    outlying = materialize(
+        skew_join(histogram, medians, group).withColumn("direction", direction).dropna()
+    )
     return (
-        skew_join(items, medians, group)
-        .select("item_id", *group, "price", "median_price", direction.alias("direction"))
-        .filter(F.col("direction").isNotNull())
+        wh["prescription_item"]
+        .join(outlying, ["medication_id", "price"])
+        .join(dated_prescriptions(wh).select("prescription_id", year), ["prescription_id", "year"])
+        .select("item_id", *group, "price", "median_price", "direction")
     )
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinilake.operators.frames import literal_frame, union_all
-from clinilake.operators.joins import without_match
 from clinilake.plans.messages import as_parents, inserts, links_of, stored_keys, stored_links
 from clinilake.schema import LINKS, TABLES
 from clinilake.sources.warehouse import Source, Warehouse
@@ -67,7 +66,8 @@ def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     new_parents = inserts(wh["intake"], parents).select("target_table", "row_key")
     known = as_parents(stored_keys(wh, parents).unionByName(new_parents.distinct()))
     counts = (
-        without_match(named, known, ["parent", "parent_key"])
+        named.join(known.withColumn("found", F.lit(True)), ["parent", "parent_key"], "left")
+        .filter(F.col("found").isNull())
         .groupBy(*link_key)
         .agg(F.sum("count").alias("violations"), F.count("*").alias("missing_keys"))
     )

@@ -19,13 +19,13 @@ from clinilake.functions.ordering import ascending, largest_first
 from clinilake.functions.status import is_attended, is_cancelled, is_no_show, outcome_counts
 from clinilake.operators.joins import repeat_for_each
 from clinilake.plans.dimensions import (
-    date_from_parts,
     of_covered_patients,
+    with_checked_date,
     with_coverage,
-    with_date_parts,
     with_name,
     with_practice,
     with_specialty_name,
+    with_year_and_month,
 )
 from clinilake.sources.warehouse import Source, Warehouse
 
@@ -64,7 +64,7 @@ def monthly_demand(spark: SparkSession, source: Source) -> DataFrame:
     """
     wh = Warehouse(spark, source)
     per_practice = (
-        with_date_parts(wh["appointment"], wh, "scheduled_date_id")
+        with_year_and_month(wh["appointment"], wh, "scheduled_date_id")
         .groupBy("doctor_specialty_id", "month")
         .agg(F.count("*").alias("demand"))
     )
@@ -101,20 +101,15 @@ def attendance_by_wait(spark: SparkSession, source: Source) -> DataFrame:
     ordered as text, so ``15-30 días`` comes before ``8-14 días``.
     """
     wh = Warehouse(spark, source)
-    per_dates = (
-        wh["appointment"]
-        .groupBy("requested_date_id", "scheduled_date_id")
-        .agg(*outcome_counts("appointments", "attended"))
-    )
-    dated = with_date_parts(per_dates, wh, "requested_date_id", "requested_")
-    dated = with_date_parts(dated, wh, "scheduled_date_id", "scheduled_")
-    # Built as a pair, so that an unknown date does not skip the check of the other.
-    dates = F.array(date_from_parts("requested_"), date_from_parts("scheduled_"))
+    dated = with_checked_date(wh["appointment"], wh, "requested_date_id", "requested_on")
+    dated = with_checked_date(dated, wh, "scheduled_date_id", "scheduled_on")
+    # Taken as a pair, so that an unknown date does not skip the check of the other.
     wait_days = F.datediff(F.element_at("dates", 2), F.element_at("dates", 1))
     return (
-        dated.withColumn("dates", dates)
-        .groupBy(wait_band(wait_days).alias("wait_band"))
-        .agg(*sums("appointments", "attended"))
+        dated.withColumn("dates", F.array("requested_on", "scheduled_on"))
+        .withColumn("wait_days", wait_days)
+        .groupBy(wait_band(F.col("wait_days")).alias("wait_band"))
+        .agg(*outcome_counts("appointments", "attended"))
         .withColumn("attendance_pct", percentage(F.col("attended"), F.col("appointments")))
         .orderBy("wait_band")
     )
@@ -168,7 +163,7 @@ def cancellations_by_month(spark: SparkSession, source: Source) -> DataFrame:
     wh = Warehouse(spark, source)
     cancelled = wh["appointment"].filter(is_cancelled())
     return (
-        with_date_parts(cancelled, wh, "scheduled_date_id")
+        with_year_and_month(cancelled, wh, "scheduled_date_id")
         .groupBy("month", "year")
         .agg(F.count("*").alias("cancellations"))
         .withColumn("pct_of_cancellations", percent_of_total("cancellations"))

@@ -37,10 +37,11 @@ def publish_reports(spark: SparkSession, source: Source, output: str | None = No
     still finished and stay readable, and then the job fails.
     """
     folder = output_folder(spark, output)
-    label = Warehouse(spark, source).verify().fingerprint()
+    wh = Warehouse(spark, source).verify()
+    label = wh.fingerprint()
 
     def publish(name: str) -> DataFrame:
-        report = STANDARD_REPORTS[name](spark, source)
+        report = STANDARD_REPORTS[name](spark, wh)
         written = Table(spark, f"{folder}/{name}").replace(report, label).read()
         return written.agg(
             F.lit(name).alias("report_name"),

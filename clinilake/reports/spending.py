@@ -8,15 +8,15 @@ far each total is from the plain sum of all prices.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinilake.functions.dates import checked_date
+from clinilake.functions.dates import checked_month_start
 from clinilake.functions.measures import group_total, percent_of_total, percentage, year_to_date
 from clinilake.functions.ordering import ascending, largest_first
 from clinilake.operators.joins import skew_join
 from clinilake.plans.dimensions import (
-    date_from_parts,
     of_covered_patients,
-    with_date_parts,
+    with_checked_date,
     with_name,
+    with_year_and_month,
 )
 from clinilake.plans.prescriptions import (
     naming_a_prescription,
@@ -29,10 +29,13 @@ from clinilake.plans.prescriptions import (
 from clinilake.sources.warehouse import Source, Warehouse
 
 
-def _costs_with_date_parts(wh: Warehouse, role: str = "") -> DataFrame:
-    """Prescriptions that have items and a calendar row, with their ``cost``."""
-    costed = prescription_costs(wh).join(wh["prescription"], "prescription_id")
-    return with_date_parts(costed, wh, "date_id", role)
+def _costed_prescriptions(wh: Warehouse) -> DataFrame:
+    """Stored prescriptions that have items, with their ``cost``."""
+    return prescription_costs(wh).join(wh["prescription"], "prescription_id")
+
+
+def _costs_with_month(wh: Warehouse) -> DataFrame:
+    return with_year_and_month(_costed_prescriptions(wh), wh, "date_id")
 
 
 def _sum_repeated(measure: str) -> Column:
@@ -48,7 +51,7 @@ def covered_patient_spend(spark: SparkSession, source: Source) -> DataFrame:
     wh = Warehouse(spark, source)
     bookings = naming_a_prescription(wh["appointment"]).select("patient_id", "prescription_id")
     monthly = (
-        skew_join(bookings, _costs_with_date_parts(wh), "prescription_id")
+        skew_join(bookings, _costs_with_month(wh), "prescription_id")
         .groupBy("patient_id", "year", "month")
         .agg(F.sum("cost").alias("spend"))
     )
@@ -87,17 +90,12 @@ def reimbursement_delay(spark: SparkSession, source: Source) -> DataFrame:
     An impossible date in use fails the job.
     """
     wh = Warehouse(spark, source)
-    paired = with_each_payment(_costs_with_date_parts(wh, "prescribed_"), wh)
+    dated = with_checked_date(_costed_prescriptions(wh), wh, "date_id", "prescribed_on")
     return (
-        with_date_parts(paired, wh, "date_id", "paid_", "left")
+        with_checked_date(with_each_payment(dated, wh), wh, "date_id", "paid_on", "left")
         .orderBy("prescription_id", "payment_id")
-        .select(
-            "prescription_id",
-            "cost",
-            F.col("amount").alias("reimbursed"),
-            date_from_parts("prescribed_").alias("prescribed_on"),
-            date_from_parts("paid_").alias("paid_on"),
-        )
+        .withColumnRenamed("amount", "reimbursed")
+        .select("prescription_id", "cost", "reimbursed", "prescribed_on", "paid_on")
         .withColumn("delay_days", F.datediff("paid_on", "prescribed_on"))
     )
 
@@ -111,7 +109,7 @@ def monthly_cost_recovery(spark: SparkSession, source: Source) -> DataFrame:
     """
     wh = Warehouse(spark, source)
     payments = (
-        with_date_parts(wh["payment"], wh, "date_id", how="left")
+        with_year_and_month(wh["payment"], wh, "date_id", "left")
         .groupBy("prescription_id", "year", "month")
         .agg(F.count("*").alias("times"), F.sum("amount").alias("amount"))
     )
@@ -131,7 +129,7 @@ def monthly_cost_recovery(spark: SparkSession, source: Source) -> DataFrame:
     gap = F.col("historical_cost") - F.col("current_cost")
     total_gap = F.col("total_historical_cost") - F.col("total_current_cost")
     return monthly.orderBy(ascending("year", "month")).select(
-        checked_date(F.col("year"), F.col("month"), F.lit(1)).alias("payment_month"),
+        checked_month_start().alias("payment_month"),
         "historical_cost",
         "current_cost",
         "reimbursed",
@@ -150,7 +148,7 @@ def specialty_spend_ytd(spark: SparkSession, source: Source) -> DataFrame:
     Spend falls in the month of the prescription, once per booking that names it.
     """
     wh = Warehouse(spark, source)
-    prescribed = prescribing_specialties(wh).join(_costs_with_date_parts(wh), "prescription_id")
+    prescribed = prescribing_specialties(wh).join(_costs_with_month(wh), "prescription_id")
     return (
         with_name(prescribed, wh, "specialty")
         .groupBy("specialty_name", "year", "month")

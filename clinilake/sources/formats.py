@@ -1,5 +1,6 @@
 """File formats, each with the options under which rows read back exactly as they were written."""
 
+import uuid
 from dataclasses import dataclass, field
 
 
@@ -19,8 +20,8 @@ _CSV_DIALECT = {
 }
 
 # Null is written as nothing and the empty string as "". By default Spark reads both as null;
-# naming a null value made of Unicode noncharacters keeps them apart.
-_NO_SUCH_TEXT = "￾￿￾"
+# naming a null value that no file holds keeps them apart.
+_NO_SUCH_TEXT = uuid.uuid4().hex
 
 FORMATS = {
     "parquet": FileFormat(),

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clinilake.sources.files import Location
 
+_staged: list[Location] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -20,18 +22,33 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
+def _new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/clinilake/{purpose}-{uuid.uuid4().hex}"
 
 
+def stage_folder(spark: SparkSession) -> str:
+    """A new path in the shared folder for an intermediate result."""
+    folder = _new_folder(spark, "stage")
+    _staged.append(Location(spark, folder))
+    return folder
+
+
+def free_stages() -> None:
+    """Remove the intermediate results that this process wrote, and nothing else.
+
+    DataFrames that jobs have returned may still read them, so call this when done with those.
+    """
+    while _staged:
+        _staged.pop().remove()
+
+
 def output_folder(spark: SparkSession, output: str | None, apart_from: object = None) -> str:
     """The caller's output folder, or a new one for a run that only wants the returned rows.
 
     A job that would apply its input twice if it read its own output names it in ``apart_from``.
     """
     if not output:
-        return new_folder(spark, "output")
+        return _new_folder(spark, "output")
     folder = str(output).rstrip("/")
     if folder == str(apart_from).rstrip("/"):
         raise ValueError(f"the output folder must differ from the input folder {folder}")
@@ -49,7 +66,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     Parquet is used rather than ``checkpoint()`` because later steps then read only the columns
     they need, and Spark plans their joins from the true size.
     """
-    return _write_and_read(rows, new_folder(rows.sparkSession, "stage"))
+    return _write_and_read(rows, stage_folder(rows.sparkSession))
 
 
 class IterationStore:
@@ -60,7 +77,7 @@ class IterationStore:
 
     def save(self, state: DataFrame) -> DataFrame:
         """Materialize the next state, then free the one that this store wrote before."""
-        folder = new_folder(state.sparkSession, "iteration")
+        folder = stage_folder(state.sparkSession)
         saved = _write_and_read(state, folder)
         if self._last_written:
             self._last_written.remove()

@@ -26,21 +26,20 @@ class Warehouse(Mapping[str, DataFrame]):
     """The tables of one warehouse, as a mapping from name to DataFrame.
 
     ``source`` is a folder with one ``<table>.parquet`` file or folder per table, a folder that
-    one of the loading jobs wrote, or a mapping of DataFrames from anywhere else.
+    one of the loading jobs wrote, or a mapping of DataFrames from anywhere else. A table's files
+    are listed once, so every step of a job sees the same rows.
     """
 
     def __init__(self, spark: SparkSession, source: Source):
         self.spark = spark
         self._frames = source if isinstance(source, Mapping) else None
         self._folder = None if isinstance(source, Mapping) else os.fspath(source).rstrip("/")
+        self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        spec = table_spec(name)
-        if name in OPTIONAL_TABLES and name not in self:
-            return empty_frame(self.spark, spec.schema)
-        if path := self._plain_path(name):
-            return self.spark.read.schema(spec.schema).parquet(path)
-        return self._as_found(name).select(*spec.columns)
+        if name not in self._opened:
+            self._opened[name] = self._open(name)
+        return self._opened[name]
 
     def __contains__(self, name: object) -> bool:
         if self._frames is not None:
@@ -92,6 +91,14 @@ class Warehouse(Mapping[str, DataFrame]):
             return None
         return f"{self._folder}/{name}.parquet"
 
+    def _open(self, name: str) -> DataFrame:
+        spec = table_spec(name)
+        if name in OPTIONAL_TABLES and name not in self:
+            return empty_frame(self.spark, spec.schema)
+        if path := self._plain_path(name):
+            return self.spark.read.schema(spec.schema).parquet(path)
+        return self._as_found(name).select(*spec.columns)
+
     def _as_found(self, name: str) -> DataFrame:
         if self._frames is not None:
             return self._frames[name]

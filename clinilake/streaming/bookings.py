@@ -29,10 +29,11 @@ def stream_daily_attendance(
     Each micro-batch is counted as a batch query and added to the table. Inside a stateful
     stream, the join to the doctors could not split a hot key.
     """
-    wh, folder = Warehouse(spark, source), f"{output_folder(spark, output)}/daily_attendance"
+    folder = f"{output_folder(spark, output)}/daily_attendance"
     keys = ["specialty_name", "scheduled_on"]
 
     def count(bookings: DataFrame) -> DataFrame:
+        wh = Warehouse(spark, source)
         named = with_specialty_name(with_scheduled_date(bookings, wh), wh)
         return named.groupBy(*keys).agg(*outcome_counts())
 

@@ -14,7 +14,6 @@ from clinilake.functions.dates import hour_start
 from clinilake.functions.measures import sums
 from clinilake.loading.conform import QUARANTINE, land, target_partition
 from clinilake.operators.frames import union_all
-from clinilake.operators.joins import without_match
 from clinilake.plans.messages import ALL_CHANGES, CHANGE_ORDER, keyed_changes
 from clinilake.sources.scratch import output_folder
 from clinilake.sources.tables import Table
@@ -40,7 +39,7 @@ def _once_per_message(
 
     def write(batch: DataFrame, label: str) -> None:
         seen = within_range_of(journal.read().select("message_id"), batch, "message_id")
-        unseen = without_match(batch.distinct(), seen, "message_id")
+        unseen = batch.distinct().join(seen, "message_id", "anti").select(*batch.columns)
         handle(journal.append(unseen, label, partition=partition), label)
 
     run_stream(messages, folder, pace, write)

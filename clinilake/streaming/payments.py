@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from clinilake.functions.measures import or_zero
 from clinilake.operators.frames import union_all
-from clinilake.operators.joins import without_match
 from clinilake.plans.dimensions import with_date
 from clinilake.plans.prescriptions import naming_a_prescription, per_prescription
 from clinilake.sources.scratch import output_folder
@@ -97,5 +96,5 @@ def stream_payment_matching(
 
     run_stream(arrivals, log.folder, pace, match)
     matched = matches.read().select("prescription_id").distinct()
-    unmatched = without_match(_prescriptions_among(log.read()), matched, "prescription_id")
+    unmatched = _prescriptions_among(log.read()).join(matched, "prescription_id", "anti")
     return union_all([matches.read(), unmatched])

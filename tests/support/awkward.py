@@ -12,14 +12,14 @@ from tests.support.building import days_from
 
 NAMES = [
     "Norte", "Norte", "norte", "Norte ", " Sur", "", None, "Niño", "Niño", 'a,"b"', "\\N",
-    "two\nlines", "cr\rlf\r\n", "back\\slash\\", "NULL", "\U0001f3e5", "～", "x" * 3000,
+    "two\nlines", "cr\rlf\r\n", "back\\slash\\", "NULL", "\U0001f3e5", "\uff5e", "x" * 3000,
 ]
 _STATUSES = [
     *["Atendido"] * 8, *["Ausente"] * 3, *["Cancelado"] * 5, "AUSENTE", "ausente", "ATENDIDO",
     " Ausente", "Cancelado ", "Atendido\t", "Pendiente", "", None,
 ]
 _BAD_TIMES = [None, "", "24:00:00-03", "9:30:00-03", "09:30:00-16", "09:30:00-03\n", "09:30:00"]
-_BAD_FIELDS = [" 1", "1.0", "١", "9223372036854775808", "2147483648", "yes", "-", "1\n", "a|b"]
+_BAD_FIELDS = [" 1", "1.0", "\u0661", "9223372036854775808", "2147483648", "yes", "-", "1\n", "a|b"]
 _PRICES = [*[100, 100, 120, 300, 301, 33, 34, 900] * 3, None, 0, -100, 70_000, 2**31 - 1]
 _FIRST_NAMES = ["Ana", "ANA ", " ana", "Anna", "Aná", "An", "Ena", "A", "Jo\U0001f600", " ", None]
 _LAST_NAMES = ["Paz", "paz", "Pas", "Pazos", "Pa z", "P", "Zap", "Paz" * 200, "Paz" * 200 + "s", ""]

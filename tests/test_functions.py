@@ -75,7 +75,7 @@ def test_number_fits_exactly_when_it_is_plain_digits_in_range(spark, kind, bits)
     near = [limit + step * 10**power for power in range(20) for step in (-2, -1, 0, 1)]
     texts = [f"{sign}{zeros}{n}" for n in near for sign in ("", "+", "-") for zeros in ("", "0" * 25)]
     # Corrupted numbers, made up for the test.
-    texts += ["0", "-0", "+", "-", "1 ", " 1", "1\n", "1.0", "1e3", "0x1", "1_0", "٣", "１"]
+    texts += ["0", "-0", "+", "-", "1 ", " 1", "1\n", "1.0", "1e3", "0x1", "1_0", "\u0663", "\uff11"]
 
     def value(text):
         return int(text) if re.fullmatch("[+-]?[0-9]+", text) and -limit <= int(text) < limit else None
@@ -97,7 +97,7 @@ def test_misfits_get_the_first_reason_and_the_leftmost_bad_column(spark):
         ("payment", "x|y|3|4", "bad_value", "payment_id"),
         ("payment", "|2|3 |z", "bad_value", "date_id"),
         ("payment", "|||2147483648", "bad_value", "amount"),
-        ("patient", "1||a\nb|||falſe", "bad_value", "has_coverage"),
+        ("patient", "1||a\nb|||fal\u017fe", "bad_value", "has_coverage"),
         ("appointment", "1|||||||||x|09:00:00-03|09:00:00-16", "bad_value", "attended_time"),
         ("appointment", ("0" * 5000 + "|") * 9 + "x|never|", "bad_value", "scheduled_time"),
     ]

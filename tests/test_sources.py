@@ -80,7 +80,7 @@ def test_upserts_read_the_same_before_and_after_they_are_folded(spark, tmp_path,
 
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_any_text_survives_every_format(spark, tmp_path, file_format):
-    texts = [*NAMES, '"', '""', "\r", "\n", "\r\n", " ", "\t", "\0", "#", "﻿", '\\"', '","']
+    texts = [*NAMES, '"', '""', "\r", "\n", "\r\n", " ", "\t", "\0", "#", "\ufeff", '\\"', '","']
     rows = spark.createDataFrame(pa.table({"first": texts, "n": range(len(texts)), "last": texts}))
     assert_same_rows(Table(spark, tmp_path).replace(rows, file_format=file_format).read(), rows)
 
