@@ -52,7 +52,8 @@ def cancellation_rates(spark: SparkSession, source: Source) -> DataFrame:
     Of equally frequent reasons, the lowest name is reported.
     """
     wh = Warehouse(spark, source)
-    bookings = dated_bookings(wh).withColumn("reason_id", F.when(is_cancelled(), F.col("reason_id")))
+    reason_if_cancelled = F.when(is_cancelled(), F.col("reason_id"))
+    bookings = dated_bookings(wh).withColumn("reason_id", reason_if_cancelled)
     per_reason = (
         with_name(bookings, wh, "cancellation_reason", "left")
         .groupBy("facility_id", *year_and_month("scheduled_on"), "reason_name")

@@ -1,7 +1,5 @@
 """Demand for bookings over time and across the warehouse's dimensions."""
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,8 +11,8 @@ from clinilake.plans.bookings import dated_bookings, with_scheduled_date
 from clinilake.plans.dimensions import (
     merge_namesakes,
     with_coverage,
+    with_merged_specialty,
     with_name,
-    with_practice,
     with_specialty_name,
 )
 from clinilake.sources.warehouse import Source, Warehouse
@@ -58,45 +56,58 @@ def demand_trend(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _first_of_patient(attributes: list[str]) -> list[Column]:
+    """For each subset of three attributes, a mark on one row per patient and subset's values.
+
+    Counting the marks counts distinct patients. The list is indexed by the bits of the attributes
+    left out. Every subset starts one of three rotations, so three sorts find all the marks.
+    """
+    marks = {}
+    for start in range(3):
+        order = attributes[start:] + attributes[:start]
+        window = Window.partitionBy("patient_id").orderBy(*order)
+        left_out, is_first = 0b111, F.lag("patient_id").over(window).isNull()
+        marks[left_out] = is_first
+        for name in order:
+            left_out -= 0b100 >> attributes.index(name)
+            is_first |= ~F.lag(name).over(window).eqNullSafe(F.col(name))
+            marks[left_out] = is_first
+    return [marks[left_out] & F.col("patient_id").isNotNull() for left_out in sorted(marks)]
+
+
 def appointment_cube(spark: SparkSession, source: Source) -> DataFrame:
     """Booking measures for every combination of specialty, facility, year and coverage.
 
     ``rolled_up`` adds 8, 4, 2 and 1 for the attributes, in that order, that a row sums over; it
     tells such a row from one whose attribute is unknown. ``patients`` is an exact count.
 
-    A patient has one coverage, so distinct patients add up across it. Only the other three
-    attributes are expanded at patient level, which halves the largest shuffle.
+    Distinct counts are turned into sums of marks, so only the finest cells are expanded sixteen
+    times and never the bookings. A patient has one coverage, which therefore needs no marks.
     """
     wh = Warehouse(spark, source)
     bookings = with_scheduled_date(wh["appointment"], wh, "left")
-    bookings = with_practice(bookings, wh, "specialty_id", how="left")
-    for table in ("specialty", "facility"):
-        bookings = merge_namesakes(bookings, wh, table, "left")
+    bookings = merge_namesakes(with_merged_specialty(bookings, wh, "left"), wh, "facility", "left")
     attributes = ["specialty_id", "facility_id", "year"]
     per_patient = (
         bookings.withColumn("year", F.year("scheduled_on"))
         .groupBy("patient_id", *attributes)
         .agg(*outcome_counts())
     )
-    patient = ["patient_id", "has_coverage"]
-    subsets = [subset for size in range(4) for subset in combinations(attributes, size)]
-    patient_cells = (
+    marks = {f"first_{n}": mark.cast("int") for n, mark in enumerate(_first_of_patient(attributes))}
+    cube = (
         with_coverage(per_patient, wh, "left")
-        .groupingSets([[*patient, *subset] for subset in subsets], *patient, *attributes)
-        .agg(F.grouping_id().alias("level"), *sums(*OUTCOME_COUNTS))
-    )
-    cell = ["level", *attributes]
-    cube = patient_cells.groupingSets([[*cell, "has_coverage"], cell], *cell, "has_coverage").agg(
-        F.grouping("has_coverage").alias("any_coverage"),
-        *sums(*OUTCOME_COUNTS),
-        F.count("patient_id").alias("patients"),
+        .withColumns(marks)
+        .groupBy(*attributes, "has_coverage")
+        .agg(*sums(*OUTCOME_COUNTS, *marks))
+        .cube(*attributes, "has_coverage")
+        .agg(F.grouping_id().cast("int").alias("rolled_up"), *sums(*OUTCOME_COUNTS, *marks))
     )
     return with_name(with_name(cube, wh, "specialty", "left"), wh, "facility", "left").select(
-        (F.col("level") * 2 + F.col("any_coverage")).cast("int").alias("rolled_up"),
+        "rolled_up",
         "specialty_name",
         "facility_name",
         "year",
         "has_coverage",
         *OUTCOME_COUNTS,
-        "patients",
+        F.get(F.array(*marks), F.shiftright("rolled_up", 1)).alias("patients"),
     )

@@ -53,7 +53,8 @@ def _bookings_within(reach: int, bookings: Column, *group: str) -> Column:
     by_time = Window.partitionBy(*group).orderBy("second")
 
     def up_to(offset: int) -> Column:
-        return or_zero(F.sum(bookings).over(by_time.rangeBetween(Window.unboundedPreceding, offset)))
+        frame = by_time.rangeBetween(Window.unboundedPreceding, offset)
+        return or_zero(F.sum(bookings).over(frame))
 
     return up_to(reach) - up_to(-reach - 1)
 

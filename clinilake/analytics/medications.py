@@ -10,7 +10,7 @@ from clinilake.operators.frames import latest_per_key
 from clinilake.operators.joins import skew_join
 from clinilake.operators.ranking import integer_slices, with_running_total
 from clinilake.operators.sequences import Timeline, is_hot_key, with_previous
-from clinilake.plans.dimensions import merge_namesakes, with_name, with_practice
+from clinilake.plans.dimensions import with_merged_specialty, with_name
 from clinilake.plans.prescriptions import (
     dated_items,
     dated_prescriptions,
@@ -56,7 +56,7 @@ def top_medications_by_specialty(
     A prescription counts once for each specialty whose bookings name it.
     """
     wh = Warehouse(spark, source)
-    bookings = merge_namesakes(with_practice(wh["appointment"], wh, "specialty_id"), wh, "specialty")
+    bookings = with_merged_specialty(wh["appointment"], wh)
     prescribers = bookings.select("prescription_id", "specialty_id").distinct()
     spend = (
         wh["prescription_item"]

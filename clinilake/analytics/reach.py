@@ -63,8 +63,8 @@ def approx_facility_overlap(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("patients", F.hll_sketch_estimate("sketch"))
         .withColumn("position", F.row_number().over(Window.orderBy("facility_id")))
     )
-    earlier_positions = F.sequence(F.lit(0), F.col("position") - 1)
-    later = facilities.select(F.struct("*").alias("b"), F.explode(earlier_positions).alias("partner"))
+    earlier_position = F.explode(F.sequence(F.lit(0), F.col("position") - 1))
+    later = facilities.select(F.struct("*").alias("b"), earlier_position.alias("partner"))
     earlier = facilities.select(F.struct("*").alias("a"), F.col("position").alias("partner"))
     a, b = F.col("a.patients"), F.col("b.patients")
     union = F.hll_sketch_estimate(F.hll_union("a.sketch", "b.sketch"))

@@ -143,7 +143,8 @@ def practice_outcomes(spark: SparkSession, source: Source) -> DataFrame:
 
 def busiest_practices(spark: SparkSession, source: Source) -> DataFrame:
     """``practice_outcomes`` from the most attended bookings to the fewest."""
-    return practice_outcomes(spark, source).orderBy(largest_first("attended", "doctor_specialty_id"))
+    practices = practice_outcomes(spark, source)
+    return practices.orderBy(largest_first("attended", "doctor_specialty_id"))
 
 
 def practice_workload(spark: SparkSession, source: Source) -> DataFrame:

@@ -61,9 +61,11 @@ def appointment_mart(
     names some, only those are replaced. Bookings that share a prescription each show its full
     sums, so the money columns must not be added up across bookings.
     """
-    rows = wide_bookings(Warehouse(spark, source))
-    mart = Table(spark, f"{output_folder(spark, output)}/appointment_mart")
     month = month_label(F.col("scheduled_on"))
+    wide = wide_bookings(Warehouse(spark, source))
+    # Rebalancing gives few files per month and still splits a very large one.
+    rows = wide.withColumn("month", month).hint("rebalance", "month").drop("month")
+    mart = Table(spark, f"{output_folder(spark, output)}/appointment_mart")
     if months:
         return mart.replace_partitions(rows, month, months).read()
     return mart.replace(rows, partition=month).read()

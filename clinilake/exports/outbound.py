@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clinilake.functions.dates import year_and_month
 from clinilake.functions.measures import sums
 from clinilake.plans.bookings import visits
-from clinilake.plans.dimensions import merge_namesakes, with_name, with_practice
+from clinilake.plans.dimensions import with_merged_specialty, with_name
 from clinilake.plans.prescriptions import claimants, dated_prescriptions, with_cost_and_paid
 from clinilake.sources.scratch import output_folder
 from clinilake.sources.tables import Table
@@ -41,9 +41,9 @@ def suppressed_activity_export(
     patients. The files are in ``output/activity``, and the rows returned are read back from them.
     """
     wh = Warehouse(spark, source)
-    seen = merge_namesakes(with_practice(visits(wh), wh, "specialty_id"), wh, "specialty")
     groups = (
-        seen.groupBy("patient_id", "specialty_id", *year_and_month("scheduled_on"))
+        with_merged_specialty(visits(wh), wh)
+        .groupBy("patient_id", "specialty_id", *year_and_month("scheduled_on"))
         .agg(F.count("*").alias("visits"))
         .join(wh["patient"], "patient_id")
         .groupBy("locality_id", "specialty_id", "year", "month")

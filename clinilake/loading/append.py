@@ -46,18 +46,19 @@ def _with_faults(messages: DataFrame, wh: Warehouse) -> DataFrame:
     )
 
 
-def _judge(intake: DataFrame, wh: Warehouse, already_judged: DataFrame | None) -> DataFrame:
+def _decide(intake: DataFrame, wh: Warehouse, already_decided: DataFrame | None) -> DataFrame:
     """The new insert messages with their faults, ``admitted``, and a key for each admitted row."""
     messages = materialize(inserts(intake, STORED_TABLES))
     checked = _with_faults(messages, wh)
-    if already_judged is not None:
-        checked = checked.join(already_judged, "message_id", "anti")
+    if already_decided is not None:
+        checked = checked.join(already_decided, "message_id", "anti")
     checked = materialize(checked)
     faulty = checked.filter("misfit OR key_fault OR orphan")
     refused = faulty.select("batch_id", F.lit(False).alias("admitted")).distinct()
-    judged = skew_join(checked, refused, "batch_id", "left").fillna(True, "admitted")
+    decided = skew_join(checked, refused, "batch_id", "left").fillna(True, "admitted")
     needs_key = F.col("admitted") & F.col("row_key").isNull()
-    return judged.filter(~needs_key).unionByName(number_rows(judged.filter(needs_key), messages, wh))
+    numbered = number_rows(decided.filter(needs_key), messages, wh)
+    return decided.filter(~needs_key).unionByName(numbered)
 
 
 def _carry_out(ledger: Table, wh: Warehouse, folder: str) -> Warehouse:
@@ -86,7 +87,7 @@ def validated_append(spark: SparkSession, source: Source, output: str | None = N
     to doctors and localities are not checked. Returns the fault counts of every batch.
 
     Decisions go to ``output/ledger`` before any table changes. A restart finishes the last entry,
-    and a run with more intake judges only the new messages, against the copy as it then stands.
+    and a run with more intake checks only the new messages, against the copy as it then stands.
     Readers of ``output`` see a run's batches in all tables at once.
     """
     folder = output_folder(spark, output, apart_from=source)
@@ -95,10 +96,10 @@ def validated_append(spark: SparkSession, source: Source, output: str | None = N
     entry = f"{copy_label}+{wh.fingerprint([INTAKE.name])}"
     ledger, by_table = Table(spark, f"{folder}/ledger"), F.col("target_table")
     if not any(label.startswith(copy_label) for label in ledger.labels):
-        ledger.replace(_judge(wh["intake"], wh, None), entry, partition=by_table)
+        ledger.replace(_decide(wh["intake"], wh, None), entry, partition=by_table)
     copy = _carry_out(ledger, wh, folder)
     if entry not in ledger.labels:
-        ledger.append(_judge(wh["intake"], copy, ledger.read()), entry, partition=by_table)
+        ledger.append(_decide(wh["intake"], copy, ledger.read()), entry, partition=by_table)
         _carry_out(ledger, wh, folder)
     return (
         ledger.read()

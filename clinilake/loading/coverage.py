@@ -31,7 +31,8 @@ def patient_coverage_history(
     the current period. Of notices for the same instant, the one sent last counts.
     """
     wh = Warehouse(spark, source)
-    notices = materialize(latest_per_key(_notices(wh), ["patient_id", "changed_at"], ["message_id"]))
+    per_instant = latest_per_key(_notices(wh), ["patient_id", "changed_at"], ["message_id"])
+    notices = materialize(per_instant)
     versions = union_all([notices, wh["patient"].select("patient_id", "has_coverage")])
     timeline = Timeline.by_instant(["patient_id"], "changed_at", is_hot_key(notices, "patient_id"))
     periods = materialize(

@@ -61,14 +61,14 @@ def classify_inserts(wh: Warehouse) -> DataFrame:
     )
     checked = materialize(with_key_taken(messages, stored).withColumn("verdict", key_verdict))
     orphans = materialize(_orphans(checked.filter(F.col("verdict").isNull()), stored))
-    judged = (
+    decided = (
         checked.join(orphans.withColumn("link_verdict", F.lit("orphans")), "message_id", "left")
         .withColumn("verdict", F.coalesce("verdict", "link_verdict", F.lit(LOADED)))
         .withColumn("numbered", (F.col("verdict") == LOADED) & is_keyless)
         .drop("fits", "key_taken", "link_verdict")
     )
-    numbered = number_rows(judged.filter("numbered"), messages, wh)
-    return judged.filter(~F.col("numbered")).unionByName(numbered)
+    numbered = number_rows(decided.filter("numbered"), messages, wh)
+    return decided.filter(~F.col("numbered")).unionByName(numbered)
 
 
 def load_warehouse(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

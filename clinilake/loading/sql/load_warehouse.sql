@@ -21,7 +21,7 @@ WITH sent AS (
         SELECT need.message_id FROM need JOIN lost ON lost.message_id = need.provider
     )
     SELECT message_id, 'orphan' AS link_fault FROM lost
-), judged AS (
+), decided AS (
     SELECT table_name, row_key, coalesce(fault, link_fault, 'loaded') AS verdict
     FROM sent LEFT JOIN orphan USING (message_id)
 )
@@ -34,6 +34,6 @@ SELECT d.table_name,
        count(*) FILTER (verdict = 'loaded') AS loaded,
        count(*) FILTER (verdict = 'loaded' AND row_key IS NULL) AS numbered,
        (SELECT count(*) FROM stored_key k WHERE k.table_name = d.table_name) + loaded AS total_rows
-FROM declared_column d LEFT JOIN judged USING (table_name)
+FROM declared_column d LEFT JOIN decided USING (table_name)
 WHERE position = 1
 GROUP BY d.table_name

@@ -13,7 +13,8 @@ WITH sent AS (
     WHERE l.parent_table NOT IN ('doctor', 'locality')
 )
 SELECT batch_id, count(*) AS messages, count(*) FILTER (NOT fits) AS misfits,
-       count(*) FILTER (fits AND if(row_key IS NULL, target_table = 'patient', taken)) AS key_faults,
+       count(*) FILTER (fits AND if(row_key IS NULL, target_table = 'patient', taken))
+           AS key_faults,
        count(*) FILTER (message_id IN (SELECT message_id FROM orphan)) AS orphans,
        misfits + key_faults + orphans = 0 AS admitted
 FROM sent

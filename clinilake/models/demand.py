@@ -56,7 +56,7 @@ def demand_forecast(
 ) -> DataFrame:
     """Forecast ``weeks`` weeks from ``first_monday``, using only bookings scheduled before it.
 
-    ``actual`` is what the warehouse holds for each of those weeks, for judging the forecast.
+    ``actual`` is what the warehouse holds for each of those weeks, to compare the forecast with.
     """
     wh, pair, week = Warehouse(spark, source), ["facility_id", "specialty_id"], F.col("week")
     week_no = F.floor(F.datediff("scheduled_on", F.lit(first_monday)) / 7).cast("int")

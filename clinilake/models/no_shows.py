@@ -76,7 +76,9 @@ class NoShowModel:
         training = materialize(labelled.hint("rebalance"))
         base_rate = measure(training, rate=F.avg("label"))["rate"]
         record = [F.count("*").alias("bookings"), F.sum("label").alias("missed")]
-        histories = {key: materialize(training.groupBy(key).agg(*record)) for key in _HISTORY_WEIGHTS}
+        histories = {
+            key: materialize(training.groupBy(key).agg(*record)) for key in _HISTORY_WEIGHTS
+        }
         if base_rate is None:
             return cls(0.5, histories)
         model = cls(base_rate, histories)

@@ -92,20 +92,26 @@ def _mix_scores(prescriptions: DataFrame, contents: DataFrame) -> DataFrame:
         .groupBy(*practice, "medication_id")
         .agg(F.count("*").alias("uses"))
     )
-    volumes = _with_peers(prescriptions.groupBy(*practice).count(), stratum, "count")
-    usage = uses.groupBy(*stratum, "medication_id").agg(F.sum("uses").alias("all_uses"))
-    # A doctor's medication is set against each of their kinds of patient: fifteen at most.
-    cases = skew_join(uses.select(*_PRESCRIBER, "medication_id").distinct(), volumes, _PRESCRIBER)
-    cases = skew_join(cases, usage, [*stratum, "medication_id"], "left")
-    cases = cases.join(uses, [*practice, "medication_id"], "left").fillna(0)
-    weight = F.col("count") / F.col("peer_count")
+    volumes = materialize(
+        _with_peers(prescriptions.groupBy(*practice).count(), stratum, "count")
+        .filter(F.col("peer_count") >= _MIN_PEER_PRESCRIPTIONS)
+        .withColumn("weight", F.col("count") / F.col("peer_count"))
+    )
+    usage = materialize(uses.groupBy(*stratum, "medication_id").agg(*sums("uses")))
+    weighted_uses = F.sum(F.col("weight") * F.col("uses"))
+    own = (
+        uses.join(volumes, practice)
+        .groupBy(*_PRESCRIBER, "medication_id")
+        .agg(F.sum("uses").alias("observed"), weighted_uses.alias("own_part"))
+    )
     observed, expected = F.col("observed"), F.col("expected")
     medications = (
-        cases.filter(F.col("peer_count") >= _MIN_PEER_PRESCRIPTIONS)
-        .groupBy(*_PRESCRIBER, "medication_id")
+        # A doctor's medication is set against each of their kinds of patient: fifteen at most.
+        own.join(volumes, _PRESCRIBER)
+        .join(usage, [*stratum, "medication_id"], "left")
+        .groupBy(*own.columns)
         .agg(
-            F.sum("uses").alias("observed"),
-            F.sum(weight * (F.col("all_uses") - F.col("uses"))).alias("expected"),
+            (weighted_uses - F.col("own_part")).alias("expected"),
             (F.sum("count") / F.sum("peer_count")).alias("size"),
         )
         # One more use by a peer is assumed, so that a medication new to them has a finite score.

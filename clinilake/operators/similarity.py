@@ -13,8 +13,9 @@ from clinilake.operators.frames import union_all
 from clinilake.operators.joins import skew_join
 from clinilake.sources.scratch import materialize
 
-# A bucket is compared directly if that takes at most this many comparisons per entry.
-COMPARISONS_PER_ENTRY = 32
+# A bucket is compared directly if that takes at most this many comparisons per entry, which
+# is about what shuffling the entry into finer buckets would cost.
+COMPARISONS_PER_ENTRY = 512
 
 
 def similar_texts(texts: DataFrame, max_edits: int) -> DataFrame:
@@ -28,7 +29,8 @@ def similar_texts(texts: DataFrame, max_edits: int) -> DataFrame:
     roles = [(True, 0), *[(False, surplus) for surplus in range(max_edits + 1)]]
     role = [F.struct(F.lit(s).alias("is_shorter"), F.lit(n).alias("surplus")) for s, n in roles]
     entries = (
-        texts.select("*", F.col("text").alias("rest"), F.inline(F.array(*role)))
+        texts.withColumn("letters", _letter_bits("text"))
+        .select("*", F.col("text").alias("rest"), F.inline(F.array(*role)))
         .withColumn("bucket", F.xxhash64("block", _shorter_length()))
         .filter(_shorter_length() >= 0)
     )
@@ -41,6 +43,16 @@ def similar_texts(texts: DataFrame, max_edits: int) -> DataFrame:
             return _compare(union_all(comparable), max_edits)
 
 
+def _letter_bits(text: str) -> Column:
+    """A 64-bit set of the code points in a text. One edit takes at most one bit out of it."""
+
+    def add(bits: Column, letter: Column) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.ascii(letter))
+        return bits.bitwiseOR(bit)
+
+    return F.aggregate(F.split(text, ""), F.lit(0).cast("bigint"), add)
+
+
 def _shorter_length() -> Column:
     return F.length("rest") - F.col("surplus")
 
@@ -69,6 +81,7 @@ def _split(entries: DataFrame, max_edits: int) -> DataFrame:
             "id",
             "block",
             "text",
+            "letters",
             "is_shorter",
             "surplus",
             F.xxhash64("bucket", "segment", piece).alias("bucket"),
@@ -97,17 +110,22 @@ def _with_crowding(entries: DataFrame, max_edits: int) -> DataFrame:
 
 def _compare(entries: DataFrame, max_edits: int) -> DataFrame:
     def side(is_shorter: bool, name: str) -> DataFrame:
+        own = {column: f"{column}_{name}" for column in ("id", "text", "letters", "surplus")}
         chosen = entries.filter(F.col("is_shorter") == is_shorter)
-        return chosen.select("bucket", "block", F.struct("surplus", "id", "text").alias(name))
+        return chosen.select("bucket", "block", *own).withColumnsRenamed(own)
+
+    def loses_few_letters(one: str, other: str) -> Column:
+        return F.bit_count(F.col(one).bitwiseAND(F.bitwise_not(other))) <= max_edits
 
     # Texts of equal length meet in both roles; the ids pick one of the two meetings.
-    is_first_meeting = (F.col("b.surplus") > 0) | (F.col("a.id") < F.col("b.id"))
+    is_first_meeting = (F.col("surplus_b") > 0) | (F.col("id_a") < F.col("id_b"))
     return (
         side(True, "a")
         .join(side(False, "b"), ["bucket", "block"])
         .filter(is_first_meeting)
-        .select("a.id", "b.id", F.levenshtein("a.text", "b.text", max_edits))
-        .toDF("id_a", "id_b", "distance")
+        .filter(loses_few_letters("letters_a", "letters_b"))
+        .filter(loses_few_letters("letters_b", "letters_a"))
+        .select("id_a", "id_b", F.levenshtein("text_a", "text_b", max_edits).alias("distance"))
         .filter(F.col("distance") > 0)
         .distinct()
     )

@@ -88,6 +88,11 @@ def merge_namesakes(rows: DataFrame, wh: Warehouse, table: str, how: str = "inne
     return rows.join(namesakes, key, how).drop(key).withColumnRenamed("_lowest", key)
 
 
+def with_merged_specialty(rows: DataFrame, wh: Warehouse, how: str = "inner") -> DataFrame:
+    """Swap ``doctor_specialty_id`` for the ``specialty_id`` that stands for its name."""
+    return merge_namesakes(with_practice(rows, wh, "specialty_id", how=how), wh, "specialty", how)
+
+
 def with_birth_date(patients: DataFrame, wh: Warehouse, how: str = "inner") -> DataFrame:
     return with_date(patients, wh, "birth_date_id", "born_on", how)
 

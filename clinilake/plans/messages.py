@@ -70,7 +70,7 @@ def _link_values(table: str, links: Sequence[Link], value: Callable[[str], Colum
     return F.array(
         *[
             F.struct(
-                F.lit(link.column).alias("column_name"),
+                F.lit(LINKS.index(link)).alias("link_no"),
                 F.lit(link.parent).alias("parent"),
                 value(link.column).alias("parent_key"),
             )
@@ -81,7 +81,7 @@ def _link_values(table: str, links: Sequence[Link], value: Callable[[str], Colum
 
 
 def links_of(messages: DataFrame, *kept: str, links: Sequence[Link] = LINKS) -> DataFrame:
-    """One row per filled link of fitting messages: ``column_name``, ``parent``, ``parent_key``."""
+    """One row per filled link of fitting messages: ``link_no``, ``parent`` and ``parent_key``."""
 
     def declared(spec: TableSpec) -> Column:
         return _link_values(spec.name, links, partial(lines.typed_field, spec, F.col("_fields")))
@@ -93,8 +93,7 @@ def links_of(messages: DataFrame, *kept: str, links: Sequence[Link] = LINKS) ->
 
 def stored_links(rows: DataFrame, table: str, links: Sequence[Link] = LINKS) -> DataFrame:
     """Like ``links_of``, for the typed rows of one table."""
-    values = F.inline(_link_values(table, links, F.col))
-    return rows.select(F.lit(table).alias("target_table"), values).dropna()
+    return rows.select(F.inline(_link_values(table, links, F.col))).dropna()
 
 
 def stored_keys(wh: Warehouse, tables: Iterable[str] = TABLES) -> DataFrame:

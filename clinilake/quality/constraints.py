@@ -4,35 +4,40 @@ Parquet enforces no constraints, so these jobs report what an unchecked load wou
 reads all thirteen tables in one plan and returns a row for every constraint, broken or not.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinilake.functions import lines
 from clinilake.operators.frames import literal_frame, union_all
-from clinilake.plans.messages import as_parents, inserts, links_of, stored_keys, stored_links
+from clinilake.plans.messages import inserts, links_of, stored_keys, stored_links
 from clinilake.schema import LINKS, TABLES
 from clinilake.sources.warehouse import Source, Warehouse
 
-
-def _pending_rows(wh: Warehouse) -> DataFrame:
-    return inserts(wh["intake"]).filter("fits")
+# Tables and links pass through the shuffles as numbers and get their names at the end.
+_TABLE_NUMBERS = {name: number for number, name in enumerate(TABLES)}
 
 
-def _all_keys(wh: Warehouse) -> DataFrame:
-    keys = stored_keys(wh).unionByName(_pending_rows(wh).select("target_table", "row_key"))
-    return keys.withColumnRenamed("target_table", "table_name")
+def _all_keys(wh: Warehouse, tables: Collection[str] = TABLES) -> DataFrame:
+    """``table_no`` and ``row_key`` of the stored and pending rows."""
+    pending = inserts(wh["intake"], tables).filter("fits").select("target_table", "row_key")
+    keys = stored_keys(wh, tables).unionByName(pending)
+    table_no = lines.by_target_table(lambda spec: F.lit(_TABLE_NUMBERS[spec.name]), tables)
+    return keys.select(table_no.alias("table_no"), "row_key")
 
 
 def _for_every_table(counts: DataFrame) -> DataFrame:
-    keys = [(spec.name, spec.key) for spec in TABLES.values()]
-    declared = literal_frame(counts.sparkSession, keys, "table_name", "column_name")
-    return declared.join(counts, "table_name", "left").fillna(0)
+    keys = [(number, name, TABLES[name].key) for name, number in _TABLE_NUMBERS.items()]
+    declared = literal_frame(counts.sparkSession, keys, "table_no", "table_name", "column_name")
+    return declared.join(counts, "table_no", "left").fillna(0).drop("table_no")
 
 
 def check_not_null(spark: SparkSession, source: Source) -> DataFrame:
     """Per table, the rows checked and those without a key, the only required column."""
     counts = (
         _all_keys(Warehouse(spark, source))
-        .groupBy("table_name")
+        .groupBy("table_no")
         .agg(
             F.count("*").alias("rows_checked"),
             F.count_if(F.col("row_key").isNull()).alias("violations"),
@@ -43,10 +48,10 @@ def check_not_null(spark: SparkSession, source: Source) -> DataFrame:
 
 def check_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Per table, the key values that occur more than once and the rows too many that hold them."""
-    keys = _all_keys(Warehouse(spark, source)).dropna()
-    repeated = keys.groupBy("table_name", "row_key").count().filter(F.col("count") > 1)
-    counts = repeated.groupBy("table_name").agg(
-        F.count("*").alias("violations"), F.sum(F.col("count") - 1).alias("surplus_rows")
+    keys = _all_keys(Warehouse(spark, source)).groupBy("table_no", "row_key")
+    repeated = keys.agg(F.count("row_key").alias("holders")).filter(F.col("holders") > 1)
+    counts = repeated.groupBy("table_no").agg(
+        F.count("*").alias("violations"), F.sum(F.col("holders") - 1).alias("surplus_rows")
     )
     return _for_every_table(counts)
 
@@ -58,22 +63,21 @@ def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     most rows share is looked up once.
     """
     wh = Warehouse(spark, source)
-    link_key = ["target_table", "column_name", "parent"]
     stored = [stored_links(wh[name], name) for name, spec in TABLES.items() if spec.links]
-    pending = links_of(_pending_rows(wh), "target_table")
-    named = union_all([*stored, pending]).groupBy(*link_key, "parent_key").count()
-    parents = sorted({link.parent for link in LINKS})
-    new_parents = inserts(wh["intake"], parents).select("target_table", "row_key")
-    known = as_parents(stored_keys(wh, parents).unionByName(new_parents.distinct()))
+    pending = links_of(inserts(wh["intake"]).filter("fits"))
+    parent_numbers = F.lit([_TABLE_NUMBERS[link.parent] for link in LINKS])
+    known = _all_keys(wh, sorted({link.parent for link in LINKS})).groupBy("table_no", "row_key")
     counts = (
-        named.join(known.withColumn("found", F.lit(True)), ["parent", "parent_key"], "left")
-        .filter(F.col("found").isNull())
-        .groupBy(*link_key)
-        .agg(F.sum("count").alias("violations"), F.count("*").alias("missing_keys"))
-    )
-    return (
-        literal_frame(spark, LINKS, *link_key)
-        .join(counts, link_key, "left")
-        .fillna(0)
-        .withColumnsRenamed({"target_table": "table_name", "parent": "parent_table"})
+        union_all([*stored, pending])
+        .groupBy("link_no", F.col("parent_key").alias("row_key"))
+        .agg(F.count("*").alias("children"))
+        .withColumn("table_no", F.get(parent_numbers, "link_no"))
+        .join(known.agg(F.count("*").alias("parents")), ["table_no", "row_key"], "left")
+        .filter(F.col("parents").isNull())
+        .groupBy("link_no")
+        .agg(F.sum("children").alias("violations"), F.count("*").alias("missing_keys"))
     )
+    numbered = [(number, *link) for number, link in enumerate(LINKS)]
+    names = ("link_no", "table_name", "column_name", "parent_table")
+    declared = literal_frame(spark, numbered, *names)
+    return declared.join(counts, "link_no", "left").fillna(0).drop("link_no")

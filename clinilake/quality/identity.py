@@ -15,7 +15,8 @@ from clinilake.plans.dimensions import with_birth_date
 from clinilake.sources.scratch import materialize
 from clinilake.sources.warehouse import Source, Warehouse
 
-_RECORDS_PER_TILE = 1000
+# Records of one spelling are paired with others this many at a time.
+RECORDS_PER_TILE = 1000
 
 
 def _named_patients(wh: Warehouse) -> DataFrame:
@@ -56,11 +57,11 @@ def duplicate_patient_pairs(
     very often is spread over many tasks and every row formed is a row of the result.
     """
     spellings = _spellings(_named_patients(Warehouse(spark, source)))
-    repeated = spellings.filter((F.col("patient_id") == F.col("lowest_id")) & (F.col("records") > 1))
+    repeated = spellings.filter("patient_id = lowest_id AND records > 1")
     same = repeated.select("lowest_id", "lowest_id", F.lit(0)).toDF("id_a", "id_b", "distance")
     matches = union_all([same, _similar_spellings(spellings, max_edits)])
 
-    tile = F.pmod(F.xxhash64("patient_id"), F.ceil(F.col("records") / _RECORDS_PER_TILE))
+    tile = F.pmod(F.xxhash64("patient_id"), F.ceil(F.col("records") / RECORDS_PER_TILE))
     records = spellings.select("lowest_id", tile.alias("tile"), "patient_id")
     tiles = records.select(F.col("lowest_id").alias("id_b"), "tile").distinct()
     ones = spellings.select("lowest_id", "patient_id", "born_on").toDF("id_a", "one", "born_on")
@@ -90,9 +91,10 @@ def patient_identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
     spellings = _spellings(named)
     document = F.col("patient_id").cast("decimal(20,0)")
     by_document = named.withColumn("document_stem", document - F.pmod(document, F.lit(10)))
+    documents = _with_lowest_id(by_document, "document_stem", "full_name")
     links = [
         spellings.select("patient_id", "lowest_id"),
-        _with_lowest_id(by_document, "document_stem", "full_name").select("patient_id", "lowest_id"),
+        documents.select("patient_id", "lowest_id"),
         _similar_spellings(spellings, max_edits=1).select("id_a", "id_b"),
     ]
     members = connected_components(union_all(pairs.toDF("a", "b") for pairs in links))

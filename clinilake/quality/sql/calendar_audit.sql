@@ -3,7 +3,7 @@ WITH used AS (
     UNION ALL SELECT date_id FROM prescription
     UNION ALL SELECT date_id FROM payment
     UNION ALL SELECT birth_date_id FROM patient
-), judged AS (
+), checked AS (
     SELECT date_id, min(date_id) OVER (PARTITION BY day) AS lowest,
            CASE WHEN day_no IS NULL OR month_no IS NULL OR year_no IS NULL THEN 'incomplete'
                 WHEN day IS NULL THEN 'impossible'
@@ -12,6 +12,6 @@ WITH used AS (
     FROM calendar LEFT JOIN real_date USING (date_id)
 )
 SELECT date_id, problem, if(problem = 'repeated', lowest, NULL) AS first_date_id, count(id) AS uses
-FROM judged LEFT JOIN used ON id = date_id
+FROM checked LEFT JOIN used ON id = date_id
 WHERE problem IS NOT NULL
 GROUP BY ALL

@@ -6,7 +6,7 @@ WITH person AS (
 ), pair AS (
     SELECT a.patient_id AS patient_id_a, b.patient_id AS patient_id_b, day AS born_on,
            a.name AS name_a, b.name AS name_b,
-           array_to_string(list_sort(list_distinct(string_split(a.name || b.name, ''))), '') AS used,
+           array_to_string(list_sort(list_distinct(split(a.name || b.name, ''))), '') AS used,
            array_to_string([chr(n::INT) FOR n IN range(1, 128)], '') AS bytes
     FROM person a JOIN person b USING (day)
     WHERE a.patient_id < b.patient_id AND abs(length(a.name) - length(b.name)) <= 2

@@ -68,9 +68,8 @@ def monthly_demand(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("doctor_specialty_id", "month")
         .agg(F.count("*").alias("demand"))
     )
-    demand = (
-        with_specialty_name(per_practice, wh).groupBy("month", "specialty_name").agg(*sums("demand"))
-    )
+    named = with_specialty_name(per_practice, wh)
+    demand = named.groupBy("month", "specialty_name").agg(*sums("demand"))
     names = wh["specialty"].select("specialty_name").distinct()
     grid = repeat_for_each(names, wh["calendar"].withColumnRenamed("month_no", "month"), "month")
     by_month = Window.partitionBy("specialty_name").orderBy(ascending("month"))

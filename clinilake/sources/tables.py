@@ -191,9 +191,8 @@ class Table:
             rows.write.save(target, file_format, **options)
             added = [name]
         else:
-            # Rebalancing gives few files per partition and still splits a very large one.
-            spread = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
-            spread.write.save(target, file_format, partitionBy=_PARTITION, **options)
+            writer = rows.withColumn(_PARTITION, partition).write.partitionBy(_PARTITION)
+            writer.save(target, file_format, **options)
             added = [f"{name}/{folder}" for folder in Location(self.spark, target).subfolders()]
         return {"schema": rows.schema.jsonValue(), "format": file_format, "added": added}
 

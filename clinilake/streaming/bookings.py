@@ -78,7 +78,8 @@ def stream_cancellation_alerts(
             (cancellations / appointments).alias("cancellation_rate"),
         )
     )
-    surges = (appointments >= min_appointments) & (cancellations * 100 >= appointments * min_percent)
+    is_high = cancellations * 100 >= appointments * min_percent
+    surges = is_high & (appointments >= min_appointments)
     folder = f"{output_folder(spark, output)}/cancellation_alerts"
     return keep_current(windows, ["facility_id", "first_day"], folder, pace, keep=surges)
 
@@ -103,8 +104,13 @@ def stream_doctor_sessions(
     stretches = (
         with_date(seen, wh, "attended_date_id", "attended_on")
         .withColumn("second", epoch_seconds("attended_on", "attended_time"))
-        .groupBy("doctor_specialty_id", F.floor(F.col("second") / max_pause_seconds).alias("stretch"))
-        .agg(F.min("second").alias("first"), F.max("second").alias("last"), F.count("*").alias("visits"))
+        .withColumn("stretch", F.floor(F.col("second") / max_pause_seconds))
+        .groupBy("doctor_specialty_id", "stretch")
+        .agg(
+            F.min("second").alias("first"),
+            F.max("second").alias("last"),
+            F.count("*").alias("visits"),
+        )
     )
     folder = f"{output_folder(spark, output)}/visit_stretches"
     written = keep_current(stretches, ["doctor_specialty_id", "stretch"], folder, pace)

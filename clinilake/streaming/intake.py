@@ -61,10 +61,16 @@ def stream_intake_ingest(
     intake = read_stream(spark, source, "intake", pace)
     journal = _once_per_message(intake, f"{folder}/ingested", pace, append, target_partition())
     landed = land(journal, folder, lambda table, rows: table.create(rows.schema))
-    rejected = landed.pop(QUARANTINE).read().select("target_table", "sent_at", F.lit(False))
-    accepted = [table.read().select(F.lit(name), "sent_at", F.lit(True)) for name, table in landed.items()]
+    written = [
+        table.read().select(
+            (F.col("target_table") if name == QUARANTINE else F.lit(name)).alias("target_table"),
+            F.lit(name != QUARANTINE).alias("fits"),
+            "sent_at",
+        )
+        for name, table in landed.items()
+    ]
     return (
-        union_all(rows.toDF("target_table", "sent_at", "fits") for rows in (rejected, *accepted))
+        union_all(written)
         .groupBy("target_table")
         .agg(
             F.count_if("fits").alias("accepted"),
@@ -130,7 +136,8 @@ def stream_intake_hourly(
     def update(journal: Table, label: str) -> None:
         news = journal.read_last_write()
         late.append(news.filter(is_late), label)
-        accumulate(hourly, count(news), ["facility_id", "hour_start"], sums("on_time", "late"), label)
+        keys = ["facility_id", "hour_start"]
+        accumulate(hourly, count(news), keys, sums("on_time", "late"), label)
 
     _once_per_message(timed, f"{folder}/counted_messages", pace, update)
     return hourly.read()

@@ -6,6 +6,7 @@ that is replayed after a stop therefore skips the writes that it had finished.
 """
 
 import re
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -17,8 +18,15 @@ from clinilake.schema import table_spec
 from clinilake.sources.files import Location
 from clinilake.sources.tables import Table
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State that is never dropped belongs on disk, and each batch should upload only its changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -54,15 +62,15 @@ def read_stream(spark: SparkSession, folder: str, table: str, pace: Pace) -> Dat
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep the state of queries started here in RocksDB, unless the session chose a store."""
-    chosen = spark.conf.get(_STATE_STORE_SETTING, None)
-    if not chosen:
-        spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    """Apply the state settings that the session has not chosen itself to queries started here."""
+    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_SETTINGS[name])
     try:
         yield
     finally:
-        if not chosen:
-            spark.conf.unset(_STATE_STORE_SETTING)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def run_stream(
@@ -75,7 +83,7 @@ def run_stream(
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
-    with _state_on_disk(stream.sparkSession):
+    with _starting, _state_on_disk(stream.sparkSession):
         query = writer.start(checkpointLocation=f"{folder}/_checkpoint")
     try:
         query.awaitTermination()

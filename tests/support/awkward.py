@@ -45,7 +45,8 @@ class _Generator(random.Random):
 
     def _keys(self, count: int) -> list[int]:
         spans = [10**3, 10**5, 10**7, 2**62]
-        keys = {self.choice([1, 1, -1]) * self.randrange(10, self.choice(spans)) for _ in range(count * 2)}
+        sizes = (self.randrange(10, self.choice(spans)) for _ in range(count * 2))
+        keys = {size * self.choice([1, 1, -1]) for size in sizes}
         return self.sample(sorted(keys), count)
 
     def link(self, table: str):
@@ -55,7 +56,8 @@ class _Generator(random.Random):
         if dice < 0.42:
             return self.choice([None, None, 2**62 + 1, self.choice(self.new_keys[table])])
         if table == "calendar":
-            return self.choice([*keys[:20], *keys[365:385], *keys[435:455], *keys[::7], *range(900, 904)])
+            busy_days = [*keys[:20], *keys[365:385], *keys[435:455]]
+            return self.choice([*busy_days, *keys[::7], *[row[0] for row in _INCOMPLETE_DAYS]])
         return self.choice(keys)
 
     def time(self):
@@ -83,8 +85,10 @@ class _Generator(random.Random):
     def stored(self, table: str) -> list[tuple]:
         rows: list[tuple] = []
         for key in self.keys[table]:
-            is_double_entry = rows and self.random() < 0.1
-            rows.append((key, *self.choice(rows[:5])[1:]) if is_double_entry else self.row(table, key))
+            if rows and self.random() < 0.1:
+                rows.append((key, *self.choice(rows[:5])[1:]))
+            else:
+                rows.append(self.row(table, key))
         return rows
 
     def line(self, table: str):
@@ -107,7 +111,7 @@ class _Generator(random.Random):
         messages = []
         for message_id in self._keys(1500):
             table = self.choice([*TABLES, *["appointment", "patient"] * 4])
-            kind = self.choice([*["insert"] * 6, "update", "update", "delete", "delete", "Insert", None])
+            kind = self.choice([*["insert"] * 6, *["update", "delete"] * 2, "Insert", None])
             target = self.choice([table] * 30 + [None, "", table.upper(), "../elsewhere"])
             messages.append(self.message(message_id, target, kind, self.line(table)))
         messages += self.sample(messages, 200) + messages[:1] * 800

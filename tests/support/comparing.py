@@ -51,8 +51,8 @@ def assert_same_rows(actual, expected) -> None:
 
 def _timestamps_as_text(table: pa.Table) -> pa.Table:
     """Python's ``datetime`` cannot hold a moment that an offset has moved into the year 0."""
-    as_text = [f.with_type(pa.string()) if pa.types.is_timestamp(f.type) else f for f in table.schema]
-    return table.cast(pa.schema(as_text))
+    types = [pa.string() if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
+    return table.cast(pa.schema(zip(table.column_names, types)))
 
 
 def assert_matches_sql(result: DataFrame | pa.Table, query: Callable, folder: str) -> None:

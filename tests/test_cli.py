@@ -30,5 +30,6 @@ def test_job_parameters_are_options(spark, warehouse, tmp_path):
 
 
 def test_stream_takes_its_pace(spark, warehouse, tmp_path):
-    main(["stream_prescription_balance", warehouse(**GOLDEN), f"--output={tmp_path}", "--files-per-batch=1"])
+    options = [f"--output={tmp_path}", "--files-per-batch=1"]
+    main(["stream_prescription_balance", warehouse(**GOLDEN), *options])
     assert Table(spark, tmp_path / "balances").read().count() == 4

@@ -8,7 +8,8 @@ from tests.support.golden import GOLDEN, golden_with
 
 
 def exported_files(spark, folder: Path, pattern: str) -> list[Path]:
-    return [file for part in Table(spark, folder).data_folders() for file in Path(part).glob(pattern)]
+    parts = Table(spark, folder).data_folders()
+    return [file for part in parts for file in Path(part).glob(pattern)]
 
 
 def test_one_month_of_the_mart_can_be_read_and_replaced_alone(spark, warehouse, tmp_path):
@@ -23,7 +24,7 @@ def test_one_month_of_the_mart_can_be_read_and_replaced_alone(spark, warehouse,
     assert all("2023-02" in file for file in mart.read(["2023-02"]).inputFiles())
 
 
-def test_claims_are_one_json_document_per_line_and_a_rerun_replaces_them(spark, warehouse, tmp_path):
+def test_claims_are_json_lines_and_a_rerun_replaces_them(spark, warehouse, tmp_path):
     assert exports.export_open_claims(spark, warehouse(**GOLDEN), tmp_path).count() == 2
     changed = golden_with(payment=[(5, 1, None, 50)], prescription_item=[(0, 3, None, None)])
     exports.export_open_claims(spark, warehouse(**changed), tmp_path)

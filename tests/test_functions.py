@@ -59,7 +59,8 @@ def test_real_date_agrees_with_python(spark):
 
 def test_moments_ignore_the_session_zone_and_its_clock_change(spark):
     days = [datetime.date(2024, 3, 10)] * 3 + [datetime.date(1969, 12, 31)]
-    moments = frame(spark, day=days, time=["02:30:05+00", "23:30:00-03", "00:00:00+15", "10:59:59-00"])
+    times = ["02:30:05+00", "23:30:00-03", "00:00:00+15", "10:59:59-00"]
+    moments = frame(spark, day=days, time=times)
     at = moments.select(dates.utc_timestamp(dates.epoch_seconds("day", "time")).alias("at"))
     assert [tuple(map(str, row)) for row in rows_of(at.select("at", dates.hour_start("at")))] == [
         ("2024-03-10 02:30:05", "2024-03-10 02:00:00"),
@@ -73,12 +74,14 @@ def test_moments_ignore_the_session_zone_and_its_clock_change(spark):
 def test_number_fits_exactly_when_it_is_plain_digits_in_range(spark, kind, bits):
     limit = 2 ** (bits - 1)
     near = [limit + step * 10**power for power in range(20) for step in (-2, -1, 0, 1)]
-    texts = [f"{sign}{zeros}{n}" for n in near for sign in ("", "+", "-") for zeros in ("", "0" * 25)]
+    texts = [f"{sign}{n:0{width}}" for n in near for sign in ("", "+", "-") for width in (1, 45)]
     # Corrupted numbers, made up for the test.
-    texts += ["0", "-0", "+", "-", "1 ", " 1", "1\n", "1.0", "1e3", "0x1", "1_0", "\u0663", "\uff11"]
+    texts += ["+", "-", "1 ", " 1", "1\n", "1.0", "1e3", "0x1", "1_0", "٣", "１"]
+    texts += ["0", "-0"]
 
     def value(text):
-        return int(text) if re.fullmatch("[+-]?[0-9]+", text) and -limit <= int(text) < limit else None
+        is_valid = re.fullmatch("[+-]?[0-9]+", text) and -limit <= int(text) < limit
+        return int(text) if is_valid else None
 
     spec = TableSpec("numbers", {"n": kind})
     fitting = frame(spark, raw_line=texts).filter(lines.fits(spec))
@@ -110,5 +113,6 @@ def test_misfits_get_the_first_reason_and_the_leftmost_bad_column(spark):
 def test_fitting_line_keeps_its_text_and_turns_empty_fields_into_null(spark):
     long_name = ' "a"\n' * 50_000
     intake = frame(spark, raw_line=[f"+007||{long_name}| ||TRUE", "|||||f"])
-    result = intake.filter(lines.fits(TABLES["patient"])).select(lines.typed_columns(TABLES["patient"]))
+    patient = TABLES["patient"]
+    result = intake.filter(lines.fits(patient)).select(lines.typed_columns(patient))
     assert rows_of(result) == [(7, None, long_name, " ", None, True), (*[None] * 5, False)]

@@ -70,7 +70,7 @@ def test_load_into_its_own_input_is_refused(spark, warehouse, job):
         job(spark, source, f"{source}/")
 
 
-def test_batches_are_appended_whole_and_once_across_stops_and_deliveries(spark, warehouse, tmp_path):
+def test_batches_are_appended_whole_and_once_across_stops(spark, warehouse, tmp_path):
     first = [
         message(1, "prescription", "50|1", batch=1),
         message(2, "payment", "|50|1|10", batch=1),
@@ -114,7 +114,7 @@ def test_numbering_starts_at_one_when_all_keys_are_negative(spark, warehouse):
     assert rows_of(loading.assign_identity(spark, source)) == [(1, "specialty", 1, False)]
 
 
-def test_calendar_keeps_every_stored_row_and_adds_nothing_the_second_time(spark, warehouse, tmp_path):
+def test_calendar_keeps_stored_rows_and_adds_nothing_the_second_time(spark, warehouse, tmp_path):
     stored = [(7, 29, 2, 2024), (3, 29, 2, 2024), (9, 30, 2, 2024)]
     days = {"first_day": datetime.date(2024, 2, 28), "last_day": datetime.date(2024, 3, 1)}
     first = loading.build_calendar(spark, warehouse(calendar=stored), tmp_path, **days)
@@ -135,7 +135,7 @@ def test_every_message_ends_as_a_typed_row_or_a_reject(spark, awkward, tmp_path)
     assert_same_rows(landed, Warehouse(spark, awkward)["intake"].select("message_id").distinct())
 
 
-def test_written_warehouse_reads_back_unchanged_and_can_refuse_a_second_write(spark, awkward, tmp_path):
+def test_warehouse_reads_back_unchanged_and_can_refuse_a_second_write(spark, awkward, tmp_path):
     first = rows_of(loading.write_warehouse(spark, awkward, tmp_path, replace=False))
     with pytest.raises(FileExistsError):
         loading.write_warehouse(spark, awkward, tmp_path, replace=False)
@@ -163,7 +163,7 @@ def test_import_takes_columns_by_position_and_sets_bad_rows_aside(spark, tmp_pat
     assert_same_rows(refused, [("patient", "has_coverage"), ("payment", "amount")])
 
 
-def test_merge_is_repeatable_and_a_stop_leaves_the_previous_table(spark, awkward, warehouse, tmp_path):
+def test_merge_is_repeatable_and_a_stop_keeps_the_old_table(spark, awkward, warehouse, tmp_path):
     merged = rows_of(loading.merge_appointments(spark, awkward, tmp_path))
     with stopping_at("appointment"):
         loading.merge_appointments(spark, warehouse(**GOLDEN), tmp_path)

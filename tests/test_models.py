@@ -49,7 +49,8 @@ def test_no_show_risk_ignores_the_outcomes_of_the_scored_bookings(spark, sample,
     hidden = ("attended_date_id", "attended_time", "reason_id", "prescription_id")
     changes = {name: F.when(~later, F.col(name)) for name in hidden}
     changes["status"] = F.when(later, "Ausente").otherwise(F.col("status"))
-    altered = models.no_show_risk(spark, {**wh, "appointment": wh["appointment"].withColumns(changes)})
+    bookings = wh["appointment"].withColumns(changes)
+    altered = models.no_show_risk(spark, {**wh, "appointment": bookings})
     same_bookings = pandas_of(altered).set_index("appointment_id").loc[risks.index]
     assert np.allclose(same_bookings.risk, risks.risk, atol=1e-9)
 
@@ -95,8 +96,8 @@ def test_session_takes_the_most_extra_bookings_that_keep_within_the_risk(spark):
 
     day = datetime.date(2025, 1, 1)
     sessions = [(1, 0.2), (12, 0.0), (12, 0.25), (40, 0.1), (100, 0.3)]
-    bookings = [(n, None, day, risk) for n, (booked, risk) in enumerate(sessions) for _ in range(booked)]
-    scored = spark.createDataFrame(bookings, "doctor_id long, facility_id long, scheduled_on date, risk double")
+    rows = [(n, 1, day, risk) for n, (booked, risk) in enumerate(sessions) for _ in range(booked)]
+    scored = spark.createDataFrame(rows, ["doctor_id", "facility_id", "scheduled_on", "risk"])
     for row in plan_sessions(scored, 0.1).collect():
         booked, risk = sessions[row.doctor_id]
         assert overflow(booked, risk, row.extra_bookings) <= 0.1
@@ -104,17 +105,21 @@ def test_session_takes_the_most_extra_bookings_that_keep_within_the_risk(spark):
 
 
 def test_payment_delay_beats_the_median_and_ignores_later_payments(spark, sample):
-    everything = models.payment_delay_prediction(spark, sample, predict_from=datetime.date(1900, 1, 1))
-    result = pandas_of(models.payment_delay_prediction(spark, sample)).set_index("prescription_id")
-    median = pandas_of(everything).set_index("prescription_id").drop(result.index).delay_days.median()
+    def predictions(source, **options):
+        result = models.payment_delay_prediction(spark, source, **options)
+        return pandas_of(result).set_index("prescription_id")
+
+    result = predictions(sample)
+    training = predictions(sample, predict_from=datetime.date(1900, 1, 1)).drop(result.index)
+    median = training.delay_days.median()
     error = (result.delay_days - result.predicted_days).abs().mean()
     assert error < 0.75 * (result.delay_days - median).abs().mean()
 
     wh = Warehouse(spark, sample)
     fewer = wh["payment"].filter(~F.col("prescription_id").isin(result.index[::2].tolist()))
-    altered = pandas_of(models.payment_delay_prediction(spark, {**wh, "payment": fewer}))
+    altered = predictions({**wh, "payment": fewer})
     assert len(altered) == len(result) // 2
-    assert np.allclose(altered.predicted_days, result.predicted_days[altered.prescription_id], atol=1e-9)
+    assert np.allclose(altered.predicted_days, result.predicted_days[altered.index], atol=1e-9)
 
 
 def test_demand_forecast_beats_the_recent_mean_and_ignores_later_bookings(spark, sample):
@@ -126,10 +131,11 @@ def test_demand_forecast_beats_the_recent_mean_and_ignores_later_bookings(spark,
         GROUP BY ALL
     """
     pairs = run_sql(sample, statement).to_pandas()
-    judged = result.merge(pairs)
-    assert len(result) == len(judged) == 12 * len(pairs)
-    assert ((judged.actual - judged.forecast) ** 2).sum() < ((judged.actual - judged.recent) ** 2).sum()
-    assert judged.forecast.sum() == pytest.approx(judged.actual.sum(), rel=0.1)
+    compared = result.merge(pairs)
+    assert len(result) == len(compared) == 12 * len(pairs)
+    errors = (compared[["forecast", "recent"]].sub(compared.actual, axis=0) ** 2).sum()
+    assert errors.forecast < errors.recent
+    assert compared.forecast.sum() == pytest.approx(compared.actual.sum(), rel=0.1)
 
     wh = Warehouse(spark, sample)
     history = wh["appointment"].filter(~is_dated_from(wh, "scheduled_date_id", "2024-10-07"))

@@ -33,8 +33,9 @@ def final_plan(result) -> str:
 def events():
     """Rows in order of key, day and id. Ids spread over several blocks, and values repeat."""
     rng = random.Random(1)
+    days = [datetime.date(2024, 1, day) for day in range(1, 7)]
     rows = [
-        (rng.choice([0, 0, 1, rng.randrange(40)]), datetime.date(2024, 1, rng.randint(1, 6)), row_id)
+        (rng.choice([0, 0, 1, rng.randrange(40)]), rng.choice(days), row_id)
         for row_id in rng.sample(range(-300_000, 300_000), 1500)
     ]
     values = accumulate(rows, lambda last, _: rng.choice([last] * 6 + [1, 2, None]), initial=1)
@@ -61,7 +62,8 @@ def test_runs_are_the_same_whichever_keys_are_sliced(spark, events, timeline):
     expected = []
     for (key, value), run in groupby(events, lambda row: (row[0], row[3])):
         run = list(run)
-        expected.append((key, value, run[0][1:3], run[-1][1:3], len(run), run[-1] != final_rows[key]))
+        followed = run[-1] != final_rows[key]
+        expected.append((key, value, run[0][1:3], run[-1][1:3], len(run), followed))
     assert_same_rows(result, expected)
 
 
@@ -74,18 +76,22 @@ def test_positions_are_the_same_whichever_keys_are_sliced(spark, events, timelin
 def test_probe_finds_the_hot_key_and_never_answers_null(spark):
     key = F.when(F.col("id") < 10_000, -1).when(F.col("id") < 20_000, F.col("id"))
     rows = spark.range(30_000).select(key.alias("key"))
-    assert dict(rows_of(rows.groupBy(is_hot_key(rows, "key")).count())) == {True: 10_000, False: 20_000}
+    routes = rows.groupBy(is_hot_key(rows, "key")).count()
+    assert dict(rows_of(routes)) == {True: 10_000, False: 20_000}
 
 
 def test_running_total_spans_the_whole_integer_range(spark):
     rng = random.Random(2)
     positions = {rng.randrange(-(2**bits), 2**bits) for bits in (4, 18, 42, 63) for _ in range(60)}
-    rows = sorted((rng.randrange(2), at, rng.randrange(9)) for at in {*positions, -(2**63), 2**63 - 1})
-    result = with_running_total(frame(spark, rows, "key", "at", "n"), ["key"], "at", "n", integer_slices("at"))
-    expected = [
-        (key, at, sum(r[2] for r in rows if r[0] == key and r[1] < at), sum(r[2] for r in rows if r[0] == key))
-        for key, at, _ in rows
-    ]
+    positions |= {-(2**63), 2**63 - 1}
+    rows = sorted((rng.randrange(2), at, rng.randrange(9)) for at in positions)
+    amounts = frame(spark, rows, "key", "at", "n")
+    result = with_running_total(amounts, ["key"], "at", "n", integer_slices("at"))
+
+    def total(key, below=2**63):
+        return sum(row[2] for row in rows if row[0] == key and row[1] < below)
+
+    expected = [(key, at, total(key, at), total(key)) for key, at, _ in rows]
     assert_same_rows(result.select("key", "at", "before", "total"), expected)
 
 
@@ -107,8 +113,10 @@ def test_skew_join_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark)
 @pytest.mark.parametrize("how", ["inner", "left", "anti"])
 def test_skew_join_returns_what_a_plain_join_does(spark, how):
     facts = frame(spark, [(1, "a"), (1, "b"), (None, "a"), (-(2**63), "a"), (2, None)], "k", "j")
-    summary = frame(spark, [(1, "a", 5), (None, "a", 6), (-(2**63), "a", 7), (2, None, 8)], "k", "j", "n")
-    assert_same_rows(skew_join(facts, summary, ["k", "j"], how), facts.join(summary, ["k", "j"], how))
+    keys = ["k", "j"]
+    totals = [(1, "a", 5), (None, "a", 6), (-(2**63), "a", 7), (2, None, 8)]
+    summary = frame(spark, totals, *keys, "n")
+    assert_same_rows(skew_join(facts, summary, keys, how), facts.join(summary, keys, how))
 
 
 def test_only_a_small_side_is_broadcast(spark):
@@ -119,12 +127,14 @@ def test_only_a_small_side_is_broadcast(spark):
 
 
 @pytest.mark.parametrize("max_edits, comparisons", [(1, 0), (2, 1), (2, 1000), (3, 8)])
-def test_similar_texts_finds_every_pair_however_deep_it_splits(spark, monkeypatch, max_edits, comparisons):
+def test_similar_texts_finds_every_pair_at_any_depth(spark, monkeypatch, max_edits, comparisons):
     monkeypatch.setattr(similarity, "COMPARISONS_PER_ENTRY", comparisons)
     rng = random.Random(max_edits)
-    unique = {(rng.randrange(2), "".join(rng.choices("aañ\U0001f600", k=rng.randrange(11)))) for _ in range(400)}
+    words = ("".join(rng.choices("aañ\U0001f600", k=rng.randrange(11))) for _ in range(400))
+    unique = {(rng.randrange(2), word) for word in words}
     texts = [(number, *text) for number, text in enumerate(sorted(unique))]
-    pairs = [(a[0], b[0], edit_distance(a[2], b[2])) for a, b in combinations(texts, 2) if a[1] == b[1]]
+    in_one_block = [(a, b) for a, b in combinations(texts, 2) if a[1] == b[1]]
+    pairs = [(a[0], b[0], edit_distance(a[2], b[2])) for a, b in in_one_block]
     result = similarity.similar_texts(frame(spark, texts, "id", "block", "text"), max_edits)
     ordered = result.select(F.least("id_a", "id_b"), F.greatest("id_a", "id_b"), "distance")
     assert_same_rows(ordered, [pair for pair in pairs if pair[2] <= max_edits])
@@ -133,7 +143,8 @@ def test_similar_texts_finds_every_pair_however_deep_it_splits(spark, monkeypatc
 def test_components_follow_long_chains_stars_and_cycles(spark):
     shuffled = random.Random(3).sample(range(-200, 0), 200)
     edges = [*zip(shuffled, shuffled[1:]), *[(n, n + 1) for n in range(1000, 1300)]]
-    edges += [(2**63 - 1, n) for n in range(1, 50)] + [(70, 71), (71, 72), (72, 70), (71, 70), (90, 90)]
+    edges += [(2**63 - 1, n) for n in range(1, 50)]
+    edges += [(70, 71), (71, 72), (72, 70), (71, 70), (90, 90)]
     components = [shuffled, range(1000, 1301), [*range(1, 50), 2**63 - 1], [70, 71, 72]]
     expected = [(node, min(nodes)) for nodes in components for node in nodes if node != min(nodes)]
     assert_same_rows(connected_components(frame(spark, edges, "a", "b")), expected)
@@ -149,6 +160,8 @@ def test_page_rank_converges_on_a_graph_with_a_cycle_a_dead_end_and_a_loner(spar
 def test_two_way_effects_solves_a_design_with_weakly_linked_halves(spark):
     rng = np.random.default_rng(4)
     pairs = [(s, c) for s in range(6) for c in range(10) if s // 3 == c // 5] + [(0, 9), (6, 10)]
-    cells = [(s, c, n, int(rng.binomial(n, 0.1 + 0.1 * s))) for (s, c), n in zip(pairs, [200, 1, 30] * 11)]
-    result = two_way_effects(frame(spark, cells, "subject", "control", "trials", "total"), penalty=10)
-    assert_same_rows(result.select("subject", "adjusted_mean"), ridge_adjusted_means(cells, 10).items())
+    sized = zip(pairs, [200, 1, 30] * 11)
+    cells = [(s, c, n, int(rng.binomial(n, 0.1 + 0.1 * s))) for (s, c), n in sized]
+    result = two_way_effects(frame(spark, cells, "subject", "control", "trials", "total"), 10)
+    expected = ridge_adjusted_means(cells, 10)
+    assert_same_rows(result.select("subject", "adjusted_mean"), expected.items())

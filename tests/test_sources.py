@@ -89,7 +89,7 @@ def test_any_text_survives_every_format(spark, tmp_path, file_format):
     "columns, complaint",
     [
         ({"specialty_id": [1]}, "specialty.specialty_name is declared string but is missing"),
-        ({"specialty_id": ["1"], "specialty_name": ["a"]}, "specialty_id is declared bigint but is string"),
+        ({"specialty_id": ["1"]}, "specialty.specialty_id is declared bigint but is string"),
     ],
 )
 def test_scan_fails_naming_a_missing_or_retyped_column(spark, warehouse, columns, complaint):

@@ -87,9 +87,10 @@ def test_late_visit_joins_two_sessions(spark, tmp_path):
     feed = Feed(tmp_path, calendar=days_from("2024-01-01", 2), doctor_specialty=[(1, 9), (2, 9)])
 
     def sessions_after(*visits):
-        rows = [(n, None, by, None, None, day, *[None] * 3, "Atendido", None, at) for n, by, day, at in visits]
-        feed.deliver(appointment=rows)
-        return rows_of(streaming.stream_doctor_sessions(spark, feed.source, feed.output).select("visits"))
+        columns = ("appointment_id", "doctor_specialty_id", "attended_date_id", "attended_time")
+        feed.deliver(appointment=[dict(zip(columns, row), status="Atendido") for row in visits])
+        sessions = streaming.stream_doctor_sessions(spark, feed.source, feed.output)
+        return rows_of(sessions.select("visits"))
 
     assert sessions_after((1, 1, 0, "23:00:00+00"), (2, 1, 1, "01:00:00+00")) == [(1,), (1,)]
     assert sessions_after((3, 2, 0, "21:00:00-03")) == [(3,)]
@@ -103,4 +104,5 @@ def test_late_messages_reach_the_side_output_once(spark, tmp_path):
         feed.deliver(intake=[punctual, late, late])
         counts = streaming.stream_intake_hourly(spark, feed.source, feed.output)
     assert rows_of(counts.select("on_time", "late")) == [(1, 1)]
-    assert_same_rows(Table(spark, feed.output / "late_messages").read().select("message_id"), [(2,)])
+    side_output = Table(spark, feed.output / "late_messages").read()
+    assert_same_rows(side_output.select("message_id"), [(2,)])
