@@ -1,12 +1,12 @@
 """Medication spend, prices and prescribing patterns."""
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinilake.functions.dates import month_start, year_and_month
 from clinilake.functions.measures import group_total, or_zero, so_far, sums
 from clinilake.operators.frames import latest_per_key
+from clinilake.operators.itemsets import frequent_sets
 from clinilake.operators.joins import skew_join
 from clinilake.operators.ranking import integer_slices, with_running_total
 from clinilake.operators.sequences import Timeline, is_hot_key, with_previous
@@ -91,6 +91,7 @@ def medication_abc_classes(
         .groupBy("medication_id")
         .agg(F.sum("price").alias("spend"))
     )
+    # One window is enough here: it holds the price list, which does not grow with the lines.
     reached = F.sum("spend").over(so_far(Window.orderBy(F.desc("spend"), "medication_id")))
     total = group_total("spend")
 
@@ -249,18 +250,12 @@ def frequent_medication_sets(
     items = Warehouse(spark, source)["prescription_item"]
     baskets = materialize(
         items.dropna(subset=["prescription_id", "medication_id"])
-        .groupBy("prescription_id")
+        .groupBy(F.col("prescription_id").alias("basket_id"))
         .agg(F.collect_set("medication_id").alias("items"))
-        .select("items")
     )
     size = baskets.count()
-    needed = max(min_prescriptions, -(-size * min_per_thousand // 1000))
-    # FP-growth rounds its share up to a count; aiming half a basket low avoids rounding error.
-    model = FPGrowth(
-        minSupport=(needed - 0.5) / max(size, needed),
-        numPartitions=int(spark.conf.get("spark.sql.shuffle.partitions")),
-    ).fit(baskets)
-    frequent = materialize(model.freqItemsets.filter(F.col("freq") >= needed))
+    needed = max(min_prescriptions, (size * min_per_thousand + 999) // 1000)
+    frequent = frequent_sets(baskets, needed)
     shares = frequent.filter(F.size("items") == 1).select(
         F.get("items", 0).alias("member"), (F.col("freq") / size).alias("share")
     )

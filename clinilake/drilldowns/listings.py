@@ -8,7 +8,8 @@ from clinilake.functions.ordering import ascending
 from clinilake.functions.status import is_cancelled, is_no_show
 from clinilake.plans.bookings import dated_bookings, with_requested_date
 from clinilake.plans.dimensions import (
-    with_checked_date,
+    date_of,
+    with_calendar_row,
     with_coverage,
     with_date,
     with_name,
@@ -104,7 +105,8 @@ def specialty_items(spark: SparkSession, source: Source) -> DataFrame:
 def prescription_dates(spark: SparkSession, source: Source) -> DataFrame:
     """The date of each prescription that has a calendar row; an impossible one fails the job."""
     wh = Warehouse(spark, source)
-    return with_checked_date(wh["prescription"], wh, "date_id", "prescribed_on")
+    dated = with_calendar_row(wh["prescription"], wh, "date_id", "prescribed")
+    return dated.select("prescription_id", date_of("prescribed").alias("prescribed_on"))
 
 
 def prescription_payments(spark: SparkSession, source: Source) -> DataFrame:

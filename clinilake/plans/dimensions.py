@@ -15,6 +15,7 @@ from clinilake.sources.warehouse import Warehouse
 # Each age band with the greatest age that it takes.
 AGE_BANDS = {"0-14": 14, "15-39": 39, "40-64": 64, "65+": 110}
 
+_DATE_PARTS = ("year_no", "month_no", "day_no")
 _NAME_COLUMNS = {
     "specialty": "specialty_name",
     "facility": "facility_name",
@@ -25,7 +26,7 @@ _NAME_COLUMNS = {
 
 def calendar_date() -> Column:
     """The day that a calendar row stands for; null if it is incomplete or impossible."""
-    return real_date(F.col("year_no"), F.col("month_no"), F.col("day_no"))
+    return real_date(*map(F.col, _DATE_PARTS))
 
 
 def with_date(rows: DataFrame, wh: Warehouse, key: str, name: str, how: str = "inner") -> DataFrame:
@@ -40,17 +41,22 @@ def with_year_and_month(rows: DataFrame, wh: Warehouse, key: str, how: str = "in
     return rows.join(months.toDF(key, "year", "month"), key, how).drop(key)
 
 
-def with_checked_date(
-    rows: DataFrame, wh: Warehouse, key: str, name: str, how: str = "inner"
+def with_calendar_row(
+    rows: DataFrame, wh: Warehouse, key: str, role: str, how: str = "inner"
 ) -> DataFrame:
-    """Like ``with_date``, but an incomplete calendar row gives null and an impossible one fails.
+    """Swap the date id ``key`` for its calendar row, valid or not, to be read by ``date_of``."""
+    row = F.struct(calendar_date().alias("date"), *_DATE_PARTS)
+    days = wh.dimension("calendar").select(F.col("date_id").alias(key), row.alias(role))
+    return rows.join(days, key, how).drop(key)
 
-    The failure is raised after the join, so calendar rows that nothing uses are harmless.
+
+def date_of(role: str) -> Column:
+    """The date of a joined calendar row: null if it is incomplete, an error if it is impossible.
+
+    Use it after the last join, so that only rows which reach the result can fail the job.
     """
-    parts = ("year_no", "month_no", "day_no")
-    days = wh.dimension("calendar").withColumnRenamed("date_id", key)
-    dated = rows.join(days.withColumn(name, calendar_date()), key, how)
-    return dated.withColumn(name, checked(F.col(name), *map(F.col, parts))).drop(key, *parts)
+    row = F.col(role)
+    return checked(row["date"], *[row[part] for part in _DATE_PARTS])
 
 
 def with_practice(rows: DataFrame, wh: Warehouse, *ids: str, how: str = "inner") -> DataFrame:

@@ -19,8 +19,9 @@ from clinilake.functions.ordering import ascending, largest_first
 from clinilake.functions.status import is_attended, is_cancelled, is_no_show, outcome_counts
 from clinilake.operators.joins import repeat_for_each
 from clinilake.plans.dimensions import (
+    date_of,
     of_covered_patients,
-    with_checked_date,
+    with_calendar_row,
     with_coverage,
     with_name,
     with_practice,
@@ -100,12 +101,12 @@ def attendance_by_wait(spark: SparkSession, source: Source) -> DataFrame:
     ordered as text, so ``15-30 días`` comes before ``8-14 días``.
     """
     wh = Warehouse(spark, source)
-    dated = with_checked_date(wh["appointment"], wh, "requested_date_id", "requested_on")
-    dated = with_checked_date(dated, wh, "scheduled_date_id", "scheduled_on")
+    dated = with_calendar_row(wh["appointment"], wh, "requested_date_id", "requested")
+    dated = with_calendar_row(dated, wh, "scheduled_date_id", "scheduled")
     # Taken as a pair, so that an unknown date does not skip the check of the other.
     wait_days = F.datediff(F.element_at("dates", 2), F.element_at("dates", 1))
     return (
-        dated.withColumn("dates", F.array("requested_on", "scheduled_on"))
+        dated.withColumn("dates", F.array(date_of("requested"), date_of("scheduled")))
         .withColumn("wait_days", wait_days)
         .groupBy(wait_band(F.col("wait_days")).alias("wait_band"))
         .agg(*outcome_counts("appointments", "attended"))

@@ -13,8 +13,9 @@ from clinilake.functions.measures import group_total, percent_of_total, percenta
 from clinilake.functions.ordering import ascending, largest_first
 from clinilake.operators.joins import skew_join
 from clinilake.plans.dimensions import (
+    date_of,
     of_covered_patients,
-    with_checked_date,
+    with_calendar_row,
     with_name,
     with_year_and_month,
 )
@@ -90,9 +91,10 @@ def reimbursement_delay(spark: SparkSession, source: Source) -> DataFrame:
     An impossible date in use fails the job.
     """
     wh = Warehouse(spark, source)
-    dated = with_checked_date(_costed_prescriptions(wh), wh, "date_id", "prescribed_on")
+    dated = with_calendar_row(_costed_prescriptions(wh), wh, "date_id", "prescribed")
     return (
-        with_checked_date(with_each_payment(dated, wh), wh, "date_id", "paid_on", "left")
+        with_calendar_row(with_each_payment(dated, wh), wh, "date_id", "paid", "left")
+        .withColumns({"prescribed_on": date_of("prescribed"), "paid_on": date_of("paid")})
         .orderBy("prescription_id", "payment_id")
         .withColumnRenamed("amount", "reimbursed")
         .select("prescription_id", "cost", "reimbursed", "prescribed_on", "paid_on")

@@ -9,6 +9,7 @@ which is what lets a restarted job skip the work it has finished.
 """
 
 import json
+import re
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterable, Mapping, Sequence
@@ -25,6 +26,7 @@ from clinilake.sources.formats import FORMATS
 MAX_UPSERT_FOLDERS = 16
 
 _PARTITION = "part"
+_DATA_FOLDER = re.compile("v[0-9]+-[0-9a-f]{32}")
 
 
 class VersionLog:
@@ -82,10 +84,10 @@ class Table:
         return self._folders(self._parts, partitions)
 
     def superseded_folders(self) -> list[str]:
-        """Folders this version does not use, for a retention job to remove between writes."""
-        in_use = {part.partition("/")[0] for part in self._parts} | {"_versions"}
-        found = Location(self.spark, self.folder).subfolders()
-        return [f"{self.folder}/{name}" for name in found if name not in in_use]
+        """Data folders this version does not use; they may be removed once a job has finished."""
+        in_use = {part.partition("/")[0] for part in self._parts}
+        written = filter(_DATA_FOLDER.fullmatch, Location(self.spark, self.folder).subfolders())
+        return [f"{self.folder}/{name}" for name in written if name not in in_use]
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows under the schema they were written with; optionally only some partitions."""

@@ -1,8 +1,8 @@
 """Streaming jobs over the intake table, each handling every message exactly once.
 
 A message may be delivered again at any time, so the ids seen must be remembered for good. They
-are kept in a Parquet journal and not in Spark's state store: that costs a few bytes per message,
-and copies within a batch are dropped before the shuffle, however many there are.
+are looked up in a Parquet journal of the messages and not in Spark's state store, where all
+copies of a message, however many, would be sent to one task.
 """
 
 from collections.abc import Callable

@@ -77,6 +77,16 @@ def test_price_index_follows_prices_and_not_volume(spark, warehouse):
     ]
 
 
+def test_one_prescription_with_every_medication_does_not_upset_the_set_search(spark, warehouse):
+    singles = [(5 * medication + n, medication) for medication in range(1000) for n in range(4)]
+    pairs = [(prescription, medication + 1000) for prescription, medication in singles]
+    everything = [(-1, medication) for medication in range(2400)]
+    lines = [(n, *line) for n, line in enumerate(singles + pairs + everything)]
+    result = analytics.frequent_medication_sets(spark, warehouse(prescription_item=lines))
+    expected = [(f"{medication},{medication + 1000}", 5) for medication in range(1000)]
+    assert_same_rows(result.select("medication_ids", "prescriptions"), expected)
+
+
 def test_aging_takes_the_day_that_it_is_given(spark, warehouse):
     source = warehouse(
         calendar=DAYS,

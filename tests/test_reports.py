@@ -115,9 +115,11 @@ def test_impossible_date_on_rows_that_a_report_drops_is_harmless(spark, warehous
         calendar=[(11, 31, 13, 2023)],
         prescription=[(5, 11)],
         payment=[(5, 5, 11, 10)],
-        appointment=[(13, None, None, None, 11, 11, 99)],
+        appointment=[(13, None, None, None, 11, 11, 99), (14, None, None, None, 99, 11, 11)],
     )
-    assert rows_of(STANDARD_REPORTS[name](spark, warehouse(**tables))) == EXPECTED[name]
+    # Generated code puts off evaluating a column, which would hide a check made too early.
+    with settings(spark, {"spark.sql.codegen.wholeStage": "false"}):
+        assert rows_of(STANDARD_REPORTS[name](spark, warehouse(**tables))) == EXPECTED[name]
 
 
 def test_specialty_without_doctors_comes_first_with_a_null_ratio(spark, warehouse):

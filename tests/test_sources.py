@@ -1,3 +1,4 @@
+import csv
 from pathlib import Path
 from unittest import mock
 
@@ -32,6 +33,7 @@ def test_table_that_was_never_finished_cannot_be_read(spark, tmp_path):
 
 def test_replacing_deletes_nothing_and_keeps_old_versions_readable(spark, tmp_path):
     (first,) = Table(spark, tmp_path).replace(spark.range(1)).data_folders()
+    (tmp_path / "_checkpoint").mkdir()
     table = Table(spark, tmp_path).replace(spark.range(5, 6))
     assert rows_of(table.read()) == [(5,)]
     assert rows_of(Table(spark, tmp_path, version=1).read()) == [(0,)]
@@ -85,6 +87,14 @@ def test_any_text_survives_every_format(spark, tmp_path, file_format):
     assert_same_rows(Table(spark, tmp_path).replace(rows, file_format=file_format).read(), rows)
 
 
+def test_other_csv_readers_see_the_same_text(spark, tmp_path):
+    texts = ["a\rb", "a\nb", 'a"b', " a,b "]
+    rows = spark.createDataFrame(pa.table({"text": texts})).coalesce(1)
+    (folder,) = Table(spark, tmp_path).replace(rows, file_format="csv").data_folders()
+    with next(Path(folder).glob("*.csv")).open(newline="") as file:
+        assert [row["text"] for row in csv.DictReader(file)] == texts
+
+
 @pytest.mark.parametrize(
     "columns, complaint",
     [
