@@ -11,6 +11,8 @@ from clinilake.analytics.attendance import (
 from clinilake.analytics.demand import appointment_cube, demand_trend
 from clinilake.analytics.doctors import (
     adjusted_doctor_no_shows,
+    cancelled_slot_refills,
+    continuity_of_care,
     doctor_productivity,
     doctor_referral_rank,
     overlapping_bookings,
@@ -39,6 +41,7 @@ from clinilake.analytics.recovery import (
     net_cost_recovery,
     receivables_aging,
     recovery_triangle,
+    reimbursement_value_lost,
     time_to_payment_curve,
 )
 from clinilake.analytics.waiting import wait_percentiles, waiting_list_backlog, waiting_room_delay
@@ -51,8 +54,10 @@ __all__ = [
     "approx_distinct_patients",
     "approx_facility_overlap",
     "cancellation_rates",
+    "cancelled_slot_refills",
     "care_episodes",
     "cohort_retention",
+    "continuity_of_care",
     "demand_trend",
     "doctor_productivity",
     "doctor_referral_rank",
@@ -70,6 +75,7 @@ __all__ = [
     "patient_spend_deciles",
     "receivables_aging",
     "recovery_triangle",
+    "reimbursement_value_lost",
     "return_after_no_show",
     "rolling_no_show_rate",
     "specialty_transitions",

@@ -3,14 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clinilake.functions.dates import SECONDS_PER_DAY, epoch_seconds, is_valid_time, utc_timestamp
-from clinilake.functions.measures import or_zero
-from clinilake.functions.status import is_attended, is_decided, is_not_cancelled, outcome_counts
+from clinilake.functions.dates import SECONDS_PER_DAY, utc_timestamp, year_and_month
+from clinilake.functions.measures import or_zero, sums
+from clinilake.functions.status import (
+    is_attended,
+    is_cancelled,
+    is_decided,
+    is_not_cancelled,
+    outcome_counts,
+)
 from clinilake.operators.effects import two_way_effects
 from clinilake.operators.graphs import page_rank
 from clinilake.operators.joins import skew_join
 from clinilake.operators.ranking import with_running_total
-from clinilake.plans.bookings import dated_bookings, handovers, visits
+from clinilake.plans.bookings import dated_bookings, diary_entries, handovers, visits
 from clinilake.plans.dimensions import with_practice
 from clinilake.sources.scratch import materialize
 from clinilake.sources.warehouse import Source, Warehouse
@@ -70,29 +76,24 @@ def overlapping_bookings(
     """
     wh = Warehouse(spark, source)
     reach = slot_seconds - 1
-    held = dated_bookings(wh).filter(is_not_cancelled() & is_valid_time("scheduled_time"))
-    bookings = with_practice(held, wh, "doctor_id").select(
-        "appointment_id",
-        "doctor_id",
-        epoch_seconds("scheduled_on", "scheduled_time").alias("second"),
-        # Inside a struct, an unknown facility still joins to itself.
-        F.struct("facility_id").alias("site"),
-    )
     slot_key = ["doctor_id", "second", "site"]
+    # Inside a struct, an unknown facility still joins to itself.
+    located = diary_entries(wh).withColumn("site", F.struct("facility_id"))
+    bookings = located.filter(is_not_cancelled()).select("appointment_id", *slot_key)
 
     def day_at(offset: int) -> Column:
         return F.floor((F.col("second") + offset) / SECONDS_PER_DAY)
 
     diary = ["doctor_id", "day"]
     count, is_located = F.col("count"), F.col("site.facility_id").isNotNull()
-    located = _bookings_within(reach, F.when(is_located, count), *diary)
+    any_site = _bookings_within(reach, F.when(is_located, count), *diary)
     same_site = _bookings_within(reach, count, *diary, "site")
     crowded = (
         bookings.groupBy(*slot_key)
         .count()
         .withColumn("day", F.explode(F.sequence(day_at(-reach), day_at(reach))))
         .withColumn("collisions", _bookings_within(reach, count, *diary) - 1)
-        .withColumn("elsewhere", F.when(is_located, located - same_site).otherwise(0))
+        .withColumn("elsewhere", F.when(is_located, any_site - same_site).otherwise(0))
         .filter((F.col("day") == day_at(0)) & (F.col("collisions") > 0))
     )
     return skew_join(bookings, crowded, slot_key).select(
@@ -104,6 +105,57 @@ def overlapping_bookings(
     )
 
 
+def cancelled_slot_refills(spark: SparkSession, source: Source) -> DataFrame:
+    """How many of the slots that cancellations freed were booked again, per facility and month.
+
+    A slot is a doctor and a moment, and belongs to its first cancelled booking. It is ``refilled``
+    if it also has a booking that was not cancelled, and ``used`` if it has an attended one.
+    """
+    cancelled_id = F.when(is_cancelled(), F.col("appointment_id"))
+    freed = (
+        diary_entries(Warehouse(spark, source))
+        .groupBy("doctor_id", "second")
+        .agg(
+            F.min_by("facility_id", cancelled_id).alias("facility_id"),
+            F.min_by("scheduled_on", cancelled_id).alias("scheduled_on"),
+            *outcome_counts("appointments", "attended", "cancelled"),
+        )
+        .filter(F.col("cancelled") > 0)
+    )
+    return (
+        freed.groupBy("facility_id", *year_and_month("scheduled_on"))
+        .agg(
+            F.count("*").alias("freed"),
+            F.count_if(F.col("appointments") > F.col("cancelled")).alias("refilled"),
+            F.count_if(F.col("attended") > 0).alias("used"),
+        )
+        .withColumn("refill_rate", F.col("refilled") / F.col("freed"))
+    )
+
+
+def continuity_of_care(spark: SparkSession, source: Source) -> DataFrame:
+    """How consistently returning patients see the same doctor, per specialty and year.
+
+    A patient's continuity is the chance that two of their visits were with the same doctor (the
+    Bice-Boxerman index). It is averaged over the patients with at least two visits.
+    """
+    wh, visits_made = Warehouse(spark, source), F.col("visits")
+    ordered_pairs = visits_made * (visits_made - 1.0)
+    returning = (
+        with_practice(visits(wh), wh, "doctor_id", "specialty_id")
+        .groupBy("patient_id", "specialty_id", F.year("scheduled_on").alias("year"), "doctor_id")
+        .agg(F.count("*").alias("visits"))
+        .groupBy("patient_id", "specialty_id", "year")
+        .agg(*sums("visits"), F.sum(ordered_pairs).alias("with_same_doctor"))
+        .filter(visits_made > 1)
+    )
+    return returning.groupBy("specialty_id", "year").agg(
+        F.count("*").alias("patients"),
+        *sums("visits"),
+        F.avg(F.col("with_same_doctor") / ordered_pairs).alias("continuity"),
+    )
+
+
 def doctor_referral_rank(
     spark: SparkSession, source: Source, *, within_days: int = 90, damping: float = 0.85
 ) -> DataFrame:

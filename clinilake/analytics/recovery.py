@@ -5,8 +5,9 @@ import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clinilake.analytics.medications import medication_price_index
 from clinilake.functions.dates import month_start, months_apart
-from clinilake.functions.measures import band, group_total, so_far, sums
+from clinilake.functions.measures import band, group_total, or_zero, so_far, sums
 from clinilake.operators.ranking import day_percentiles
 from clinilake.plans.dimensions import with_name
 from clinilake.plans.prescriptions import (
@@ -19,6 +20,7 @@ from clinilake.plans.prescriptions import (
     prescription_costs,
     with_cost_and_paid,
 )
+from clinilake.sources.scratch import materialize
 from clinilake.sources.warehouse import Source, Warehouse
 
 # Each band of unpaid balances with the greatest age in days that it takes.
@@ -135,6 +137,32 @@ def recovery_triangle(
     )
 
 
+def reimbursement_value_lost(spark: SparkSession, source: Source) -> DataFrame:
+    """What price rises took from each month's reimbursements while they were awaited.
+
+    ``needed`` is what the payments would have had to be to buy as much medication as when it was
+    prescribed, by ``medication_price_index``. Payments are left out if either of their two months
+    has no index.
+    """
+    wh = Warehouse(spark, source)
+    index = materialize(medication_price_index(spark, wh).select("month_start", "price_index"))
+    flows = (
+        dated_payments(wh)
+        .join(dated_prescriptions(wh), "prescription_id")
+        .groupBy(month_start("prescribed_on"), month_start("paid_on"))
+        .agg(or_zero(F.sum("amount")))
+        .toDF("prescription_month", "payment_month", "reimbursed")
+    )
+    needed = F.col("reimbursed") * (F.col("index_when_paid") / F.col("index_when_prescribed"))
+    return (
+        flows.join(index.toDF("prescription_month", "index_when_prescribed"), "prescription_month")
+        .join(index.toDF("payment_month", "index_when_paid"), "payment_month")
+        .groupBy("payment_month")
+        .agg(*sums("reimbursed"), F.sum(needed).alias("needed"))
+        .withColumn("value_lost", F.col("needed") - F.col("reimbursed"))
+    )
+
+
 def time_to_payment_curve(
     spark: SparkSession, source: Source, *, as_of: datetime.date = AS_OF
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clinilake.operators.joins import skew_join
 from clinilake.operators.ranking import with_row_number
 from clinilake.plans.dimensions import calendar_date
-from clinilake.plans.messages import inserts, links_of, stored_keys
+from clinilake.plans.messages import insert_keys, links_of, stored_keys
 from clinilake.schema import TABLES
 from clinilake.sources.scratch import materialize, output_folder
 from clinilake.sources.warehouse import Source, Warehouse, write_tables
@@ -74,10 +74,8 @@ def assign_identity(spark: SparkSession, source: Source) -> DataFrame:
     A supplied key is kept, even if it is taken. The other rows are numbered in steps of one.
     """
     wh = Warehouse(spark, source)
-    fitting = inserts(wh["intake"], IDENTITY_TABLES).filter("fits")
-    messages = materialize(
-        fitting.select("message_id", *TABLE_KEY, F.col("row_key").isNotNull().alias("was_supplied"))
-    )
+    keys = materialize(insert_keys(wh["intake"], IDENTITY_TABLES))
+    messages = keys.withColumn("was_supplied", F.col("row_key").isNotNull())
     supplied = messages.filter("was_supplied")
     numbered = number_rows(messages.filter(~F.col("was_supplied")), supplied, wh)
     return supplied.unionByName(numbered).withColumnRenamed("row_key", "assigned_key")

@@ -82,7 +82,7 @@ class NoShowModel:
         if base_rate is None:
             return cls(0.5, histories)
         model = cls(base_rate, histories)
-        learner = LogisticRegression(regParam=0.005, tol=1e-4, maxIter=50)
+        learner = LogisticRegression(regParam=0.005, tol=1e-3, maxIter=50)
         model.classifier = learner.fit(model._with_features(training, in_history=True))
         return model
 

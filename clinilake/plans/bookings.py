@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinilake.functions.dates import epoch_seconds, is_valid_time
 from clinilake.functions.status import is_attended
 from clinilake.operators.sequences import Timeline, is_hot_key, with_previous
 from clinilake.plans.dimensions import with_date, with_practice
@@ -27,6 +28,13 @@ def visits(wh: Warehouse) -> DataFrame:
     return dated_bookings(wh).filter(is_attended() & F.col("patient_id").isNotNull())
 
 
+def diary_entries(wh: Warehouse) -> DataFrame:
+    """Bookings with a ``doctor_id`` and a scheduled moment, as UTC ``second`` since 1970."""
+    timed = dated_bookings(wh).filter(is_valid_time("scheduled_time"))
+    second = epoch_seconds("scheduled_on", "scheduled_time")
+    return with_practice(timed.withColumn("second", second), wh, "doctor_id")
+
+
 def patient_timeline(wh: Warehouse) -> Timeline:
     """Each patient's bookings by scheduled date, then id."""
     hot = is_hot_key(wh["appointment"], "patient_id")

@@ -1,6 +1,6 @@
 """Views of the intake table. Rows with one ``message_id`` are copies of one message."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -54,17 +54,28 @@ def latest_changes(intake: DataFrame, table: str, kinds: Sequence[str]) -> DataF
     return latest_per_key(keyed_changes(intake, table, kinds), [TABLES[table].key], CHANGE_ORDER)
 
 
-def inserts(intake: DataFrame, tables: Iterable[str] = TABLES) -> DataFrame:
+def _is_insert(tables: Collection[str]) -> Column:
+    return (F.col("change_kind") == "insert") & F.col("target_table").isin(*tables)
+
+
+def inserts(intake: DataFrame, tables: Collection[str] = TABLES) -> DataFrame:
     """Each insert message for ``tables`` once, with ``fits`` and its supplied ``row_key``."""
-    wanted = intake.filter((F.col("change_kind") == "insert") & F.col("target_table").isin(*tables))
     return (
-        wanted.select("message_id", "batch_id", "target_table", "raw_line")
+        intake.filter(_is_insert(tables))
+        .select("message_id", "batch_id", "target_table", "raw_line")
         .distinct()
         .withColumn("fits", lines.fits_target_table())
         .withColumn("row_key", F.when(F.col("fits"), lines.supplied_key()))
     )
 
 
+def insert_keys(intake: DataFrame, tables: Collection[str] = TABLES) -> DataFrame:
+    """Only the supplied ``row_key`` of each fitting insert, so that no line is shuffled."""
+    fitting = intake.filter(_is_insert(tables) & lines.by_target_table(lines.fits, tables))
+    row_key = lines.supplied_key().alias("row_key")
+    return fitting.select("message_id", "target_table", row_key).distinct()
+
+
 def _link_values(table: str, links: Sequence[Link], value: Callable[[str], Column]) -> Column:
     """An array with one entry for each of the table's links."""
     return F.array(

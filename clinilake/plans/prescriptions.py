@@ -97,14 +97,15 @@ def with_cost_and_paid(
 
 
 def with_each_payment(prescriptions: DataFrame, wh: Warehouse) -> DataFrame:
-    """A left join to the payments: one row per payment, or one with nulls if there is none.
+    """Left-join stored prescriptions to their payments; an unpaid one gets a row of nulls.
 
-    Spark cannot split a hot key on the right of a left join, so the unpaid are added separately.
+    Spark cannot split a hot key on the right of a left join. The unpaid are therefore given an
+    empty payment first, which makes it an inner join.
     """
     payments = naming_a_prescription(wh["payment"])
     paid = payments.select("prescription_id").distinct()
-    unpaid = prescriptions.join(paid, "prescription_id", "anti")
-    return union_all([skew_join(payments, prescriptions, "prescription_id"), unpaid])
+    unpaid = wh["prescription"].select("prescription_id").join(paid, "prescription_id", "anti")
+    return skew_join(union_all([payments, unpaid]), prescriptions, "prescription_id")
 
 
 def prescribing_specialties(wh: Warehouse, how: str = "inner") -> DataFrame:

@@ -8,7 +8,11 @@ from clinilake.quality.audits import (
     price_outliers,
 )
 from clinilake.quality.constraints import check_foreign_keys, check_not_null, check_primary_keys
-from clinilake.quality.identity import duplicate_patient_pairs, patient_identity_clusters
+from clinilake.quality.identity import (
+    duplicate_patient_pairs,
+    merge_duplicate_patients,
+    patient_identity_clusters,
+)
 from clinilake.quality.profile import table_scan
 
 __all__ = [
@@ -19,6 +23,7 @@ __all__ = [
     "check_primary_keys",
     "duplicate_patient_pairs",
     "duplicate_payments",
+    "merge_duplicate_patients",
     "patient_identity_clusters",
     "prescription_audit_sample",
     "price_outliers",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clinilake.functions import lines
 from clinilake.operators.frames import literal_frame, union_all
-from clinilake.plans.messages import inserts, links_of, stored_keys, stored_links
+from clinilake.plans.messages import insert_keys, inserts, links_of, stored_keys, stored_links
 from clinilake.schema import LINKS, TABLES
 from clinilake.sources.warehouse import Source, Warehouse
 
@@ -21,7 +21,7 @@ _TABLE_NUMBERS = {name: number for number, name in enumerate(TABLES)}
 
 def _all_keys(wh: Warehouse, tables: Collection[str] = TABLES) -> DataFrame:
     """``table_no`` and ``row_key`` of the stored and pending rows."""
-    pending = inserts(wh["intake"], tables).filter("fits").select("target_table", "row_key")
+    pending = insert_keys(wh["intake"], tables).drop("message_id")
     keys = stored_keys(wh, tables).unionByName(pending)
     table_no = lines.by_target_table(lambda spec: F.lit(_TABLE_NUMBERS[spec.name]), tables)
     return keys.select(table_no.alias("table_no"), "row_key")

@@ -12,8 +12,8 @@ from clinilake.operators.graphs import connected_components
 from clinilake.operators.joins import skew_join
 from clinilake.operators.similarity import similar_texts
 from clinilake.plans.dimensions import with_birth_date
-from clinilake.sources.scratch import materialize
-from clinilake.sources.warehouse import Source, Warehouse
+from clinilake.sources.scratch import materialize, output_folder
+from clinilake.sources.warehouse import Source, Warehouse, write_tables
 
 # Records of one spelling are paired with others this many at a time.
 RECORDS_PER_TILE = 1000
@@ -79,14 +79,8 @@ def duplicate_patient_pairs(
     )
 
 
-def patient_identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
-    """Give all records of one person the lowest of their ids as ``person_id``.
-
-    Two records are linked if they share a birth date and their names are at most one edit apart,
-    or if their names are equal and their document numbers differ only in the last digit. Links
-    are followed through chains of any length. A group of equals is linked as a star, not in pairs.
-    """
-    wh = Warehouse(spark, source)
+def _extra_records(wh: Warehouse) -> DataFrame:
+    """``patient_id`` and ``person_id`` of every record that is not its person's lowest."""
     named = _named_patients(wh)
     spellings = _spellings(named)
     document = F.col("patient_id").cast("decimal(20,0)")
@@ -97,12 +91,45 @@ def patient_identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
         documents.select("patient_id", "lowest_id"),
         _similar_spellings(spellings, max_edits=1).select("id_a", "id_b"),
     ]
-    members = connected_components(union_all(pairs.toDF("a", "b") for pairs in links))
-    members = members.toDF("patient_id", "person_id")
-    sizes = members.groupBy("person_id").agg((F.count("*") + 1).alias("records"))
+    edges = union_all(pairs.toDF("a", "b") for pairs in links)
+    return connected_components(edges).toDF("patient_id", "person_id")
+
+
+def patient_identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
+    """Give all records of one person the lowest of their ids as ``person_id``.
+
+    Two records are linked if they share a birth date and their names are at most one edit apart,
+    or if their names are equal and their document numbers differ only in the last digit. Links
+    are followed through chains of any length. A group of equals is linked as a star, not in pairs.
+    """
+    wh = Warehouse(spark, source)
+    extras = _extra_records(wh)
+    sizes = extras.groupBy("person_id").agg((F.count("*") + 1).alias("records"))
     people = (
         wh["patient"]
-        .join(members, "patient_id", "left")
+        .join(extras, "patient_id", "left")
         .select("patient_id", F.coalesce("person_id", "patient_id").alias("person_id"))
     )
     return skew_join(people, sizes, "person_id", "left").fillna(1, "records")
+
+
+def merge_duplicate_patients(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
+    """Write the patient and appointment tables to ``output`` with one record per person.
+
+    People are those of ``patient_identity_clusters``. The lowest record stays as it is and takes
+    over the bookings of the others. Returns each record given up, with the bookings moved.
+    """
+    wh = Warehouse(spark, source)
+    extras, bookings = _extra_records(wh), wh["appointment"]
+    moved = bookings.join(extras, "patient_id", "left").withColumn(
+        "patient_id", F.coalesce("person_id", "patient_id")
+    )
+    merged = {
+        "appointment": moved.select(*bookings.columns),
+        "patient": wh["patient"].join(extras, "patient_id", "anti"),
+    }
+    write_tables(spark, output_folder(spark, output), merged)
+    counts = bookings.groupBy("patient_id").agg(F.count("*").alias("moved_appointments"))
+    return extras.join(counts, "patient_id", "left").fillna(0)

@@ -1,50 +1,36 @@
 """Plain SQL statements of what the queries return, in DuckDB's dialect.
 
 Each package keeps ``sql/<function name>.sql`` beside its code. The statements are written for
-reading, not for speed, and the tests compare every Spark query with its statement. Relations
-that many statements need are kept once in ``plans/sql``.
+reading, not for speed, and the tests compare every Spark query with its statement. A statement
+may select from another by name; those that many need are in ``plans/sql``.
 """
 
 import re
 from collections.abc import Callable
-from importlib.resources import files
-from importlib.resources.abc import Traversable
+from pathlib import Path
 
-# Each shared relation may use those before it.
-_SHARED_RELATIONS = (
-    "real_date",
-    "booking",
-    "prescription_total",
-    "declared_column",
-    "stored_key",
-    "parsed_message",
-    "message_link",
-    "appointment_line",
-    "latest_change",
-    "merged_appointment",
-)
-
-
-def _statement_file(query: Callable) -> Traversable:
-    package = query.__module__.rpartition(".")[0]
-    return files(package) / "sql" / f"{query.__name__}.sql"
+_FILES = {file.stem: file for file in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
 def has_sql(query: Callable) -> bool:
     """Whether SQL can state the query's result; it cannot for estimates and models."""
-    return _statement_file(query).is_file()
+    return query.__name__ in _FILES
+
+
+def _with_dependencies(name: str) -> dict[str, str]:
+    """The named statement, after all that it selects from."""
+    text = _FILES[name].read_text(encoding="utf-8")
+    statements: dict[str, str] = {}
+    for relation in re.findall(r"(?:FROM|JOIN) (\w+)", text):
+        if relation in _FILES:
+            statements |= _with_dependencies(relation)
+    return statements | {name: text}
 
 
 def sql_for(query: Callable) -> str:
     """One self-contained statement over the warehouse tables that returns what ``query`` does."""
-    statement = _statement_file(query).read_text(encoding="utf-8")
-    shared = [files("clinilake.plans") / "sql" / f"{name}.sql" for name in _SHARED_RELATIONS]
-    reports = sorted((files("clinilake.reports") / "sql").iterdir(), key=lambda file: file.name)
-    relations: list[str] = []
-    for file in reversed([*shared, *reports]):
-        name = file.name.removesuffix(".sql")
-        if re.search(rf"(FROM|JOIN) {name}\b", "".join([statement, *relations])):
-            relations.insert(0, f"{name} AS (\n{file.read_text(encoding='utf-8')})")
-    if not relations:
+    *used, (_, statement) = _with_dependencies(query.__name__).items()
+    if not used:
         return statement
-    return "WITH " + ",\n".join(relations) + f"\nSELECT * FROM (\n{statement})"
+    relations = ",\n".join(f"{name} AS (\n{text})" for name, text in used)
+    return f"WITH {relations}\nSELECT * FROM (\n{statement})"

@@ -2,7 +2,7 @@
 
 import datetime
 
-from clinilake import analytics, drilldowns, quality
+from clinilake import Warehouse, analytics, drilldowns, quality
 from clinilake.analytics import medications
 from clinilake.quality import identity
 from clinilake.sql import sql_for
@@ -116,7 +116,7 @@ def test_duplicate_pairs_are_the_same_in_tiny_tiles(spark, awkward, monkeypatch)
     assert_matches_sql(query(spark, awkward), query, awkward)
 
 
-def test_identity_follows_names_and_documents_through_a_chain(spark, warehouse):
+def test_identity_follows_names_and_documents_through_a_chain(spark, warehouse, tmp_path):
     # The people and their document numbers are made up for the test.
     patients = [
         (500, None, "Ana", "Paz", 0),
@@ -126,10 +126,18 @@ def test_identity_follows_names_and_documents_through_a_chain(spark, warehouse):
         (310, None, "Anna", "Paz", 8),
         (501, None, "Ana", " ", 0),
     ]
-    result = quality.patient_identity_clusters(spark, warehouse(calendar=DAYS, patient=patients))
+    bookings = [booking(n, 0, patient_id=who) for n, who in enumerate([500, 310, 999, None])]
+    source = warehouse(calendar=DAYS, patient=patients, appointment=bookings)
+    result = quality.patient_identity_clusters(spark, source)
     linked = [(patient, 100, 4) for patient in (100, 300, 309, 500)]
     assert_same_rows(result, [*linked, (310, 310, 1), (501, 501, 1)])
 
+    quality.merge_duplicate_patients(spark, source, tmp_path)
+    merged = Warehouse(spark, tmp_path)
+    assert_same_rows(merged["patient"].select("patient_id"), [(100,), (310,), (501,)])
+    owners = merged["appointment"].select("appointment_id", "patient_id")
+    assert_same_rows(owners, enumerate([100, 310, 999, None]))
+
 
 def test_ordered_listings_come_in_their_order(spark, awkward):
     for listing in (
