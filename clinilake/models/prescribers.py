@@ -5,7 +5,7 @@ band and coverage (indirect standardization). The doctor's own prescriptions are
 every peer figure, so a heavy prescriber cannot set the norm that they are measured against.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinilake.functions.measures import or_zero, sums
@@ -80,12 +80,11 @@ def _cost_scores(prescriptions: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def _poisson_deviance(observed: Column, expected: Column) -> Column:
-    return 2 * (observed * F.log(observed / expected) - observed + expected)
+def _observed_and_expected(prescriptions: DataFrame, contents: DataFrame) -> DataFrame:
+    """For each medication a doctor used, how often they did and how often their peers would have.
 
-
-def _mix_scores(prescriptions: DataFrame, contents: DataFrame) -> DataFrame:
-    """Find each doctor's most over-used medication; only medications they used are looked at."""
+    ``size`` is the doctor's number of prescriptions over that of the peers.
+    """
     stratum, practice = ["specialty_id", "case"], [*_PRESCRIBER, "case"]
     uses = materialize(
         contents.join(prescriptions, "prescription_id")
@@ -104,8 +103,7 @@ def _mix_scores(prescriptions: DataFrame, contents: DataFrame) -> DataFrame:
         .groupBy(*_PRESCRIBER, "medication_id")
         .agg(F.sum("uses").alias("observed"), weighted_uses.alias("own_part"))
     )
-    observed, expected = F.col("observed"), F.col("expected")
-    medications = (
+    return (
         # A doctor's medication is set against each of their kinds of patient: fifteen at most.
         own.join(volumes, _PRESCRIBER)
         .join(usage, [*stratum, "medication_id"], "left")
@@ -115,12 +113,17 @@ def _mix_scores(prescriptions: DataFrame, contents: DataFrame) -> DataFrame:
             (F.sum("count") / F.sum("peer_count")).alias("size"),
         )
         # One more use by a peer is assumed, so that a medication new to them has a finite score.
-        .withColumn("expected", expected + F.col("size"))
-        .withColumn("deviance", _poisson_deviance(observed, expected) / (1 + F.col("size")))
-    )
-    top = F.max(
-        F.when(observed > expected, F.struct("deviance", "medication_id", observed, expected))
+        .withColumn("expected", F.col("expected") + F.col("size"))
     )
+
+
+def _mix_scores(medications: DataFrame) -> DataFrame:
+    """Find each doctor's most over-used medication, by its Poisson deviance."""
+    observed, expected = F.col("observed"), F.col("expected")
+    surprise = observed * F.log(observed / expected) - observed + expected
+    deviance = (2 * surprise / (1 + F.col("size"))).alias("deviance")
+    finding = F.struct(deviance, "medication_id", observed, expected)
+    top = F.max(F.when(observed > expected, finding))
     # The largest of m chance deviances is about 2 ln m.
     beyond_chance = top["deviance"] - 2 * F.log(F.count("*"))
     return medications.groupBy(*_PRESCRIBER).agg(
@@ -144,9 +147,10 @@ def unusual_prescribers(
     """
     wh = Warehouse(spark, source)
     prescriptions = materialize(_attributed_prescriptions(wh))
+    medications = _observed_and_expected(prescriptions, prescription_contents(wh))
     return (
         _cost_scores(prescriptions, wh["prescription_item"])
-        .join(_mix_scores(prescriptions, prescription_contents(wh)), _PRESCRIBER, "left")
+        .join(_mix_scores(medications), _PRESCRIBER, "left")
         .withColumn("score", F.hypot(or_zero("cost_score"), or_zero("mix_score")))
         .withColumn("audit", F.col("score") > audit_above)
     )

@@ -22,47 +22,57 @@ def page_rank(
     without outgoing edges passes its score to all nodes alike. On return, the errors of all
     scores add up to less than ``tolerance``.
     """
-    edges = materialize(edges)
-    store = IterationStore()
-    score, is_dead_end = F.col("score"), F.col("weight_out") == 0
-    measures = {
-        "nodes": F.count("*"),
-        "mass": F.sum(score),
-        "passed_on": F.sum(F.when(is_dead_end, 0).otherwise(score)),
-        "change": F.sum(F.abs(score - F.col("last_score"))),
-    }
+    if not 0 <= damping < 1:
+        raise ValueError("damping must be at least 0 and below 1")
+    edges, store, score = materialize(edges), IterationStore(), F.col("score")
+    equal_scores = {"score": F.lit(1.0), "last_score": F.lit(1.0)}
+    state = store.save(_with_degrees(nodes, edges).withColumns(equal_scores))
+    links = materialize(
+        edges.withColumnRenamed("source", "node")
+        .join(state, "node")
+        .select("node", "target", (damping * F.col("weight") / F.col("weight_out")).alias("share"))
+    )
+    # Between two saves, what every node receives for free is held constant. The steps then close
+    # in on a multiple of the answer by this factor, which bounds the error by their total change.
+    closing = damping**_STEPS_PER_SAVE
+    totals = _score_totals(state)
+    error = math.inf if totals["nodes"] else 0.0
+    while error >= tolerance:
+        for_free = (totals["mass"] - damping * totals["passed_on"]) / totals["nodes"]
+        state = store.save(_pass_scores_on(state, links, for_free))
+        totals = _score_totals(state)
+        error = 2 * closing / (1 - closing) * totals["change"] / totals["mass"]
+    return state.withColumn("score", score / totals["mass"]).drop("last_score")
+
+
+def _with_degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ends = [
         edges.select(F.col("target").alias("node"), F.col("weight").alias("weight_in")),
         edges.select(F.col("source").alias("node"), F.col("weight").alias("weight_out")),
     ]
-    degrees = union_all([nodes, *ends]).groupBy("node").agg(*sums("weight_in", "weight_out"))
-    start = degrees.fillna(0).withColumns({"score": F.lit(1.0), "last_score": F.lit(0.0)})
-    state = store.save(start)
-    seen = measure(state, **measures)
-    links = materialize(
-        edges.join(state.withColumnRenamed("node", "source"), "source").select(
-            F.col("source").alias("node"),
-            "target",
-            (damping * F.col("weight") / F.col("weight_out")).alias("share"),
-        )
+    return union_all([nodes, *ends]).groupBy("node").agg(*sums("weight_in", "weight_out")).fillna(0)
+
+
+def _score_totals(state: DataFrame) -> dict:
+    score = F.col("score")
+    return measure(
+        state,
+        nodes=F.count("*"),
+        mass=F.sum(score),
+        passed_on=F.sum(F.when(F.col("weight_out") > 0, score).otherwise(0)),
+        change=F.sum(F.abs(score - F.col("last_score"))),
     )
 
-    # Between two saves, what every node receives for free is held constant. The steps are then a
-    # contraction toward a multiple of the answer, which bounds the error by their total change.
-    contraction = damping**_STEPS_PER_SAVE
-    error = math.inf if seen["nodes"] else 0.0
-    while error >= tolerance:
-        for_free = (seen["mass"] - damping * seen["passed_on"]) / seen["nodes"]
-        base = state.withColumns({"last_score": score, "score": F.lit(for_free)})
-        for _ in range(_STEPS_PER_SAVE):
-            received = skew_join(links, state, "node").select(
-                F.col("target").alias("node"), (score * F.col("share")).alias("score")
-            )
-            state = union_all([base, received]).groupBy("node").agg(*sums(*base.columns[1:]))
-        state = store.save(state)
-        seen = measure(state, **measures)
-        error = 2 * contraction / (1 - contraction) * seen["change"] / seen["mass"]
-    return state.select("node", "weight_in", "weight_out", (score / seen["mass"]).alias("score"))
+
+def _pass_scores_on(state: DataFrame, links: DataFrame, for_free: float) -> DataFrame:
+    """Several steps as one plan, which lets them share one shuffle of the links."""
+    base = state.withColumns({"last_score": F.col("score"), "score": F.lit(for_free)})
+    for _ in range(_STEPS_PER_SAVE):
+        received = skew_join(links, state, "node").select(
+            F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("score")
+        )
+        state = union_all([base, received]).groupBy("node").agg(*sums(*base.columns[1:]))
+    return state
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -54,7 +54,8 @@ def read_stream(spark: SparkSession, folder: str, table: str, pace: Pace) -> Dat
         # A file stream takes a folder or a pattern, so the file is named by a pattern.
         literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(folder))
         path = f"{literal_folder}/{{{table}.parquet}}"
-    reader = spark.readStream.schema(table_spec(table).schema)
+    # By default Spark ignores a new file that is stamped a week older than the newest it has seen.
+    reader = spark.readStream.schema(table_spec(table).schema).option("maxFileAge", "36500d")
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     return reader.parquet(path)

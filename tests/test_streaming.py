@@ -1,5 +1,6 @@
 """Streams end with the same rows however the input is divided and wherever they are stopped."""
 
+import os
 import random
 from pathlib import Path
 
@@ -70,6 +71,16 @@ def test_stream_without_any_file_gives_no_rows(spark, tmp_path, name):
     assert getattr(streaming, name)(spark, Feed(tmp_path).source).collect() == []
 
 
+def test_file_that_arrives_with_an_old_time_stamp_still_counts(spark, tmp_path):
+    feed = Feed(tmp_path)
+    feed.deliver(prescription_item=[(1, 1, 1, 100)])
+    streaming.stream_prescription_balance(spark, feed.source, feed.output)
+    feed.deliver(payment=[(1, 1, 1, 100)])
+    os.utime(Path(feed.source, "payment.parquet/2.parquet"), (1, 1))
+    balances = streaming.stream_prescription_balance(spark, feed.source, feed.output)
+    assert rows_of(balances.select("standing")) == [("settled",)]
+
+
 def test_late_bookings_withdraw_an_alert(spark, tmp_path):
     feed = Feed(tmp_path, calendar=days_from("2024-01-01", 1))
 
