@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from clinilake.functions.dates import month_start, year_and_month
 from clinilake.functions.measures import group_total, or_zero, so_far, sums
 from clinilake.operators.frames import latest_per_key
+from clinilake.operators.hot_keys import is_hot_key
 from clinilake.operators.itemsets import frequent_sets
 from clinilake.operators.joins import skew_join
 from clinilake.operators.ranking import integer_slices, with_running_total
-from clinilake.operators.sequences import Timeline, is_hot_key, with_previous
-from clinilake.plans.dimensions import with_merged_specialty, with_name
+from clinilake.operators.sequences import Timeline, with_previous
+from clinilake.plans.dimensions import join_parent, with_merged_specialty, with_name
 from clinilake.plans.prescriptions import (
     dated_items,
     dated_prescriptions,
@@ -59,9 +60,8 @@ def top_medications_by_specialty(
     bookings = with_merged_specialty(wh["appointment"], wh)
     prescribers = bookings.select("prescription_id", "specialty_id").distinct()
     spend = (
-        wh["prescription_item"]
+        join_parent(wh["prescription_item"], wh, "prescription", prescribers)
         .filter(F.col("price").isNotNull())
-        .join(prescribers, "prescription_id")
         .groupBy("specialty_id", "medication_id")
         .agg(F.count("*").alias("items"), F.sum("price").alias("spend"))
     )

@@ -63,11 +63,8 @@ def care_episodes(spark: SparkSession, source: Source, *, max_gap_days: int = 30
         .withColumn("starts", F.coalesce(gap > max_gap_days, F.lit(True)))
         .withColumn("episode_no", F.count_if("starts").over(so_far(by_day)).cast("int"))
     )
-    prescribed = (
-        skew_join(naming_a_prescription(visits(wh)), days, day_key)
-        .select(*episode_key, "prescription_id")
-        .distinct()
-    )
+    named = naming_a_prescription(visits(wh)).select(*day_key, "prescription_id").distinct()
+    prescribed = skew_join(named, days, day_key).select(*episode_key, "prescription_id").distinct()
     costs = skew_join(prescribed, prescription_costs(wh), "prescription_id")
     return (
         union_all([days, costs])

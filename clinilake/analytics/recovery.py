@@ -9,7 +9,7 @@ from clinilake.analytics.medications import medication_price_index
 from clinilake.functions.dates import month_start, months_apart
 from clinilake.functions.measures import band, group_total, or_zero, so_far, sums
 from clinilake.operators.ranking import day_percentiles
-from clinilake.plans.dimensions import with_name
+from clinilake.plans.dimensions import join_parent, with_name
 from clinilake.plans.prescriptions import (
     AS_OF,
     claimants,
@@ -19,6 +19,7 @@ from clinilake.plans.prescriptions import (
     prescribing_specialties,
     prescription_costs,
     with_cost_and_paid,
+    with_prescribed_date,
 )
 from clinilake.sources.scratch import materialize
 from clinilake.sources.warehouse import Source, Warehouse
@@ -117,9 +118,8 @@ def recovery_triangle(
     cohorts = _prescribed_by(wh, as_of).withColumn("cohort_month", month_start("prescribed_on"))
     lag = F.greatest(months_apart("paid_on", "cohort_month"), F.lit(0))
     paid = (
-        dated_payments(wh)
+        join_parent(dated_payments(wh), wh, "prescription", cohorts)
         .filter(F.col("paid_on") <= as_of)
-        .join(cohorts, "prescription_id")
         .groupBy("cohort_month", lag.alias("lag_months"))
         .agg(F.sum("amount").alias("paid"))
     )
@@ -147,8 +147,7 @@ def reimbursement_value_lost(spark: SparkSession, source: Source) -> DataFrame:
     wh = Warehouse(spark, source)
     index = materialize(medication_price_index(spark, wh).select("month_start", "price_index"))
     flows = (
-        dated_payments(wh)
-        .join(dated_prescriptions(wh), "prescription_id")
+        with_prescribed_date(dated_payments(wh), wh)
         .groupBy(month_start("prescribed_on"), month_start("paid_on"))
         .agg(or_zero(F.sum("amount")))
         .toDF("prescription_month", "payment_month", "reimbursed")
@@ -197,13 +196,9 @@ def approx_delay_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     it makes the estimates exact.
     """
     wh = Warehouse(spark, source)
-    delays = (
-        dated_payments(wh)
-        .join(dated_prescriptions(wh), "prescription_id")
-        .select(
-            month_start("paid_on").alias("month_start"),
-            F.datediff("paid_on", "prescribed_on").alias("days"),
-        )
+    delays = with_prescribed_date(dated_payments(wh), wh).select(
+        month_start("paid_on").alias("month_start"),
+        F.datediff("paid_on", "prescribed_on").alias("days"),
     )
     histogram = delays.groupingSets([["month_start", "days"], ["days"]], "month_start", "days").agg(
         F.count("*").alias("payments")

@@ -9,6 +9,7 @@ from clinilake.functions.status import is_cancelled, is_no_show
 from clinilake.plans.bookings import dated_bookings, with_requested_date
 from clinilake.plans.dimensions import (
     date_of,
+    join_parent,
     with_calendar_row,
     with_coverage,
     with_date,
@@ -98,7 +99,7 @@ def specialty_items(spark: SparkSession, source: Source) -> DataFrame:
     kept as a count, so a prescription with many bookings and many lines does not square.
     """
     wh = Warehouse(spark, source)
-    matched = wh["prescription_item"].join(prescribing_specialties(wh), "prescription_id")
+    matched = join_parent(wh["prescription_item"], wh, "prescription", prescribing_specialties(wh))
     return matched.select("item_id", "specialty_id", "medication_id", "price", "times")
 
 

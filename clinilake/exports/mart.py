@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from clinilake.functions.dates import month_label
 from clinilake.functions.status import outcome
 from clinilake.operators.frames import union_all
-from clinilake.operators.joins import skew_join
 from clinilake.plans.bookings import with_requested_date, with_scheduled_date
-from clinilake.plans.dimensions import with_coverage, with_name, with_practice
+from clinilake.plans.dimensions import join_parent, with_coverage, with_name, with_practice
 from clinilake.plans.prescriptions import naming_a_prescription, per_prescription
 from clinilake.sources.scratch import output_folder
 from clinilake.sources.tables import Table
@@ -20,8 +19,8 @@ from clinilake.sources.warehouse import Source, Warehouse
 def wide_bookings(wh: Warehouse) -> DataFrame:
     """Exactly one row per appointment, with its names, dates, wait and money resolved.
 
-    Bookings without a prescription, the majority, bypass that join and do not pile up on its
-    null key. The long names are added last, after the joins that shuffle.
+    Bookings without a prescription, the majority, bypass that join. The long names are added
+    last, after the joins that shuffle.
     """
     bookings = with_requested_date(with_scheduled_date(wh["appointment"], wh, "left"), wh, "left")
     money = per_prescription(
@@ -29,7 +28,7 @@ def wide_bookings(wh: Warehouse) -> DataFrame:
         prescription_cost=F.sum("price"),
         reimbursed=F.sum("amount"),
     )
-    prescribed = skew_join(naming_a_prescription(bookings), money, "prescription_id", "left")
+    prescribed = join_parent(naming_a_prescription(bookings), wh, "prescription", money, "left")
     wide = union_all([prescribed, bookings.filter(F.col("prescription_id").isNull())])
     wide = with_practice(wide, wh, "doctor_id", "specialty_id", how="left")
     wide = with_coverage(wide, wh, "left")

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from clinilake.functions.dates import year_and_month
 from clinilake.functions.measures import so_far, sums
 from clinilake.operators.frames import latest_per_key, union_all
-from clinilake.operators.sequences import Timeline, is_hot_key, runs, with_position
+from clinilake.operators.hot_keys import is_hot_key
+from clinilake.operators.sequences import Timeline, runs, with_position
 from clinilake.plans.bookings import visits
 from clinilake.plans.dimensions import with_coverage
 from clinilake.plans.messages import CHANGE_ORDER, UPSERTS, keyed_changes

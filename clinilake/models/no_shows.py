@@ -15,8 +15,10 @@ from clinilake.functions.measures import or_zero
 from clinilake.functions.status import is_decided, is_no_show, is_not_cancelled
 from clinilake.models.features import with_features
 from clinilake.operators.frames import measure
+from clinilake.operators.hot_keys import is_among_largest
+from clinilake.operators.joins import SALTS, is_broadcast_anyway, salted_join
 from clinilake.plans.bookings import dated_bookings, with_requested_date
-from clinilake.plans.dimensions import with_birth_date, with_practice
+from clinilake.plans.dimensions import join_parent, with_birth_date, with_practice
 from clinilake.plans.prescriptions import AS_OF
 from clinilake.sources.scratch import materialize, output_folder
 from clinilake.sources.tables import VersionLog
@@ -28,11 +30,11 @@ _HISTORY_WEIGHTS = {"patient_id": 8, "doctor_id": 40}
 
 def _described_bookings(wh: Warehouse) -> DataFrame:
     """Dated bookings with their doctor, specialty, request date, birth date and coverage."""
-    patients = with_birth_date(wh["patient"], wh, "left")
+    born = with_birth_date(wh["patient"], wh, "left")
+    patients = born.select("patient_id", "born_on", "has_coverage")
     bookings = with_requested_date(dated_bookings(wh), wh, "left")
-    return with_practice(bookings, wh, "doctor_id", "specialty_id", how="left").join(
-        patients.select("patient_id", "born_on", "has_coverage"), "patient_id", "left"
-    )
+    bookings = with_practice(bookings, wh, "doctor_id", "specialty_id", how="left")
+    return join_parent(bookings, wh, "patient", patients, "left")
 
 
 def _known_in_advance(bookings: DataFrame, *kept: str) -> DataFrame:
@@ -40,6 +42,8 @@ def _known_in_advance(bookings: DataFrame, *kept: str) -> DataFrame:
     wait = F.datediff("scheduled_on", "requested_on")
     starts_at = utc_timestamp(epoch_seconds("scheduled_on", "scheduled_time"))
     return bookings.select(
+        "appointment_id",
+        "scheduled_on",
         *kept,
         *_HISTORY_WEIGHTS,
         "facility_id",
@@ -54,7 +58,7 @@ def _known_in_advance(bookings: DataFrame, *kept: str) -> DataFrame:
 
 def _outcomes(wh: Warehouse) -> DataFrame:
     decided = _described_bookings(wh).filter(is_decided()).withColumn("no_show", is_no_show())
-    return _known_in_advance(decided, "appointment_id", "scheduled_on", "no_show")
+    return _known_in_advance(decided, "no_show")
 
 
 @dataclass
@@ -117,6 +121,13 @@ class NoShowModel:
             LogisticRegressionModel.load(f"{path}/classifier") if saved["trained"] else None,
         )
 
+    def _with_history(self, bookings: DataFrame, key: str) -> DataFrame:
+        history = self.histories[key]
+        if is_broadcast_anyway(history):
+            return bookings.join(history, key, "left")
+        hot = is_among_largest(history.filter(F.col("bookings") > SALTS), key, "bookings")
+        return salted_join(bookings, history, key, hot, "appointment_id", "left")
+
     def _with_features(self, bookings: DataFrame, in_history: bool) -> DataFrame:
         # A training row is taken out of its own history, or the history would give its label away.
         own_booking, own_miss = (1, F.col("label")) if in_history else (0, 0)
@@ -124,7 +135,7 @@ class NoShowModel:
         excess = F.col("missed") - own_miss - others * self.base_rate
         for key, weight in _HISTORY_WEIGHTS.items():
             bookings = (
-                bookings.join(self.histories[key], key, "left")
+                self._with_history(bookings, key)
                 .withColumn(f"{key}_habit", or_zero(excess / (others + weight)))
                 .drop("bookings", "missed")
             )
@@ -172,7 +183,7 @@ def overbooking_plan(
     coming = _described_bookings(wh).filter(
         (F.col("scheduled_on") > as_of) & is_not_cancelled() & F.col("doctor_id").isNotNull()
     )
-    return plan_sessions(model.score(_known_in_advance(coming, "scheduled_on")), overflow_risk)
+    return plan_sessions(model.score(_known_in_advance(coming)), overflow_risk)
 
 
 def plan_sessions(scored: DataFrame, overflow_risk: float) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
+SALTS = 1024
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -18,6 +19,25 @@ def broadcast_if_small(frame: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) ->
     return F.broadcast(frame) if estimated_bytes(frame) <= limit else frame
 
 
+def is_broadcast_anyway(frame: DataFrame) -> bool:
+    """Whether a frame is within the size that the session broadcasts without being asked."""
+    return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def salted_join(
+    facts: DataFrame, details: DataFrame, key: str, hot: Column, row_id: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join that deals the facts of ``hot`` and null keys out over many tasks.
+
+    Only the details of hot keys are repeated. The salt comes from ``row_id``, so a retried task
+    sends each row to the same place.
+    """
+    salt = F.when(hot | F.col(key).isNull(), F.pmod(F.hash(row_id), F.lit(SALTS))).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(hot, SALTS - 1).otherwise(0)))
+    repeated = details.withColumn("_salt", every_salt)
+    return facts.withColumn("_salt", salt).join(repeated, [key, "_salt"], how).drop("_salt")
+
+
 def skew_join(
     facts: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:

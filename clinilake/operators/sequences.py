@@ -15,24 +15,9 @@ from clinilake.functions.measures import so_far
 from clinilake.operators.frames import union_all
 from clinilake.operators.ranking import with_running_total
 
-MAX_HOT_KEYS = 1000
-_PROBE_FRACTION = 0.01
-_MIN_PROBE_HITS = 10
 _ID_BLOCK_BITS = 16
 
 
-def is_hot_key(table: DataFrame, key: str) -> Column:
-    """A predicate for the values of ``key`` that a random probe of ``table`` meets most often.
-
-    It only chooses a row's route and never its result. Any key it passes over has about a
-    thousand rows at most, or less than a thousandth of the table.
-    """
-    hits = table.select(key).dropna().sample(_PROBE_FRACTION, seed=0).groupBy(key).count()
-    hottest = hits.filter(F.col("count") >= _MIN_PROBE_HITS).orderBy(F.desc("count"))
-    values = [row[key] for row in hottest.take(MAX_HOT_KEYS)]
-    return F.col(key).isNotNull() & F.col(key).isin(values) if values else F.lit(False)
-
-
 @dataclass(frozen=True)
 class Timeline:
     """How rows line up within their key.

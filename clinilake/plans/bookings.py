@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from clinilake.functions.dates import epoch_seconds, is_valid_time
 from clinilake.functions.status import is_attended
-from clinilake.operators.sequences import Timeline, is_hot_key, with_previous
+from clinilake.operators.hot_keys import is_hot_key
+from clinilake.operators.sequences import Timeline, with_previous
 from clinilake.plans.dimensions import with_date, with_practice
 from clinilake.sources.warehouse import Warehouse
 

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from clinilake.functions.dates import checked, real_date
 from clinilake.functions.measures import band
-from clinilake.schema import TABLES
+from clinilake.operators.hot_keys import is_hot_key
+from clinilake.operators.joins import is_broadcast_anyway, salted_join
+from clinilake.schema import LINKS, TABLES
 from clinilake.sources.warehouse import Warehouse
 
 # Each age band with the greatest age that it takes.
@@ -24,6 +26,23 @@ _NAME_COLUMNS = {
 }
 
 
+def join_parent(
+    rows: DataFrame, wh: Warehouse, parent: str, details: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """Follow a link to a table that grows with the network, adding the ``details`` of its rows.
+
+    While ``parent`` is small, Spark broadcasts it. Beyond that, fact rows are salted on the link's
+    hot values. Adaptive execution is not enough here: it goes by bytes, and the copies of one row
+    compress to almost none. Rows that were already aggregated, and so have no id, need no salt.
+    """
+    key = TABLES[parent].key
+    children = (TABLES[link.table] for link in LINKS if link.parent == parent)
+    fact = next((child for child in children if child.key in rows.columns), None)
+    if fact is None or is_broadcast_anyway(wh[parent]):
+        return rows.join(details, key, how)
+    return salted_join(rows, details, key, is_hot_key(wh[fact.name], key), fact.key, how)
+
+
 def calendar_date() -> Column:
     """The day that a calendar row stands for; null if it is incomplete or impossible."""
     return real_date(*map(F.col, _DATE_PARTS))
@@ -62,13 +81,12 @@ def date_of(role: str) -> Column:
 def with_practice(rows: DataFrame, wh: Warehouse, *ids: str, how: str = "inner") -> DataFrame:
     """Swap ``doctor_specialty_id`` for ``doctor_id``, ``specialty_id`` or both.
 
-    An inner join also drops rows for which one of the wanted ids is null. This table grows with
-    the network, so Spark decides from its size whether to broadcast it.
+    An inner join also drops rows for which one of the wanted ids is null.
     """
     practices = wh["doctor_specialty"].select("doctor_specialty_id", *ids)
     if how == "inner":
         practices = practices.dropna()
-    return rows.join(practices, "doctor_specialty_id", how).drop("doctor_specialty_id")
+    return join_parent(rows, wh, "doctor_specialty", practices, how).drop("doctor_specialty_id")
 
 
 def with_name(rows: DataFrame, wh: Warehouse, table: str, how: str = "inner") -> DataFrame:
@@ -110,7 +128,7 @@ def age_band(age: Column) -> Column:
 
 def with_coverage(rows: DataFrame, wh: Warehouse, how: str = "inner") -> DataFrame:
     """Add the patient's ``has_coverage``."""
-    return rows.join(wh["patient"].select("patient_id", "has_coverage"), "patient_id", how)
+    return join_parent(rows, wh, "patient", wh["patient"].select("patient_id", "has_coverage"), how)
 
 
 def of_covered_patients(rows: DataFrame, wh: Warehouse) -> DataFrame:

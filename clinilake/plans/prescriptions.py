@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinilake.operators.frames import union_all
-from clinilake.operators.joins import skew_join
-from clinilake.plans.dimensions import of_covered_patients, with_date, with_practice
+from clinilake.plans.dimensions import join_parent, of_covered_patients, with_date, with_practice
 from clinilake.sources.warehouse import Warehouse
 
 # The day up to which the books are closed, unless a job is given another.
@@ -65,9 +64,15 @@ def dated_payments(wh: Warehouse, how: str = "inner") -> DataFrame:
     return with_date(wh["payment"], wh, "date_id", "paid_on", how)
 
 
+def with_prescribed_date(rows: DataFrame, wh: Warehouse) -> DataFrame:
+    """The items or payments whose prescription has a real date, with it as ``prescribed_on``."""
+    linked = join_parent(rows, wh, "prescription", wh["prescription"])
+    return with_date(linked, wh, "date_id", "prescribed_on")
+
+
 def dated_items(wh: Warehouse) -> DataFrame:
     """Medication lines of prescriptions that have a real date."""
-    return wh["prescription_item"].join(dated_prescriptions(wh), "prescription_id")
+    return with_prescribed_date(wh["prescription_item"], wh)
 
 
 def priced_items(wh: Warehouse) -> DataFrame:
@@ -105,7 +110,7 @@ def with_each_payment(prescriptions: DataFrame, wh: Warehouse) -> DataFrame:
     payments = naming_a_prescription(wh["payment"])
     paid = payments.select("prescription_id").distinct()
     unpaid = wh["prescription"].select("prescription_id").join(paid, "prescription_id", "anti")
-    return skew_join(union_all([payments, unpaid]), prescriptions, "prescription_id")
+    return join_parent(union_all([payments, unpaid]), wh, "prescription", prescriptions)
 
 
 def prescribing_specialties(wh: Warehouse, how: str = "inner") -> DataFrame:

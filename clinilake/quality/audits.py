@@ -7,9 +7,10 @@ from clinilake.functions import status
 from clinilake.functions.dates import month_start
 from clinilake.functions.measures import or_zero
 from clinilake.operators.frames import union_all
+from clinilake.operators.hot_keys import is_hot_key
 from clinilake.operators.joins import broadcast_if_small, skew_join
 from clinilake.operators.ranking import with_running_total
-from clinilake.operators.sequences import Timeline, is_hot_key, with_previous
+from clinilake.operators.sequences import Timeline, with_previous
 from clinilake.plans.dimensions import calendar_date
 from clinilake.plans.prescriptions import (
     dated_payments,

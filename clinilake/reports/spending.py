@@ -11,16 +11,15 @@ from pyspark.sql import functions as F
 from clinilake.functions.dates import checked_month_start
 from clinilake.functions.measures import group_total, percent_of_total, percentage, year_to_date
 from clinilake.functions.ordering import ascending, largest_first
-from clinilake.operators.joins import skew_join
 from clinilake.plans.dimensions import (
     date_of,
+    join_parent,
     of_covered_patients,
     with_calendar_row,
     with_name,
     with_year_and_month,
 )
 from clinilake.plans.prescriptions import (
-    naming_a_prescription,
     per_prescription,
     prescribing_specialties,
     prescription_costs,
@@ -50,9 +49,8 @@ def covered_patient_spend(spark: SparkSession, source: Source) -> DataFrame:
     prescriptions have no row and do not lower the mean.
     """
     wh = Warehouse(spark, source)
-    bookings = naming_a_prescription(wh["appointment"]).select("patient_id", "prescription_id")
     monthly = (
-        skew_join(bookings, _costs_with_month(wh), "prescription_id")
+        join_parent(wh["appointment"], wh, "prescription", _costs_with_month(wh))
         .groupBy("patient_id", "year", "month")
         .agg(F.sum("cost").alias("spend"))
     )

@@ -1,12 +1,15 @@
 """Streaming jobs over arriving appointments. The other tables are read as they stand."""
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinilake.functions.dates import epoch_seconds, is_valid_time, utc_timestamp
 from clinilake.functions.measures import so_far, sums
 from clinilake.functions.status import OUTCOME_COUNTS, is_attended, is_cancelled, outcome_counts
-from clinilake.plans.bookings import with_scheduled_date
+from clinilake.operators.frames import empty_frame
+from clinilake.plans.bookings import dated_bookings, with_scheduled_date
 from clinilake.plans.dimensions import with_date, with_practice, with_specialty_name
 from clinilake.sources.scratch import output_folder
 from clinilake.sources.tables import Table
@@ -33,15 +36,14 @@ def stream_daily_attendance(
     keys = ["specialty_name", "scheduled_on"]
 
     def count(bookings: DataFrame) -> DataFrame:
-        wh = Warehouse(spark, source)
-        named = with_specialty_name(with_scheduled_date(bookings, wh), wh)
-        return named.groupBy(*keys).agg(*outcome_counts())
+        wh = Warehouse(spark, ChainMap({"appointment": bookings}, Warehouse(spark, source)))
+        return with_specialty_name(dated_bookings(wh), wh).groupBy(*keys).agg(*outcome_counts())
 
     def add(batch: DataFrame, label: str) -> None:
         accumulate(daily, count(batch), keys, sums(*OUTCOME_COUNTS), label)
 
     arrivals = read_stream(spark, source, "appointment", pace)
-    daily = Table(spark, folder).create(count(arrivals).schema)
+    daily = Table(spark, folder).create(count(empty_frame(spark, arrivals.schema)).schema)
     run_stream(arrivals, folder, pace, add)
     return daily.read()
 

@@ -2,6 +2,7 @@
 
 import datetime
 import random
+from collections import Counter
 from itertools import accumulate, combinations, groupby
 
 import numpy as np
@@ -12,9 +13,10 @@ from pyspark.sql import functions as F
 from clinilake.operators import similarity
 from clinilake.operators.effects import two_way_effects
 from clinilake.operators.graphs import connected_components, page_rank
-from clinilake.operators.joins import broadcast_if_small, skew_join
+from clinilake.operators.hot_keys import is_hot_key
+from clinilake.operators.joins import broadcast_if_small, salted_join, skew_join
 from clinilake.operators.ranking import integer_slices, with_running_total
-from clinilake.operators.sequences import Timeline, is_hot_key, runs, with_position, with_previous
+from clinilake.operators.sequences import Timeline, runs, with_position, with_previous
 from tests.support.brute_force import edit_distance, exact_page_rank, ridge_adjusted_means
 from tests.support.comparing import assert_same_rows, rows_of
 from tests.support.faults import settings
@@ -119,6 +121,19 @@ def test_skew_join_returns_what_a_plain_join_does(spark, how):
     assert_same_rows(skew_join(facts, summary, keys, how), facts.join(summary, keys, how))
 
 
+@pytest.mark.parametrize("hot_value", [7, None])
+def test_salted_join_spreads_identical_rows_and_keeps_them_all(spark, hot_value):
+    key = F.when(F.col("id") % 3 == 0, hot_value).otherwise(F.col("id") % 1000)
+    facts, details = spark.range(30_000).withColumn("key", key), spark.range(900).toDF("key")
+    details = details.withColumn("detail", -F.col("key"))
+    joined = salted_join(facts, details, "key", is_hot_key(facts, "key"), "id", "left")
+    unaided = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, unaided):
+        task_sizes = Counter(rows_of(joined.select(F.spark_partition_id())))
+        assert max(task_sizes.values()) < 6000
+    assert_same_rows(joined, facts.join(details, "key", "left"))
+
+
 def test_only_a_small_side_is_broadcast(spark):
     facts, dimension = spark.range(100), spark.range(1000)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):

@@ -20,14 +20,15 @@ def results(request, spark):
         if getattr(item, "function", None) is test_query_matches_its_sql
     ]
 
-    def run(name: str, folder: str):
-        return JOBS[name](spark, folder).toArrow()
+    # The awkward tables are treated as too large to broadcast, so they take the salted joins.
+    as_if_large = spark.newSession()
+    as_if_large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def run(tables: str, name: str, folder: str):
+        return JOBS[name](as_if_large if tables == "awkward" else spark, folder).toArrow()
 
     pool = ThreadPoolExecutor(4)
-    yield {
-        (tables, name): pool.submit(run, name, request.getfixturevalue(tables))
-        for tables, name in cases
-    }
+    yield {case: pool.submit(run, *case, request.getfixturevalue(case[0])) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
