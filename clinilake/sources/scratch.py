@@ -1,7 +1,7 @@
 """Intermediate results, kept in shared storage so that they outlive any executor."""
 
-import tempfile
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,15 +11,12 @@ _staged: list[Location] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named in ``spark.checkpoint.dir``. Only a local session may go without one."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if context.master != "local" and not context.master.startswith("local["):
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="clinilake-"))
-    return context.getCheckpointDir()
+    """The folder named in ``spark.checkpoint.dir``; without one, a folder in the SQL warehouse."""
+    return (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_scratch"
+    )
 
 
 def _new_folder(spark: SparkSession, purpose: str) -> str:
@@ -55,18 +52,21 @@ def output_folder(spark: SparkSession, output: str | None, apart_from: object =
     return folder
 
 
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+def write_and_read(
+    rows: DataFrame, folder: str, options: Mapping[str, object] | None = None
+) -> DataFrame:
+    """Write ``rows`` as Parquet to a folder that does not exist yet, and open the result."""
+    rows.write.options(**(options or {})).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, options: Mapping[str, object] | None = None) -> DataFrame:
     """Compute ``rows`` once and cut their lineage.
 
     Parquet is used rather than ``checkpoint()`` because later steps then read only the columns
-    they need, and Spark plans their joins from the true size.
+    they need, and Spark plans their joins from the true size. ``options`` go to the writer.
     """
-    return _write_and_read(rows, stage_folder(rows.sparkSession))
+    return write_and_read(rows, stage_folder(rows.sparkSession), options)
 
 
 class IterationStore:
@@ -78,7 +78,7 @@ class IterationStore:
     def save(self, state: DataFrame) -> DataFrame:
         """Materialize the next state, then free the one that this store wrote before."""
         folder = stage_folder(state.sparkSession)
-        saved = _write_and_read(state, folder)
+        saved = write_and_read(state, folder)
         if self._last_written:
             self._last_written.remove()
         self._last_written = Location(state.sparkSession, folder)
