@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from clinilake.functions.dates import month_start, year_and_month
 from clinilake.functions.measures import group_total, or_zero, so_far, sums
 from clinilake.operators.frames import latest_per_key
-from clinilake.operators.hot_keys import is_hot_key
 from clinilake.operators.itemsets import frequent_sets
 from clinilake.operators.joins import skew_join
 from clinilake.operators.ranking import integer_slices, with_running_total
@@ -221,7 +220,7 @@ def early_refills(spark: SparkSession, source: Source, *, within_days: int = 14)
     Repeated lines and bookings that share a prescription are not refills.
     """
     wh = Warehouse(spark, source)
-    hot = is_hot_key(wh["appointment"], "patient_id")
+    hot = wh.is_hot("appointment", "patient_id")
     timeline = Timeline.by_day(
         ["patient_id", "medication_id"], "prescribed_on", "prescription_id", hot
     )
@@ -245,17 +244,13 @@ def frequent_medication_sets(
     """Combinations of medications that are often prescribed together, with their lift.
 
     A combination must be on ``min_prescriptions`` prescriptions and on ``min_per_thousand`` of
-    all. FP-growth finds them without listing the subsets of any prescription.
+    all. Only combinations that are frequent themselves are extended by a further medication.
     """
-    items = Warehouse(spark, source)["prescription_item"]
-    baskets = materialize(
-        items.dropna(subset=["prescription_id", "medication_id"])
-        .groupBy(F.col("prescription_id").alias("basket_id"))
-        .agg(F.collect_set("medication_id").alias("items"))
-    )
-    size = baskets.count()
+    pairs = prescription_contents(Warehouse(spark, source))
+    contents = materialize(pairs.toDF("basket_id", "item"))
+    size = contents.select("basket_id").distinct().count()
     needed = max(min_prescriptions, (size * min_per_thousand + 999) // 1000)
-    frequent = frequent_sets(baskets, needed)
+    frequent = frequent_sets(contents, needed)
     shares = frequent.filter(F.size("items") == 1).select(
         F.get("items", 0).alias("member"), (F.col("freq") / size).alias("share")
     )

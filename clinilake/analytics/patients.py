@@ -11,6 +11,7 @@ from clinilake.operators.joins import skew_join
 from clinilake.plans.bookings import handovers, visits
 from clinilake.plans.dimensions import age_band, with_birth_date, with_coverage
 from clinilake.plans.prescriptions import naming_a_prescription, prescription_costs
+from clinilake.sources.scratch import materialize
 from clinilake.sources.warehouse import Source, Warehouse
 
 
@@ -56,14 +57,16 @@ def care_episodes(spark: SparkSession, source: Source, *, max_gap_days: int = 30
     day_key, episode_key = ["patient_id", "scheduled_on"], ["patient_id", "episode_no"]
     by_day = Window.partitionBy("patient_id").orderBy("scheduled_on")
     gap = F.datediff("scheduled_on", F.lag("scheduled_on").over(by_day))
-    days = (
-        visits(wh)
-        .groupBy(*day_key)
-        .agg(F.count("*").alias("visits"))
+    counted = materialize(
+        visits(wh).groupBy(*day_key, "prescription_id").agg(F.count("*").alias("visits"))
+    )
+    days = materialize(
+        counted.groupBy(*day_key)
+        .agg(*sums("visits"))
         .withColumn("starts", F.coalesce(gap > max_gap_days, F.lit(True)))
         .withColumn("episode_no", F.count_if("starts").over(so_far(by_day)).cast("int"))
     )
-    named = naming_a_prescription(visits(wh)).select(*day_key, "prescription_id").distinct()
+    named = naming_a_prescription(counted).drop("visits")
     prescribed = skew_join(named, days, day_key).select(*episode_key, "prescription_id").distinct()
     costs = skew_join(prescribed, prescription_costs(wh), "prescription_id")
     return (

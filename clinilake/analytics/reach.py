@@ -1,13 +1,14 @@
 """How many different people the facilities see, estimated from small mergeable sketches."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinilake.functions.dates import year_and_month
 from clinilake.functions.measures import sums
 from clinilake.functions.status import is_attended
+from clinilake.operators.joins import broadcast_if_small
 from clinilake.plans.bookings import visits
-from clinilake.sources.scratch import output_folder
+from clinilake.sources.scratch import materialize, output_folder
 from clinilake.sources.tables import Table
 from clinilake.sources.warehouse import Source, Warehouse
 
@@ -52,24 +53,24 @@ def roll_up_patient_sketches(sketches: DataFrame) -> DataFrame:
 def approx_facility_overlap(spark: SparkSession, source: Source) -> DataFrame:
     """For each pair of facilities, the estimated patients seen at either and at both.
 
-    Each facility is first reduced to one sketch, so pairing them touches no patient rows.
+    Each facility is first reduced to one sketch, so pairing them touches no patient rows. The
+    sketches are spread over the tasks before each meets those of the later facilities.
     """
     appointments = Warehouse(spark, source)["appointment"]
-    facilities = (
+    facilities = materialize(
         appointments.filter(is_attended())
         .dropna(subset=["facility_id", "patient_id"])
         .groupBy("facility_id")
         .agg(_patient_sketch())
         .withColumn("patients", F.hll_sketch_estimate("sketch"))
-        .withColumn("position", F.row_number().over(Window.orderBy("facility_id")))
     )
-    earlier_position = F.explode(F.sequence(F.lit(0), F.col("position") - 1))
-    later = facilities.select(F.struct("*").alias("b"), earlier_position.alias("partner"))
-    earlier = facilities.select(F.struct("*").alias("a"), F.col("position").alias("partner"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    earlier = facilities.repartition(tasks, "facility_id").alias("a")
+    later = broadcast_if_small(facilities).alias("b")
     a, b = F.col("a.patients"), F.col("b.patients")
     union = F.hll_sketch_estimate(F.hll_union("a.sketch", "b.sketch"))
     return (
-        later.join(earlier, "partner")
+        earlier.join(later, F.col("a.facility_id") < F.col("b.facility_id"))
         .withColumn("either_patients", F.least(F.greatest(union, a, b), a + b))
         .select(
             F.col("a.facility_id").alias("facility_id_a"),

@@ -1,15 +1,20 @@
 """Ridge regression with two crossed factors, each with any number of levels."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinilake.functions.measures import sums
 from clinilake.operators.frames import measure, union_all
-from clinilake.operators.joins import skew_join
+from clinilake.operators.joins import repeated_join, skew_join
 from clinilake.sources.scratch import IterationStore, materialize
 
 MAX_ITERATIONS = 1000
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def two_way_effects(cells: DataFrame, penalty: float, tolerance: float = 1e-9) -> DataFrame:
     """Each subject's mean outcome after allowing for a second factor, the control.
@@ -35,29 +40,34 @@ def two_way_effects(cells: DataFrame, penalty: float, tolerance: float = 1e-9) -
         (penalty + F.sum(penalty * shrinkage * trials)).alias("row_sum"),
         F.sum(unexplained).alias("residual"),
     )
-    solved = _conjugate_gradients(materialize(system), cells, penalty, tolerance)
+    with (
+        repeated_join(cells, "subject", "control") as by_subject,
+        repeated_join(cells, "control", "subject") as by_control,
+    ):
+        multiply = partial(_with_product, by_subject, by_control, penalty)
+        solved = _conjugate_gradients(materialize(system), multiply, tolerance)
     adjusted_mean = (mean + F.col("effect")).alias("adjusted_mean")
     return solved.select("subject", "trials", "total", adjusted_mean)
 
 
-def _with_product(state: DataFrame, cells: DataFrame, penalty: float) -> DataFrame:
+def _with_product(
+    by_subject: Step, by_control: Step, penalty: float, state: DataFrame
+) -> DataFrame:
     """Set ``product`` to the system's matrix times ``direction``."""
     trials, direction = F.col("trials"), F.col("direction")
     absorbed = (
-        cells.join(state.select("subject", "direction"), "subject")
+        by_subject(state.select("subject", "direction"))
         .groupBy("control")
         .agg(F.sum(trials * F.col("shrinkage") * direction).alias("absorbed"))
     )
-    indirect = skew_join(cells, absorbed, "control").select(
+    indirect = by_control(absorbed).select(
         "subject", (-trials * F.col("absorbed")).alias("product")
     )
     direct = state.withColumn("product", (trials + penalty) * direction)
     return union_all([direct, indirect]).groupBy("subject").agg(*sums(*direct.columns[1:]))
 
 
-def _conjugate_gradients(
-    system: DataFrame, cells: DataFrame, penalty: float, tolerance: float
-) -> DataFrame:
+def _conjugate_gradients(system: DataFrame, multiply: Step, tolerance: float) -> DataFrame:
     residual, direction, product = F.col("residual"), F.col("direction"), F.col("product")
     diagonal = F.col("diagonal")
     measures = {
@@ -71,7 +81,7 @@ def _conjugate_gradients(
     store = IterationStore()
     state = system.withColumns({"effect": F.lit(0.0), "direction": residual / diagonal})
     for _ in range(MAX_ITERATIONS):
-        state = store.save(_with_product(state, cells, penalty))
+        state = store.save(multiply(state))
         seen = measure(state, **measures)
         if (seen["error"] or 0.0) <= tolerance:
             return state

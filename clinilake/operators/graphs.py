@@ -1,13 +1,14 @@
 """Iterative graph algorithms over edge DataFrames."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinilake.functions.measures import sums
 from clinilake.operators.frames import measure, union_all
-from clinilake.operators.joins import skew_join
+from clinilake.operators.joins import repeated_join, skew_join
 from clinilake.sources.scratch import IterationStore, materialize
 
 _STEPS_PER_SAVE = 4
@@ -37,11 +38,12 @@ def page_rank(
     closing = damping**_STEPS_PER_SAVE
     totals = _score_totals(state)
     error = math.inf if totals["nodes"] else 0.0
-    while error >= tolerance:
-        for_free = (totals["mass"] - damping * totals["passed_on"]) / totals["nodes"]
-        state = store.save(_pass_scores_on(state, links, for_free))
-        totals = _score_totals(state)
-        error = 2 * closing / (1 - closing) * totals["change"] / totals["mass"]
+    with repeated_join(links, "node", "target") as follow_links:
+        while error >= tolerance:
+            for_free = (totals["mass"] - damping * totals["passed_on"]) / totals["nodes"]
+            state = store.save(_pass_scores_on(state, follow_links, for_free))
+            totals = _score_totals(state)
+            error = 2 * closing / (1 - closing) * totals["change"] / totals["mass"]
     return state.withColumn("score", score / totals["mass"]).drop("last_score")
 
 
@@ -64,11 +66,11 @@ def _score_totals(state: DataFrame) -> dict:
     )
 
 
-def _pass_scores_on(state: DataFrame, links: DataFrame, for_free: float) -> DataFrame:
-    """Several steps as one plan, which lets them share one shuffle of the links."""
+def _pass_scores_on(state: DataFrame, follow_links: Callable, for_free: float) -> DataFrame:
+    """Several steps as one plan."""
     base = state.withColumns({"last_score": F.col("score"), "score": F.lit(for_free)})
     for _ in range(_STEPS_PER_SAVE):
-        received = skew_join(links, state, "node").select(
+        received = follow_links(state).select(
             F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("score")
         )
         state = union_all([base, received]).groupBy("node").agg(*sums(*base.columns[1:]))

@@ -8,18 +8,29 @@ _PROBE_FRACTION = 0.01
 _MIN_PROBE_HITS = 10
 
 
-def is_hot_key(table: DataFrame, key: str) -> Column:
-    """A predicate for the values of ``key`` that a random probe of ``table`` meets most often.
+def hot_keys(table: DataFrame, key: str) -> list:
+    """The values of ``key`` that a random probe of ``table`` meets most often.
 
-    It only chooses a row's route and never its result. Any key it passes over has about a
-    thousand rows at most, or less than a thousandth of the table.
+    They only choose a row's route and never its result. Any key passed over has about a thousand
+    rows at most, or less than a thousandth of the table.
     """
     hits = table.select(key).dropna().sample(_PROBE_FRACTION, seed=0).groupBy(key).count()
-    return is_among_largest(hits.filter(F.col("count") >= _MIN_PROBE_HITS), key, "count")
+    return _largest(hits.filter(F.col("count") >= _MIN_PROBE_HITS), key, "count")
+
+
+def is_hot_key(table: DataFrame, key: str) -> Column:
+    return is_among(key, hot_keys(table, key))
 
 
 def is_among_largest(groups: DataFrame, key: str, size: str) -> Column:
-    """A predicate, never null, for the ``MAX_HOT_KEYS`` keys of greatest ``size``."""
-    largest = groups.dropna(subset=key).orderBy(F.desc(size)).take(MAX_HOT_KEYS)
-    values = [row[key] for row in largest]
+    """A predicate for the ``MAX_HOT_KEYS`` keys of greatest ``size``."""
+    return is_among(key, _largest(groups, key, size))
+
+
+def is_among(key: str, values: list) -> Column:
+    """Like ``isin``, but never null."""
     return F.col(key).isNotNull() & F.col(key).isin(values) if values else F.lit(False)
+
+
+def _largest(groups: DataFrame, key: str, size: str) -> list:
+    return [row[key] for row in groups.dropna(subset=key).orderBy(F.desc(size)).take(MAX_HOT_KEYS)]

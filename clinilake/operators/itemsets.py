@@ -1,61 +1,51 @@
-"""Frequent item sets, also when a few baskets hold nearly every item."""
+"""Frequent item sets, grown level by level from rows of basket and item."""
 
-from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinilake.functions.measures import sums
-from clinilake.operators.frames import measure, union_all
-from clinilake.sources.scratch import materialize
+from clinilake.operators.frames import union_all
+from clinilake.operators.joins import broadcast_if_small, skew_join
+from clinilake.sources.scratch import IterationStore, materialize
 
-# FP-growth keeps a basket as one branch of a tree, and a much deeper one exhausts the JVM.
-LONGEST_BRANCH = 200
+# A longer basket is dealt out over several lanes, so that no one task extends all its sets.
+ITEMS_PER_LANE = 64
 
 
-def frequent_sets(baskets: DataFrame, needed: int) -> DataFrame:
+def frequent_sets(contents: DataFrame, needed: int) -> DataFrame:
     """Every sorted set of ``items`` that ``needed`` baskets contain, with its exact ``freq``.
 
-    ``baskets`` has ``basket_id`` and its distinct ``items``. The few longest are kept from
-    FP-growth. Each could add one to any count, so the rest are mined with a threshold that much
-    lower, and the sets found are then looked up in the long ones.
+    ``contents`` has the distinct pairs of ``basket_id`` and ``item``. Only frequent sets are ever
+    extended, so the work follows the answer and not the number of a basket's subsets.
     """
-    size = F.size("items")
-    longest_first = Window.orderBy(F.desc("size"))
-    spared = measure(
-        baskets.filter(size > LONGEST_BRANCH)
-        .groupBy(size.alias("size"))
-        .count()
-        .withColumn("baskets", F.sum("count").over(longest_first))
-        .filter(F.col("baskets") <= needed // 2),
-        size=F.min("size"),
-        baskets=F.max("baskets"),
+    lanes = contents.groupBy("basket_id").agg(F.ceil(F.count("*") / ITEMS_PER_LANE).alias("lanes"))
+    candidates = materialize(
+        skew_join(contents, lanes, "basket_id").withColumn("items", F.array("item")).drop("item")
     )
-    if not spared["baskets"]:
-        return _mine(baskets, needed)
-    candidates = _mine(baskets.filter(size < spared["size"]), needed - spared["baskets"])
-    found = _occurrences(candidates, baskets.filter(size >= spared["size"]))
-    totals = union_all([candidates, found]).groupBy("items").agg(*sums("freq"))
-    return totals.filter(F.col("freq") >= needed)
-
-
-def _mine(baskets: DataFrame, needed: int) -> DataFrame:
-    # FP-growth rounds its share up to a count; aiming half a basket low avoids rounding error.
-    learner = FPGrowth(
-        minSupport=(needed - 0.5) / max(baskets.count(), needed),
-        numPartitions=int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+    store, levels = IterationStore(), []
+    while True:
+        counted = candidates.groupBy("items").agg(F.count("*").alias("freq"))
+        levels.append(materialize(counted.filter(F.col("freq") >= needed)))
+        # A set of the next size would have that many frequent subsets at this level.
+        if levels[-1].count() <= len(levels):
+            return union_all(levels)
+        frequent = candidates.join(broadcast_if_small(levels[-1]), "items", "left_semi")
+        candidates = _extended(store.save(frequent))
+
+
+def _extended(occurrences: DataFrame) -> DataFrame:
+    """Unite each two frequent sets of a basket that differ only in their last item."""
+    parted = occurrences.select(
+        "basket_id",
+        "lanes",
+        F.slice("items", 1, F.size("items") - 1).alias("stem"),
+        F.element_at("items", -1).alias("last"),
     )
-    mined = learner.fit(baskets).freqItemsets.filter(F.col("freq") >= needed)
-    return materialize(mined.withColumn("items", F.sort_array("items")))
-
-
-def _occurrences(sets: DataFrame, baskets: DataFrame) -> DataFrame:
-    """One row with ``freq`` 1 for each set and each basket that holds all its members."""
-    contents = baskets.select("basket_id", F.explode("items").alias("member"))
+    own_lane = F.pmod(F.xxhash64("stem", "last"), "lanes")
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
+    partners = parted.select("basket_id", "stem", F.col("last").alias("next"), every_lane)
     return (
-        sets.withColumn("member", F.explode("items"))
-        .join(contents, "member")
-        .groupBy("items", "basket_id")
-        .count()
-        .filter(F.col("count") == F.size("items"))
-        .select("items", F.lit(1).alias("freq"))
+        parted.withColumn("lane", own_lane)
+        .join(partners, ["basket_id", "stem", "lane"])
+        .filter(F.col("last") < F.col("next"))
+        .select("basket_id", "lanes", F.concat("stem", F.array("last", "next")).alias("items"))
     )

@@ -1,10 +1,14 @@
 """Joins that hold up when a dimension is large or one key carries much of a fact table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clinilake.operators.hot_keys import is_hot_key
+
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 SALTS = 1024
 
@@ -24,18 +28,48 @@ def is_broadcast_anyway(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def with_own_salt(facts: DataFrame, hot: Column, row_id: str) -> DataFrame:
+    """Add ``_salt``. It comes from ``row_id``, so a retried task sends a row to the same place."""
+    return facts.withColumn("_salt", F.when(hot, F.pmod(F.hash(row_id), F.lit(SALTS))).otherwise(0))
+
+
+def with_every_salt(details: DataFrame, hot: Column) -> DataFrame:
+    """Add ``_salt``, repeating the ``hot`` rows once for each."""
+    last = F.when(hot, SALTS - 1).otherwise(0)
+    return details.withColumn("_salt", F.explode(F.sequence(F.lit(0), last)))
+
+
 def salted_join(
     facts: DataFrame, details: DataFrame, key: str, hot: Column, row_id: str, how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join that deals the facts of ``hot`` and null keys out over many tasks.
+    """An inner or left join that deals the facts of ``hot`` and null keys out over many tasks."""
+    dealt = with_own_salt(facts, hot | F.col(key).isNull(), row_id)
+    return dealt.join(with_every_salt(details, hot), [key, "_salt"], how).drop("_salt")
+
+
+@contextmanager
+def repeated_join(
+    edges: DataFrame, key: str, row_id: str
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function that joins staged ``edges`` to changing details without shuffling them again.
 
-    Only the details of hot keys are repeated. The salt comes from ``row_id``, so a retried task
-    sends each row to the same place.
+    The edges are salted, partitioned and sorted once, and cached on the executors' disks. What a
+    lost executor held is computed again from the staged table.
     """
-    salt = F.when(hot | F.col(key).isNull(), F.pmod(F.hash(row_id), F.lit(SALTS))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(hot, SALTS - 1).otherwise(0)))
-    repeated = details.withColumn("_salt", every_salt)
-    return facts.withColumn("_salt", salt).join(repeated, [key, "_salt"], how).drop("_salt")
+    if is_broadcast_anyway(edges):
+        yield lambda details: edges.join(details, key)
+        return
+    hot = is_hot_key(edges, key)
+    by_key = with_own_salt(edges, hot, row_id).repartition(key, "_salt")
+    pinned = by_key.sortWithinPartitions(key, "_salt").persist(StorageLevel.DISK_ONLY)
+
+    def join(details: DataFrame) -> DataFrame:
+        return pinned.join(with_every_salt(details, hot), [key, "_salt"]).drop("_salt")
+
+    try:
+        yield join
+    finally:
+        pinned.unpersist()
 
 
 def skew_join(

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from clinilake.functions.dates import epoch_seconds, is_valid_time
 from clinilake.functions.status import is_attended
-from clinilake.operators.hot_keys import is_hot_key
 from clinilake.operators.sequences import Timeline, with_previous
 from clinilake.plans.dimensions import with_date, with_practice
 from clinilake.sources.warehouse import Warehouse
@@ -38,7 +37,7 @@ def diary_entries(wh: Warehouse) -> DataFrame:
 
 def patient_timeline(wh: Warehouse) -> Timeline:
     """Each patient's bookings by scheduled date, then id."""
-    hot = is_hot_key(wh["appointment"], "patient_id")
+    hot = wh.is_hot("appointment", "patient_id")
     return Timeline.by_day(["patient_id"], "scheduled_on", "appointment_id", hot)
 
 

@@ -9,14 +9,21 @@ from pyspark.sql import functions as F
 
 from clinilake.functions.dates import checked, real_date
 from clinilake.functions.measures import band
-from clinilake.operators.hot_keys import is_hot_key
-from clinilake.operators.joins import is_broadcast_anyway, salted_join
+from clinilake.operators.joins import (
+    BROADCAST_LIMIT_BYTES,
+    estimated_bytes,
+    is_broadcast_anyway,
+    salted_join,
+)
 from clinilake.schema import LINKS, TABLES
 from clinilake.sources.warehouse import Warehouse
 
 # Each age band with the greatest age that it takes.
 AGE_BANDS = {"0-14": 14, "15-39": 39, "40-64": 64, "65+": 110}
 
+# Up to how many bytes of Parquet the bridge of doctors and specialties is broadcast.
+BRIDGE_LIMIT_SETTING = "spark.clinilake.bridgeBroadcastBytes"
+
 _DATE_PARTS = ("year_no", "month_no", "day_no")
 _NAME_COLUMNS = {
     "specialty": "specialty_name",
@@ -40,7 +47,7 @@ def join_parent(
     fact = next((child for child in children if child.key in rows.columns), None)
     if fact is None or is_broadcast_anyway(wh[parent]):
         return rows.join(details, key, how)
-    return salted_join(rows, details, key, is_hot_key(wh[fact.name], key), fact.key, how)
+    return salted_join(rows, details, key, wh.is_hot(fact.name, key), fact.key, how)
 
 
 def calendar_date() -> Column:
@@ -81,12 +88,18 @@ def date_of(role: str) -> Column:
 def with_practice(rows: DataFrame, wh: Warehouse, *ids: str, how: str = "inner") -> DataFrame:
     """Swap ``doctor_specialty_id`` for ``doctor_id``, ``specialty_id`` or both.
 
-    An inner join also drops rows for which one of the wanted ids is null.
+    An inner join also drops rows for which one of the wanted ids is null. The bridge grows with
+    the network but is only three numbers wide, so it is broadcast up to a limit of its own.
     """
     practices = wh["doctor_specialty"].select("doctor_specialty_id", *ids)
     if how == "inner":
         practices = practices.dropna()
-    return join_parent(rows, wh, "doctor_specialty", practices, how).drop("doctor_specialty_id")
+    limit = int(wh.spark.conf.get(BRIDGE_LIMIT_SETTING, str(BROADCAST_LIMIT_BYTES)))
+    if estimated_bytes(wh["doctor_specialty"]) <= limit:
+        joined = rows.join(F.broadcast(practices), "doctor_specialty_id", how)
+    else:
+        joined = join_parent(rows, wh, "doctor_specialty", practices, how)
+    return joined.drop("doctor_specialty_id")
 
 
 def with_name(rows: DataFrame, wh: Warehouse, table: str, how: str = "inner") -> DataFrame:

@@ -10,7 +10,7 @@ import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinilake.operators.frames import union_all
+from clinilake.operators.joins import is_broadcast_anyway, with_every_salt, with_own_salt
 from clinilake.plans.dimensions import join_parent, of_covered_patients, with_date, with_practice
 from clinilake.sources.warehouse import Warehouse
 
@@ -104,13 +104,19 @@ def with_cost_and_paid(
 def with_each_payment(prescriptions: DataFrame, wh: Warehouse) -> DataFrame:
     """Left-join stored prescriptions to their payments; an unpaid one gets a row of nulls.
 
-    Spark cannot split a hot key on the right of a left join. The unpaid are therefore given an
-    empty payment first, which makes it an inner join.
+    A hot prescription is repeated for every salt. It is known to have payments, so those of its
+    copies that meet none are dropped.
     """
     payments = naming_a_prescription(wh["payment"])
-    paid = payments.select("prescription_id").distinct()
-    unpaid = wh["prescription"].select("prescription_id").join(paid, "prescription_id", "anti")
-    return join_parent(union_all([payments, unpaid]), wh, "prescription", prescriptions)
+    if is_broadcast_anyway(wh["payment"]):
+        return prescriptions.join(payments, "prescription_id", "left")
+    hot = wh.is_hot("payment", "prescription_id")
+    return (
+        with_every_salt(prescriptions, hot)
+        .join(with_own_salt(payments, hot, "payment_id"), ["prescription_id", "_salt"], "left")
+        .filter(~hot | F.col("payment_id").isNotNull())
+        .drop("_salt")
+    )
 
 
 def prescribing_specialties(wh: Warehouse, how: str = "inner") -> DataFrame:

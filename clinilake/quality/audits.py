@@ -7,8 +7,8 @@ from clinilake.functions import status
 from clinilake.functions.dates import month_start
 from clinilake.functions.measures import or_zero
 from clinilake.operators.frames import union_all
-from clinilake.operators.hot_keys import is_hot_key
-from clinilake.operators.joins import broadcast_if_small, skew_join
+from clinilake.operators.hot_keys import is_among_largest
+from clinilake.operators.joins import SALTS, broadcast_if_small, salted_join, skew_join
 from clinilake.operators.ranking import with_running_total
 from clinilake.operators.sequences import Timeline, with_previous
 from clinilake.plans.dimensions import calendar_date
@@ -18,6 +18,7 @@ from clinilake.plans.prescriptions import (
     naming_a_prescription,
     per_prescription,
     priced_items,
+    with_prescribed_date,
 )
 from clinilake.sources.scratch import materialize
 from clinilake.sources.warehouse import Source, Warehouse
@@ -108,7 +109,7 @@ def duplicate_payments(spark: SparkSession, source: Source, *, within_days: int
     """Payments that repeat a prescription's positive amount at most ``within_days`` later."""
     wh = Warehouse(spark, source)
     received = naming_a_prescription(dated_payments(wh)).filter(F.col("amount") > 0)
-    hot = is_hot_key(wh["payment"], "prescription_id")
+    hot = wh.is_hot("payment", "prescription_id")
     timeline = Timeline.by_day(["prescription_id", "amount"], "paid_on", "payment_id", hot)
     return (
         with_previous(received, timeline)
@@ -148,11 +149,21 @@ def price_outliers(
     outlying = materialize(
         skew_join(histogram, medians, group).withColumn("direction", direction).dropna()
     )
+    # Most lines of a medication may bear one price, so the join is salted on that pair.
+    offer = F.xxhash64("medication_id", "price")
+    common = histogram.filter(F.col("count") > SALTS).withColumn("offer", offer)
+    flagged = salted_join(
+        wh["prescription_item"].dropna().filter(price > 0).withColumn("offer", offer),
+        outlying.select(offer.alias("offer"), F.struct("*").alias("flag")),
+        "offer",
+        is_among_largest(common, "offer", "count"),
+        "item_id",
+    )
     return (
-        wh["prescription_item"]
-        .join(outlying, ["medication_id", "price"])
-        .join(dated_prescriptions(wh).select("prescription_id", year), ["prescription_id", "year"])
-        .select("item_id", *group, "price", "median_price", "direction")
+        with_prescribed_date(flagged, wh)
+        .withColumn("year", year)
+        .filter("(medication_id, year, price) = (flag.medication_id, flag.year, flag.price)")
+        .select("item_id", *group, "price", "flag.median_price", "flag.direction")
     )
 
 

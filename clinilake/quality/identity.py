@@ -11,7 +11,7 @@ from clinilake.operators.frames import union_all
 from clinilake.operators.graphs import connected_components
 from clinilake.operators.joins import skew_join
 from clinilake.operators.similarity import similar_texts
-from clinilake.plans.dimensions import with_birth_date
+from clinilake.plans.dimensions import join_parent, with_birth_date
 from clinilake.sources.scratch import materialize, output_folder
 from clinilake.sources.warehouse import Source, Warehouse, write_tables
 
@@ -123,7 +123,7 @@ def merge_duplicate_patients(
     """
     wh = Warehouse(spark, source)
     extras, bookings = _extra_records(wh), wh["appointment"]
-    moved = bookings.join(extras, "patient_id", "left").withColumn(
+    moved = join_parent(bookings, wh, "patient", extras, "left").withColumn(
         "patient_id", F.coalesce("person_id", "patient_id")
     )
     merged = {

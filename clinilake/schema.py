@@ -164,10 +164,40 @@ INTAKE = TableSpec(
     identity=False,
 )
 
+# One file of a CSV export of the thirteen tables.
+EXPORT_FILE = TableSpec(
+    "export_file", {"file_id": "bigint", "table_name": "string", "csv_text": "string"}
+)
+
+# How many patients a doctor can see at a facility on a day.
+SESSION_CAPACITY = TableSpec(
+    "session_capacity",
+    {
+        "capacity_id": "bigint",
+        "doctor_id": "bigint",
+        "facility_id": "bigint",
+        "date_id": "bigint",
+        "capacity": "int",
+    },
+)
+
+# A medication line that only the pharmacy recorded.
+PHARMACY_ITEM = TableSpec(
+    "pharmacy_item",
+    {
+        "pharmacy_item_id": "bigint",
+        "prescription_id": "bigint",
+        "medication_id": "bigint",
+        "price": "int",
+    },
+)
+
+SIDE_TABLES = {spec.name: spec for spec in (INTAKE, EXPORT_FILE, SESSION_CAPACITY, PHARMACY_ITEM)}
+
 
 def table_spec(name: str) -> TableSpec:
-    """The declaration of a warehouse table or of the landing table."""
-    return INTAKE if name == INTAKE.name else TABLES[name]
+    """The declaration of a warehouse table, or of one that only some jobs read."""
+    return SIDE_TABLES.get(name) or TABLES[name]
 
 
 def link_depth(name: str) -> int:

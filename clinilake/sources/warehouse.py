@@ -2,15 +2,17 @@
 
 import hashlib
 import os
+import threading
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from clinilake.operators.frames import empty_frame
+from clinilake.operators.hot_keys import is_hot_key
 from clinilake.operators.joins import broadcast_if_small
-from clinilake.schema import INTAKE, OPTIONAL_TABLES, STORED_TABLES, TABLES, table_spec
+from clinilake.schema import OPTIONAL_TABLES, SIDE_TABLES, STORED_TABLES, TABLES, table_spec
 from clinilake.sources.files import Location
 from clinilake.sources.parallel import for_each
 from clinilake.sources.tables import Table, VersionLog
@@ -35,6 +37,8 @@ class Warehouse(Mapping[str, DataFrame]):
         self._frames = source if isinstance(source, Mapping) else None
         self._folder = None if isinstance(source, Mapping) else os.fspath(source).rstrip("/")
         self._opened: dict[str, DataFrame] = {}
+        self._probed: dict[tuple[str, str], Column] = {}
+        self._probing = threading.Lock()
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
@@ -47,7 +51,7 @@ class Warehouse(Mapping[str, DataFrame]):
         return name in self._released or Location(self.spark, self._plain_path(name)).exists()
 
     def __iter__(self) -> Iterator[str]:
-        return (name for name in (*TABLES, INTAKE.name) if name in self)
+        return (name for name in (*TABLES, *SIDE_TABLES) if name in self)
 
     def __len__(self) -> int:
         return sum(1 for _ in self)
@@ -56,6 +60,15 @@ class Warehouse(Mapping[str, DataFrame]):
         """A table for the small side of a join: broadcast only if its size allows."""
         return broadcast_if_small(self[name])
 
+    def is_hot(self, name: str, key: str) -> Column:
+        """A predicate for the hot values of a table's column, which is probed only once."""
+        if isinstance(self._frames, Warehouse):
+            return self._frames.is_hot(name, key)
+        with self._probing:
+            if (name, key) not in self._probed:
+                self._probed[name, key] = is_hot_key(self[name], key)
+        return self._probed[name, key]
+
     def verify(self, names: Iterable[str] = STORED_TABLES) -> "Warehouse":
         """Fail on a missing or retyped column, which a plain read would fill with nulls."""
         for_each(self.spark, names, self._verify_table)

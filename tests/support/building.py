@@ -7,9 +7,9 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from clinilake.schema import INTAKE, STORED_TABLES, table_spec
+from clinilake.schema import SIDE_TABLES, STORED_TABLES, table_spec
 
-INPUT_TABLES = (*STORED_TABLES, INTAKE.name)
+INPUT_TABLES = (*STORED_TABLES, *SIDE_TABLES)
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -42,6 +42,11 @@ def days_from(first: str, count: int) -> list[tuple]:
     return [(date_id, day.day, day.month, day.year) for date_id, day in enumerate(days)]
 
 
+def booking(number: int, day: int | None, status: str | None = "Atendido", **others) -> dict:
+    fixed = {"patient_id": 1, "doctor_specialty_id": 1, "facility_id": 1}
+    return {"appointment_id": number, "scheduled_date_id": day, "status": status, **fixed, **others}
+
+
 def message(
     message_id: int,
     table: str | None,

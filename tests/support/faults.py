@@ -8,8 +8,12 @@ from unittest import mock
 import pytest
 from pyspark.sql import SparkSession
 
+from clinilake.plans.dimensions import BRIDGE_LIMIT_SETTING
 from clinilake.sources.tables import Table
 
+# No growing table is broadcast for being small, so the jobs take the routes of a large warehouse.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", BRIDGE_LIMIT_SETTING: "-1"}
+
 
 @contextmanager
 def stopping_at(table: str, after_commits: int = 0, committed: bool = False) -> Iterator[None]:
@@ -31,11 +35,14 @@ def stopping_at(table: str, after_commits: int = 0, committed: bool = False) ->
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in values}
+    before = {name: spark.conf.get(name, None) for name in values}
     try:
         for name, value in values.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -6,17 +6,12 @@ from clinilake import Warehouse, analytics, drilldowns, quality
 from clinilake.analytics import medications
 from clinilake.quality import identity
 from clinilake.sql import sql_for
-from tests.support.building import days_from
+from tests.support.building import booking, days_from
 from tests.support.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
 DAYS = days_from("2024-01-01", 400)
 
 
-def booking(number: int, day: int, status: str | None = "Atendido", **others) -> dict:
-    fixed = {"patient_id": 1, "doctor_specialty_id": 1, "facility_id": 1}
-    return {"appointment_id": number, "scheduled_date_id": day, "status": status, **fixed, **others}
-
-
 def test_only_an_attended_booking_breaks_a_streak(spark, warehouse):
     statuses = ["Ausente", "Cancelado", "AUSENTE", "ATENDIDO", "ausente", "Atendido"]
     bookings = [booking(n, 30 * n, status) for n, status in enumerate(statuses + ["Ausente"] * 3)]

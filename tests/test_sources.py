@@ -128,11 +128,11 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(folder in file for file in files)
 
 
-def test_cluster_without_a_shared_folder_is_refused():
-    cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
-    cluster.sparkContext.getCheckpointDir.return_value = None
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+def test_session_without_a_checkpoint_folder_uses_its_sql_warehouse():
+    session = mock.Mock(conf={"spark.sql.warehouse.dir": "hdfs:///catalog/"})
+    session.sparkContext.getCheckpointDir.return_value = None
+    assert shared_folder(session) == "hdfs:///catalog/_scratch"
+    session.sparkContext.setCheckpointDir.assert_not_called()
 
 
 def test_iteration_store_frees_only_its_own_earlier_state(spark):

@@ -7,6 +7,7 @@ import pytest
 from clinilake.cli import JOBS
 from clinilake.sql import has_sql
 from tests.support.comparing import assert_matches_sql
+from tests.support.faults import AS_IF_LARGE
 
 EXACT_QUERIES = [name for name, query in JOBS.items() if has_sql(query)]
 
@@ -22,7 +23,8 @@ def results(request, spark):
 
     # The awkward tables are treated as too large to broadcast, so they take the salted joins.
     as_if_large = spark.newSession()
-    as_if_large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for setting, value in AS_IF_LARGE.items():
+        as_if_large.conf.set(setting, value)
 
     def run(tables: str, name: str, folder: str):
         return JOBS[name](as_if_large if tables == "awkward" else spark, folder).toArrow()
