@@ -7,7 +7,7 @@ from statistics import NormalDist
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinilake.functions.dates import epoch_seconds, is_valid_time, utc_timestamp
@@ -18,7 +18,7 @@ from clinilake.operators.frames import measure
 from clinilake.operators.hot_keys import is_among_largest
 from clinilake.operators.joins import SALTS, is_broadcast_anyway, salted_join
 from clinilake.plans.bookings import dated_bookings, with_requested_date
-from clinilake.plans.dimensions import join_parent, with_birth_date, with_practice
+from clinilake.plans.dimensions import join_parent, with_birth_date, with_date, with_practice
 from clinilake.plans.prescriptions import AS_OF
 from clinilake.sources.scratch import materialize, output_folder
 from clinilake.sources.tables import VersionLog
@@ -27,6 +27,8 @@ from clinilake.sources.warehouse import Source, Warehouse
 # Whose past bookings predict the next, and how many average bookings each history is mixed with.
 _HISTORY_WEIGHTS = {"patient_id": 8, "doctor_id": 40}
 
+_SESSION = ["doctor_id", "facility_id", "session_date"]
+
 
 def _described_bookings(wh: Warehouse) -> DataFrame:
     """Dated bookings with their doctor, specialty, request date, birth date and coverage."""
@@ -171,44 +173,72 @@ def overbooking_plan(
     *,
     as_of: datetime.date = AS_OF,
     overflow_risk: float = 0.1,
+    stated_capacities: bool = False,
 ) -> DataFrame:
     """How many extra bookings each doctor's sessions after ``as_of`` can take.
 
-    A session is a doctor's day at one facility, and its capacity is taken to be the bookings it
-    holds. ``extra_bookings`` is the most that keeps the chance of more patients than that turning
-    up within ``overflow_risk``. Extra patients are assumed to be as reliable as the booked ones.
+    A session is a doctor's day at one facility. Its ``capacity`` is the bookings it holds or, with
+    ``stated_capacities``, the lowest that ``session_capacity`` states for it. ``extra_bookings`` is
+    the most that keeps the chance of more patients than that turning up within ``overflow_risk``.
+    Extra patients are assumed to be as reliable as the booked ones.
     """
     wh = Warehouse(spark, source)
     model = NoShowModel.train(_outcomes(wh).filter(F.col("scheduled_on") <= as_of))
     coming = _described_bookings(wh).filter(
         (F.col("scheduled_on") > as_of) & is_not_cancelled() & F.col("doctor_id").isNotNull()
     )
-    return plan_sessions(model.score(_known_in_advance(coming)), overflow_risk)
+    capacities = _stated_capacities(wh) if stated_capacities else None
+    return plan_sessions(model.score(_known_in_advance(coming)), overflow_risk, capacities)
+
+
+def _stated_capacities(wh: Warehouse) -> DataFrame:
+    stated = with_date(wh["session_capacity"], wh, "date_id", "session_date")
+    return stated.filter("capacity >= 0").groupBy(*_SESSION).agg(F.min("capacity").alias("stated"))
 
 
-def plan_sessions(scored: DataFrame, overflow_risk: float) -> DataFrame:
+def _most_bookings(capacity: Column, misses: Column, overflow_risk: float) -> Column:
+    """The most bookings of which over ``capacity`` come with no more than ``overflow_risk``.
+
+    The number is found bit by bit. The binomial tail is that of the Camp-Paulson formula, which
+    costs the same for a session of any size and stays close for one of a few bookings.
+    """
+    z = NormalDist().inv_cdf(1 - overflow_risk)
+
+    def is_safe(surplus: Column) -> Column:
+        a, b = 1 / (9 * surplus), 1 / (9 * (capacity + 1))
+        root = F.cbrt((capacity + 1) * misses / (surplus * (1 - misses)))
+        return (1 - b) * root - (1 - a) >= z * F.sqrt(b * root**2 + a)
+
+    def add_if_safe(surplus: Column, step: Column) -> Column:
+        return F.when(is_safe(surplus + step), surplus + step).otherwise(surplus)
+
+    steps = F.lit([2.0**power for power in reversed(range(53))])
+    return capacity + F.aggregate(steps, F.lit(0.0), add_if_safe).cast("bigint")
+
+
+def plan_sessions(
+    scored: DataFrame, overflow_risk: float, capacities: DataFrame | None = None
+) -> DataFrame:
     """Size the overbooking of each session from its bookings' ``risk``.
 
-    A session overflows if the extra patients who come outnumber the no-shows. With a normal
-    approximation to that difference, the greatest safe number is the root of a quadratic.
+    All bookings are given the session's mean risk, which can only overstate the chance of an
+    overflow. If no one is expected to come there is no limit, and ``extra_bookings`` is null.
     """
     if not 0 < overflow_risk < 0.5:
         raise ValueError("overflow_risk must lie between 0 and 0.5")
-    z, risk = NormalDist().inv_cdf(1 - overflow_risk), F.col("risk")
-    sessions = scored.groupBy(
-        "doctor_id", "facility_id", F.col("scheduled_on").alias("session_date")
-    ).agg(
-        F.count("*").alias("booked"),
-        F.sum(risk).alias("expected_no_shows"),
-        F.sum(risk * (1 - risk)).alias("variance"),
+    sessions = (
+        scored.withColumnRenamed("scheduled_on", "session_date")
+        .groupBy(*_SESSION)
+        .agg(F.count("*").alias("booked"), F.sum("risk").alias("expected_no_shows"))
     )
-    booked, no_shows = F.col("booked"), F.col("expected_no_shows")
-    misses, room = no_shows / booked, no_shows + 0.5
-    spread = F.sqrt(F.col("variance") + room * misses + (z * misses / 2) ** 2)
-    extra_arrivals = room + z * z * misses / 2 - z * spread
-    extra = F.floor(F.least(F.try_divide(extra_arrivals, 1 - misses), booked))
+    capacity = booked = F.col("booked")
+    if capacities is not None:
+        sessions, capacity = sessions.join(capacities, _SESSION, "left"), F.nvl("stated", booked)
+    misses = F.col("expected_no_shows") / booked
+    extra = F.greatest(_most_bookings(capacity, misses, overflow_risk) - booked, F.lit(0))
     return (
-        sessions.withColumn("extra_bookings", F.greatest(extra, F.lit(0)))
-        .withColumn("expected_visits", (booked + F.col("extra_bookings")) * (1 - misses))
-        .drop("variance")
+        sessions.withColumn("extra_bookings", F.when(misses < 1, extra))
+        .withColumn("expected_visits", (booked + or_zero("extra_bookings")) * (1 - misses))
+        .withColumn("capacity", capacity)
+        .drop("stated")
     )

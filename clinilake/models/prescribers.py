@@ -3,23 +3,23 @@
 A doctor is compared with the other doctors of the same specialty, for patients of the same age
 band and coverage (indirect standardization). The doctor's own prescriptions are subtracted from
 every peer figure, so a heavy prescriber cannot set the norm that they are measured against.
+Where the peers have too few such patients, the comparison widens to the whole specialty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinilake.functions.measures import or_zero, sums
+from clinilake.functions.measures import group_total, or_zero, sums
+from clinilake.operators.frames import union_all
 from clinilake.operators.joins import skew_join
-from clinilake.plans.dimensions import age_band, with_birth_date, with_practice
-from clinilake.plans.prescriptions import (
-    dated_prescriptions,
-    per_prescription,
-    prescription_contents,
-)
+from clinilake.plans.dimensions import age_band, join_parent, with_birth_date, with_practice
+from clinilake.plans.prescriptions import dated_prescriptions, per_prescription
 from clinilake.sources.scratch import materialize
 from clinilake.sources.warehouse import Source, Warehouse
 
 _PRESCRIBER = ["doctor_id", "specialty_id"]
+_ANY_CASE = "any"
+# A stratum with fewer prescriptions by peers gives way to the next coarser one.
 _MIN_PEER_PRESCRIPTIONS = 5
 # Costs within a tenth of each other are never told apart, however alike the peers are.
 _MIN_LOG_COST_VARIANCE = 0.01
@@ -31,9 +31,9 @@ def _attributed_prescriptions(wh: Warehouse) -> DataFrame:
     first = {name: F.min_by(name, "appointment_id") for name in (*_PRESCRIBER, "patient_id")}
     age = F.year("prescribed_on") - F.year("born_on")
     return (
-        per_prescription(bookings, **first)
+        per_prescription(bookings, appointment_id=F.min("appointment_id"), **first)
         .join(dated_prescriptions(wh), "prescription_id")
-        .join(with_birth_date(wh["patient"], wh, "left"), "patient_id", "left")
+        .transform(join_parent, wh, "patient", with_birth_date(wh["patient"], wh, "left"), "left")
         .select(
             "prescription_id",
             *_PRESCRIBER,
@@ -43,11 +43,26 @@ def _attributed_prescriptions(wh: Warehouse) -> DataFrame:
     )
 
 
-def _with_peers(own: DataFrame, stratum: list[str], *measures: str) -> DataFrame:
-    """Add ``peer_<measure>``: its sum over the stratum without the row's own part."""
-    totals = own.groupBy(*stratum).agg(*[F.sum(name).alias(f"peer_{name}") for name in measures])
-    others = {f"peer_{name}": F.col(f"peer_{name}") - F.col(name) for name in measures}
-    return skew_join(own, totals, stratum).withColumns(others)
+def _with_peers(own: DataFrame, strata: list[list[str]], *measures: str) -> DataFrame:
+    """Add ``peer``: the ``measures`` of the other doctors, in the finest stratum that has enough.
+
+    The first measure counts prescriptions. ``peer.level`` is the stratum's place in ``strata``, and
+    ``peer.own`` the doctor's own count there. ``peer`` is null only if there are no peers at all.
+    """
+    own = rows = materialize(own)
+    choices = []
+    for level, stratum in enumerate(strata):
+        totals = own.groupBy(*stratum).agg(F.struct(*sums(*measures)).alias(f"all_{level}"))
+        mine = [group_total(name, "doctor_id", *stratum).alias(name) for name in measures]
+        rows = skew_join(rows, totals, stratum)
+        others = [
+            (F.col(f"all_{level}.{name}") - or_zero(part)).alias(name)
+            for name, part in zip(measures, mine)
+        ]
+        enough = _MIN_PEER_PRESCRIPTIONS if level < len(strata) - 1 else 1
+        peer = F.struct(F.lit(level).alias("level"), mine[0].alias("own"), *others)
+        choices.append(F.when(others[0] >= enough, peer))
+    return rows.select(*own.columns, F.coalesce(*choices).alias("peer"))
 
 
 def _cost_scores(prescriptions: DataFrame, items: DataFrame) -> DataFrame:
@@ -63,17 +78,21 @@ def _cost_scores(prescriptions: DataFrame, items: DataFrame) -> DataFrame:
             F.sum(F.col("cost") ** 2).alias("squares"),
         )
     )
-    n, peers = F.col("n"), F.when(F.col("peer_n") >= _MIN_PEER_PRESCRIPTIONS, F.col("peer_n"))
-    mean = F.col("peer_sum") / peers
-    variance = (F.col("peer_squares") - peers * mean**2) / (peers - 1)
-    noise = F.greatest(variance, F.lit(_MIN_LOG_COST_VARIANCE)) * n * (1 + n / peers)
+    n, peers = F.col("n"), F.col("peer.n")
+    mean = F.col("peer.sum") / peers
+    variance = F.try_divide(F.col("peer.squares") - peers * mean**2, peers - 1)
+    # A single peer prescription shows no spread, so a factor of e is assumed.
+    spread = F.greatest(F.coalesce(variance, F.lit(1.0)), F.lit(_MIN_LOG_COST_VARIANCE))
+    noise = spread * n * (1 + F.col("peer.own") / peers)
     excess = F.sum(F.col("sum") - n * mean)
-    compared = F.sum(F.when(peers.isNotNull(), n))
+    compared = or_zero(F.sum(F.when(peers.isNotNull(), n)))
+    strata = [["specialty_id", "year", "case"], ["specialty_id", "year"], ["specialty_id"]]
     return (
-        _with_peers(own, ["specialty_id", "case", "year"], "n", "sum", "squares")
+        _with_peers(own, strata, "n", "sum", "squares")
         .groupBy(*_PRESCRIBER)
         .agg(
             *sums("prescriptions"),
+            compared.alias("compared"),
             F.exp(F.try_divide(excess, compared)).alias("cost_ratio"),
             F.try_divide(excess, F.sqrt(F.sum(noise))).alias("cost_score"),
         )
@@ -85,31 +104,36 @@ def _observed_and_expected(prescriptions: DataFrame, contents: DataFrame) -> Dat
 
     ``size`` is the doctor's number of prescriptions over that of the peers.
     """
-    stratum, practice = ["specialty_id", "case"], [*_PRESCRIBER, "case"]
+    both_cases = F.explode(F.array("case", F.lit(_ANY_CASE)))
     uses = materialize(
         contents.join(prescriptions, "prescription_id")
-        .groupBy(*practice, "medication_id")
+        .withColumn("case", both_cases)
+        .groupBy(*_PRESCRIBER, "case", "medication_id")
         .agg(F.count("*").alias("uses"))
     )
+    stratum = ["specialty_id", "case"]
+    compared_in = F.when(F.col("peer.level") == 0, F.col("case")).otherwise(_ANY_CASE)
     volumes = materialize(
-        _with_peers(prescriptions.groupBy(*practice).count(), stratum, "count")
-        .filter(F.col("peer_count") >= _MIN_PEER_PRESCRIPTIONS)
-        .withColumn("weight", F.col("count") / F.col("peer_count"))
-    )
-    usage = materialize(uses.groupBy(*stratum, "medication_id").agg(*sums("uses")))
-    weighted_uses = F.sum(F.col("weight") * F.col("uses"))
-    own = (
-        uses.join(volumes, practice)
-        .groupBy(*_PRESCRIBER, "medication_id")
-        .agg(F.sum("uses").alias("observed"), weighted_uses.alias("own_part"))
+        prescriptions.groupBy(*_PRESCRIBER, "case")
+        .count()
+        .transform(_with_peers, [stratum, ["specialty_id"]], "count")
+        .dropna(subset="peer")
+        .groupBy(*_PRESCRIBER, compared_in.alias("case"), F.col("peer.count").alias("peer_count"))
+        .agg(*sums("count"))
     )
+    all_uses = F.sum("uses").alias("all_uses")
+    usage = materialize(uses.groupBy(*stratum, "medication_id").agg(all_uses))
+    overall = uses.filter(F.col("case") == _ANY_CASE)
+    used = overall.select(*_PRESCRIBER, "medication_id", F.col("uses").alias("observed"))
+    peer_uses = or_zero("all_uses") - or_zero("uses")
     return (
         # A doctor's medication is set against each of their kinds of patient: fifteen at most.
-        own.join(volumes, _PRESCRIBER)
+        used.join(volumes, _PRESCRIBER)
+        .join(uses, [*_PRESCRIBER, "case", "medication_id"], "left")
         .join(usage, [*stratum, "medication_id"], "left")
-        .groupBy(*own.columns)
+        .groupBy(*used.columns)
         .agg(
-            (weighted_uses - F.col("own_part")).alias("expected"),
+            F.sum(peer_uses * F.col("count") / F.col("peer_count")).alias("expected"),
             (F.sum("count") / F.sum("peer_count")).alias("size"),
         )
         # One more use by a peer is assumed, so that a medication new to them has a finite score.
@@ -135,7 +159,7 @@ def _mix_scores(medications: DataFrame) -> DataFrame:
 
 
 def unusual_prescribers(
-    spark: SparkSession, source: Source, *, audit_above: float = 4.0
+    spark: SparkSession, source: Source, *, audit_above: float = 4.0, pharmacy_lines: bool = False
 ) -> DataFrame:
     """Score each doctor and specialty for unusual cost and mix of medications, to guide audits.
 
@@ -143,13 +167,18 @@ def unusual_prescribers(
     and ``cost_score`` that gap in standard errors. ``top_medication_id`` is the medication they
     most over-use: it is on ``top_observed`` prescriptions where peers would have ``top_expected``,
     and ``mix_score`` is that excess in standard errors. ``score`` combines the two. A score is a
-    reason to look, not a finding; a doctor without peers scores 0.
+    reason to look, not a finding; a doctor without peers scores 0. ``compared`` counts the
+    prescriptions with a cost and a peer. With ``pharmacy_lines``, those of ``pharmacy_item`` count.
     """
     wh = Warehouse(spark, source)
+    items = wh["prescription_item"]
+    if pharmacy_lines:
+        items = union_all([items, wh["pharmacy_item"]])
+    contents = items.select("prescription_id", "medication_id").dropna().distinct()
     prescriptions = materialize(_attributed_prescriptions(wh))
-    medications = _observed_and_expected(prescriptions, prescription_contents(wh))
+    medications = _observed_and_expected(prescriptions, contents)
     return (
-        _cost_scores(prescriptions, wh["prescription_item"])
+        _cost_scores(prescriptions, items)
         .join(_mix_scores(medications), _PRESCRIBER, "left")
         .withColumn("score", F.hypot(or_zero("cost_score"), or_zero("mix_score")))
         .withColumn("audit", F.col("score") > audit_above)

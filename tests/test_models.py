@@ -13,7 +13,7 @@ from clinilake.models.demand import network_forecast
 from clinilake.models.no_shows import plan_sessions
 from clinilake.plans.dimensions import calendar_date
 from tests.support.comparing import rows_of, run_sql
-from tests.support.faults import settings
+from tests.support.faults import AS_IF_LARGE, settings
 from tests.support.golden import GOLDEN
 
 DATED_BOOKINGS = """
@@ -61,7 +61,7 @@ def test_no_show_risk_scores_every_odd_booking(spark, awkward):
         SELECT appointment_id, status <> 'Atendido' FROM ({DATED_BOOKINGS})
         WHERE day >= '2024-07-01' AND (status = 'Atendido' OR upper(status) = 'AUSENTE')
     """
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, AS_IF_LARGE):
         result = rows_of(models.no_show_risk(spark, awkward))
     assert sorted(row[:2] for row in result) == sorted(rows_of(run_sql(awkward, statement)))
     assert all(0 <= risk <= 1 for _, _, risk in result)
@@ -98,6 +98,7 @@ def test_session_takes_the_most_extra_bookings_that_keep_within_the_risk(spark):
 
     day = datetime.date(2025, 1, 1)
     sessions = [(1, 0.2), (12, 0.0), (12, 0.25), (40, 0.1), (100, 0.3)]
+    sessions += [(1, 0.9), (2, 0.5), (3, 0.6), (4, 0.3), (4, 0.8), (6, 0.45)]
     rows = [(n, 1, day, risk) for n, (booked, risk) in enumerate(sessions) for _ in range(booked)]
     scored = spark.createDataFrame(rows, ["doctor_id", "facility_id", "scheduled_on", "risk"])
     for row in plan_sessions(scored, 0.1).collect():
@@ -106,6 +107,16 @@ def test_session_takes_the_most_extra_bookings_that_keep_within_the_risk(spark):
         assert overflow(booked, risk, row.extra_bookings + 1) > 0.09
 
 
+def test_extra_bookings_have_no_cap_and_follow_a_stated_capacity(spark):
+    day = datetime.date(2025, 1, 1)
+    rows = [(doctor, 1, day, risk) for doctor, risk in enumerate([0.8, 1.0, 0.0, 0.0])] * 4
+    scored = spark.createDataFrame(rows, ["doctor_id", "facility_id", "scheduled_on", "risk"])
+    stated = [(2, 1, day, 10), (3, 1, day, 2)]
+    capacities = spark.createDataFrame(stated, [*scored.columns[:2], "session_date", "stated"])
+    plan = plan_sessions(scored, 0.1, capacities).select("doctor_id", "capacity", "extra_bookings")
+    assert sorted(rows_of(plan)) == [(0, 4, 9), (1, 4, None), (2, 10, 6), (3, 2, 0)]
+
+
 def test_payment_delay_beats_the_median_and_ignores_later_payments(spark, sample):
     def predictions(source, **options):
         result = models.payment_delay_prediction(spark, source, **options)
@@ -201,6 +212,25 @@ def test_unusual_prescribers_are_found_and_case_mix_is_allowed_for(spark, wareho
     assert result.top_medication_id[1] == 7
 
 
+def test_prescriber_whose_patients_no_peer_sees_is_compared_with_the_specialty(spark, warehouse):
+    """Only doctor 0 sees the old, and has the pharmacy add a costly line for each of them."""
+    numbers = range(200)
+    source = warehouse(
+        calendar=[(0, 1, 1, 1995), (1, 1, 1, 1940), (2, 1, 1, 2024)],
+        patient=[(n, None, None, None, n, True) for n in (0, 1)],
+        doctor_specialty=[(doctor, doctor, 1 + (doctor == 9)) for doctor in range(10)],
+        prescription=[(n, 2) for n in numbers],
+        appointment=[(n, int(n % 10 == 0), n % 10, *[None] * 5, n) for n in numbers],
+        prescription_item=[(n, n, n % 3, 100) for n in numbers],
+        pharmacy_item=[(n, n, 7, 300) for n in numbers[::10]],
+    )
+    scores = models.unusual_prescribers(spark, source, pharmacy_lines=True)
+    result = pandas_of(scores).set_index("doctor_id")
+    assert set(result.index[result.audit]) == {0}
+    assert (result.cost_ratio[0], result.top_medication_id[0]) == (pytest.approx(4), 7)
+    assert result.compared.sort_index().tolist() == [20] * 9 + [0]
+
+
 @pytest.mark.parametrize(
     "model, column",
     [
