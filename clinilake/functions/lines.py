@@ -42,6 +42,11 @@ _VALUE_PATTERNS = {
 }
 
 
+def is_valid(value: Column, kind: str) -> Column:
+    """Whether one value, given as text, is valid for a column of that kind."""
+    return F.lit(True) if kind == "string" else value.rlike(rf"\A(?:{_VALUE_PATTERNS[kind]})\z")
+
+
 def _field_patterns(spec: TableSpec) -> list[str]:
     # Atomic groups keep a bad field from making the matcher retry all the fields before it.
     return [f"(?>(?:{_VALUE_PATTERNS[kind]})?(?![^|]))" for kind in spec.columns.values()]

@@ -46,13 +46,10 @@ def _with_faults(messages: DataFrame, wh: Warehouse) -> DataFrame:
     )
 
 
-def _decide(intake: DataFrame, wh: Warehouse, already_decided: DataFrame | None) -> DataFrame:
-    """The new insert messages with their faults, ``admitted``, and a key for each admitted row."""
-    messages = materialize(inserts(intake, STORED_TABLES))
-    checked = _with_faults(messages, wh)
-    if already_decided is not None:
-        checked = checked.join(already_decided, "message_id", "anti")
-    checked = materialize(checked)
+def _decide(wh: Warehouse) -> DataFrame:
+    """All insert messages with their faults, ``admitted``, and a key for each admitted row."""
+    messages = materialize(inserts(wh["intake"], STORED_TABLES))
+    checked = materialize(_with_faults(messages, wh))
     faulty = checked.filter("misfit OR key_fault OR orphan")
     refused = faulty.select("batch_id", F.lit(False).alias("admitted")).distinct()
     decided = skew_join(checked, refused, "batch_id", "left").fillna(True, "admitted")
@@ -61,7 +58,7 @@ def _decide(intake: DataFrame, wh: Warehouse, already_decided: DataFrame | None)
     return decided.filter(~needs_key).unionByName(numbered)
 
 
-def _carry_out(ledger: Table, wh: Warehouse, folder: str) -> Warehouse:
+def _carry_out(ledger: Table, wh: Warehouse, folder: str) -> None:
     """Bring the copy and the quarantine up to the ledger's last entry; done steps are skipped."""
     entry = ledger.labels[-1]
 
@@ -76,7 +73,7 @@ def _carry_out(ledger: Table, wh: Warehouse, folder: str) -> Warehouse:
         return table.replace(rows if name == QUARANTINE else wh[name].unionByName(rows), entry)
 
     tables = for_each(wh.spark, [QUARANTINE, *reversed(STORED_TABLES)], extend)
-    return release(wh.spark, folder, {name: tables[name] for name in STORED_TABLES})
+    release(wh.spark, folder, {name: tables[name] for name in STORED_TABLES})
 
 
 def validated_append(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -86,20 +83,28 @@ def validated_append(spark: SparkSession, source: Source, output: str | None = N
     is missing or taken, or a link finds neither a stored row nor a row of the same batch. Links
     to doctors and localities are not checked. Returns the fault counts of every batch.
 
-    Decisions go to ``output/ledger`` before any table changes. A restart finishes the last entry,
-    and a run with more intake checks only the new messages, against the copy as it then stands.
-    Readers of ``output`` see a run's batches in all tables at once.
+    Decisions go to ``output/ledger`` before any table changes. A restart finishes the last entry.
+    Every run judges all intake against the source, so its outcome is that of a first run. If the
+    earlier decisions and keys still stand, only the new rows are written; if not, a new version of
+    the copy is. Readers of ``output`` see a run's batches in all tables at once.
     """
     folder = output_folder(spark, output, apart_from=source)
     wh = Warehouse(spark, source).verify([*STORED_TABLES, INTAKE.name])
     copy_label = wh.fingerprint()
-    entry = f"{copy_label}+{wh.fingerprint([INTAKE.name])}"
-    ledger, by_table = Table(spark, f"{folder}/ledger"), F.col("target_table")
-    if not any(label.startswith(copy_label) for label in ledger.labels):
-        ledger.replace(_decide(wh["intake"], wh, None), entry, partition=by_table)
-    copy = _carry_out(ledger, wh, folder)
-    if entry not in ledger.labels:
-        ledger.append(_decide(wh["intake"], copy, ledger.read()), entry, partition=by_table)
+    inputs = f"{copy_label}+{wh.fingerprint([INTAKE.name])}"
+    ledger = Table(spark, f"{folder}/ledger")
+    last_entry = ledger.labels[-1] if ledger.exists else ""
+    same_tables = last_entry.startswith(copy_label)
+    if same_tables:
+        _carry_out(ledger, wh, folder)
+    if not last_entry.startswith(inputs):
+        decided, by_table = materialize(_decide(wh)), F.col("target_table")
+        entry = f"{inputs}+{ledger.version + 1}"
+        if same_tables and ledger.read().subtract(decided).isEmpty():
+            news = decided.join(ledger.read(), "message_id", "anti").select(*decided.columns)
+            ledger.append(news, entry, partition=by_table)
+        else:
+            ledger.replace(decided, entry, partition=by_table)
         _carry_out(ledger, wh, folder)
     return (
         ledger.read()

@@ -29,18 +29,22 @@ def write_warehouse(
     return union_all(_describe(written[name], name) for name in STORED_TABLES)
 
 
-def import_warehouse(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Make a warehouse from a database's CSV export, one ``<table>.csv`` file or folder each.
+def import_csv_folder(
+    spark: SparkSession, source: str, output: str | None = None, *, line_breaks: bool = False
+) -> DataFrame:
+    """Make a warehouse from plain CSV files of any size, one ``<table>.csv`` file or folder each.
 
     Columns are taken by position, so the header may use the old system's names. A row with a
-    value that its column cannot hold goes to ``output/quarantine`` as JSON.
+    value that its column cannot hold goes to ``output/quarantine`` as JSON. Set ``line_breaks`` if
+    quoted values may hold some; a file is then read by one task instead of being split.
     """
     typed, rejects = {}, []
+    options = {**FORMATS["csv"].read_options, "multiLine": line_breaks}
     for name, spec in TABLES.items():
         path = f"{source}/{name}.csv"
         if name in STORED_TABLES or Location(spark, path).exists():
             as_text = ", ".join(f"{column} string" for column in spec.columns)
-            rows = spark.read.load(path, "csv", as_text, **FORMATS["csv"].read_options)
+            rows = spark.read.load(path, "csv", as_text, **options)
             typed[name], refused = conform_columns(rows, name)
             row = F.to_json(F.struct(*spec.columns)).alias("row")
             rejects.append(refused.select(F.lit(name).alias("table_name"), "column_name", row))

@@ -79,8 +79,9 @@ def test_batches_are_appended_whole_and_once_across_stops(spark, warehouse, tmp_
     ]
     second = [
         message(5, "prescription", "|2", batch=3),
-        message(6, "payment", "|50|2|40", batch=3),
-        message(7, "payment", "5|1|1|50", batch=4),
+        message(6, "payment", "|1|2|40", batch=3),
+        message(7, "payment", "4|1|1|50", batch=4),
+        message(8, "payment", "|50|2|60", batch=5),
     ]
     source = warehouse(**golden_with(intake=first))
     loading.validated_append(spark, source, tmp_path)
@@ -95,11 +96,45 @@ def test_batches_are_appended_whole_and_once_across_stops(spark, warehouse, tmp_
             (2, 2, 0, 0, 1, False),
             (3, 2, 0, 0, 0, True),
             (4, 1, 0, 1, 0, False),
+            (5, 1, 0, 0, 1, False),
         ]
         assert added_rows(spark, tmp_path, "prescription") == [(50, 1), (51, 2)]
-        assert added_rows(spark, tmp_path, "payment") == [(5, 50, 1, 10), (6, 50, 2, 40)]
+        assert added_rows(spark, tmp_path, "payment") == [(5, 50, 1, 10), (6, 1, 2, 40)]
         refused = Table(spark, tmp_path / "quarantine").read().select("message_id")
-        assert_same_rows(refused, [(3,), (4,), (7,)])
+        assert_same_rows(refused, [(3,), (4,), (7,), (8,)])
+    first_files = Table(spark, tmp_path / "payment", version=1).data_folders()
+    assert Table(spark, tmp_path / "payment").data_folders()[:-1] == first_files
+
+
+def test_later_intake_that_overturns_decisions_gives_the_outcome_of_a_first_run(
+    spark, warehouse, tmp_path
+):
+    first = [
+        message(1, "specialty", "50|Split", batch=1),
+        message(2, "prescription", "50|1", batch=2),
+        message(3, "payment", "|1|1|10", batch=3),
+    ]
+    second = [
+        message(4, "specialty", "x", batch=1),
+        message(5, "prescription_item", "|50|1|1", batch=4),
+        # The first run gave this key to the payment of batch 3.
+        message(6, "payment", "5|1|1|20", batch=5),
+    ]
+    source = warehouse(**golden_with(intake=first))
+    loading.validated_append(spark, source, tmp_path / "rerun")
+    set_intake(source, first + second)
+    for output in (tmp_path / "rerun", tmp_path / "fresh"):
+        assert sorted(rows_of(loading.validated_append(spark, source, output))) == [
+            (1, 2, 1, 0, 0, False),
+            (2, 1, 0, 0, 0, True),
+            (3, 1, 0, 0, 0, True),
+            (4, 1, 0, 0, 1, False),
+            (5, 1, 0, 0, 0, True),
+        ]
+        added = {name: rows for name in GOLDEN if (rows := added_rows(spark, output, name))}
+        assert added == {"prescription": [(50, 1)], "payment": [(5, 1, 1, 20), (6, 1, 1, 10)]}
+        refused = Table(spark, output / "quarantine").read().select("message_id")
+        assert_same_rows(refused, [(1,), (4,), (5,)])
 
 
 def test_numbering_past_the_largest_bigint_fails(spark, warehouse):
@@ -154,7 +189,7 @@ def test_import_takes_columns_by_position_and_sets_bad_rows_aside(spark, tmp_pat
     for name in (*STORED_TABLES, "locality"):
         header = ",".join(f"Columna{n}" for n in range(len(TABLES[name].columns)))
         (tmp_path / f"{name}.csv").write_text(f"{header}\n{exported.get(name, '')}")
-    loading.import_warehouse(spark, tmp_path, tmp_path / "out")
+    loading.import_csv_folder(spark, tmp_path, tmp_path / "out")
     imported = Warehouse(spark, tmp_path / "out").verify()
     assert rows_of(imported["patient"]) == [(1, None, "Doe, J", "", 5, True)]
     assert rows_of(imported["payment"]) == [(1, 2, 3, 4)]
