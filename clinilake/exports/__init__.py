@@ -2,9 +2,11 @@
 
 from clinilake.exports.mart import appointment_mart
 from clinilake.exports.outbound import export_open_claims, suppressed_activity_export
+from clinilake.exports.pseudonyms import pseudonymize_warehouse
 
 __all__ = [
     "appointment_mart",
     "export_open_claims",
+    "pseudonymize_warehouse",
     "suppressed_activity_export",
 ]

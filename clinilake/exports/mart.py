@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinilake.functions.dates import month_label
@@ -11,7 +11,7 @@ from clinilake.operators.frames import union_all
 from clinilake.plans.bookings import with_requested_date, with_scheduled_date
 from clinilake.plans.dimensions import join_parent, with_coverage, with_name, with_practice
 from clinilake.plans.prescriptions import naming_a_prescription, per_prescription
-from clinilake.sources.scratch import output_folder
+from clinilake.sources.scratch import materialize, output_folder
 from clinilake.sources.tables import Table
 from clinilake.sources.warehouse import Source, Warehouse
 
@@ -51,20 +51,41 @@ def wide_bookings(wh: Warehouse) -> DataFrame:
     )
 
 
+def _month() -> Column:
+    return month_label(F.col("scheduled_on"))
+
+
+def _by_month(rows: DataFrame) -> DataFrame:
+    """Rebalancing gives few files per month and still splits a very large one."""
+    return rows.withColumn("month", _month()).hint("rebalance", "month").drop("month")
+
+
+def _refresh(mart: Table, wh: Warehouse, months: Sequence[str]) -> Table:
+    """Renew the bookings that are or were in ``months``, in whichever month they are now."""
+    dates = with_scheduled_date(wh["appointment"], wh, "left")
+    places = union_all(
+        rows.select("appointment_id", _month().alias("month")) for rows in (mart.read(), dates)
+    )
+    due = materialize(places.filter(F.col("month").isin(*months)).drop("month").distinct())
+    visited = places.join(due, "appointment_id", "semi").select("month").distinct()
+    touched = [row.month for row in visited.collect()]
+    untouched = mart.read(touched).join(due, "appointment_id", "anti")
+    renewed = wide_bookings(wh).join(due, "appointment_id", "semi")
+    return mart.replace_partitions(_by_month(untouched.unionByName(renewed)), _month(), touched)
+
+
 def appointment_mart(
     spark: SparkSession, source: Source, output: str | None = None, *, months: Sequence[str] = ()
 ) -> DataFrame:
     """Write the wide bookings table to ``output/appointment_mart``, one folder per month.
 
     Folders are named for the scheduled month, such as ``2024-03``, or ``undated``. If ``months``
-    names some, only those are replaced. Bookings that share a prescription each show its full
+    names some of an existing mart, only their bookings are renewed, along with the folders that
+    such a booking has moved from or to. Bookings that share a prescription each show its full
     sums, so the money columns must not be added up across bookings.
     """
-    month = month_label(F.col("scheduled_on"))
-    wide = wide_bookings(Warehouse(spark, source))
-    # Rebalancing gives few files per month and still splits a very large one.
-    rows = wide.withColumn("month", month).hint("rebalance", "month").drop("month")
+    wh = Warehouse(spark, source)
     mart = Table(spark, f"{output_folder(spark, output)}/appointment_mart")
-    if months:
-        return mart.replace_partitions(rows, month, months).read()
-    return mart.replace(rows, partition=month).read()
+    if months and mart.exists:
+        return _refresh(mart, wh, months).read()
+    return mart.replace(_by_month(wide_bookings(wh)), partition=_month()).read()

@@ -6,30 +6,30 @@ from pyspark.sql import functions as F
 from clinilake.functions.dates import year_and_month
 from clinilake.functions.measures import sums
 from clinilake.plans.bookings import visits
-from clinilake.plans.dimensions import with_merged_specialty, with_name
+from clinilake.plans.dimensions import join_parent, with_merged_specialty, with_name
 from clinilake.plans.prescriptions import claimants, dated_prescriptions, with_cost_and_paid
+from clinilake.sources.handover import export_rows
 from clinilake.sources.scratch import output_folder
-from clinilake.sources.tables import Table
 from clinilake.sources.warehouse import Source, Warehouse
 
 
 def export_open_claims(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Export one JSON line for every covered prescription that is not fully reimbursed.
 
-    Each document lists all of the prescription's lines. The export replaces the earlier one in
-    ``output/open_claims``, and the rows returned are read back from it.
+    Each document lists all of the prescription's lines. ``output/open_claims`` holds this run's
+    files alone, and the rows returned are read back from it. Costs are summed in a pass of their
+    own, so that the lines of settled prescriptions are never gathered.
     """
     wh = Warehouse(spark, source)
     claimable = claimants(wh, "patient_id").join(dated_prescriptions(wh, "left"), "prescription_id")
     open_claims = with_cost_and_paid(claimable, wh).filter("cost > 0 AND cost > paid")
     claim_lines = F.sort_array(F.collect_list(F.struct("item_id", "medication_id", "price")))
     documents = (
-        open_claims.join(wh["prescription_item"], "prescription_id")
+        join_parent(wh["prescription_item"], wh, "prescription", open_claims)
         .groupBy(*open_claims.columns)
         .agg(claim_lines.alias("claim_lines"))
     )
-    export = Table(spark, f"{output_folder(spark, output)}/open_claims")
-    return export.replace(documents, file_format="json").read()
+    return export_rows(documents, output_folder(spark, output), "open_claims", "json")
 
 
 def suppressed_activity_export(
@@ -38,7 +38,8 @@ def suppressed_activity_export(
     """Export patients and visits per home locality, specialty and month as CSV.
 
     Both counts are blanked before writing wherever a group has fewer than ``min_patients``
-    patients. The files are in ``output/activity``, and the rows returned are read back from them.
+    patients. ``output/activity`` holds this run's files alone, and the rows returned are read back
+    from it. Hand over that folder only: ``output/_history`` keeps the earlier runs.
     """
     wh = Warehouse(spark, source)
     groups = (
@@ -58,5 +59,4 @@ def suppressed_activity_export(
         *[F.when(~is_small, F.col(count)).alias(count) for count in ("patients", "visits")],
         is_small.alias("suppressed"),
     )
-    export = Table(spark, f"{output_folder(spark, output)}/activity")
-    return export.replace(publishable, file_format="csv").read()
+    return export_rows(publishable, output_folder(spark, output), "activity", "csv")

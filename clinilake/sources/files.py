@@ -47,8 +47,13 @@ class Location:
             stream.write(content)
         finally:
             stream.close()
-        if self.exists() or not self._files.rename(draft._path, self._path):
-            raise FileExistsError(f"another writer created {self._text} first")
+        draft.move_to(self._text)
+
+    def move_to(self, path: str) -> None:
+        """Rename the file or folder; fail if the new name is taken."""
+        target = Location(self._spark, path)
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise FileExistsError(f"another writer created {path} first")
 
     def remove(self) -> None:
         self._files.delete(self._path, True)

@@ -2,16 +2,15 @@ import csv
 import json
 from pathlib import Path
 
-from clinilake import Table, exports
+import pyarrow.parquet as pq
+import pytest
+
+from clinilake import Table, Warehouse, exports, reports
+from clinilake.sources.handover import hand_over
 from tests.support.comparing import assert_same_rows, rows_of
 from tests.support.golden import GOLDEN, golden_with
 
 
-def exported_files(spark, folder: Path, pattern: str) -> list[Path]:
-    parts = Table(spark, folder).data_folders()
-    return [file for part in parts for file in Path(part).glob(pattern)]
-
-
 def test_one_month_of_the_mart_can_be_read_and_replaced_alone(spark, warehouse, tmp_path):
     exports.appointment_mart(spark, warehouse(**golden_with(appointment=[(13,)])), tmp_path)
     renamed = warehouse(**golden_with(facility=[(3, 2, "Renamed")]))
@@ -24,11 +23,24 @@ def test_one_month_of_the_mart_can_be_read_and_replaced_alone(spark, warehouse,
     assert all("2023-02" in file for file in mart.read(["2023-02"]).inputFiles())
 
 
+def test_booking_that_changes_month_stays_in_the_mart_once(spark, warehouse, tmp_path):
+    exports.appointment_mart(spark, warehouse(**GOLDEN), tmp_path)
+    # Booking 1 moves into February, 8 leaves it for April, and 11 loses its date.
+    moves = [(number, 100, 1, 1, to) for number, to in [(1, 7), (8, 8), (11, None)]]
+    moved = warehouse(**golden_with(appointment=moves))
+    refreshed = exports.appointment_mart(spark, moved, tmp_path, months=["2023-02"])
+    assert_same_rows(refreshed, exports.appointment_mart(spark, moved))
+
+    before, after = (Table(spark, tmp_path / "appointment_mart", version) for version in (1, 2))
+    assert_same_rows(after.read(["2023-02", "undated"]).select("appointment_id"), [(1,), (11,)])
+    assert after.data_folders(["2024-01"]) == before.data_folders(["2024-01"])
+
+
 def test_claims_are_json_lines_and_a_rerun_replaces_them(spark, warehouse, tmp_path):
     assert exports.export_open_claims(spark, warehouse(**GOLDEN), tmp_path).count() == 2
     changed = golden_with(payment=[(5, 1, None, 50)], prescription_item=[(0, 3, None, None)])
     exports.export_open_claims(spark, warehouse(**changed), tmp_path)
-    files = exported_files(spark, tmp_path / "open_claims", "*.json")
+    files = (tmp_path / "open_claims").rglob("*.json")
     assert [json.loads(line) for file in files for line in file.read_text().splitlines()] == [
         {
             "prescription_id": 3,
@@ -45,9 +57,10 @@ def test_claims_are_json_lines_and_a_rerun_replaces_them(spark, warehouse, tmp_p
 
 
 def test_activity_files_are_plain_csv_without_small_counts(spark, awkward, tmp_path):
+    exports.suppressed_activity_export(spark, awkward, tmp_path, min_patients=2)
     result = exports.suppressed_activity_export(spark, awkward, tmp_path)
     records = []
-    for file in exported_files(spark, tmp_path / "activity", "*.csv"):
+    for file in (tmp_path / "activity").rglob("*.csv"):
         with file.open(encoding="utf-8", newline="") as text:
             header, *rows = csv.reader(text)
         assert header == result.columns and "patient_id" not in header
@@ -56,3 +69,52 @@ def test_activity_files_are_plain_csv_without_small_counts(spark, awkward, tmp_p
     assert min(int(row[4]) for row in records if row[6] == "false") == 5
     names = [(name or "",) for (name,) in rows_of(result.select("specialty_name"))]
     assert_same_rows([(row[1],) for row in records], names)
+
+
+def test_hand_over_keeps_earlier_runs_and_leaves_foreign_folders_alone(spark, tmp_path):
+    def write(text: str):
+        def fill(folder: str) -> None:
+            Path(folder).mkdir(parents=True)
+            Path(folder, "data.txt").write_text(text)
+            if text == "half":
+                raise RuntimeError("disk full")
+
+        return fill
+
+    for text in ("first", "second"):
+        hand_over(spark, str(tmp_path), "out", write(text))
+    with pytest.raises(RuntimeError):
+        hand_over(spark, str(tmp_path), "out", write("half"))
+    assert [file.read_text() for file in (tmp_path / "out").rglob("*.txt")] == ["second"]
+    history = {file.read_text() for file in (tmp_path / "_history").rglob("*.txt")}
+    assert history == {"first", "half"}
+
+    (tmp_path / "foreign").mkdir()
+    with pytest.raises(FileExistsError):
+        hand_over(spark, str(tmp_path), "foreign", write("third"))
+
+
+def test_pseudonymized_copy_hides_people_and_keeps_the_reports(spark, warehouse, tmp_path):
+    extremes = [0, -1, 2**63 - 1, -(2**63)]
+    alike = [(number, 1, "Patient", "Other", 10, True) for number in extremes]
+    source = warehouse(**golden_with(patient=alike, appointment=[(13, 10)]))
+
+    def run(secret: str) -> dict[int, tuple]:
+        result = exports.pseudonymize_warehouse(spark, source, tmp_path, secret=secret)
+        return {row[0]: row[1:] for row in rows_of(result)}
+
+    # Both secrets are made up for the test.
+    first, other, again = run("one secret"), run("another secret"), run("one secret")
+    assert first == again and first[1][0] != other[1][0]
+    assert first[1][2:] == (1980, 1, True) and first[2][2:] == (None, None, False)
+    assert first[11] == (None,) * 5 and first[13][1:] == (None,) * 4
+    assert first[13][0] not in (None, 10, first[1][1])
+
+    copy = tmp_path / "pseudonymized"
+    patients = rows_of(pq.read_table(copy / "patient.parquet"))
+    assert len({row[0] for row in patients} - {100, 200, 300, *extremes}) == 7
+    assert {row[2:5] for row in patients} == {(None, None, None)}
+    assert not any(b"one secret" in f.read_bytes() for f in copy.rglob("*") if f.is_file())
+    assert_same_rows(Warehouse(spark, copy).verify()["payment"], GOLDEN["payment"])
+    for report in (reports.no_shows_by_specialty, reports.specialty_workload):
+        assert rows_of(report(spark, copy)) == rows_of(report(spark, source))
