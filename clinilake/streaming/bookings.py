@@ -1,27 +1,17 @@
 """Streaming jobs over arriving appointments. The other tables are read as they stand."""
 
-from collections import ChainMap
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinilake.functions.dates import epoch_seconds, is_valid_time, utc_timestamp
 from clinilake.functions.measures import so_far, sums
-from clinilake.functions.status import OUTCOME_COUNTS, is_attended, is_cancelled, outcome_counts
-from clinilake.operators.frames import empty_frame
-from clinilake.plans.bookings import dated_bookings, with_scheduled_date
+from clinilake.functions.status import is_attended, is_cancelled, outcome_counts
+from clinilake.plans.bookings import with_scheduled_date
 from clinilake.plans.dimensions import with_date, with_practice, with_specialty_name
 from clinilake.sources.scratch import output_folder
 from clinilake.sources.tables import Table
 from clinilake.sources.warehouse import Warehouse
-from clinilake.streaming.runtime import (
-    CATCH_UP,
-    Pace,
-    accumulate,
-    keep_current,
-    read_stream,
-    run_stream,
-)
+from clinilake.streaming.runtime import CATCH_UP, Pace, keep_current, read_stream
 
 
 def stream_daily_attendance(
@@ -29,23 +19,12 @@ def stream_daily_attendance(
 ) -> DataFrame:
     """Keep each specialty's daily outcome counts current in ``output/daily_attendance``.
 
-    Each micro-batch is counted as a batch query and added to the table. Inside a stateful
-    stream, the join to the doctors could not split a hot key.
+    The state holds one entry per specialty and day, so it does not grow with the bookings.
     """
-    folder = f"{output_folder(spark, output)}/daily_attendance"
-    keys = ["specialty_name", "scheduled_on"]
-
-    def count(bookings: DataFrame) -> DataFrame:
-        wh = Warehouse(spark, ChainMap({"appointment": bookings}, Warehouse(spark, source)))
-        return with_specialty_name(dated_bookings(wh), wh).groupBy(*keys).agg(*outcome_counts())
-
-    def add(batch: DataFrame, label: str) -> None:
-        accumulate(daily, count(batch), keys, sums(*OUTCOME_COUNTS), label)
-
-    arrivals = read_stream(spark, source, "appointment", pace)
-    daily = Table(spark, folder).create(count(empty_frame(spark, arrivals.schema)).schema)
-    run_stream(arrivals, folder, pace, add)
-    return daily.read()
+    wh, keys = Warehouse(spark, source), ["specialty_name", "scheduled_on"]
+    dated = with_scheduled_date(read_stream(spark, source, "appointment", pace), wh)
+    daily = with_specialty_name(dated, wh).groupBy(*keys).agg(*outcome_counts())
+    return keep_current(daily, keys, f"{output_folder(spark, output)}/daily_attendance", pace)
 
 
 def stream_cancellation_alerts(
@@ -114,12 +93,17 @@ def stream_doctor_sessions(
             F.count("*").alias("visits"),
         )
     )
-    folder = f"{output_folder(spark, output)}/visit_stretches"
-    written = keep_current(stretches, ["doctor_specialty_id", "stretch"], folder, pace)
-    return _sessions(with_practice(written, wh, "doctor_id"), max_pause_seconds)
+    folder = output_folder(spark, output)
+    keep_current(stretches, ["doctor_specialty_id", "stretch"], f"{folder}/visit_stretches", pace)
+    return read_sessions(spark, source, folder, max_pause_seconds)
 
 
-def _sessions(stretches: DataFrame, max_pause_seconds: int) -> DataFrame:
+def read_sessions(
+    spark: SparkSession, source: str, output: str, max_pause_seconds: int = 3600
+) -> DataFrame:
+    """The sessions so far of a ``stream_doctor_sessions`` with that pause, running or not."""
+    written = Table(spark, f"{output}/visit_stretches").read()
+    stretches = with_practice(written, Warehouse(spark, source), "doctor_id")
     extent = [F.min("first").alias("first"), F.max("last").alias("last"), *sums("visits")]
     in_order = Window.partitionBy("doctor_id").orderBy("stretch")
     pause = F.col("first") - F.lag("last").over(in_order)

@@ -1,80 +1,94 @@
 """Streaming jobs over the intake table, each handling every message exactly once.
 
-A message may be delivered again at any time, so the ids seen must be remembered for good. They
-are looked up in a Parquet journal of the messages and not in Spark's state store, where all
-copies of a message, however many, would be sent to one task.
+A message may be delivered again at any time, so Spark's state store keeps every id for good.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinilake.functions import lines
 from clinilake.functions.dates import hour_start
-from clinilake.functions.measures import sums
-from clinilake.loading.conform import QUARANTINE, land, target_partition
-from clinilake.operators.frames import union_all
+from clinilake.loading.conform import QUARANTINE
+from clinilake.operators.frames import empty_frame
 from clinilake.plans.messages import ALL_CHANGES, CHANGE_ORDER, keyed_changes
+from clinilake.schema import INTAKE, TABLES
 from clinilake.sources.scratch import output_folder
 from clinilake.sources.tables import Table
 from clinilake.streaming.runtime import (
     CATCH_UP,
     Pace,
-    accumulate,
+    appending,
+    keep_current,
     read_stream,
-    run_stream,
-    within_range_of,
+    run_streams,
+    upserting,
 )
 
+_ENVELOPE = ("message_id", "target_table", "change_kind", "changed_at", "sent_at")
+_REFUSAL = ("reason", "column_name", "raw_line")
+_COPY_LANES = 256
+
+
+def _first_copies(messages: DataFrame) -> DataFrame:
+    """Each message once. Its copies meet in lanes first, so very many never reach one task."""
+    lane = F.spark_partition_id() % _COPY_LANES
+    thinned = messages.withColumn("_lane", lane).dropDuplicates(["message_id", "_lane"])
+    return thinned.drop("_lane").dropDuplicates(["message_id"])
+
+
+def _landing_rows(messages: DataFrame) -> DataFrame:
+    """Each message with where it ``landed``, and all tables' columns, null but for its own."""
+    fits, fields = F.col("_fits"), F.col("_fields")
+
+    def typed(column: str) -> Column:
+        owners = [name for name, spec in TABLES.items() if column in spec.columns]
+        return lines.by_target_table(lambda spec: lines.typed_field(spec, fields, column), owners)
 
-def _once_per_message(
-    messages: DataFrame,
-    folder: str,
-    pace: Pace,
-    handle: Callable[[Table, str], object],
-    partition: Column | None = None,
-) -> Table:
-    """Add each batch's unseen messages to a journal, then let ``handle`` read its last write."""
-    journal = Table(messages.sparkSession, folder).create(messages.schema)
+    columns = dict.fromkeys(column for spec in TABLES.values() for column in spec.columns)
+    bad_column = lines.by_target_table(lines.first_bad_column)
+    return (
+        messages.withColumn("_fits", lines.fits_target_table())
+        .withColumn("_fields", F.when(fits, lines.fields()))
+        .withColumn("reason", F.when(~fits, lines.misfit_reason()))
+        .select(
+            *_ENVELOPE,
+            *[typed(column).alias(column) for column in columns],
+            "reason",
+            F.when(F.col("reason") == "bad_value", bad_column).alias("column_name"),
+            F.when(~fits, F.col("raw_line")).alias("raw_line"),
+            F.when(fits, F.col("target_table")).otherwise(QUARANTINE).alias("landed"),
+        )
+    )
 
-    def write(batch: DataFrame, label: str) -> None:
-        seen = within_range_of(journal.read().select("message_id"), batch, "message_id")
-        unseen = batch.distinct().join(seen, "message_id", "anti").select(*batch.columns)
-        handle(journal.append(unseen, label, partition=partition), label)
 
-    run_stream(messages, folder, pace, write)
-    return journal
+def read_landed(spark: SparkSession, output: str, table: str | None = None) -> DataFrame:
+    """What ``stream_intake_ingest`` has written so far: all, one table, or the quarantine."""
+    schema = _landing_rows(empty_frame(spark, INTAKE.schema)).schema
+    landed = spark.read.schema(schema).parquet(f"{output}/landing")
+    if table is None:
+        return landed
+    own = _REFUSAL if table == QUARANTINE else TABLES[table].columns
+    return landed.filter(F.col("landed") == table).select(*_ENVELOPE, *own)
 
 
 def stream_intake_ingest(
     spark: SparkSession, source: str, output: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Append arriving lines to ``output/<table>`` as typed rows, or to ``output/quarantine``.
+    """Append arriving lines as typed rows to ``output/landing``, in one folder per table.
 
-    Kinds, keys and links are not checked. Returns the written messages per target table.
+    Lines that do not fit go to the folder ``quarantine`` there. Kinds, keys and links are not
+    checked. Returns the written messages per target table.
     """
     folder = output_folder(spark, output)
-
-    def append(journal: Table, label: str) -> None:
-        land(journal, folder, lambda table, rows: table.append(rows, label))
-
-    intake = read_stream(spark, source, "intake", pace)
-    journal = _once_per_message(intake, f"{folder}/ingested", pace, append, target_partition())
-    landed = land(journal, folder, lambda table, rows: table.create(rows.schema))
-    written = [
-        table.read().select(
-            (F.col("target_table") if name == QUARANTINE else F.lit(name)).alias("target_table"),
-            F.lit(name != QUARANTINE).alias("fits"),
-            "sent_at",
-        )
-        for name, table in landed.items()
-    ]
+    rows = _landing_rows(_first_copies(read_stream(spark, source, "intake", pace)))
+    run_streams(spark, pace, appending(rows, f"{folder}/landing").partitionBy("landed"))
+    is_refused = F.col("landed") == QUARANTINE
     return (
-        union_all(written)
+        read_landed(spark, folder)
         .groupBy("target_table")
         .agg(
-            F.count_if("fits").alias("accepted"),
-            F.count_if(~F.col("fits")).alias("rejected"),
+            F.count_if(~is_refused).alias("accepted"),
+            F.count_if(is_refused).alias("rejected"),
             F.max("sent_at").alias("last_sent_at"),
         )
     )
@@ -88,22 +102,21 @@ def stream_appointment_state(
     A deleted booking keeps its row, marked ``deleted``, so that an older change arriving late
     cannot revive it. ``changes`` counts the booking's messages.
     """
-    folder = output_folder(spark, output)
     keyed = keyed_changes(read_stream(spark, source, "intake", pace), "appointment", ALL_CHANGES)
-    described = ["message_id", "changed_at", "status", "scheduled_date_id", "deleted"]
+    described = ["status", "scheduled_date_id", "deleted"]
     changes = keyed.withColumn("deleted", F.col("change_kind") == "delete").select(
-        "appointment_id", *described, F.lit(1).cast("bigint").alias("changes")
+        "appointment_id", *CHANGE_ORDER, *described
     )
-    state = Table(spark, f"{folder}/appointment_state").create(changes.schema)
-    latest = F.max_by(F.struct(*described), F.struct(*CHANGE_ORDER))
-    combine = [*[latest[name].alias(name) for name in described], *sums("changes")]
-
-    def upsert(journal: Table, label: str) -> None:
-        news = journal.read_last_write().groupBy("appointment_id").agg(*combine)
-        accumulate(state, news, ["appointment_id"], combine, label)
-
-    _once_per_message(changes, f"{folder}/appointment_changes", pace, upsert)
-    return state.read()
+    version = F.struct(*CHANGE_ORDER, *described)
+    latest = [f"latest.{name}" for name in ("message_id", "changed_at", *described)]
+    state = (
+        _first_copies(changes)
+        .groupBy("appointment_id")
+        .agg(F.max(version).alias("latest"), F.count("*").alias("changes"))
+        .select("appointment_id", *latest, "changes")
+    )
+    folder = f"{output_folder(spark, output)}/appointment_state"
+    return keep_current(state, ["appointment_id"], folder, pace)
 
 
 def stream_intake_hourly(
@@ -118,26 +131,22 @@ def stream_intake_hourly(
 
     A message is late if it was sent more than ``late_after_hours`` after its change, so lateness
     never depends on arrival. The counts are kept in ``output/hourly_changes``, and the late
-    messages are also appended to ``output/late_messages``.
+    messages are also appended to ``output/late_messages`` as Parquet.
     """
-    folder = output_folder(spark, output)
+    folder, keys = output_folder(spark, output), ["facility_id", "hour_start"]
     timed = read_stream(spark, source, "intake", pace).filter(F.col("changed_at").isNotNull())
     allowed = F.make_dt_interval(hours=F.lit(late_after_hours))
     is_late = F.col("sent_at") - F.col("changed_at") > allowed
-
-    def count(messages: DataFrame) -> DataFrame:
-        return messages.groupBy("facility_id", hour_start("changed_at").alias("hour_start")).agg(
-            F.count_if(~is_late).alias("on_time"), F.count_if(is_late).alias("late")
-        )
-
-    hourly = Table(spark, f"{folder}/hourly_changes").create(count(timed).schema)
-    late = Table(spark, f"{folder}/late_messages").create(timed.schema)
-
-    def update(journal: Table, label: str) -> None:
-        news = journal.read_last_write()
-        late.append(news.filter(is_late), label)
-        keys = ["facility_id", "hour_start"]
-        accumulate(hourly, count(news), keys, sums("on_time", "late"), label)
-
-    _once_per_message(timed, f"{folder}/counted_messages", pace, update)
-    return hourly.read()
+    hourly = (
+        _first_copies(timed.select("message_id", "facility_id", "sent_at", "changed_at"))
+        .withColumn("hour_start", hour_start("changed_at"))
+        .groupBy(*keys)
+        .agg(F.count_if(~is_late).alias("on_time"), F.count_if(is_late).alias("late"))
+    )
+    run_streams(
+        spark,
+        pace,
+        upserting(hourly, keys, f"{folder}/hourly_changes"),
+        appending(_first_copies(timed.filter(is_late)), f"{folder}/late_messages"),
+    )
+    return Table(spark, f"{folder}/hourly_changes").read()

@@ -1,22 +1,31 @@
 """Streaming jobs that follow reimbursements as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinilake.functions.measures import or_zero
 from clinilake.operators.frames import union_all
+from clinilake.operators.hot_keys import hot_keys, is_among
+from clinilake.operators.joins import salted_join
 from clinilake.plans.dimensions import with_date
 from clinilake.plans.prescriptions import naming_a_prescription, per_prescription
+from clinilake.sources.files import Location
 from clinilake.sources.scratch import output_folder
-from clinilake.sources.tables import Table
 from clinilake.sources.warehouse import Warehouse
 from clinilake.streaming.runtime import (
     CATCH_UP,
     Pace,
+    appending,
     keep_current,
     read_stream,
-    run_stream,
-    within_range_of,
+    run_streams,
+)
+
+_MATCH_LOG = (
+    "prescription_id bigint, prescribed_on date, payment_id bigint, amount int, delay_days int, "
+    "entry string"
 )
 
 
@@ -43,21 +52,20 @@ def stream_prescription_balance(
     return keep_current(balances, ["prescription_id"], folder, pace)
 
 
-def _prescriptions_among(arrivals: DataFrame) -> DataFrame:
-    headers = arrivals.filter(F.col("payment_id").isNull())
-    return headers.select("prescription_id", F.col("day").alias("prescribed_on"))
+def _is_salted(wh: Warehouse, folder: str) -> Column:
+    """The prescriptions that were hot at the first start. Salts are state, so they stay."""
+    choice = Location(wh.spark, f"{folder}/_salted_prescriptions.json")
+    if not choice.exists():
+        choice.create_text(json.dumps(hot_keys(wh["payment"], "prescription_id")))
+    return is_among("prescription_id", json.loads(choice.read_text()))
 
 
-def _matches(prescribed: DataFrame, paid: DataFrame, within_days: int) -> DataFrame:
-    """Match the prescriptions among one set of arrivals with the payments among another."""
-    payments = paid.filter(F.col("payment_id").isNotNull())
-    return (
-        _prescriptions_among(prescribed)
-        .join(payments, "prescription_id")
-        .withColumn("delay_days", F.datediff("day", "prescribed_on"))
-        .filter(F.col("delay_days").between(0, within_days))
-        .select("prescription_id", "prescribed_on", "payment_id", "amount", "delay_days")
-    )
+def read_payment_matches(spark: SparkSession, output: str) -> DataFrame:
+    """The matches so far, and the prescriptions without one; the stream may still be running."""
+    log = spark.read.schema(_MATCH_LOG).parquet(f"{output}/payment_matches")
+    matches, seen = (log.filter(F.col("entry") == entry) for entry in ("match", "prescription"))
+    unmatched = seen.join(matches.select("prescription_id").distinct(), "prescription_id", "anti")
+    return matches.unionByName(unmatched).drop("entry")
 
 
 def stream_payment_matching(
@@ -70,31 +78,24 @@ def stream_payment_matching(
 ) -> DataFrame:
     """Match payments to prescriptions dated up to ``within_days`` before them.
 
-    Each match is appended once to ``output/payment_matches``, by the micro-batch that brings the
-    later of its two rows. The result also has a row for every prescription without a match.
-
-    Either row may arrive any time after the other, so a stream-stream join could never drop its
-    state, nor split a prescription with very many payments. Arrivals are logged in Parquet
-    instead, and each batch joins the part of the log that its prescription ids span.
+    Each match is appended once to ``output/payment_matches/entry=match``, by the micro-batch that
+    brings the later of its two rows. The result also has a row for every prescription without a
+    match. Either row may arrive any time after the other, so the join keeps both for good.
     """
-    folder = output_folder(spark, output)
-    both = union_all(read_stream(spark, source, name, pace) for name in ("prescription", "payment"))
-    arrivals = with_date(naming_a_prescription(both), Warehouse(spark, source), "date_id", "day")
-    log = Table(spark, f"{folder}/payment_arrivals").create(arrivals.schema)
-    matches = Table(spark, f"{folder}/payment_matches")
-    matches.create(_matches(log.read(), log.read(), within_days).schema)
-
-    def match(batch: DataFrame, label: str) -> None:
-        news = log.append(batch, label).read_last_write()
-        before = Table(spark, log.folder, log.version - 1).read()
-        earlier = within_range_of(before, news, "prescription_id")
-        found = [
-            _matches(earlier.unionByName(news), news, within_days),
-            _matches(news, earlier, within_days),
-        ]
-        matches.append(union_all(found), label)
-
-    run_stream(arrivals, log.folder, pace, match)
-    matched = matches.read().select("prescription_id").distinct()
-    unmatched = _prescriptions_among(log.read()).join(matched, "prescription_id", "anti")
-    return union_all([matches.read(), unmatched])
+    wh, folder = Warehouse(spark, source), output_folder(spark, output)
+
+    def arrivals(table: str, day: str) -> DataFrame:
+        rows = naming_a_prescription(read_stream(spark, source, table, pace))
+        return with_date(rows, wh, "date_id", day)
+
+    prescribed, paid = arrivals("prescription", "prescribed_on"), arrivals("payment", "paid_on")
+    matches = (
+        salted_join(paid, prescribed, "prescription_id", _is_salted(wh, folder), "payment_id")
+        .withColumn("delay_days", F.datediff("paid_on", "prescribed_on"))
+        .filter(F.col("delay_days").between(0, within_days))
+        .select("prescription_id", "prescribed_on", "payment_id", "amount", "delay_days")
+    )
+    entries = {"match": matches, "prescription": prescribed}
+    log = union_all(rows.withColumn("entry", F.lit(entry)) for entry, rows in entries.items())
+    run_streams(spark, pace, appending(log, f"{folder}/payment_matches").partitionBy("entry"))
+    return read_payment_matches(spark, folder)

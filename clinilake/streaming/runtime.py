@@ -1,18 +1,18 @@
 """What all streaming jobs share: file sources, restartable runs and idempotent sinks.
 
-The jobs count a row however late it arrives, so none of them sets a watermark. Each keeps its
-checkpoint beside its tables, and labels every write with the micro-batch it came from. A batch
-that is replayed after a stop therefore skips the writes that it had finished.
+The jobs count a row however late it arrives, so none of them sets a watermark. All their state is
+in Spark's state store, and a micro-batch touches only the keys that it brings. Each sink keeps its
+checkpoint in its own folder, and skips a batch that is replayed after it was written.
 """
 
 import re
 import threading
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from clinilake.schema import table_spec
 from clinilake.sources.files import Location
@@ -74,56 +74,46 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
-def run_stream(
-    stream: DataFrame, folder: str, pace: Pace, write: Callable[[DataFrame, str], object]
-) -> None:
-    """Hand each micro-batch and its label to ``write``, going on from the last checkpoint."""
-
-    def write_batch(rows: DataFrame, number: int) -> None:
-        write(rows, f"batch-{number}")
-
+def run_streams(spark: SparkSession, pace: Pace, *sinks: DataStreamWriter) -> None:
+    """Run the sinks side by side from their last checkpoints. If one fails, all are stopped."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
-    with _starting, _state_on_disk(stream.sparkSession):
-        query = writer.start(checkpointLocation=f"{folder}/_checkpoint")
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
-def keep_current(
-    aggregate: DataFrame, keys: Sequence[str], folder: str, pace: Pace, keep: Column | None = None
-) -> DataFrame:
-    """Upsert a streaming aggregate's changed rows into the table in ``folder``, and read it."""
+    with ExitStack() as started:
+        running = []
+        with _starting, _state_on_disk(spark):
+            for sink in sinks:
+                running.append(sink.trigger(**trigger).start())
+                started.callback(running[-1].stop)
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+
+
+def appending(rows: DataFrame, folder: str) -> DataStreamWriter:
+    """A sink that appends each row once to Parquet files in ``folder``."""
+    checkpoint = f"{folder}/_checkpoint"
+    return rows.writeStream.format("parquet").options(path=folder, checkpointLocation=checkpoint)
+
+
+def upserting(
+    aggregate: DataFrame, keys: Sequence[str], folder: str, keep: Column | None = None
+) -> DataStreamWriter:
+    """A sink that upserts a streaming aggregate's changed rows into the table in ``folder``."""
     table = Table(aggregate.sparkSession, folder).create(aggregate.schema)
 
-    def write(changed: DataFrame, label: str) -> None:
+    def write(changed: DataFrame, number: int) -> None:
+        label = f"batch-{number}"
         if label in table.labels:
             # Spark saves the aggregate's state only if the replayed batch is read to its end.
             changed.write.format("noop").mode("append").save()
         else:
             table.upsert(changed, keys, label, keep=keep)
 
-    run_stream(aggregate, folder, pace, write)
-    return table.read()
-
-
-def accumulate(
-    table: Table, news: DataFrame, keys: Sequence[str], combine: Sequence[Column], label: str
-) -> None:
-    """Fold one row per key into the table, using the ``combine`` aggregates where a key exists."""
-    same_key = [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in keys]
-    touched = table.read().alias("old").join(news.alias("new"), same_key, "semi")
-    table.upsert(touched.unionByName(news).groupBy(*keys).agg(*combine), keys, label)
-
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(write)
+    return writer.option("checkpointLocation", f"{folder}/_checkpoint")
 
-def within_range_of(history: DataFrame, news: DataFrame, column: str) -> DataFrame:
-    """The rows of ``history`` whose ``column`` lies between the least and greatest in ``news``.
 
-    Ids rise over time, so Parquet statistics let this skip nearly all of a long history.
-    """
-    if not history.inputFiles():
-        return history
-    least, greatest = news.agg(F.min(column), F.max(column)).first()
-    return history.filter(F.col(column).between(least, greatest))
+def keep_current(
+    aggregate: DataFrame, keys: Sequence[str], folder: str, pace: Pace, keep: Column | None = None
+) -> DataFrame:
+    """Run a streaming aggregate into the table in ``folder``, and read that table."""
+    run_streams(aggregate.sparkSession, pace, upserting(aggregate, keys, folder, keep))
+    return Table(aggregate.sparkSession, folder).read()

@@ -5,13 +5,17 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql.streaming import DataStreamWriter
 
 from clinilake import Table, streaming
+from clinilake.streaming.bookings import read_sessions
+from clinilake.streaming.intake import read_landed
+from clinilake.streaming.payments import read_payment_matches
 from clinilake.streaming.runtime import Pace
 from tests.support.awkward import awkward_tables
 from tests.support.building import INPUT_TABLES, days_from, message, write_rows
 from tests.support.comparing import assert_matches_sql, assert_same_rows, rows_of
-from tests.support.faults import stopping_at
+from tests.support.faults import settings, stopping_at
 
 STREAMED = ("appointment", "intake", "payment", "prescription", "prescription_item")
 
@@ -35,6 +39,21 @@ class Feed:
             write_rows(Path(self.source, f"{name}.parquet/{self._deliveries}.parquet"), name, rows)
 
 
+def shuffled_runs(spark, job, folder: Path):
+    """A function that delivers the given thirds of the awkward tables and runs the job."""
+    tables = awkward_tables()
+    for name in STREAMED:
+        random.Random(name).shuffle(tables[name])
+    feed = Feed(folder, **tables)
+
+    def run(*deliveries):
+        for number in deliveries:
+            feed.deliver(**{name: tables[name][number::3] for name in STREAMED})
+        return job(spark, feed.source, feed.output, pace=Pace(files_per_batch=1))
+
+    return run
+
+
 @pytest.mark.parametrize(
     "job, table",
     [
@@ -43,22 +62,11 @@ class Feed:
         (streaming.stream_daily_attendance, "daily_attendance"),
         (streaming.stream_doctor_sessions, "visit_stretches"),
         (streaming.stream_intake_hourly, "hourly_changes"),
-        (streaming.stream_intake_ingest, "patient"),
-        (streaming.stream_payment_matching, "payment_matches"),
         (streaming.stream_prescription_balance, "balances"),
     ],
 )
 def test_shuffled_deliveries_and_stops_change_nothing(spark, awkward, tmp_path, job, table):
-    tables = awkward_tables()
-    for name in STREAMED:
-        random.Random(name).shuffle(tables[name])
-    feed = Feed(tmp_path, **tables)
-
-    def run(*deliveries):
-        for number in deliveries:
-            feed.deliver(**{name: tables[name][number::3] for name in STREAMED})
-        return job(spark, feed.source, feed.output, pace=Pace(files_per_batch=1))
-
+    run = shuffled_runs(spark, job, tmp_path)
     with stopping_at(table, after_commits=1):
         run(0, 1)
     with stopping_at(table, committed=True):
@@ -66,6 +74,82 @@ def test_shuffled_deliveries_and_stops_change_nothing(spark, awkward, tmp_path,
     assert_matches_sql(run(2), job, awkward)
 
 
+@pytest.mark.parametrize(
+    "job, sink",
+    [
+        (streaming.stream_intake_ingest, "landing"),
+        (streaming.stream_payment_matching, "payment_matches"),
+    ],
+)
+def test_replayed_batches_append_nothing_twice(spark, awkward, tmp_path, job, sink):
+    def as_if_stopped_before(*logs: str) -> None:
+        for log in logs:
+            for record in ("1", ".1.crc"):
+                (tmp_path / "output" / sink / log / record).unlink()
+
+    run = shuffled_runs(spark, job, tmp_path)
+    run(0, 1)
+    as_if_stopped_before("_spark_metadata", "_checkpoint/commits")
+    run()
+    as_if_stopped_before("_checkpoint/commits")
+    assert_matches_sql(run(2), job, awkward)
+
+
+def test_very_late_message_costs_a_batch_no_more_than_the_first_did(spark, tmp_path, monkeypatch):
+    queries, start = [], DataStreamWriter.start
+
+    def start_and_note(writer):
+        queries.append(start(writer))
+        return queries[-1]
+
+    monkeypatch.setattr(DataStreamWriter, "start", start_and_note)
+    feed = Feed(tmp_path)
+
+    def deliver(*numbers: int) -> None:
+        feed.deliver(intake=[message(n, "specialty", f"{n}|Name") for n in numbers])
+
+    for delivery in range(1, 51):
+        deliver(2 * delivery, 2 * delivery + 1)
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        streaming.stream_intake_ingest(spark, feed.source, feed.output, pace=Pace(10))
+        # With all earlier input and output emptied, a batch that looked back would fail.
+        earlier = {file: file.read_bytes() for file in tmp_path.glob("*/*/**/*.parquet")}
+        for file in earlier:
+            file.write_bytes(b"")
+        deliver(0, 2)
+        streaming.stream_intake_ingest(spark, feed.source, feed.output)
+    for file, content in earlier.items():
+        file.write_bytes(content)
+
+    last = queries[-1].lastProgress
+    assert len(earlier) > 50 and last.numInputRows == 2
+    assert max(operator.numRowsUpdated for operator in last.stateOperators) <= 2
+    landed = read_landed(spark, feed.output, "specialty").select("specialty_id", "specialty_name")
+    assert_same_rows(landed, [(n, "Name") for n in (0, *range(2, 102))])
+
+
+def test_refused_line_lands_in_the_quarantine_with_its_text(spark, tmp_path):
+    feed = Feed(tmp_path)
+    feed.deliver(intake=[message(1, "payment", "1|2|3|x"), message(2, "payment", "1|2||4")])
+    streaming.stream_intake_ingest(spark, feed.source, feed.output)
+    ((*_, reason, column, line),) = rows_of(read_landed(spark, feed.output, "quarantine"))
+    assert (reason, column, line) == ("bad_value", "amount", "1|2|3|x")
+    (payment,) = rows_of(read_landed(spark, feed.output, "payment"))
+    assert payment[-4:] == (1, 2, None, 4)
+
+
+def test_prescription_is_unmatched_until_a_payment_within_ninety_days(spark, tmp_path):
+    feed = Feed(tmp_path, calendar=days_from("2024-01-01", 100))
+
+    def matches_after(**tables):
+        feed.deliver(**tables)
+        streaming.stream_payment_matching(spark, feed.source, feed.output)
+        return rows_of(read_payment_matches(spark, feed.output).select("payment_id", "delay_days"))
+
+    assert matches_after(prescription=[(1, 0)], payment=[(1, 1, 91, 5)]) == [(None, None)]
+    assert matches_after(payment=[(2, 1, 90, 5)]) == [(2, 90)]
+
+
 @pytest.mark.parametrize("name", streaming.__all__)
 def test_stream_without_any_file_gives_no_rows(spark, tmp_path, name):
     assert getattr(streaming, name)(spark, Feed(tmp_path).source).collect() == []
@@ -100,8 +184,8 @@ def test_late_visit_joins_two_sessions(spark, tmp_path):
     def sessions_after(*visits):
         columns = ("appointment_id", "doctor_specialty_id", "attended_date_id", "attended_time")
         feed.deliver(appointment=[dict(zip(columns, row), status="Atendido") for row in visits])
-        sessions = streaming.stream_doctor_sessions(spark, feed.source, feed.output)
-        return rows_of(sessions.select("visits"))
+        streaming.stream_doctor_sessions(spark, feed.source, feed.output)
+        return rows_of(read_sessions(spark, feed.source, feed.output).select("visits"))
 
     assert sessions_after((1, 1, 0, "23:00:00+00"), (2, 1, 1, "01:00:00+00")) == [(1,), (1,)]
     assert sessions_after((3, 2, 0, "21:00:00-03")) == [(3,)]
@@ -115,5 +199,5 @@ def test_late_messages_reach_the_side_output_once(spark, tmp_path):
         feed.deliver(intake=[punctual, late, late])
         counts = streaming.stream_intake_hourly(spark, feed.source, feed.output)
     assert rows_of(counts.select("on_time", "late")) == [(1, 1)]
-    side_output = Table(spark, feed.output / "late_messages").read()
+    side_output = spark.read.parquet(f"{feed.output}/late_messages")
     assert_same_rows(side_output.select("message_id"), [(2,)])
