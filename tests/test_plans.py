@@ -1,46 +1,50 @@
 """Properties of the query plans that matter on large tables."""
 
-import inspect
 import re
+from collections import Counter
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from clinilake import Warehouse, analytics, drilldowns, quality, reports
+from clinilake import Warehouse, analytics, drilldowns, exports, models, quality, reports, streaming
+from clinilake.cli import JOBS
+from clinilake.operators.hot_keys import is_hot_key
+from clinilake.plans.dimensions import BRIDGE_LIMIT_SETTING
 from clinilake.sources.buckets import bucket_by_prescription
 from tests.support.comparing import assert_matches_sql
-from tests.support.faults import settings
+from tests.support.faults import AS_IF_LARGE, settings
+from tests.support.golden import GOLDEN
 
 FIXED_DIMENSIONS = {"calendar", "cancellation_reason", "facility", "medication", "specialty"}
-
-# These iterate or stage their input, so the plan they return shows only their last step.
-STAGED = {
-    "adjusted_doctor_no_shows",
-    "doctor_referral_rank",
-    "duplicate_patient_pairs",
-    "early_refills",
-    "frequent_medication_sets",
-    "patient_identity_clusters",
-    "prescription_audit_sample",
-    "price_outliers",
-}
-ONE_PLAN_QUERIES = [
-    getattr(package, name)
-    for package in (reports, analytics, quality, drilldowns)
-    for name in package.__all__
-    if name not in STAGED and "output" not in inspect.signature(getattr(package, name)).parameters
-]
+BATCH_JOBS = [name for name in JOBS if name not in (*streaming.__all__, "import_csv_folder")]
 
 
 @pytest.fixture(autouse=True)
 def as_if_large(spark):
-    """No table is broadcast for being small, so only the library's own choices remain."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.maxMetadataStringLength": "2000"}):
         yield
 
 
 def plan_of(result) -> str:
-    with settings(result.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
-        return result._jdf.queryExecution().executedPlan().toString()
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def all_plans(job, spark, source) -> str:
+    """The plans of everything that a job stages or writes, and of the rows it returns."""
+    plans = []
+
+    def noting(write):
+        def note_and_write(writer, *args, **options):
+            plans.append(plan_of(writer._df))
+            write(writer, *args, **options)
+
+        return note_and_write
+
+    spies = {name: noting(getattr(DataFrameWriter, name)) for name in ("save", "parquet")}
+    with mock.patch.multiple(DataFrameWriter, **spies):
+        plans.append(plan_of(job(spark, source)))
+    return "\n".join(plans)
 
 
 def tables_under(plan: str, operator: str) -> set[str]:
@@ -57,11 +61,54 @@ def tables_under(plan: str, operator: str) -> set[str]:
     return found
 
 
-@pytest.mark.parametrize("query", ONE_PLAN_QUERIES)
-def test_plan_has_no_python_no_product_and_no_growing_broadcast(spark, awkward, query):
-    plan = plan_of(query(spark, awkward))
-    assert not re.search("Python|Pandas|CartesianProduct|NestedLoop", plan)
-    assert tables_under(plan, "BroadcastExchange") <= FIXED_DIMENSIONS
+@pytest.mark.parametrize("name", BATCH_JOBS)
+def test_plans_have_no_python_no_product_and_no_growing_broadcast(spark, warehouse, name):
+    plans = all_plans(JOBS[name], spark, warehouse(**GOLDEN))
+    assert not re.search("Python|Pandas|CartesianProduct", plans)
+    # Only the job whose result is every pair of facilities loops over pairs.
+    assert ("NestedLoop" in plans) == (name == "approx_facility_overlap")
+    assert tables_under(plans, "BroadcastExchange") <= FIXED_DIMENSIONS
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        analytics.care_episodes,
+        drilldowns.prescription_payment_dates,
+        drilldowns.prescription_payments,
+        reports.reimbursement_delay,
+    ],
+)
+def test_growing_tables_are_scanned_once(spark, awkward, job):
+    scans = Counter(re.findall(r"(\w+)\.parquet\]", all_plans(job, spark, awkward)))
+    assert {count for table, count in scans.items() if table not in FIXED_DIMENSIONS} == {1}
+
+
+@pytest.mark.parametrize(
+    "job, key",
+    [
+        (exports.export_open_claims, "prescription_id"),
+        (models.unusual_prescribers, "patient_id"),
+        (quality.merge_duplicate_patients, "patient_id"),
+        (quality.price_outliers, "offer"),
+        (quality.price_outliers, "prescription_id"),
+    ],
+)
+def test_join_that_may_meet_a_hot_key_is_salted(spark, awkward, job, key):
+    assert re.search(rf"hashpartitioning\({key}#\w+, _salt", all_plans(job, spark, awkward))
+
+
+def test_publishing_probes_each_column_once(spark, warehouse):
+    with mock.patch("clinilake.sources.warehouse.is_hot_key", wraps=is_hot_key) as probe:
+        reports.publish_reports(spark, warehouse(**GOLDEN))
+    probed = Counter((table.columns[0], key) for (table, key), _ in probe.call_args_list)
+    assert set(probed.values()) == {1}
+
+
+def test_bridge_is_broadcast_up_to_its_own_limit(spark, awkward):
+    with settings(spark, {BRIDGE_LIMIT_SETTING: "1000000"}):
+        plan = plan_of(reports.specialty_spend_ytd(spark, awkward))
+    assert "doctor_specialty" in tables_under(plan, "BroadcastExchange")
 
 
 def test_filter_and_projection_reach_the_scan(spark, awkward):
