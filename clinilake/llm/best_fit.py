@@ -68,14 +68,14 @@ def least_capacity(sizes: Sequence[int], bins: int) -> int:
     """A capacity at which ``pack`` needs at most ``bins``, found by galloping and bisection.
 
     Sizes above an even share get bins of their own, so the search starts from an even share of
-    the rest. It moves in steps of a thousandth of that.
+    the rest. It moves in steps of a ten-thousandth of that.
     """
     rest, left = sum(sizes), bins
     for size in sizes[: bins - 1]:
         if size * left > rest:
             rest, left = rest - size, left - 1
     even = max(1, -(-rest // left))
-    step = max(1, even // 1000)
+    step = max(1, even // 10_000)
 
     def suffices(steps: int) -> bool:
         return max(pack(sizes, even + steps * step), default=0) < bins

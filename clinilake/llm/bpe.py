@@ -8,7 +8,7 @@ shuffles.
 import re
 import struct
 from collections.abc import Iterator, Sequence
-from functools import lru_cache, partial
+from functools import cache, lru_cache, partial
 from itertools import pairwise
 
 import numpy as np
@@ -73,7 +73,8 @@ class Codec:
     def __init__(self, content: str):
         self._file = _supported(TokenizerFile(content))
         model, specials = self._file.spec.pop("model"), self._file.special_ids
-        splitter = self._file.load(model={"type": "BPE", "vocab": {}, "merges": []}, added_tokens=[])
+        no_model = {"type": "BPE", "vocab": {}, "merges": []}
+        splitter = self._file.load(model=no_model, added_tokens=[])
         self._normalize = splitter.normalizer.normalize_str if splitter.normalizer else str
         self._split = splitter.pre_tokenizer.pre_tokenize_str
         longest_first = map(re.escape, sorted(specials, key=len, reverse=True))
@@ -87,7 +88,7 @@ class Codec:
             ((left, self._as_letters(right)) for left, right in merges),
         )
         self._packed_ids = [struct.pack("<I", ids[token]) for token in self._encoder.tokens]
-        self._encoded = PieceMemo(lambda pieces: list(map(self._encode_piece, pieces)))
+        self._encoded = PieceMemo(self._encode_pieces)
 
         # An Arrow array is an offset table into one buffer of all tokens' bytes. Without a
         # decoder, tokens are written as in the vocabulary with a space between them.
@@ -114,23 +115,33 @@ class Codec:
 
     def _as_letters(self, token: str) -> str:
         stem = token.removesuffix(self._suffix)
-        return token if stem in (token, "") else stem[:-1] + chr(ord(stem[-1]) + _WORD_END)
+        return token if stem in (token, "") else _ended(stem)
 
     def _spell(self, token: str) -> bytes:
         if self._is_spaced or not set(token) <= _BYTE_OF.keys():
             return token.encode()
         return bytes(map(_BYTE_OF.get, token))
 
-    def _encode_piece(self, piece: str) -> bytes:
-        packed = []
-        for part in self._around_specials(piece):
-            if part in self._file.special_ids:
-                packed.append(struct.pack("<I", self._file.special_ids[part]))
-                continue
-            for word, _ in self._split(self._normalize(part)):
-                tokens = self._encoder.encode(self._as_letters(word + self._suffix))
-                packed += map(self._packed_ids.__getitem__, tokens)
-        return b"".join(packed)
+    def _encode_word(self, word: str) -> bytes:
+        letters = _ended(word) if self._suffix else word
+        return b"".join(map(self._packed_ids.__getitem__, self._encoder.encode(letters)))
+
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        # Pieces that differ only in case or punctuation share their words.
+        encode_word, specials, encoded = cache(self._encode_word), self._file.special_ids, []
+        for piece in pieces:
+            packed = []
+            for part in self._around_specials(piece):
+                if part in specials:
+                    packed.append(struct.pack("<I", specials[part]))
+                else:
+                    packed += [encode_word(word) for word, _ in self._split(self._normalize(part))]
+            encoded.append(b"".join(packed))
+        return encoded
+
+
+def _ended(word: str) -> str:
+    return word[:-1] + chr(ord(word[-1]) + _WORD_END)
 
 
 def _concatenate(values: pa.Array, offsets: np.ndarray, separator: bytes) -> pa.Array:

@@ -77,7 +77,7 @@ def open_snapshot(documents: DataFrame, folder: str) -> Snapshot:
 
 
 def unseen_documents(batch: DataFrame, snapshots: Iterable[Snapshot]) -> DataFrame:
-    """The rows of ``batch`` whose text no snapshot holds; of equal ones, that with the largest id."""
+    """The rows of ``batch`` whose text no snapshot holds; of equal ones, the largest id."""
     incoming = _digest_batch(batch)
     fresh = incoming.groups
     for snapshot in snapshots:
@@ -100,7 +100,8 @@ def exact_duplicates(documents: DataFrame, snapshot: Snapshot | None = None) ->
     if snapshot is None:
         middle = measure(documents, id=F.percentile_approx("doc_id", 0.5, 100))["id"]
         is_upper = F.coalesce(F.col("doc_id") > F.lit(middle), F.lit(False))
-        snapshot, documents = index_snapshot(documents.filter(is_upper)), documents.filter(~is_upper)
+        snapshot = index_snapshot(documents.filter(is_upper))
+        documents = documents.filter(~is_upper)
     batch = _digest_batch(documents)
 
     def both(part: str) -> DataFrame:

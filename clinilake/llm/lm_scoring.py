@@ -24,7 +24,9 @@ from clinilake.operators.frames import measure
 _LARGE = 255
 
 _TOTALS = "block long, bucket long, small binary, large binary, tokens long, vocabulary long"
-_RESULT = "doc_id long, trained boolean, n_tokens long, n_known long, base_score double, score double"
+_RESULT = (
+    "doc_id long, trained boolean, n_tokens long, n_known long, base_score double, score double"
+)
 
 
 def score_language_model(

@@ -117,7 +117,11 @@ def find_candidates(documents: DataFrame, path: str | None = None) -> DataFrame:
         whole_text(),
     ).withColumn("value", F.regexp_extract_all("text", F.lit(CANDIDATE), 0))
     with_gaps = found.withColumn("gap", F.when(F.size("value") > 0, F.split("text", CANDIDATE)))
-    triples = F.arrays_zip("value", "gap", F.slice("gap", 2, F.size("value")).alias("next_gap"))
+    triples = F.arrays_zip(
+        "value",
+        F.slice("gap", 1, F.size("value")).alias("gap"),
+        F.slice("gap", 2, F.size("value")).alias("next_gap"),
+    )
     candidates = stage(
         with_gaps.select("row_no", "doc_id", "path", F.posexplode(triples)).select(
             "row_no",

@@ -26,7 +26,8 @@ ROWS_PER_SLICE = 100_000
 
 _BUNDLES_PER_SHARD = 256
 
-Capacity = Callable[[Sequence[int]], int]
+# The capacity of a lane's bins, given the lane's number and its items' sizes.
+Capacity = Callable[[int, Sequence[int]], int]
 
 
 def assign_shards(
@@ -41,8 +42,8 @@ def assign_shards(
 
     With ``shard_bytes``, as few shards of that capacity are used as the packing finds. With
     ``shards``, the capacity is the least at which that many suffice, so their sizes are near equal;
-    keep ``items_per_task`` some hundred times larger. Rows with an equal ``group`` value, by default
-    the text, share a shard, and a group that exceeds the capacity gets a shard to itself.
+    keep ``items_per_task`` some hundred times larger. Rows with an equal ``group``, by default the
+    text, share a shard, and a group that exceeds the capacity gets a shard to itself.
 
     Returns one row per input row: ``doc_id``, ``group_key``, ``size``, ``text_crc32``, ``shard``
     and ``slot``. Shards, and the slots of each, are numbered from 0 without gaps. Slots follow a
@@ -54,8 +55,8 @@ def assign_shards(
     """
     if (shard_bytes is None) == (shards is None) or (shard_bytes or shards or 0) < 1:
         raise ValueError("give either a positive shard_bytes or a positive number of shards")
-    if items_per_task < 16:
-        raise ValueError("a task must be allowed at least 16 items")
+    if items_per_task < 64:
+        raise ValueError("a task must be allowed at least 64 items")
     rows = numbered(
         documents.select(
             F.col("doc_id").cast("long"),
@@ -111,12 +112,19 @@ def _place(items: DataFrame, shard_bytes: int | None, shards: int | None, limit:
     bundle_bytes = math.ceil(4 * seen["size"] / limit)
     if shard_bytes:
         bundle_bytes = min(bundle_bytes, shard_bytes // _BUNDLES_PER_SHARD)
+
+    def bundle_capacity(lane: int, _: Sequence[int]) -> int:
+        """One lane's items stay loose, to fill the gaps that the bundles will leave."""
+        return bundle_bytes if lane else 0
+
+    def shard_capacity(_: int, sizes: Sequence[int]) -> int:
+        return shard_bytes or least_capacity(sizes, shards)
+
     if seen["count"] > limit and seen["count"] * bundle_bytes >= 4 * seen["size"]:
-        packed = _pack_lanes(items, math.ceil(4 * seen["count"] / limit), lambda _: bundle_bytes)
+        packed = _pack_lanes(items, math.ceil(4 * seen["count"] / limit), bundle_capacity)
         bins = _place(stage(_summed(packed, "bin")), shard_bytes, shards, limit)
     else:
-        capacity = partial(least_capacity, bins=shards) if shards else lambda _: shard_bytes
-        packed = _pack_lanes(items, max(1, math.ceil(seen["count"] / limit)), capacity)
+        packed = _pack_lanes(items, max(1, math.ceil(seen["count"] / limit)), shard_capacity)
         bins = _number_bins(packed)
     members = packed.select(F.col("item").alias("member"), F.col("bin").alias("item"), "members")
     placed = join_groups(members, bins, ["item"]).select("member", "members", "shard")
@@ -133,8 +141,8 @@ def _pack_lane(capacity: Capacity, items: pa.Table) -> Iterator[Columns]:
     """A bin is named after its first item, and numbered by its lane and its turn in that lane."""
     items = items.sort_by([("size", "descending"), ("item", "ascending")])
     sizes, names = items["size"].to_pylist(), items["item"].to_pylist()
-    numbers, first_item = pack(sizes, capacity(sizes)), {}
     lane = items["lane"][0].as_py()
+    numbers, first_item = pack(sizes, capacity(lane, sizes)), {}
     yield {
         "item": names,
         "size": sizes,
@@ -145,7 +153,7 @@ def _pack_lane(capacity: Capacity, items: pa.Table) -> Iterator[Columns]:
 
 
 def _number_bins(packed: DataFrame) -> DataFrame:
-    bins = packed.groupBy(F.col("bin").alias("item"), "bin_no").agg(F.count("*").alias("group_size"))
+    bins = packed.groupBy("bin", "bin_no").count().toDF("item", "bin_no", "group_size")
     counted = with_row_number(stage(bins), [], "bin_no", "shard")
     return stage(counted.withColumn("shard", (F.col("shard") - 1).cast("int")).drop("bin_no"))
 

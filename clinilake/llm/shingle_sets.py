@@ -92,7 +92,7 @@ def _matrix(column: pa.ChunkedArray, dtype: np.dtype | type) -> np.ndarray:
 
 
 def _pairs(tiles: pa.Table, nodes: np.ndarray) -> Iterator[np.ndarray]:
-    """The pairs of ``left`` and ``right``, a few at a time: their tile and both rows of ``nodes``."""
+    """The tiles' pairs, a few at a time: the tile of each, and its two rows of ``nodes``."""
     order = np.argsort(nodes)
 
     def side(name: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -3,6 +3,7 @@
 import json
 import os
 from collections.abc import Callable, Sequence
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -109,7 +110,10 @@ class TokenizerFile:
 
 
 class PieceMemo:
-    """Remembers what ``compute`` gave for short pieces, and starts afresh when it is full."""
+    """Remembers what ``compute`` gave for short pieces.
+
+    When it is full it forgets its newer half, since the common pieces were the first to turn up.
+    """
 
     def __init__(self, compute: Callable[[list[str]], Sequence]):
         self._compute = compute
@@ -117,7 +121,7 @@ class PieceMemo:
 
     def __call__(self, pieces: list[bytes]) -> list:
         if len(self._known) > MEMO_PIECES:
-            self._known.clear()
+            self._known = dict(islice(self._known.items(), MEMO_PIECES // 2))
         results = list(map(self._known.get, pieces))
         missing = [at for at, result in enumerate(results) if result is None]
         for at, result in zip(missing, self._compute([pieces[at].decode() for at in missing])):

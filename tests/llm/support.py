@@ -58,7 +58,7 @@ def odd_documents() -> list[tuple]:
         (6, f"{prose(5, 30)} {shared} {prose(4, 40)}"),
         (7, long),
         (8, f"{long} and more"),
-        (9, "Ünï ÜNÏ İ ΟΔΟΣ é no break wide \x00 \x1c 😀 漢字 <|endoftext|> it's"),
+        (9, "Ünï ÜNÏ İ ΟΔΟΣ é no\xa0break wide \x00 \x1c 😀 漢 <|endoftext|>"),
         (10, "one"),
         (11, "ONE\n"),
         (12, "echo " * 200),

@@ -22,7 +22,8 @@ def test_batch_is_screened_against_stored_snapshots(spark, tmp_path):
     llm.index_snapshot(january, f"{tmp_path}/january")
     snapshots = [llm.open_snapshot(january, f"{tmp_path}/january"), llm.index_snapshot(february)]
     batch = [(4, "OLD"), (5, ""), (6, "older"), (7, "new"), (8, "New"), (8, "New"), (9, "new ")]
-    assert_same_rows(llm.unseen_documents(frame(spark, batch), snapshots), [(8, "New"), (9, "new ")])
+    unseen = llm.unseen_documents(frame(spark, batch), snapshots)
+    assert_same_rows(unseen, [(8, "New"), (9, "new ")])
 
 
 def test_equal_digests_of_different_bytes_stay_apart(spark, tmp_path):

@@ -49,10 +49,8 @@ def test_threshold_is_inclusive_and_links_form_chains(spark):
 
     sizes = [(5, 1, 100), (4, 1, 80), (3, 1, 64), (7, 2, 100), (6, 2, 79)]
     result = llm.near_duplicates(frame(spark, [(n, shingles(*made)) for n, *made in sizes]))
-    assert_same_rows(
-        result.drop("text_hash"),
-        [(5, 100, 3, False), (4, 80, 3, False), (3, 64, 3, True), (7, 100, 7, True), (6, 79, 6, True)],
-    )
+    chain = [(5, 100, 3, False), (4, 80, 3, False), (3, 64, 3, True)]
+    assert_same_rows(result.drop("text_hash"), [*chain, (7, 100, 7, True), (6, 79, 6, True)])
 
 
 def test_large_group_around_the_threshold_loses_no_link(spark):

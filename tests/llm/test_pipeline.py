@@ -39,7 +39,7 @@ def test_empty_corpus_passes_through(spark, empty_corpus):
 @pytest.mark.parametrize(
     ("step", "kept"),
     [
-        (corpus_pipeline.drop_exact_copies, [2, 3, 5, 5, None, 6, 7, 8, 9, 10, 11, 12, 13, 2**63 - 1]),
+        (corpus_pipeline.drop_exact_copies, [2, 3, 5, None, *range(5, 14), 2**63 - 1]),
         (corpus_pipeline.drop_near_copies, [1, 2, 3, 4, 5, None, None, 6, 7, 9, 10, 12, -(2**63)]),
         (corpus_pipeline.drop_contaminated, [1, 2, 3, None, None, 7, 8, 9, -(2**63), 2**63 - 1]),
     ],

@@ -13,7 +13,8 @@ from tests.support.comparing import assert_same_rows
 
 def test_hand_worked_statistics(spark):
     rows = [(1, "go go"), (2, "Go go go go\n#42, stop"), (3, "")]
-    measured = {row.doc_id: row for row in with_statistics(frame(spark, rows, partitions=1)).collect()}
+    statistics = with_statistics(frame(spark, rows, partitions=1))
+    measured = {row.doc_id: row for row in statistics.collect()}
     assert measured[3][1:] == (0.0,) * len(STATISTICS)
     assert measured[2].asDict() == pytest.approx(
         {
@@ -47,7 +48,8 @@ def test_every_node_gives_a_rule_without_needless_conditions():
 
 
 def test_few_stored_rules_predict_held_out_labels(spark, sample):
-    documents, labels = (queries.read_table(spark, sample, name) for name in ("documents", "labels"))
+    documents = queries.read_table(spark, sample)
+    labels = queries.read_table(spark, sample, "labels")
     training = queries.training_labels(spark, sample)
     fitted = llm.fit_quality_rules(documents, training)
     assert 0 < len(fitted.rules) < 60

@@ -45,9 +45,11 @@ def model(spark) -> llm.SecretForest:
 
 
 def test_candidates_have_their_place_and_neighbours(spark):
-    text = "é😀 A_VERY_LONG_VARIABLE=abcdEFGH1234ijkl== 'x', pw: 'p@ss w' pw: 'p@ssw0rd' fifteen_letters"
+    text = "é😀 A_VERY_LONG_VARIABLE=abcdEFGH1234ijkl== 'x', "
+    text += "pw: 'p@ss w' pw: 'p@ssw0rd' fifteen_letters"
     found = llm.find_candidates(frame(spark, [(1, text)])).orderBy("start").collect()
-    assert [row.value for row in found] == ["A_VERY_LONG_VARIABLE", "abcdEFGH1234ijkl==", "p@ssw0rd"]
+    values = [row.value for row in found]
+    assert values == ["A_VERY_LONG_VARIABLE", "abcdEFGH1234ijkl==", "p@ssw0rd"]
     assert all(text[row.start : row.end] == row.value for row in found)
     assert (found[1].before, found[2].after) == ("A_VERY_LONG_VARIABLE=", "' fifteen_letters")
 

@@ -30,7 +30,7 @@ def shard_loads(placement) -> list[int]:
         slots[row.shard].append(row.slot)
     assert sorted(slots) == list(range(len(slots)))
     assert all(sorted(taken) == list(range(len(taken))) for taken in slots.values())
-    return sorted(loads(*zip(*((row.shard, row.size) for row in placement))).values()) if slots else []
+    return sorted(sum(row.size for row in placement if row.shard == shard) for shard in slots)
 
 
 def varied_texts(count: int) -> list[tuple]:
@@ -85,7 +85,8 @@ def test_fixed_capacity_takes_nearly_the_fewest_shards(spark):
 def test_written_shards_follow_the_placement_of_any_group(spark, tmp_path):
     documents, group = frame(spark, varied_texts(200)), F.nullif(F.col("doc_id") % 20, F.lit(0))
     placement = llm.assign_shards(documents, shards=4, group=group)
-    llm.write_shards(documents.withColumn("shard", F.lit("old")), placement, f"{tmp_path}/out", group)
+    clashing = documents.withColumn("shard", F.lit("old"))
+    llm.write_shards(clashing, placement, f"{tmp_path}/out", group)
     written = spark.read.parquet(f"{tmp_path}/out")
     assert_same_rows(written.select("doc_id", "shard"), placement.select("doc_id", "shard"))
     assert_same_rows(written.drop("shard"), documents)
