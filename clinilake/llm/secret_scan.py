@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinilake.llm.corpus import stage, whole_text
-from clinilake.llm.trees import bounded_sample, double, fit_forest, tree_sql
+from clinilake.llm.trees import bounded_sample, fit_forest, tree_sql
 from clinilake.operators.frames import measure
 
 # A quoted value that is assigned to something, or a long run of the characters that keys are
