@@ -22,6 +22,9 @@ from clinilake.sources.warehouse import Source, Warehouse, release
 
 _CHECKED_LINKS = tuple(link for link in LINKS if link.parent in STORED_TABLES)
 
+# After this many runs the copy is written anew, so that its list of folders stays short.
+_MAX_APPENDS = 100
+
 
 def _with_faults(messages: DataFrame, wh: Warehouse) -> DataFrame:
     """Mark each message as ``misfit``, ``key_fault`` and ``orphan``."""
@@ -100,7 +103,8 @@ def validated_append(spark: SparkSession, source: Source, output: str | None = N
     if not last_entry.startswith(inputs):
         decided, by_table = materialize(_decide(wh)), F.col("target_table")
         entry = f"{inputs}+{ledger.version + 1}"
-        if same_tables and ledger.read().subtract(decided).isEmpty():
+        may_append = same_tables and len(ledger.labels) < _MAX_APPENDS
+        if may_append and ledger.read().subtract(decided).isEmpty():
             news = decided.join(ledger.read(), "message_id", "anti").select(*decided.columns)
             ledger.append(news, entry, partition=by_table)
         else:

@@ -14,12 +14,12 @@ from clinilake.operators import similarity
 from clinilake.operators.effects import two_way_effects
 from clinilake.operators.graphs import connected_components, page_rank
 from clinilake.operators.hot_keys import is_hot_key
-from clinilake.operators.joins import broadcast_if_small, salted_join, skew_join
+from clinilake.operators.joins import broadcast_if_small, repeated_join, salted_join, skew_join
 from clinilake.operators.ranking import integer_slices, with_running_total
 from clinilake.operators.sequences import Timeline, runs, with_position, with_previous
 from tests.support.brute_force import edit_distance, exact_page_rank, ridge_adjusted_means
 from tests.support.comparing import assert_same_rows, rows_of
-from tests.support.faults import settings
+from tests.support.faults import AS_IF_LARGE, settings
 
 
 def frame(spark, rows, *names):
@@ -180,3 +180,13 @@ def test_two_way_effects_solves_a_design_with_weakly_linked_halves(spark):
     result = two_way_effects(frame(spark, cells, "subject", "control", "trials", "total"), 10)
     expected = ridge_adjusted_means(cells, 10)
     assert_same_rows(result.select("subject", "adjusted_mean"), expected.items())
+
+
+def test_repeated_join_shuffles_only_the_changing_side(spark):
+    edges = spark.range(9000).selectExpr("id", "if(id % 3 = 0, 0, id % 50) AS key")
+    with settings(spark, AS_IF_LARGE), repeated_join(edges, "key", "id") as join:
+        for factor in (2, 3):
+            details = spark.range(40).selectExpr("id AS key", f"id * {factor} AS value")
+            assert_same_rows(join(details), edges.join(details, "key"))
+        plan = join(details)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ENSURE_REQUIREMENTS") == 1

@@ -12,7 +12,7 @@ from clinilake.cli import JOBS
 from clinilake.operators.hot_keys import is_hot_key
 from clinilake.plans.dimensions import BRIDGE_LIMIT_SETTING
 from clinilake.sources.buckets import bucket_by_prescription
-from tests.support.comparing import assert_matches_sql
+from tests.support.comparing import assert_matches_sql, rows_of
 from tests.support.faults import AS_IF_LARGE, settings
 from tests.support.golden import GOLDEN
 
@@ -90,7 +90,6 @@ def test_growing_tables_are_scanned_once(spark, awkward, job):
         (exports.export_open_claims, "prescription_id"),
         (models.unusual_prescribers, "patient_id"),
         (quality.merge_duplicate_patients, "patient_id"),
-        (quality.price_outliers, "offer"),
         (quality.price_outliers, "prescription_id"),
     ],
 )
@@ -98,6 +97,14 @@ def test_join_that_may_meet_a_hot_key_is_salted(spark, awkward, job, key):
     assert re.search(rf"hashpartitioning\({key}#\w+, _salt", all_plans(job, spark, awkward))
 
 
+def test_price_that_most_lines_bear_is_salted(spark, warehouse):
+    lines = [(n, 1, 1, 100 if n else 900) for n in range(2000)]
+    source = warehouse(**{**GOLDEN, "prescription_item": lines})
+    outliers = quality.price_outliers(spark, source)
+    assert re.search(r"hashpartitioning\(offer#\w+, _salt", plan_of(outliers))
+    assert rows_of(outliers) == [(0, 1, 2023, 900, 100, "high")]
+
+
 def test_publishing_probes_each_column_once(spark, warehouse):
     with mock.patch("clinilake.sources.warehouse.is_hot_key", wraps=is_hot_key) as probe:
         reports.publish_reports(spark, warehouse(**GOLDEN))

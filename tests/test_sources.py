@@ -135,6 +135,13 @@ def test_session_without_a_checkpoint_folder_uses_its_sql_warehouse():
     session.sparkContext.setCheckpointDir.assert_not_called()
 
 
+def test_cluster_without_a_shared_folder_is_refused():
+    cluster = mock.Mock(conf={"spark.sql.warehouse.dir": "file:/home/spark-warehouse"})
+    cluster.sparkContext.configure_mock(master="yarn", **{"getCheckpointDir.return_value": None})
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+
+
 def test_iteration_store_frees_only_its_own_earlier_state(spark):
     store = IterationStore()
     first = store.save(spark.range(1))
