@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from clinilake.llm.corpus import (
     IDENTITY,
+    broadcast_if_few,
     fetch_texts,
     identified,
     join_groups,
@@ -60,11 +61,12 @@ def near_duplicates(
     )
     nodes = _distinct_sets(rows)
     members = _bucket_members(nodes, similarity)
-    alone = nodes.withColumn("component", F.col("node"))
+    paired = _paired_nodes(nodes, members)
+    alone = paired.withColumn("component", F.col("node"))
     roots = connected_components(_links(documents, _pivot_tiles(members), alone, similarity))
 
     tiles = _remaining_tiles(_with_component(members, roots), tile_nodes)
-    further = _links(documents, tiles, _with_component(nodes, roots), similarity)
+    further = _links(documents, tiles, _with_component(paired, roots), similarity)
     if not further.isEmpty():
         roots = connected_components(roots.unionByName(further))
     return _label_rows(rows, _with_component(nodes, roots))
@@ -93,7 +95,7 @@ def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """``bucket``, ``band``, ``node`` and the bucket's lowest node, its ``pivot``, for all others."""
+    """``bucket``, ``band``, ``node`` and ``pivot``, for all but the pivot: its lowest node."""
     size = similarity.band_registers * REGISTER.itemsize
     keys = [
         F.xxhash64(F.lit(band), F.substring("registers", band * size + 1, size))
@@ -109,6 +111,12 @@ def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     return stage(members.filter(F.col("node") != F.col("pivot")))
 
 
+def _paired_nodes(nodes: DataFrame, members: DataFrame) -> DataFrame:
+    """The nodes that share a bucket. The sketches of all others need not move again."""
+    wanted = stage(members.select(F.explode(F.array("node", "pivot")).alias("node")).distinct())
+    return stage(nodes.join(broadcast_if_few(wanted), "node", "left_semi"))
+
+
 def _pivot_tiles(members: DataFrame) -> DataFrame:
     """Each node against its pivots, of which it has at most one per band."""
     pivots = members.groupBy(F.col("node").alias("home")).agg(F.collect_set("pivot").alias("right"))
@@ -153,7 +161,8 @@ def _remaining_tiles(members: DataFrame, tile_nodes: int) -> DataFrame:
         .groupBy("bucket", "band", "low", "high")
         .agg(nodes_of("low").alias("left"), nodes_of("high").alias("right"))
         .dropna()
-        .select(F.xxhash64(*map(F.array_min, ("left", "right"))).alias("home"), "band", "left", "right")
+        .withColumn("home", F.xxhash64(F.array_min("left"), F.array_min("right")))
+        .select("home", "band", "left", "right")
     )
 
 
@@ -161,8 +170,8 @@ def _in_lanes(
     tiles: DataFrame, details: DataFrame, per_lane: int, function: Callable, schema: str
 ) -> DataFrame:
     """Deal tiles into lanes of bounded ``weight``, each with one copy of its nodes' details."""
-    weight = measure(tiles, total=F.sum("weight"))["total"]
-    dealt = tiles.withColumn("lane", lane_of(lanes_for(tiles.sparkSession, weight, per_lane), "home"))
+    lanes = lanes_for(tiles.sparkSession, measure(tiles, total=F.sum("weight"))["total"], per_lane)
+    dealt = tiles.withColumn("lane", lane_of(lanes, "home"))
     needed = dealt.select("lane", _tile_nodes()).distinct().join(details, "node")
     return stage(map_cogroups(dealt, needed, ["lane"], function, schema))
 
