@@ -33,10 +33,10 @@ from clinilake.llm.arrays import (
 from clinilake.llm.blocks import BLOCK_BYTES, Block, Census, stage_blocks
 from clinilake.llm.corpus import broadcast_if_few, lane_of, stage, texts_of
 from clinilake.llm.tasks import Columns, map_cogroups, map_groups
+from clinilake.operators.frames import measure
 
 # An automaton takes about 60 bytes of memory for each byte of its passages.
 AUTOMATON_BYTES = 1024 * 1024
-WORDS_CUT_PER_TASK = 2_000_000
 
 # Flags of a window within its block: it opens a passage; a later document of the block has it too.
 _OPENS, _RECURS = 1, 2
@@ -72,19 +72,20 @@ def remove_repeated_passages(
     )
     spans = "target long, block long, start long, length long"
     passages = stage(map_groups(links, "target", partial(_join_windows, window), spans))
-    patterns = _with_words(passages, blocks).withColumnRenamed("target", "block")
+    patterns = stage(_with_words(passages, blocks)).withColumnRenamed("target", "block")
     return map_cogroups(blocks, patterns, ["block"], _remove_passages, _RESULT)
 
 
 def _with_words(passages: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Cut each passage from its source block. A block in great demand serves in several lanes."""
-    crowded = broadcast_if_few(
-        stage(
-            passages.groupBy("block")
-            .agg(F.ceil(F.sum("length") / WORDS_CUT_PER_TASK).alias("lanes"))
-            .filter(F.col("lanes") > 1)
-        )
-    )
+    """Cut each passage from its source block.
+
+    A block that first holds common passages serves in several lanes, none of which gets more than
+    twice the passages or words of the average block.
+    """
+    total = measure(passages, passages=F.count("*"), words=F.sum("length"))
+    share = F.greatest(F.count("*") / total["passages"], F.sum("length") / total["words"])
+    demand = passages.groupBy("block").agg(F.ceil(share * blocks.count() / 2).alias("lanes"))
+    crowded = broadcast_if_few(stage(demand.filter(F.col("lanes") > 1)))
     lanes = F.coalesce("lanes", F.lit(1))
     wanted = passages.join(crowded, "block", "left").withColumn("lane", lane_of(lanes, "target"))
     every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))

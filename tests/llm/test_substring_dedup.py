@@ -51,9 +51,8 @@ def test_only_whole_windows_of_earlier_documents_go(spark):
 @pytest.mark.parametrize(("window", "vocabulary"), [(2, 60), (5, 6), (13, 2)])
 def test_tangled_repeats_across_many_blocks_waves_and_lanes(spark, monkeypatch, window, vocabulary):
     monkeypatch.setattr(blocks, "ENTRIES_PER_BUCKET", 1000)
-    monkeypatch.setattr(substring_dedup, "WORDS_CUT_PER_TASK", 200)
     chooser = random.Random(window)
-    rows = [(chooser.randrange(400), prose(n, chooser.randrange(50), vocabulary)) for n in range(300)]
+    rows = [(chooser.randrange(400), prose(n, n % 50, vocabulary)) for n in range(300)]
     rows += [(chooser.randrange(400), text[30:]) for _, text in rows[:100]]
     result = llm.remove_repeated_passages(frame(spark, rows), window, waves=2, block_bytes=2000)
     assert_same_rows(result.drop("removed"), brute_force(rows, window))
