@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clinilake.operators.joins import skew_join
+from clinilake.operators.joins import broadcast_if_small, skew_join
 from clinilake.operators.ranking import with_row_number
 from clinilake.plans.dimensions import calendar_date
 from clinilake.plans.messages import insert_keys, links_of, stored_keys
@@ -31,8 +31,7 @@ def number_rows(keyless: DataFrame, supplied: DataFrame, wh: Warehouse) -> DataF
     largest = taken.groupBy("target_table").agg(F.max("row_key").alias("largest"))
     return (
         with_row_number(keyless, ["target_table"], "message_id", "position")
-        # One row per declared table.
-        .join(F.broadcast(largest), "target_table", "left")
+        .join(broadcast_if_small(materialize(largest)), "target_table", "left")
         .withColumn("row_key", _key_after(F.col("largest"), F.col("position")))
         .select(*keyless.columns)
     )
