@@ -48,6 +48,26 @@ def run_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return sums
 
 
+def ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct key first occurs, in rising order, and every key's place in that list.
+
+    Keys are 64-bit and not negative. NumPy sorts values several times faster than indices, so each
+    index rides in the low bits of its key, and a second pass mends the few ties that this makes.
+    """
+    bits = len(keys).bit_length()
+    lost = max(0, int(keys.max(initial=0)).bit_length() + bits - 63)
+    packed = (keys >> lost).view(np.int64) << bits | np.arange(len(keys))
+    packed.sort()
+    order = packed & (1 << bits) - 1
+    ordered = keys[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered = keys[order]
+    runs, places = run_offsets(ordered), np.empty_like(order)
+    places[order] = owners(np.diff(runs))
+    return order[runs[:-1]], places
+
+
 def cut_by_weight(weights: np.ndarray, limit: int) -> np.ndarray:
     """Offsets of runs that weigh less than ``limit`` without their last element."""
     return run_offsets(offsets_of(weights)[:-1] // limit)

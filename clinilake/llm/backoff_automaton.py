@@ -4,62 +4,88 @@ State 0 is the empty history, and every other state is an n-gram. Only the part
 one block of documents can reach is built at a time.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-from clinilake.llm.arrays import GOLDEN, mix
+from clinilake.llm.arrays import GOLDEN, mix, ranks
 from clinilake.llm.words import Words
 
 # The stream is walked in stretches of this many tokens, which advance in step as NumPy vectors.
 _STRETCH = 128
 
+# This bit is set in the fingerprint of an n-gram of several tokens. The lowest bit is never set.
+SEVERAL_TOKENS = 2
+
+
+def _extended(history_prints: np.ndarray, token_prints: np.ndarray) -> np.ndarray:
+    return mix(history_prints * GOLDEN + token_prints) << 2 | SEVERAL_TOKENS
 
-class NGrams:
-    """The distinct n-grams of some texts, numbered from 1 by length, then history, then token.
 
-    The ``tokens`` are the texts' words, each text followed by an end token. That token is also the
-    history of a text's first word, and no n-gram reaches further back.
+class TokenStream:
+    """The words of some texts, each text followed by an end token.
+
+    That token is also the history of a text's first word, and no n-gram reaches further back.
     """
 
-    def __init__(self, words: Words, order: int):
+    def __init__(self, words: Words):
         self.end = len(words.vocabulary)
         self.tokens = np.insert(words.codes.astype(np.int64), words.offsets[1:], self.end)
         self.offsets = words.offsets + np.arange(len(words.offsets))
-        alphabet = self.end + 1
-        hashes = np.append(words.entry_hashes, GOLDEN)
+        self.token_prints = np.append(words.entry_hashes, GOLDEN) << 2
+
+    def histories(self, shorter: np.ndarray, length: int) -> np.ndarray:
+        """What each token extends to an n-gram of ``length``, of the ``shorter`` ones; or 0."""
+        before = np.roll(shorter, 1)
+        if length > 2:
+            before[self.offsets[:-1]] = 0
+        return before
+
+    def occurrences(self, order: int) -> Iterator[np.ndarray]:
+        """For each length, the fingerprint of the n-gram that ends at each token, or 0."""
+        prints = last = self.token_prints[self.tokens]
+        yield prints
+        for length in range(2, order + 1):
+            histories = self.histories(prints, length)
+            prints = _extended(histories, last)
+            prints[histories == 0] = 0
+            yield prints
+
+
+class NGrams:
+    """A stream's distinct n-grams, numbered from 1 by length, then history, then last token.
+
+    ``keys`` hold history and last token in one number, and ``suffixes`` name the n-gram that is
+    left without the first token.
+    """
 
-        # ``keys`` hold history and last token in one number. Only single tokens get odd prints.
-        self.keys = np.concatenate([[-1], np.arange(alphabet)])
+    def __init__(self, stream: TokenStream, order: int):
+        self.end, alphabet = stream.end, stream.end + 1
+        self.keys = np.arange(-1, alphabet)
         self.suffixes = np.zeros(alphabet + 1, np.int64)
-        self.prints = np.concatenate([np.zeros(1, np.uint64), hashes | 1])
+        self.prints = np.insert(stream.token_prints, 0, 0)
         self.levels = [slice(1, alphabet + 1)]
-        self.ending_at = [self.tokens + 1]
+        ending_at = stream.tokens + 1
         for length in range(2, order + 1):
-            shorter = self.ending_at[-1]
-            histories = np.roll(shorter, 1)
-            if length > 2:
-                histories[self.offsets[:-1]] = 0
-            self._add_level(histories, shorter, hashes)
-
-    def _add_level(self, histories: np.ndarray, shorter: np.ndarray, hashes: np.ndarray) -> None:
-        at, first = np.flatnonzero(histories), len(self.keys)
-        keys, kinds = np.unique(histories[at] * len(hashes) + self.tokens[at], return_inverse=True)
-        history, token = np.divmod(keys, len(hashes))
-        suffixes, ending_at = np.empty_like(keys), np.zeros_like(shorter)
-        suffixes[kinds], ending_at[at] = shorter[at], first + kinds
-        prints = mix(self.prints[history] * GOLDEN + hashes[token]) << 1
-        self.keys = np.concatenate([self.keys, keys])
-        self.suffixes = np.concatenate([self.suffixes, suffixes])
+            ending_at = self._add_level(stream, stream.histories(ending_at, length), ending_at)
+
+    def _add_level(
+        self, stream: TokenStream, histories: np.ndarray, shorter: np.ndarray
+    ) -> np.ndarray:
+        """Number the next longer n-grams, and return the one that ends at each token."""
+        at, known = np.flatnonzero(histories), len(self.keys)
+        keys = histories * (self.end + 1) + stream.tokens
+        firsts, kinds = ranks(keys[at])
+        firsts, ending_at = at[firsts], np.zeros_like(shorter)
+        ending_at[at] = known + kinds
+        history, token = np.divmod(keys[firsts], self.end + 1)
+        prints = _extended(self.prints[history], stream.token_prints[token])
+        self.keys = np.concatenate([self.keys, keys[firsts]])
+        self.suffixes = np.concatenate([self.suffixes, shorter[firsts]])
         self.prints = np.concatenate([self.prints, prints])
-        self.levels.append(slice(first, len(self.keys)))
-        self.ending_at.append(ending_at)
-
-    def counts(self, chosen_texts: np.ndarray) -> np.ndarray:
-        """How often each n-gram occurs in the chosen texts. Entry 0 means nothing."""
-        chosen = np.repeat(chosen_texts, np.diff(self.offsets))
-        occurrences = np.concatenate([numbers[chosen] for numbers in self.ending_at])
-        return np.bincount(occurrences, minlength=len(self.keys))
+        self.levels.append(slice(known, len(self.keys)))
+        return ending_at
 
 
 @dataclass(frozen=True)

@@ -13,14 +13,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinilake.llm.arrays import list_array, mix, parcels
+from clinilake.llm.arrays import list_array, parcels
 from clinilake.llm.corpus import numbered, stage
 from clinilake.llm.tasks import Columns, map_batches, map_groups, text_slices
 from clinilake.llm.words import Words
 from clinilake.operators.frames import measure, union_all
 
 BLOCK_BYTES = 4 * 1024 * 1024
-ENTRIES_PER_BUCKET = 1_000_000
+ENTRIES_PER_BUCKET = 250_000
+
+# Says of each fingerprint whether it belongs to the current wave.
+IsDue = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass
@@ -66,8 +69,8 @@ def stage_blocks(rows: DataFrame, fold_case: bool, block_bytes: int = BLOCK_BYTE
 class Census:
     """Brings together what all blocks know about the same 64-bit fingerprints.
 
-    The fingerprints are dealt into ``buckets`` of bounded size. These are worked off in ``waves``,
-    each freeing its shuffle before the next, which trades passes over the blocks for disk.
+    Their range is cut into ``buckets`` of bounded size. These are worked off in ``waves``, each
+    freeing its shuffle before the next, which trades passes over the blocks for disk.
     """
 
     buckets: int
@@ -79,20 +82,17 @@ class Census:
         buckets = tokens * entries_per_token // ENTRIES_PER_BUCKET + 1
         return cls(buckets, min(waves, buckets))
 
-    def bucket_of(self, prints: np.ndarray) -> np.ndarray:
-        return (mix(prints) % np.uint64(self.buckets)).astype(np.min_scalar_type(self.buckets))
-
     def take(
         self,
         blocks: DataFrame,
-        report: Callable[[Block], dict[str, np.ndarray]],
+        report: Callable[[Block, IsDue], dict[str, np.ndarray]],
         fields: Iterable[str],
         answer: Callable[[pa.Table], Iterable[Columns]],
         schema: str,
     ) -> DataFrame:
         """Stage what ``answer`` makes of each bucket.
 
-        ``report`` gives a block's distinct ``prints`` and an array for each of ``fields``.
+        ``report`` gives a block's distinct ``prints`` that are due, and an array per field.
         ``answer`` gets one row per block: ``bucket``, ``block`` and those arrays as binaries.
         """
         packed = ", ".join(f"{name} binary" for name in ("prints", *fields))
@@ -103,10 +103,17 @@ class Census:
             answers.append(stage(map_groups(sent, "bucket", answer, schema)))
         return union_all(answers)
 
+    def _bucket_of(self, prints: np.ndarray) -> np.ndarray:
+        return ((prints >> 32) * self.buckets >> 32).astype(np.min_scalar_type(self.buckets))
+
     def _send(self, report: Callable, wave: int, batch: pa.RecordBatch) -> Iterator[Columns]:
+        first, end = (turn * self.buckets // self.waves for turn in (wave, wave + 1))
+
+        def is_due(prints: np.ndarray) -> np.ndarray:
+            buckets = self._bucket_of(prints)
+            return (buckets >= first) & (buckets < end)
+
         for block, content in zip(batch["block"].to_pylist(), batch["content"]):
-            entries = report(Block.read(content))
-            buckets = self.bucket_of(entries["prints"])
-            due = np.flatnonzero(buckets % self.waves == wave)
-            chosen = {name: values[due] for name, values in entries.items()}
-            yield parcels("bucket", buckets[due], **chosen) | {"block": block}
+            entries = report(Block.read(content), is_due)
+            buckets = self._bucket_of(entries["prints"])
+            yield parcels("bucket", buckets, **entries) | {"block": block}

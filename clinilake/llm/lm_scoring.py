@@ -13,9 +13,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinilake.llm.arrays import binary_array, flat_values, offsets_of, run_sums
-from clinilake.llm.backoff_automaton import BackoffAutomaton, NGrams, Smoothing
-from clinilake.llm.blocks import BLOCK_BYTES, Block, Census, stage_blocks
+from clinilake.llm.arrays import binary_array, flat_values, offsets_of, ranks, run_offsets, run_sums
+from clinilake.llm.backoff_automaton import (
+    SEVERAL_TOKENS,
+    BackoffAutomaton,
+    NGrams,
+    Smoothing,
+    TokenStream,
+)
+from clinilake.llm.blocks import BLOCK_BYTES, Block, Census, IsDue, stage_blocks
 from clinilake.llm.corpus import whole_text
 from clinilake.llm.tasks import Columns, map_cogroups
 from clinilake.operators.frames import measure
@@ -59,7 +65,7 @@ def score_language_model(
     sizes = measure(totals, tokens=F.sum("tokens"), vocabulary=F.sum("vocabulary"))
     tokens, vocabulary = sizes["tokens"] or 0, sizes["vocabulary"] or 0
 
-    score = partial(_score_block, census, order, smoothing, tokens + 0.5 * (vocabulary + 1))
+    score = partial(_score_block, order, smoothing, tokens + 0.5 * (vocabulary + 1))
     answers = totals.dropna(subset="block").drop("tokens", "vocabulary")
     return map_cogroups(blocks, answers, ["block"], score, _RESULT).withColumns(
         {
@@ -69,16 +75,23 @@ def score_language_model(
     )
 
 
-def _report_ngrams(order: int, block: Block) -> dict[str, np.ndarray]:
-    ngrams = NGrams(block.words, order)
-    counts = ngrams.counts(block.rows["trained"].to_numpy(zero_copy_only=False))
-    return {"prints": ngrams.prints[1:], "counts": counts[1:].astype(np.uint32)}
+def _report_ngrams(order: int, block: Block, is_due: IsDue) -> dict[str, np.ndarray]:
+    """The block's n-grams in the order of their fingerprints, with their counts in training."""
+    stream, marked = TokenStream(block.words), []
+    trained = np.repeat(block.rows["trained"].to_numpy(False), np.diff(stream.offsets))
+    for prints in stream.occurrences(order):
+        due = np.flatnonzero(is_due(prints) & (prints > 0))
+        marked.append(prints[due] | trained[due])
+    ordered = np.sort(np.concatenate(marked))
+    runs = run_offsets(ordered >> 1)
+    counts = np.diff(offsets_of(ordered & 1)[runs])
+    return {"prints": ordered[runs[:-1]] >> 1 << 1, "counts": counts.astype(np.uint32)}
 
 
 def _sum_counts(reports: pa.Table) -> Iterator[Columns]:
     """Each block's totals in the order it asked, then this bucket's part of the corpus' size."""
     prints, offsets = flat_values(reports["prints"], np.uint64)
-    distinct, kinds = np.unique(prints, return_inverse=True)
+    firsts, kinds = ranks(prints)
     sums = np.bincount(kinds, flat_values(reports["counts"], np.uint32)[0]).astype(np.int64)
     totals = sums[kinds]
     is_large = totals >= _LARGE
@@ -88,38 +101,32 @@ def _sum_counts(reports: pa.Table) -> Iterator[Columns]:
         "small": binary_array(np.minimum(totals, _LARGE).astype(np.uint8), offsets),
         "large": binary_array(totals[is_large], offsets_of(run_sums(is_large, offsets))),
     }
-    of_tokens = sums[distinct & 1 == 1]
+    of_tokens = sums[prints[firsts] & SEVERAL_TOKENS == 0]
     yield {"tokens": [of_tokens.sum()], "vocabulary": [np.count_nonzero(of_tokens)]}
 
 
-def _corpus_counts(census: Census, ngrams: NGrams, answers: pa.Table) -> np.ndarray:
+def _corpus_counts(ngrams: NGrams, answers: pa.Table) -> np.ndarray:
     answers = answers.sort_by("bucket")
     totals = flat_values(answers["small"])[0].astype(np.int64)
     totals[totals == _LARGE] = flat_values(answers["large"], np.int64)[0]
-    counts = np.zeros(len(ngrams.prints), np.int64)
-    counts[1 + np.argsort(census.bucket_of(ngrams.prints[1:]), kind="stable")] = totals
-    return counts
+    return np.insert(totals[ranks(ngrams.prints[1:])[1]], 0, 0)
 
 
 def _score_block(
-    census: Census,
-    order: int,
-    smoothing: Smoothing,
-    token_mass: float,
-    stored: pa.Table,
-    answers: pa.Table,
+    order: int, smoothing: Smoothing, token_mass: float, stored: pa.Table, answers: pa.Table
 ) -> Iterator[Columns]:
     block = Block.read(stored["content"][0])
-    ngrams = NGrams(block.words, order)
-    counts = _corpus_counts(census, ngrams, answers)
+    stream = TokenStream(block.words)
+    ngrams = NGrams(stream, order)
+    counts = _corpus_counts(ngrams, answers)
     token_counts = counts[ngrams.levels[0]]
     single = (token_counts + 0.5) / token_mass
     automaton = BackoffAutomaton(ngrams, counts, single, smoothing)
     yield {
         "doc_id": block.rows["doc_id"],
         "trained": block.rows["trained"],
-        "n_tokens": np.diff(ngrams.offsets),
-        "n_known": run_sums((token_counts > 0)[ngrams.tokens], ngrams.offsets),
-        "base_score": run_sums(np.log10(single)[ngrams.tokens], ngrams.offsets),
-        "score": run_sums(automaton.traverse(ngrams.tokens), ngrams.offsets),
+        "n_tokens": np.diff(stream.offsets),
+        "n_known": run_sums((token_counts > 0)[stream.tokens], stream.offsets),
+        "base_score": run_sums(np.log10(single)[stream.tokens], stream.offsets),
+        "score": run_sums(automaton.traverse(stream.tokens), stream.offsets),
     }

@@ -28,9 +28,10 @@ from clinilake.llm.arrays import (
     offsets_of,
     parcels,
     ranges,
+    ranks,
     run_sums,
 )
-from clinilake.llm.blocks import BLOCK_BYTES, Block, Census, stage_blocks
+from clinilake.llm.blocks import BLOCK_BYTES, Block, Census, IsDue, stage_blocks
 from clinilake.llm.corpus import broadcast_if_few, lane_of, stage, texts_of
 from clinilake.llm.tasks import Columns, map_cogroups, map_groups
 from clinilake.operators.frames import measure
@@ -99,15 +100,13 @@ def _doc_ids(block: Block) -> np.ndarray:
     return block.rows["doc_id"].drop_null().to_numpy()
 
 
-def _report_windows(window: int, block: Block) -> dict[str, np.ndarray]:
+def _report_windows(window: int, block: Block, is_due: IsDue) -> dict[str, np.ndarray]:
     """The first occurrence in this block of each distinct window."""
     words, ids = block.words, _doc_ids(block)
     doc_ids = np.repeat(ids, words.window_counts(window)[: len(ids)])
     starts = words.window_starts(window)[: len(doc_ids)]
     prints = words.window_hashes(starts, window)
-    distinct, kinds = np.unique(prints, return_inverse=True)
-    everywhere, earliest = np.arange(len(starts)), np.full(len(distinct), len(starts))
-    np.minimum.at(earliest, kinds, everywhere)
+    earliest, kinds = ranks(prints)
     first = earliest[kinds]
 
     # A passage must be whole wherever one of its windows occurs. So one opens at each window where
@@ -117,7 +116,7 @@ def _report_windows(window: int, block: Block) -> dict[str, np.ndarray]:
     flags = np.zeros(len(starts) + 1, np.uint8)
     flags[first[breaks[:-1]]] = flags[first[breaks[1:]] + 1] = _OPENS
     flags[first[doc_ids > doc_ids[first]]] |= _RECURS
-    chosen = np.flatnonzero(first == everywhere)
+    chosen = np.flatnonzero((first == np.arange(len(first))) & is_due(prints))
     return {
         "prints": prints[chosen],
         "doc_ids": doc_ids[chosen],
@@ -134,7 +133,7 @@ def _link_to_first(reports: pa.Table) -> Iterator[Columns]:
     flags, _ = flat_values(reports["flags"], np.uint8)
     blocks = np.repeat(reports["block"].to_numpy(), np.diff(offsets))
 
-    distinct, kinds = np.unique(prints, return_inverse=True)
+    distinct, kinds = ranks(prints)
     smallest = np.full(len(distinct), np.iinfo(np.int64).max)
     np.minimum.at(smallest, kinds, doc_ids)
     is_first = doc_ids == smallest[kinds]
