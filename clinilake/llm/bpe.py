@@ -52,7 +52,8 @@ def encode_documents(
     through, null or repeated. An empty table gives no rows, and other columns are ignored.
     """
     schema = ", ".join(["n_tokens long", *(f"{name} {OUTPUTS[name]}" for name in outputs)])
-    encode = partial(_encode, _share(documents, tokenizer), "decoded" in outputs)
+    # Each task gets its own copy of the memo, which is freed when the task ends.
+    encode = partial(_encode, _share(documents, tokenizer), PieceMemo(), "decoded" in outputs)
     return map_texts(texts_of(documents), encode, schema)
 
 
@@ -88,7 +89,6 @@ class Codec:
             ((left, self._as_letters(right)) for left, right in merges),
         )
         self._packed_ids = [struct.pack("<I", ids[token]) for token in self._encoder.tokens]
-        self._encoded = PieceMemo(self._encode_pieces)
 
         # An Arrow array is an offset table into one buffer of all tokens' bytes. Without a
         # decoder, tokens are written as in the vocabulary with a space between them.
@@ -96,10 +96,11 @@ class Codec:
         spelling = {n: self._spell(token) for token, n in (model["vocab"] | specials).items()}
         self._table = pa.array(map(spelling.get, range(max(spelling) + 1)), pa.large_binary())
 
-    def encode(self, texts: pa.Array) -> pa.Array:
+    def encode(self, texts: pa.Array, memo: PieceMemo | None = None) -> pa.Array:
         """Each text's ids, packed."""
         pieces = self._file.pieces(texts)
-        encoded = pa.array(self._encoded(pieces.entries), pa.large_binary()).take(pieces.codes)
+        distinct = (memo or PieceMemo()).apply(self._encode_pieces, pieces.entries)
+        encoded = pa.array(distinct, pa.large_binary()).take(pieces.codes)
         return _concatenate(encoded, pieces.offsets, b"")
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -173,9 +174,9 @@ def _codec(content: str) -> Codec:
     return Codec(content)
 
 
-def _encode(shared: Broadcast, round_trip: bool, texts: pa.Array) -> Columns:
+def _encode(shared: Broadcast, memo: PieceMemo, round_trip: bool, texts: pa.Array) -> Columns:
     codec = _codec(shared.value)
-    packed = codec.encode(texts)
+    packed = codec.encode(texts, memo)
     ids, offsets = flat_values(packed, np.dtype("<i4"))
     return {
         "n_tokens": np.diff(offsets),

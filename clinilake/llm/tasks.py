@@ -4,7 +4,9 @@ A task function takes Arrow data and yields its output as dictionaries of column
 the declared schema here, and a column that is left out is null.
 """
 
+import ctypes
 import io
+import platform
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -28,6 +30,10 @@ Columns = Mapping[str, object]
 # size is. A longer text is never cut: its slice is as much longer.
 SLICE_BYTES = 2 * 1024 * 1024
 
+# Spark's default batch is copied several times outside the heap, so a session that has not chosen
+# a size is given this one.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * SLICE_BYTES
+
 _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
 
 
@@ -47,10 +53,20 @@ def _ship_library(spark: SparkSession) -> None:
 
 
 def _prepare(rows: DataFrame, schema: str) -> pa.Schema:
-    _ship_library(rows.sparkSession)
+    spark = rows.sparkSession
+    _ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
+def _return_free_memory() -> None:
+    """A worker outlives its tasks, and its allocators would hold on to the peak of each."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     size = len(next(iter(columns.values())))
 
@@ -76,7 +92,9 @@ def map_batches(
     target = _prepare(rows, schema)
 
     def task(batches):
-        return (_as_batch(part, target) for batch in batches for part in function(batch))
+        _return_free_memory()
+        yield from (_as_batch(part, target) for batch in batches for part in function(batch))
+        _return_free_memory()
 
     return rows.mapInArrow(task, schema)
 

@@ -74,11 +74,11 @@ class TokenCounter:
         self.file = TokenizerFile(content)
         self._tokenizer = self.file.load()
         self._margin = _LOOKAHEAD + max(map(len, self.file.special_ids), default=0)
-        self._piece_counts = PieceMemo(self._count_pieces)
+        self._memo = PieceMemo()
 
     def count_unchunked(self, texts: pa.Array) -> np.ndarray:
         pieces = self.file.pieces(texts)
-        counts = np.array(self._piece_counts(pieces.entries), np.int64)
+        counts = np.array(self._memo.apply(self._count_pieces, pieces.entries), np.int64)
         return run_sums(counts[pieces.codes], pieces.offsets)
 
     def count_chunks(self, text: str, size: int, overlap: int) -> Iterator[int]:

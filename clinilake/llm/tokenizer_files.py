@@ -18,7 +18,7 @@ from clinilake.sources.files import Location
 
 MAX_FILE_BYTES = 64 * 1024 * 1024
 
-# A worker remembers the results for this many pieces of up to this length.
+# A memo holds the results for this many pieces of up to this length.
 MEMO_PIECES, MEMO_PIECE_BYTES = 500_000, 48
 
 # Steps that never look across the place before a space that is followed by a visible character.
@@ -110,21 +110,20 @@ class TokenizerFile:
 
 
 class PieceMemo:
-    """Remembers what ``compute`` gave for short pieces.
+    """Remembers what a function gave for short pieces.
 
     When it is full it forgets its newer half, since the common pieces were the first to turn up.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Sequence]):
-        self._compute = compute
+    def __init__(self) -> None:
         self._known: dict[bytes, object] = {}
 
-    def __call__(self, pieces: list[bytes]) -> list:
+    def apply(self, compute: Callable[[list[str]], Sequence], pieces: list[bytes]) -> list:
         if len(self._known) > MEMO_PIECES:
             self._known = dict(islice(self._known.items(), MEMO_PIECES // 2))
         results = list(map(self._known.get, pieces))
         missing = [at for at, result in enumerate(results) if result is None]
-        for at, result in zip(missing, self._compute([pieces[at].decode() for at in missing])):
+        for at, result in zip(missing, compute([pieces[at].decode() for at in missing])):
             results[at] = result
             if len(pieces[at]) <= MEMO_PIECE_BYTES:
                 self._known[pieces[at]] = result
