@@ -16,7 +16,7 @@ from clinilake.llm.exact_dedup import (
 )
 from clinilake.llm.lm_scoring import score_language_model
 from clinilake.llm.near_dedup import near_duplicates
-from clinilake.llm.quality import RuleEnsemble, fit_quality_rules, score_quality
+from clinilake.llm.quality import RuleEnsemble, filter_quality, fit_quality_rules, score_quality
 from clinilake.llm.secret_scan import SecretForest, find_candidates, fit_secret_forest, scan_secrets
 from clinilake.llm.sharding import assign_shards, write_shards
 from clinilake.llm.shingle_sets import Similarity
@@ -33,6 +33,7 @@ __all__ = [
     "decode_documents",
     "encode_documents",
     "exact_duplicates",
+    "filter_quality",
     "find_candidates",
     "find_contamination",
     "fit_quality_rules",

@@ -12,7 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinilake.llm.corpus import broadcast_if_few, identified, stage, texts_of
+from clinilake.llm.corpus import broadcast_if_few, identified, stage, texts_of, whole_text
 from clinilake.llm.text_statistics import STATISTICS, with_statistics
 from clinilake.llm.trees import bounded_sample, double, fit_forest, paths
 from clinilake.operators.frames import measure
@@ -86,3 +86,13 @@ def score_quality(documents: DataFrame, model: RuleEnsemble, threshold: float =
     """
     scored = with_statistics(identified(documents)).withColumn("score", model.score())
     return scored.withColumn("kept", F.col("score") >= threshold)
+
+
+def filter_quality(documents: DataFrame, model: RuleEnsemble, threshold: float = 0.5) -> DataFrame:
+    """The rows that ``score_quality`` keeps, in one scan and without a shuffle.
+
+    Rows come back unchanged: a null text stays null, repeated rows fare alike, and other columns
+    may have any name. An empty table gives no rows.
+    """
+    rows = documents.select(F.struct("*").alias("row"), whole_text())
+    return with_statistics(rows).filter(model.score() >= threshold).select("row.*")

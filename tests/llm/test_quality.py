@@ -7,7 +7,7 @@ from clinilake import llm
 from clinilake.llm import queries
 from clinilake.llm.text_statistics import STATISTICS, with_statistics
 from clinilake.llm.trees import Split, paths
-from tests.llm.support import documents_in, frame
+from tests.llm.support import documents_in, frame, words_of
 from tests.support.comparing import assert_same_rows
 
 
@@ -75,3 +75,21 @@ def test_one_sided_labels_give_their_share_within_the_sample_bound(spark, labels
     marks = spark.createDataFrame(labels, "doc_id long, quality int")
     model = llm.fit_quality_rules(documents, marks, max_examples=2)
     assert_same_rows(llm.score_quality(documents, model).select("score"), [(score,)] * 3)
+
+
+def test_filter_returns_whole_rows_of_any_type_without_a_shuffle(spark, odd_corpus):
+    documents = queries.read_table(spark, odd_corpus).selectExpr(
+        "*",
+        "-1 AS n_words",
+        "timestamp'2024-03-10 03:30:00' AS `seen at`",
+        "timestamp_ntz'2024-03-10 02:30:00' AS written",
+        "map('a', array(1.50, null)) AS prices",
+        "named_struct('day', date'2024-02-29', 'mark', x'00ff') AS `page.info`",
+    )
+    model = llm.RuleEnsemble(1.0, {"n_words > 60D": -2.0})
+    kept = llm.filter_quality(documents, model)
+    assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert kept.dtypes == documents.dtypes
+    expected = [row for row in documents.collect() if len(words_of(row.text)) <= 60]
+    assert sorted(kept.collect(), key=repr) == sorted(expected, key=repr)
+    assert llm.score_quality(documents, model).filter("kept").count() == len(expected) == 16
