@@ -25,7 +25,7 @@ from clinilake.sources.scratch import free_stages
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what the quality rules accept. Equal texts fare alike, and without labels all stay."""
     model = llm.fit_quality_rules(docs, training_labels(spark, sf_dir))
-    return llm.keep_rows(docs, llm.score_quality(docs, model))
+    return llm.filter_quality(docs, model)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
