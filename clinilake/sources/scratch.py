@@ -1,37 +1,82 @@
 """Intermediate results, kept in shared storage so that they outlive any executor."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
+from urllib.parse import urlsplit
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from clinilake.sources.files import Location
 
+# The masters whose executors all run on the machine of Spark's driver.
+_ONE_MACHINE = ("local", "local-cluster")
+
 _staged: list[Location] = []
+_temporary: ContextVar[list[Location]] = ContextVar("temporary_stages")
+_shared_mounts: set[str] = set()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named in ``spark.checkpoint.dir``; without one, a folder in the SQL warehouse."""
+    """The folder named in ``spark.checkpoint.dir``; without one, a folder in the SQL warehouse.
+
+    On a cluster, a path of the local file system is refused, unless the setting names it and a
+    trial write shows that it is a mount which the executors share.
+    """
     context = spark.sparkContext
-    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
-        return folder
-    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    if warehouse.startswith("file:") and context.master.partition("[")[0] != "local":
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-    return f"{warehouse}/_scratch"
+    named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = named or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_scratch"
+    if _is_local_on_cluster(spark, folder) and folder not in _shared_mounts:
+        if not (named and _executors_share(spark, folder)):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
+        _shared_mounts.add(folder)
+    return folder
+
+
+def _is_local_on_cluster(spark: SparkSession, folder: str) -> bool:
+    scheme = urlsplit(folder).scheme
+    scheme = scheme or urlsplit(spark._jsc.hadoopConfiguration().get("fs.defaultFS")).scheme
+    return scheme == "file" and spark.sparkContext.master.partition("[")[0] not in _ONE_MACHINE
 
 
-def _new_folder(spark: SparkSession, purpose: str) -> str:
-    return f"{shared_folder(spark).rstrip('/')}/clinilake/{purpose}-{uuid.uuid4().hex}"
+def _executors_share(spark: SparkSession, folder: str) -> bool:
+    """Whether the rows that all task slots write to ``folder`` can be read back together."""
+    trial, slots = _new_folder(folder, "trial"), spark.sparkContext.defaultParallelism
+    try:
+        return write_and_read(spark.range(slots, numPartitions=slots), trial).count() == slots
+    except (Py4JJavaError, PySparkException):
+        return False
+    finally:
+        Location(spark, trial).remove()
+
+
+def _new_folder(parent: str, purpose: str) -> str:
+    return f"{parent.rstrip('/')}/clinilake/{purpose}-{uuid.uuid4().hex}"
 
 
 def stage_folder(spark: SparkSession) -> str:
     """A new path in the shared folder for an intermediate result."""
-    folder = _new_folder(spark, "stage")
-    _staged.append(Location(spark, folder))
+    folder = _new_folder(shared_folder(spark), "stage")
+    _temporary.get(_staged).append(Location(spark, folder))
     return folder
 
 
+@contextmanager
+def temporary_stages() -> Iterator[None]:
+    """Remove, on leaving the block, the intermediate results that this thread wrote inside it."""
+    written: list[Location] = []
+    outer = _temporary.set(written)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for location in written:
+            location.remove()
+
+
 def free_stages() -> None:
     """Remove the intermediate results that this process wrote, and nothing else.
 
@@ -47,7 +92,7 @@ def output_folder(spark: SparkSession, output: str | None, apart_from: object =
     A job that would apply its input twice if it read its own output names it in ``apart_from``.
     """
     if not output:
-        return _new_folder(spark, "output")
+        return _new_folder(shared_folder(spark), "output")
     folder = str(output).rstrip("/")
     if folder == str(apart_from).rstrip("/"):
         raise ValueError(f"the output folder must differ from the input folder {folder}")
@@ -72,15 +117,21 @@ def materialize(rows: DataFrame, options: Mapping[str, object] | None = None) ->
 
 
 class IterationStore:
-    """Holds the state of an iterative job, one step at a time."""
+    """Holds the state of an iterative job, one step at a time. ``options`` go to the writer."""
 
-    def __init__(self) -> None:
+    def __init__(self, options: Mapping[str, object] | None = None) -> None:
+        self._options = options
         self._last_written: Location | None = None
 
     def save(self, state: DataFrame) -> DataFrame:
         """Materialize the next state, then free the one that this store wrote before."""
+        return self.advance(state, lambda unchanged: unchanged)
+
+    def advance(self, state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Save what ``step`` makes of ``state``, and also free all that it staged on the way."""
         folder = stage_folder(state.sparkSession)
-        saved = write_and_read(state, folder)
+        with temporary_stages():
+            saved = write_and_read(step(state), folder, self._options)
         if self._last_written:
             self._last_written.remove()
         self._last_written = Location(state.sparkSession, folder)

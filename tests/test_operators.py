@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from clinilake.operators import similarity
+from clinilake.operators import bloom, similarity
 from clinilake.operators.effects import two_way_effects
 from clinilake.operators.graphs import connected_components, page_rank
 from clinilake.operators.hot_keys import is_hot_key
@@ -190,3 +190,22 @@ def test_repeated_join_shuffles_only_the_changing_side(spark):
             assert_same_rows(join(details), edges.join(details, "key"))
         plan = join(details)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ENSURE_REQUIREMENTS") == 1
+
+
+@pytest.mark.parametrize(("limit_bytes", "most_strangers"), [(1 << 20, 0.02), (2048, 0.5)])
+def test_bloom_filter_passes_every_member_however_small_its_limit(
+    spark, limit_bytes, most_strangers
+):
+    rows = spark.range(100_000).select(F.nullif("id", F.lit(0)).alias("a"), F.col("id").alias("b"))
+    is_member = F.col("b") % 10 == 0
+    with settings(spark, {bloom.LIMIT_SETTING: str(limit_bytes)}):
+        screen = bloom.BloomFilter(rows.filter(is_member), expected=10_000)
+    passing, failing = screen.passing(rows, "a", "b"), screen.failing(rows, "a", "b")
+    passed = dict(rows_of(passing.groupBy(is_member).count()))
+    assert passed[True] == 10_000 and 0 < passed[False] < most_strangers * 90_000
+    assert failing.count() == 90_000 - passed[False]
+
+
+def test_bloom_filter_without_keys_passes_nothing(spark):
+    screen, rows = bloom.BloomFilter(spark.range(0), expected=0), spark.range(5)
+    assert screen.passing(rows, "id").isEmpty() and screen.failing(rows, "id").count() == 5

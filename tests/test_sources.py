@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clinilake import Table, Warehouse, quality
-from clinilake.sources import tables
+from clinilake.sources import scratch, tables
 from clinilake.sources.formats import FORMATS
 from clinilake.sources.scratch import IterationStore, materialize, shared_folder
 from clinilake.sources.warehouse import SchemaMismatch
@@ -142,10 +142,47 @@ def test_cluster_without_a_shared_folder_is_refused():
         shared_folder(cluster)
 
 
+@pytest.fixture
+def cluster(spark, monkeypatch):
+    """The session as if its executors ran on other machines."""
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    monkeypatch.setattr(scratch, "_shared_mounts", set())
+    return spark
+
+
+def test_local_checkpoint_folder_is_refused_if_executors_write_elsewhere(cluster, monkeypatch):
+    monkeypatch.setattr(scratch, "write_and_read", lambda rows, folder: rows.filter("id > 0"))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        materialize(cluster.range(1))
+
+
+def test_mount_that_all_executors_share_is_accepted_after_one_trial(cluster):
+    with mock.patch.object(scratch, "_executors_share", wraps=scratch._executors_share) as trial:
+        folders = {shared_folder(cluster), shared_folder(cluster)}
+    assert folders == {cluster.conf.get("spark.checkpoint.dir")} and trial.call_count == 1
+    assert not list(Path(*folders).glob("clinilake/trial-*"))
+
+
+def file_of(staged) -> Path:
+    return Path(staged.inputFiles()[0].removeprefix("file://"))
+
+
+def test_step_frees_what_it_staged_and_nothing_older(spark):
+    older, inner = materialize(spark.range(3)), []
+
+    def step(rows):
+        doubled = materialize(rows.select((2 * F.col("id")).alias("id")))
+        inner.append(file_of(doubled))
+        return doubled
+
+    assert_same_rows(IterationStore().advance(older, step), [(0,), (2,), (4,)])
+    assert file_of(older).exists() and not inner[0].exists()
+
+
 def test_iteration_store_frees_only_its_own_earlier_state(spark):
     store = IterationStore()
     first = store.save(spark.range(1))
-    first_file = Path(first.inputFiles()[0].removeprefix("file://"))
+    first_file = file_of(first)
     assert first_file.exists()
     second = store.save(first.select((F.col("id") + 1).alias("id")))
     assert rows_of(second) == [(1,)] and not first_file.exists()
