@@ -48,6 +48,15 @@ def run_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return sums
 
 
+def run_frequencies(values: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each run of 32-bit values, how many differ and how often the commonest occurs."""
+    keys = np.sort(owners(lengths) << 32 | values.astype(np.int64))
+    runs = run_offsets(keys)
+    texts, most = keys[runs[:-1]] >> 32, np.zeros(len(lengths), np.int64)
+    np.maximum.at(most, texts, np.diff(runs))
+    return np.bincount(texts, minlength=len(lengths)), most
+
+
 def ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each distinct key first occurs, in rising order, and every key's place in that list.
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinilake.llm.arrays import list_array, parcels
-from clinilake.llm.corpus import numbered, stage
+from clinilake.llm.corpus import lanes_for, numbered, stage
 from clinilake.llm.tasks import Columns, map_batches, map_groups, text_slices
 from clinilake.llm.words import Words
 from clinilake.operators.frames import measure, union_all
@@ -22,6 +22,9 @@ from clinilake.operators.frames import measure, union_all
 BLOCK_BYTES = 4 * 1024 * 1024
 ENTRIES_PER_BUCKET = 250_000
 
+# Blocks and buckets have a fixed size, so these bound what a task reads however large the corpus.
+BLOCKS_PER_TASK, BUCKETS_PER_TASK = 2, 4
+
 # Says of each fingerprint whether it belongs to the current wave.
 IsDue = Callable[[np.ndarray], np.ndarray]
 
@@ -65,6 +68,11 @@ def stage_blocks(rows: DataFrame, fold_case: bool, block_bytes: int = BLOCK_BYTE
     return blocks.withColumnRenamed("row_no", "block")
 
 
+def tasks_for(blocks: DataFrame) -> int:
+    """Over how many tasks to spread a step that works block by block."""
+    return lanes_for(blocks.sparkSession, blocks.count(), BLOCKS_PER_TASK)
+
+
 @dataclass(frozen=True)
 class Census:
     """Brings together what all blocks know about the same 64-bit fingerprints.
@@ -97,10 +105,11 @@ class Census:
         """
         packed = ", ".join(f"{name} binary" for name in ("prints", *fields))
         answers = []
+        tasks = lanes_for(blocks.sparkSession, self.buckets, self.waves * BUCKETS_PER_TASK)
         for wave in range(self.waves):
             send = partial(self._send, report, wave)
             sent = map_batches(blocks, send, f"bucket long, block long, {packed}")
-            answers.append(stage(map_groups(sent, "bucket", answer, schema)))
+            answers.append(stage(map_groups(sent, "bucket", answer, schema, tasks)))
         return union_all(answers)
 
     def _bucket_of(self, prints: np.ndarray) -> np.ndarray:

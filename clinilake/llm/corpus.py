@@ -11,9 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinilake.operators.bloom import BloomFilter
 from clinilake.sources.scratch import materialize
 
 IDENTITY = ("doc_id", "text_hash")
+_FOUND = ("found_id", "found_hash")
 
 # A table of a few numbers per row is broadcast up to this many rows, and shuffled beyond.
 BROADCAST_ROWS = 500_000
@@ -22,10 +24,12 @@ BROADCAST_ROWS = 500_000
 HOT_GROUP_ROWS = 200
 MAX_HOT_GROUPS = 100_000
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A key whose rows would keep one task busy beyond this many is dealt over several.
+ROWS_PER_SALT = 50_000
+MAX_SALTS = 4096
 
 # Small row groups without dictionaries keep readers and writers of long binary values lean.
-_WRITER_OPTIONS = {
+WRITER_OPTIONS = {
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": 1,
     "parquet.block.size": 8 * 1024 * 1024,
@@ -54,14 +58,8 @@ def in_fold(folds: int, fold: int = 1) -> Column:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder, and let Spark free the shuffles that led to them."""
-    conf = rows.sparkSession.conf
-    before = conf.get(_FREE_SHUFFLES)
-    conf.set(_FREE_SHUFFLES, True)
-    try:
-        return materialize(rows, _WRITER_OPTIONS)
-    finally:
-        conf.set(_FREE_SHUFFLES, before)
+    """Write ``rows`` to the shared folder, and read them from there."""
+    return materialize(rows, WRITER_OPTIONS)
 
 
 def numbered(rows: DataFrame) -> DataFrame:
@@ -99,17 +97,50 @@ def join_groups(
     return others.unionByName(rows.join(F.broadcast(hot), keys))
 
 
-def _is_found() -> Column:
-    return F.expr("doc_id <=> found_id AND text_hash = found_hash")
+def join_salted(
+    rows: DataFrame, details: DataFrame, key: str, loads: DataFrame, spread: Sequence[str]
+) -> DataFrame:
+    """An inner join by shuffle, in which a key is dealt over as many tasks as its ``load`` needs.
 
+    ``loads`` has one row per key. ``spread`` names the columns that tell a key's rows apart. A key
+    that is not split bears at most ``ROWS_PER_SALT``, or one part in ``MAX_HOT_GROUPS`` of all.
+    """
+    needed = F.least(F.ceil(F.col("load") / ROWS_PER_SALT), F.lit(MAX_SALTS))
+    heavy = loads.select(key, needed.alias("salts")).filter(F.col("salts") > 1)
+    hot = F.broadcast(stage(heavy.orderBy(F.desc("salts"), key).limit(MAX_HOT_GROUPS)))
+    salts = F.coalesce("salts", F.lit(1))
+    dealt = rows.join(hot, key, "left").withColumn("salt", lane_of(salts, *spread))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    copies = details.join(hot, key, "left").withColumn("salt", every_salt)
+    return dealt.drop("salts").join(copies.drop("salts"), [key, "salt"]).drop("salt")
 
-def fetch_texts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Add ``text`` to a staged table with one row per identity.
 
-    Unless the wanted rows are very many, no other text leaves the task that read it.
+class _Wanted:
+    """Picks out the rows, by ``found_id`` and ``found_hash``, whose identity a staged table has.
+
+    A few identities are broadcast. Of many, only a Bloom filter is, and just the rows that pass it
+    are shuffled to meet them. Either way, hardly any other text leaves the task that read it.
     """
-    texts = identified(documents).toDF("found_id", "found_hash", "text")
-    found = texts.join(broadcast_if_few(wanted), _is_found())
+
+    def __init__(self, identities: DataFrame):
+        count = identities.count()
+        is_few = count <= BROADCAST_ROWS
+        self._identities = F.broadcast(identities) if is_few else identities
+        self._screen = None if is_few else BloomFilter(identities.select(*IDENTITY), count)
+        self._is_found = F.expr("doc_id <=> found_id AND text_hash = found_hash")
+
+    def join(self, rows: DataFrame, how: str) -> DataFrame:
+        screened = self._screen.passing(rows, *_FOUND) if self._screen else rows
+        return screened.join(self._identities, self._is_found, how)
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        unmatched = self.join(rows, "left_anti")
+        return unmatched.union(self._screen.failing(rows, *_FOUND)) if self._screen else unmatched
+
+
+def fetch_texts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Add ``text`` to a staged table with one row per identity."""
+    found = _Wanted(wanted).join(identified(documents).toDF(*_FOUND, "text"), "inner")
     return found.select(*wanted.columns, "text").dropDuplicates(list(IDENTITY))
 
 
@@ -120,7 +151,7 @@ def keep_rows(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     and text, an operator keeps all, none or one; in the last case any one of them is returned.
     """
     exceptions = stage(
-        verdicts.groupBy(*IDENTITY)
+        verdicts.groupBy(F.col("doc_id").cast("long"), "text_hash")
         .agg(F.bool_and("kept").alias("all_stay"), F.bool_or("kept").alias("one_stays"))
         .filter(~F.col("all_stay"))
         .drop("all_stay")
@@ -130,9 +161,8 @@ def keep_rows(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
         F.col("doc_id").cast("long").alias("found_id"),
         F.xxhash64(whole_text()).alias("found_hash"),
     )
-    kept = rows.join(broadcast_if_few(exceptions), _is_found(), "left_anti")
+    kept = _Wanted(exceptions).others(rows)
     repeated = exceptions.filter("one_stays")
     if not repeated.isEmpty():
-        copies = rows.join(broadcast_if_few(repeated), _is_found(), "left_semi")
-        kept = kept.unionByName(copies.dropDuplicates(["found_id", "found_hash"]))
+        kept = kept.union(_Wanted(repeated).join(rows, "left_semi").dropDuplicates(list(_FOUND)))
     return kept.select("row.*")

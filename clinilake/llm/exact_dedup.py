@@ -55,7 +55,12 @@ class Snapshot(Digests):
 
 
 def index_snapshot(documents: DataFrame, folder: str | None = None) -> Snapshot:
-    """Index documents into a new ``folder``, or only for this session if none is given."""
+    """Index documents into a new ``folder``, or only for this session if none is given.
+
+    A null text is indexed as the empty one, and a text of any length by its whole content. Rows
+    with null or repeated ids are all indexed. An empty table gives an index that holds no text,
+    and other columns are ignored.
+    """
     spark = documents.sparkSession
     folder = folder or stage_folder(spark)
     with_numbers = _digest_rows(documents).withColumn("row_no", F.monotonically_increasing_id())
@@ -77,7 +82,12 @@ def open_snapshot(documents: DataFrame, folder: str) -> Snapshot:
 
 
 def unseen_documents(batch: DataFrame, snapshots: Iterable[Snapshot]) -> DataFrame:
-    """The rows of ``batch`` whose text no snapshot holds; of equal ones, the largest id."""
+    """The rows of ``batch`` whose text no snapshot holds; of equal ones, the largest id.
+
+    Rows come back unchanged, with all their columns. A null text equals the empty one, a null id
+    ranks below every other, and of repeated rows one is returned. An empty batch gives no rows,
+    and without snapshots, or with empty ones, the batch only loses its own duplicates.
+    """
     incoming = _digest_batch(batch)
     fresh = incoming.groups
     for snapshot in snapshots:

@@ -21,7 +21,7 @@ from clinilake.llm.backoff_automaton import (
     Smoothing,
     TokenStream,
 )
-from clinilake.llm.blocks import BLOCK_BYTES, Block, Census, IsDue, stage_blocks
+from clinilake.llm.blocks import BLOCK_BYTES, Block, Census, IsDue, stage_blocks, tasks_for
 from clinilake.llm.corpus import whole_text
 from clinilake.llm.tasks import Columns, map_cogroups
 from clinilake.operators.frames import measure
@@ -67,7 +67,7 @@ def score_language_model(
 
     score = partial(_score_block, order, smoothing, tokens + 0.5 * (vocabulary + 1))
     answers = totals.dropna(subset="block").drop("tokens", "vocabulary")
-    return map_cogroups(blocks, answers, ["block"], score, _RESULT).withColumns(
+    return map_cogroups(blocks, answers, ["block"], score, _RESULT, tasks_for(blocks)).withColumns(
         {
             "perplexity": F.pow(10, -F.col("score") / F.col("n_tokens")),
             "train_tokens": F.lit(tokens).cast("long"),

@@ -31,7 +31,7 @@ from clinilake.llm.arrays import (
     ranks,
     run_sums,
 )
-from clinilake.llm.blocks import BLOCK_BYTES, Block, Census, IsDue, stage_blocks
+from clinilake.llm.blocks import BLOCK_BYTES, Block, Census, IsDue, stage_blocks, tasks_for
 from clinilake.llm.corpus import broadcast_if_few, lane_of, stage, texts_of
 from clinilake.llm.tasks import Columns, map_cogroups, map_groups
 from clinilake.operators.frames import measure
@@ -71,10 +71,10 @@ def remove_repeated_passages(
         _link_to_first,
         "target long, positions binary, flags binary, sources binary, origins binary",
     )
-    spans = "target long, block long, start long, length long"
-    passages = stage(map_groups(links, "target", partial(_join_windows, window), spans))
+    spans, tasks = "target long, block long, start long, length long", tasks_for(blocks)
+    passages = stage(map_groups(links, "target", partial(_join_windows, window), spans, tasks))
     patterns = stage(_with_words(passages, blocks)).withColumnRenamed("target", "block")
-    return map_cogroups(blocks, patterns, ["block"], _remove_passages, _RESULT)
+    return map_cogroups(blocks, patterns, ["block"], _remove_passages, _RESULT, tasks)
 
 
 def _with_words(passages: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -91,8 +91,8 @@ def _with_words(passages: DataFrame, blocks: DataFrame) -> DataFrame:
     wanted = passages.join(crowded, "block", "left").withColumn("lane", lane_of(lanes, "target"))
     every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
     sources = blocks.join(crowded, "block", "left").withColumn("lane", every_lane)
-    schema = "target long, first_id long, passage binary"
-    return map_cogroups(wanted, sources, ["block", "lane"], _cut_passages, schema)
+    schema, tasks = "target long, first_id long, passage binary", tasks_for(blocks)
+    return map_cogroups(wanted, sources, ["block", "lane"], _cut_passages, schema, tasks)
 
 
 def _doc_ids(block: Block) -> np.ndarray:

@@ -16,7 +16,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -30,10 +30,6 @@ Columns = Mapping[str, object]
 # size is. A longer text is never cut: its slice is as much longer.
 SLICE_BYTES = 2 * 1024 * 1024
 
-# Spark's default batch is copied several times outside the heap, so a session that has not chosen
-# a size is given this one.
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * SLICE_BYTES
-
 _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
 
 
@@ -53,10 +49,7 @@ def _ship_library(spark: SparkSession) -> None:
 
 
 def _prepare(rows: DataFrame, schema: str) -> pa.Schema:
-    spark = rows.sparkSession
-    _ship_library(spark)
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    _ship_library(rows.sparkSession)
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
@@ -116,12 +109,24 @@ def map_texts(rows: DataFrame, function: Callable[[pa.Array], Columns], schema:
     return map_batches(rows, derive, f"{carried.toNullable().toDDL()}, {schema}")
 
 
+def _grouped(rows: DataFrame, keys: Sequence[str], tasks: int | None) -> GroupedData:
+    return (rows.repartition(tasks, *keys) if tasks else rows).groupBy(*keys)
+
+
 def map_groups(
-    rows: DataFrame, key: str, function: Callable[[pa.Table], Iterable[Columns]], schema: str
+    rows: DataFrame,
+    key: str,
+    function: Callable[[pa.Table], Iterable[Columns]],
+    schema: str,
+    tasks: int | None = None,
 ) -> DataFrame:
-    """Apply ``function`` to the rows of each key. The caller keeps the groups bounded."""
+    """Apply ``function`` to the rows of each key. The caller keeps the groups bounded.
+
+    A caller that knows how much work there is says over how many ``tasks`` to spread it.
+    """
     target = _prepare(rows, schema)
-    return rows.groupBy(key).applyInArrow(lambda group: _as_table(function(group), target), schema)
+    groups = _grouped(rows, [key], tasks)
+    return groups.applyInArrow(lambda group: _as_table(function(group), target), schema)
 
 
 def map_cogroups(
@@ -130,6 +135,7 @@ def map_cogroups(
     keys: Sequence[str],
     function: Callable[[pa.Table, pa.Table], Iterable[Columns]],
     schema: str,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Apply ``function`` to both sides' rows of each key that occurs on the left."""
     target = _prepare(left, schema)
@@ -138,5 +144,5 @@ def map_cogroups(
         return _as_table(function(first, second) if first.num_rows else (), target)
 
     # Fresh column identities, since both sides may stem from one table.
-    other = right.toDF(*right.columns)
-    return left.groupBy(*keys).cogroup(other.groupBy(*keys)).applyInArrow(task, schema)
+    other = _grouped(right.toDF(*right.columns), keys, tasks)
+    return _grouped(left, keys, tasks).cogroup(other).applyInArrow(task, schema)

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from clinilake.llm.arrays import flat_values, owners, run_offsets, run_sums
+from clinilake.llm.arrays import flat_values, run_frequencies, run_sums
 from clinilake.llm.tasks import Columns, map_texts
 from clinilake.llm.words import Words
 
@@ -39,15 +39,6 @@ def with_statistics(rows: DataFrame) -> DataFrame:
     return map_texts(rows, _measure, ", ".join(f"{name} double" for name in STATISTICS))
 
 
-def _frequencies(values: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each run of 32-bit values, how many differ and how often the commonest occurs."""
-    keys = np.sort(owners(lengths) << 32 | values.astype(np.int64))
-    runs = run_offsets(keys)
-    texts, most = keys[runs[:-1]] >> 32, np.zeros(len(lengths), np.int64)
-    np.maximum.at(most, texts, np.diff(runs))
-    return np.bincount(texts, minlength=len(lengths)), most
-
-
 def _byte_shares(texts: pa.Array) -> Columns:
     data, bounds = flat_values(texts)
     content, shares = data.tobytes(), {}
@@ -62,12 +53,12 @@ def _measure(texts: pa.Array) -> Columns:
     words = Words.split(texts)
     n_words = np.maximum(words.lengths, 1)
     sizes = pc.binary_length(words.vocabulary).to_numpy()[words.codes]
-    distinct, most = _frequencies(words.codes, words.lengths)
+    distinct, most = run_frequencies(words.codes, words.lengths)
     stutters = np.diff(words.codes, prepend=-1, append=-1) == 0
     stutters[words.offsets] = False
     n_phrases = words.window_counts(_PHRASE_WORDS)
     phrases = words.window_hashes(words.window_starts(_PHRASE_WORDS), _PHRASE_WORDS) >> 32
-    repeated = n_phrases - _frequencies(phrases, n_phrases)[0]
+    repeated = n_phrases - run_frequencies(phrases, n_phrases)[0]
     return {
         "n_words": words.lengths.astype(float),
         "mean_word_bytes": run_sums(sizes, words.offsets) / n_words,
