@@ -12,20 +12,23 @@ from clinilake.llm.bpe import encode_documents
 from clinilake.llm.corpus import in_fold
 from clinilake.llm.decontamination import find_contamination
 from clinilake.llm.exact_dedup import exact_duplicates
+from clinilake.llm.filter_audit import audit_filters, filter_evidence
 from clinilake.llm.lm_scoring import score_language_model
 from clinilake.llm.near_dedup import near_duplicates
 from clinilake.llm.quality import fit_quality_rules, score_quality
+from clinilake.llm.session import corpus_job
 from clinilake.llm.sharding import assign_shards
 from clinilake.llm.shingle_sets import Similarity
 from clinilake.llm.substring_dedup import remove_repeated_passages
 from clinilake.llm.token_counts import count_tokens
 from clinilake.llm.tokenizer_files import tokenizer_path
+from clinilake.llm.toxicity import fit_toxicity, score_toxicity, toxic_share
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 ENCODING_TOKENIZER = "word_bpe_49k.json"
 
 # One document in so many is held out of training.
-QUALITY_FOLDS, LANGUAGE_MODEL_FOLDS = 3, 5
+QUALITY_FOLDS, LANGUAGE_MODEL_FOLDS, TOXICITY_FOLDS = 3, 5, 5
 
 
 def read_table(spark: SparkSession, source: str, name: str = "documents") -> DataFrame:
@@ -37,11 +40,13 @@ def training_labels(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "labels").filter(~in_fold(QUALITY_FOLDS))
 
 
+@corpus_job
 def exact_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
     """Each document's group of equal texts, of which the largest id stays."""
     return exact_duplicates(read_table(spark, source)).drop("text_hash")
 
 
+@corpus_job
 def repeated_passage_removals(spark: SparkSession, source: str, *, window: int = 13) -> DataFrame:
     """How many words each document loses to earlier documents, and a digest of the rest."""
     cleaned = remove_repeated_passages(read_table(spark, source), window)
@@ -49,6 +54,7 @@ def repeated_passage_removals(spark: SparkSession, source: str, *, window: int =
     return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
+@corpus_job
 def benchmark_overlaps(spark: SparkSession, source: str, *, window: int = 13) -> DataFrame:
     """How much of each document is benchmark text, and from how many items."""
     benchmark = read_table(spark, source, "benchmark")
@@ -63,6 +69,7 @@ def benchmark_overlaps(spark: SparkSession, source: str, *, window: int = 13) ->
     )
 
 
+@corpus_job
 def shard_placement(spark: SparkSession, source: str, *, shards: int = 24) -> DataFrame:
     """Each document's place in shards of near equal bytes, with equal texts in the same shard."""
     return assign_shards(read_table(spark, source), shards=shards).select(
@@ -76,6 +83,7 @@ def shard_placement(spark: SparkSession, source: str, *, shards: int = 24) -> Da
     )
 
 
+@corpus_job
 def language_model_scores(spark: SparkSession, source: str, *, order: int = 3) -> DataFrame:
     """Each document's log10 probability under a model of four fifths of the corpus."""
     train_on = ~in_fold(LANGUAGE_MODEL_FOLDS)
@@ -90,6 +98,7 @@ def language_model_scores(spark: SparkSession, source: str, *, order: int = 3) -
     )
 
 
+@corpus_job
 def document_token_counts(
     spark: SparkSession, source: str, *, limit: int = 512, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -99,6 +108,7 @@ def document_token_counts(
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
+@corpus_job
 def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     """Each document's quality, by rules learnt from the labels that are not held out."""
     documents = read_table(spark, source)
@@ -111,6 +121,7 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+@corpus_job
 def encoding_digests(
     spark: SparkSession, source: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -124,8 +135,31 @@ def encoding_digests(
     )
 
 
+@corpus_job
 def near_duplicate_components(spark: SparkSession, source: str, *, percent: int = 85) -> DataFrame:
     """Each document's group of near copies, of which the smallest id stays."""
     groups = near_duplicates(read_table(spark, source), Similarity(percent))
     is_first = F.col("doc_id").eqNullSafe(F.col("component_id"))
     return groups.select("doc_id", "n_shingles", "component_id", is_first.alias("kept"))
+
+
+@corpus_job
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's toxicity, learnt from the confirmed cases that are not held out.
+
+    The labels that say a text is harmless only serve to estimate the class prior.
+    """
+    documents, held_out = read_table(spark, source), in_fold(TOXICITY_FOLDS, 0)
+    labels = read_table(spark, source, "labels").filter(~held_out)
+    model = fit_toxicity(documents, labels.filter(F.col("toxic") == 1), toxic_share(labels))
+    return score_toxicity(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", F.col("toxic").cast("int").alias("predicted")
+    )
+
+
+@corpus_job
+def filter_interactions(spark: SparkSession, source: str) -> DataFrame:
+    """What five common filters remove from each language, at each step of all 120 orders."""
+    labels = read_table(spark, source, "labels")
+    evidence = filter_evidence(read_table(spark, source), F.col("lang"), labels)
+    return audit_filters(evidence, watched=["good", "toxic"])

@@ -5,8 +5,8 @@ from tests.llm.support import ODD_ITEMS, odd_documents, write_corpus
 
 @pytest.fixture(scope="session")
 def odd_corpus(tmp_path_factory) -> str:
-    labels = [(1, 0), (4, 1), (4, 1), (5, 1), (5, 0), (6, 1), (12, 0)]
-    labels += [(7, None), (None, 1), (99, 7)]
+    labels = [(1, 0, 1), (4, 1, 0), (4, 1, 0), (5, 1, 0), (5, 0, 1), (6, 1, None), (12, 0, 1)]
+    labels += [(7, None, 0), (13, None, 1), (None, 1, 1), (99, 7, 7)]
     return write_corpus(tmp_path_factory.mktemp("odd"), odd_documents(), ODD_ITEMS, labels)
 
 

@@ -13,7 +13,8 @@ from clinilake.sql import sql_for
 
 # Names that the operators use for columns of their own.
 CLASHING_COLUMNS = (
-    "row row_no text_hash found_id digest kept score label node size shard words value count lane"
+    "row row_no text_hash found_id digest kept score label node size shard words value count lane "
+    "part cell good toxic n_words runs stem salt kind start"
 ).split()
 
 
@@ -85,7 +86,7 @@ def write_corpus(folder: Path, documents=(), items=(), labels=()) -> str:
     texts = table(documents)
     for name in ("lang", "source", *CLASHING_COLUMNS):
         texts = texts.append_column(name, pa.nulls(len(texts), pa.string()))
-    marks = pa.schema({"doc_id": pa.int64(), "quality": pa.int32()})
+    marks = pa.schema({"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()})
     pq.write_table(texts, folder / "documents.parquet")
     pq.write_table(table(items, "item_id"), folder / "benchmark.parquet")
     pq.write_table(
@@ -103,6 +104,6 @@ def documents_in(folder: str) -> list[tuple]:
 def defined_result(query, folder: str) -> pa.Table:
     """What the query's SQL definition gives."""
     with duckdb.connect(config={"threads": 2}) as connection:
-        for name in ("documents", "benchmark"):
+        for name in ("documents", "benchmark", "labels"):
             connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         return connection.sql(sql_for(query)).to_arrow_table()

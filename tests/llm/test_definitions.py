@@ -11,6 +11,7 @@ DEFINED = [
     queries.repeated_passage_removals,
     queries.benchmark_overlaps,
     queries.near_duplicate_components,
+    queries.filter_interactions,
 ]
 
 
