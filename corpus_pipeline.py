@@ -11,28 +11,33 @@ repeated, and an empty table gives an empty table.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinilake import build_session, llm
-from clinilake.llm.corpus import stage
+from clinilake import llm
+from clinilake.llm.corpus import WRITER_OPTIONS
 from clinilake.llm.queries import ENCODING_TOKENIZER, read_table, training_labels
+from clinilake.llm.session import corpus_job
 from clinilake.llm.tokenizer_files import tokenizer_path
-from clinilake.sources.scratch import free_stages
+from clinilake.sources.scratch import IterationStore, free_stages
 
 
+@corpus_job
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what the quality rules accept. Equal texts fare alike, and without labels all stay."""
     model = llm.fit_quality_rules(docs, training_labels(spark, sf_dir))
     return llm.filter_quality(docs, model)
 
 
+@corpus_job
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each text, ignoring the case of A-Z: one with the largest id."""
     return llm.keep_rows(docs, llm.exact_duplicates(docs))
 
 
+@corpus_job
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the smallest id, of each group linked by 80% of their 5-word shingles.
 
@@ -41,12 +46,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return llm.keep_rows(docs, llm.near_duplicates(docs))
 
 
+@corpus_job
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop each row with a twentieth or more of its words in benchmark passages."""
     overlaps = llm.find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
     return llm.keep_rows(docs, overlaps.withColumn("kept", ~F.col("contaminated")))
 
 
+@corpus_job
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, with digests of them and of the text that they decode to."""
     outputs = ["token_ids", "packed_ids", "decoded"]
@@ -68,12 +75,17 @@ STAGES = [
 ]
 
 
+@corpus_job
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each reads its predecessor's result from Parquet."""
-    docs = read_table(spark, sf_dir)
+    """Apply the stages to ``documents``. Each reads its predecessor's result from Parquet.
+
+    Once a stage's result is written, its input and its own intermediate tables are freed, so the
+    shared folder never holds more than two copies of the corpus.
+    """
+    docs, store = read_table(spark, sf_dir), IterationStore(WRITER_OPTIONS)
     *filters, (_, last) = STAGES
     for _, step in filters:
-        docs = stage(step(spark, docs, sf_dir))
+        docs = store.advance(docs, partial(step, spark, sf_dir=sf_dir))
     return last(spark, docs, sf_dir)
 
 
@@ -83,7 +95,7 @@ def main() -> None:
     parser.add_argument("output", help="a new folder for the token ids")
     args = parser.parse_args()
     try:
-        run(build_session(), args.source).write.parquet(args.output)
+        run(llm.build_session(), args.source).write.parquet(args.output)
     finally:
         free_stages()
 
