@@ -1,10 +1,22 @@
-"""Best-fit-decreasing bin packing, with the open bins in a balanced search tree."""
+"""Best-fit-decreasing bin packing, with the open bins in a balanced search tree.
+
+The packing depends on sizes alone, so it works on a histogram. A bin that has just taken an item is
+still the tightest for the next one of that size, and so takes at once as many as it has room for.
+The result is that of placing the items one by one, at a cost that follows the distinct sizes.
+"""
 
 import random
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right, insort
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+# Pairs of a size and its number of items, the largest size first.
+Histogram = Sequence[tuple[int, int]]
+
+# How many items of each size a bin holds.
+Content = Counter[int]
+
 
 @dataclass(slots=True)
 class _Bin:
@@ -46,41 +58,85 @@ def _take_tightest(tree: _Bin) -> tuple[_Bin, _Bin | None]:
     return tightest, tree
 
 
-def pack(sizes: Sequence[int], capacity: int) -> list[int]:
-    """The bin of each size, given in falling order. One over the capacity gets a bin to itself."""
-    priorities, tree, opened, bins = random.Random(0), None, 0, []
-    for size in sizes:
-        too_tight, fitting = _split(tree, size)
-        if fitting:
-            chosen, fitting = _take_tightest(fitting)
-        else:
-            chosen, opened = _Bin(opened, capacity, priorities.random()), opened + 1
-        chosen.room -= size
-        bins.append(chosen.number)
-        tree = _join(too_tight, fitting)
-        if chosen.room >= sizes[-1]:
-            tighter, roomier = _split(tree, chosen.room)
-            tree = _join(_join(tighter, chosen), roomier)
+def load(content: Content) -> int:
+    return sum(size * count for size, count in content.items())
+
+
+def pack(histogram: Histogram, capacity: int) -> list[Content]:
+    """The bins, in the order they were opened. An item over the capacity gets one to itself."""
+    priorities, tree, bins = random.Random(0), None, []
+    for size, waiting in histogram:
+        while waiting:
+            too_tight, fitting = _split(tree, size)
+            if fitting:
+                chosen, fitting = _take_tightest(fitting)
+            else:
+                chosen = _Bin(len(bins), capacity, priorities.random())
+                bins.append(Counter())
+            taken = min(waiting, max(chosen.room // size, 1))
+            bins[chosen.number][size] += taken
+            chosen.room, waiting = chosen.room - taken * size, waiting - taken
+            tree = _join(too_tight, fitting)
+            if chosen.room >= histogram[-1][0]:
+                tighter, roomier = _split(tree, chosen.room)
+                tree = _join(_join(tighter, chosen), roomier)
     return bins
 
 
-def least_capacity(sizes: Sequence[int], bins: int) -> int:
+def least_capacity(histogram: Histogram, bins: int) -> int:
     """A capacity at which ``pack`` needs at most ``bins``, found by galloping and bisection.
 
-    Sizes above an even share get bins of their own, so the search starts from an even share of
+    Items above an even share get bins of their own, so the search starts from an even share of
     the rest. It moves in steps of a ten-thousandth of that.
     """
-    rest, left = sum(sizes), bins
-    for size in sizes[: bins - 1]:
+    rest, left = sum(size * count for size, count in histogram), bins
+    for size, count in histogram:
         if size * left > rest:
-            rest, left = rest - size, left - 1
+            rest, left = rest - size * count, left - count
     even = max(1, -(-rest // left))
     step = max(1, even // 10_000)
 
     def suffices(steps: int) -> bool:
-        return max(pack(sizes, even + steps * step), default=0) < bins
+        return len(pack(histogram, even + steps * step)) <= bins
 
     low = high = 0
     while not suffices(high):
         low, high = high + 1, 2 * high + 1
     return even + step * bisect_left(range(high), True, lo=low, key=suffices)
+
+
+def level(bins: Sequence[Content]) -> None:
+    """Move items from the fullest bins to the lightest for as long as that narrows their gap.
+
+    Afterwards no bin outweighs the lightest by more than its own smallest item. The lightest load
+    never falls, so a bin that has nothing to give is done.
+    """
+    by_load = sorted((load(content), number) for number, content in enumerate(bins))
+    while len(by_load) > 1:
+        (heavy, giver), (light, taker) = by_load.pop(), by_load[0]
+        if moved := _hand_over(bins[giver], bins[taker], heavy - light):
+            del by_load[0]
+            insort(by_load, (heavy - moved, giver))
+            insort(by_load, (light + moved, taker))
+
+
+def _hand_over(giver: Content, taker: Content, gap: int) -> int:
+    """Move up to half the gap, largest items first, or else one item smaller than the gap."""
+    sizes, moved = sorted(giver), 0
+    allowance = max(gap // 2, sizes[0]) if sizes and sizes[0] < gap else 0
+    for size in reversed(sizes[: bisect_right(sizes, allowance)]):
+        if count := min(giver[size], (allowance - moved) // size):
+            giver[size] -= count
+            taker[size] += count
+            moved += count * size
+            if not giver[size]:
+                del giver[size]
+    return moved
+
+
+def pack_evenly(histogram: Histogram, bins: int) -> list[Content]:
+    """Exactly so many ``bins``: packed at the least capacity that suffices, then levelled."""
+    packed = pack(histogram, least_capacity(histogram, bins))
+    packed += [Counter() for _ in range(bins - len(packed))]
+    level(packed)
+    return packed

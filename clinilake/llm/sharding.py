@@ -1,33 +1,34 @@
 """Pack documents into shards by best-fit decreasing, keeping groups of documents together.
 
-No task packs more than about ``items_per_task`` items. While there are more, they are dealt into
-lanes, and each lane packs its own into bundles that are small beside a shard. The bundles are the
-items of the next level, and the last level packs them into shards. Only sizes are shuffled.
+Spark sums each group's bytes and counts the groups of each size. That histogram is packed, which
+gives every shard a quota of groups per size. Spark then ranks the groups of each size and hands out
+the quotas. This is one packing of the whole corpus at any scale, and only sizes are shuffled.
+
+The histogram is all that one task sees. A corpus of n bytes cannot have more than the square root
+of 2n distinct sizes, and real ones have far fewer.
 """
 
-import math
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinilake.llm.best_fit import least_capacity, pack
-from clinilake.llm.corpus import join_groups, lane_of, lanes_for, numbered, stage, whole_text
+from clinilake.llm.best_fit import Content, Histogram, pack, pack_evenly
+from clinilake.llm.corpus import join_groups, lanes_for, numbered, stage, whole_text
 from clinilake.llm.tasks import Columns, map_groups
 from clinilake.operators.frames import measure
-from clinilake.operators.ranking import with_row_number, with_running_total
+from clinilake.operators.ranking import with_running_total
 
 # A stored document is its UTF-8 text after a length field of this size.
 HEADER_BYTES = 8
-ITEMS_PER_TASK = 100_000
-ROWS_PER_SLICE = 100_000
-
-_BUNDLES_PER_SHARD = 256
 
-# The capacity of a lane's bins, given the lane's number and its items' sizes.
-Capacity = Callable[[int, Sequence[int]], int]
+# No task sorts more rows than about this many for one shard or one size. No row's shard depends
+# on it.
+ROWS_PER_SLICE = 100_000
 
 
 def assign_shards(
@@ -36,41 +37,41 @@ def assign_shards(
     shard_bytes: int | None = None,
     shards: int | None = None,
     group: Column | None = None,
-    items_per_task: int = ITEMS_PER_TASK,
 ) -> DataFrame:
     """Place every row in a shard. Give either ``shard_bytes`` or ``shards``.
 
-    With ``shard_bytes``, as few shards of that capacity are used as the packing finds. With
-    ``shards``, the capacity is the least at which that many suffice, so their sizes are near equal;
-    keep ``items_per_task`` some hundred times larger. Rows with an equal ``group``, by default the
-    text, share a shard, and a group that exceeds the capacity gets a shard to itself.
+    Rows with an equal ``group``, by default the text, share a shard. With ``shard_bytes``, as few
+    shards of that capacity are used as the packing finds, and a larger group gets one to itself.
+    With ``shards``, the packing uses the least capacity at which that many suffice and is then
+    levelled: no shard outweighs the lightest by more than its own smallest group.
 
     Returns one row per input row: ``doc_id``, ``group_key``, ``size``, ``text_crc32``, ``shard``
     and ``slot``. Shards, and the slots of each, are numbered from 0 without gaps. Slots follow a
     hash, so a shard is shuffled for training.
 
     A null text is the empty one. Rows with null or repeated ids each get a slot, and ties in size
-    are broken by the group's digest. With few groups the last shards stay empty. An empty table
-    gives no rows, and other columns are ignored.
+    are broken by a hash of the group. A shard stays empty only if there are fewer groups than
+    shards. An empty table gives no rows, and other columns are ignored.
     """
     if (shard_bytes is None) == (shards is None) or (shard_bytes or shards or 0) < 1:
         raise ValueError("give either a positive shard_bytes or a positive number of shards")
-    if items_per_task < 64:
-        raise ValueError("a task must be allowed at least 64 items")
+    packer = partial(pack_evenly, bins=shards) if shards else partial(pack, capacity=shard_bytes)
     rows = numbered(
         documents.select(
             F.col("doc_id").cast("long"),
-            _group_key(group).alias("item"),
+            _group_key(group).alias("group_key"),
             (F.octet_length(whole_text()).cast("long") + HEADER_BYTES).alias("size"),
             F.crc32(whole_text()).alias("text_crc32"),
         )
     )
-    groups = stage(_summed(rows, "item"))
-    placed = _place(groups, shard_bytes, shards, items_per_task)
-    slotted = _with_slots(stage(join_groups(rows, placed, ["item"])))
-    return slotted.select(
-        "doc_id", F.col("item").alias("group_key"), "size", "text_crc32", "shard", "slot"
-    )
+    totals = F.sum("size").alias("bytes"), F.count("*").alias("group_size")
+    groups = _with_shards(stage(rows.groupBy("group_key").agg(*totals)), packer)
+    # Only in a huge group must even identical rows be told apart.
+    spread = F.when(F.col("group_size") > ROWS_PER_SLICE, F.col("row_no"))
+    turn = F.xxhash64("doc_id", "group_key", spread)
+    placed = stage(join_groups(rows, groups, ["group_key"]).withColumn("turn", turn))
+    slotted = _with_rank(placed, "shard", "row_no").withColumnRenamed("rank", "slot")
+    return slotted.select("doc_id", "group_key", "size", "text_crc32", "shard", "slot")
 
 
 def write_shards(
@@ -80,6 +81,9 @@ def write_shards(
 
     ``group`` is the one that the placement was made with. A column ``shard`` of the documents is
     replaced. The folder must not exist.
+
+    Rows are written unchanged, so null ids and texts stay null and repeated rows are all written.
+    A row whose group the placement lacks is left out. An empty table gives a folder without shards.
     """
     shard_of = stage(
         placement.groupBy("group_key").agg(
@@ -100,73 +104,43 @@ def _group_key(group: Column | None) -> Column:
     return F.unhex(F.sha2(value, 256))
 
 
-def _summed(rows: DataFrame, key: str) -> DataFrame:
-    totals = F.sum("size").alias("size"), F.count("*").alias("group_size")
-    return rows.groupBy(F.col(key).alias("item")).agg(*totals)
-
-
-def _place(items: DataFrame, shard_bytes: int | None, shards: int | None, limit: int) -> DataFrame:
-    """``item``, ``group_size`` and ``shard``."""
-    seen = measure(items, count=F.count("*"), size=F.coalesce(F.sum("size"), F.lit(0)))
-    # Best fit leaves at most one bin of a lane half empty, so these bundles are soon few enough.
-    bundle_bytes = math.ceil(4 * seen["size"] / limit)
-    if shard_bytes:
-        bundle_bytes = min(bundle_bytes, shard_bytes // _BUNDLES_PER_SHARD)
-
-    def bundle_capacity(lane: int, _: Sequence[int]) -> int:
-        """One lane's items stay loose, to fill the gaps that the bundles will leave."""
-        return bundle_bytes if lane else 0
-
-    def shard_capacity(_: int, sizes: Sequence[int]) -> int:
-        return shard_bytes or least_capacity(sizes, shards)
-
-    if seen["count"] > limit and seen["count"] * bundle_bytes >= 4 * seen["size"]:
-        packed = _pack_lanes(items, math.ceil(4 * seen["count"] / limit), bundle_capacity)
-        bins = _place(stage(_summed(packed, "bin")), shard_bytes, shards, limit)
-    else:
-        packed = _pack_lanes(items, max(1, math.ceil(seen["count"] / limit)), shard_capacity)
-        bins = _number_bins(packed)
-    members = packed.select(F.col("item").alias("member"), F.col("bin").alias("item"), "members")
-    placed = join_groups(members, bins, ["item"]).select("member", "members", "shard")
-    return stage(placed.toDF("item", "group_size", "shard"))
-
-
-def _pack_lanes(items: DataFrame, lanes: int, capacity: Capacity) -> DataFrame:
-    dealt = items.withColumn("lane", lane_of(lanes, "item"))
-    schema = "item binary, size long, members long, bin binary, bin_no long"
-    return stage(map_groups(dealt, "lane", partial(_pack_lane, capacity), schema))
-
-
-def _pack_lane(capacity: Capacity, items: pa.Table) -> Iterator[Columns]:
-    """A bin is named after its first item, and numbered by its lane and its turn in that lane."""
-    items = items.sort_by([("size", "descending"), ("item", "ascending")])
-    sizes, names = items["size"].to_pylist(), items["item"].to_pylist()
-    lane = items["lane"][0].as_py()
-    numbers, first_item = pack(sizes, capacity(lane, sizes)), {}
-    yield {
-        "item": names,
-        "size": sizes,
-        "members": items["group_size"].to_numpy(),
-        "bin": [first_item.setdefault(number, name) for number, name in zip(numbers, names)],
-        "bin_no": [lane << 32 | number for number in numbers],
-    }
-
-
-def _number_bins(packed: DataFrame) -> DataFrame:
-    bins = packed.groupBy("bin", "bin_no").count().toDF("item", "bin_no", "group_size")
-    counted = with_row_number(stage(bins), [], "bin_no", "shard")
-    return stage(counted.withColumn("shard", (F.col("shard") - 1).cast("int")).drop("bin_no"))
-
-
-def _with_slots(rows: DataFrame) -> DataFrame:
-    """Number each shard's rows slice by slice, so that no task sorts a whole shard."""
-    largest = measure(rows.groupBy("shard").count(), rows=F.max("count"))["rows"]
-    slices = lanes_for(rows.sparkSession, largest, ROWS_PER_SLICE)
-    # Only in a huge group must even identical rows be told apart.
-    spread = F.when(F.col("group_size") > ROWS_PER_SLICE, F.col("row_no"))
-    sliced = rows.withColumn("slice", lane_of(slices, "doc_id", "item", spread))
-    counts = stage(sliced.groupBy("shard", "slice").count())
-    offsets = with_running_total(counts, ["shard"], "slice", "count", [F.shiftright("slice", 12)])
-    in_slice = Window.partitionBy("shard", "slice").orderBy(F.xxhash64("doc_id", "item"), "row_no")
-    slot = F.col("before") + F.row_number().over(in_slice) - 1
-    return sliced.join(offsets, ["shard", "slice"]).withColumn("slot", slot)
+def _with_shards(groups: DataFrame, packer: Callable[[Histogram], Sequence[Content]]) -> DataFrame:
+    """``group_key``, ``group_size`` and ``shard``."""
+    histogram = groups.groupBy("bytes").count().withColumn("corpus", F.lit(0))
+    schema = "bytes long, first long, last long, shard int"
+    quotas = stage(map_groups(histogram, "corpus", partial(_quotas, packer), schema))
+    tasks = lanes_for(groups.sparkSession, groups.count(), 10 * ROWS_PER_SLICE)
+    seats = quotas.repartition(tasks, "bytes", "first").select(
+        "bytes", F.explode(F.sequence("first", "last")).alias("rank"), "shard"
+    )
+    ranked = _with_rank(groups.withColumn("turn", F.xxhash64("group_key")), "bytes", "group_key")
+    return stage(ranked.join(seats, ["bytes", "rank"]).select("group_key", "group_size", "shard"))
+
+
+def _quotas(packer: Callable, histogram: pa.Table) -> Iterator[Columns]:
+    """Which ranks of each size go to which shard, in ranges of bounded length."""
+    pairs = zip(histogram["bytes"].to_pylist(), histogram["count"].to_pylist())
+    given: Counter[int] = Counter()
+    for shard, content in enumerate(filter(None, packer(sorted(pairs, reverse=True)))):
+        ranges = [
+            (size, first, min(first + ROWS_PER_SLICE, given[size] + count) - 1)
+            for size, count in content.items()
+            for first in range(given[size], given[size] + count, ROWS_PER_SLICE)
+        ]
+        given.update(content)
+        yield dict(zip(("bytes", "first", "last"), np.transpose(ranges))) | {"shard": shard}
+
+
+def _with_rank(rows: DataFrame, key: str, tie_break: str) -> DataFrame:
+    """Number each key's rows from 0 in the order of the hash ``turn``.
+
+    The hash's leading bits cut a key into slices, so that no task sorts a whole one.
+    """
+    largest = measure(rows.groupBy(key).count(), rows=F.max("count"))["rows"]
+    bits = lanes_for(rows.sparkSession, largest, ROWS_PER_SLICE).bit_length()
+    sliced = rows.withColumn("slice", F.shiftright("turn", 64 - bits))
+    counts = stage(sliced.groupBy(key, "slice").count())
+    offsets = with_running_total(counts, [key], "slice", "count", [F.shiftright("slice", 12)])
+    in_slice = Window.partitionBy(key, "slice").orderBy("turn", tie_break)
+    rank = F.col("before") + F.row_number().over(in_slice) - 1
+    return sliced.join(offsets, [key, "slice"]).select(*rows.columns, rank.alias("rank"))

@@ -1,9 +1,61 @@
 """What the operators must find, computed in the plainest way."""
 
+import re
+from collections import defaultdict
 from collections.abc import Sequence
+from itertools import combinations
 
 import numpy as np
 
+from tests.llm.support import fold, words_of
+
+
+def best_fit_loads(sizes: Sequence[int], capacity: int) -> list[int]:
+    """The sorted loads after each size, largest first, has entered the fullest bin it fits."""
+    loads = []
+    for size in sorted(sizes, reverse=True):
+        fullest = max((load for load in loads if load + size <= capacity), default=0)
+        if fullest:
+            loads.remove(fullest)
+        loads.append(fullest + size)
+    return sorted(loads)
+
+
+def benchmark_hits(documents: Sequence[tuple], items: Sequence[tuple], window: int = 13) -> list:
+    """Each document's id, its number of words and of hit words, and the items that hit them."""
+
+    def words(text: str | None) -> tuple[str, ...]:
+        return tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", fold(text)))
+
+    owners, results = defaultdict(set), []
+    for item_id, item in ((item_id, words(text)) for item_id, text in items):
+        for start in range(max(len(item) - window + 1, bool(item))):
+            owners[item[start : start + window]].add(item_id)
+    lengths = set(map(len, owners))
+    for doc_id, text in ((doc_id, words(text)) for doc_id, text in documents):
+        hit, found = set(), set()
+        for length in lengths:
+            for start in range(len(text) - length + 1):
+                if text[start : start + length] in owners:
+                    hit.update(range(start, start + length))
+                    found |= owners[text[start : start + length]]
+        results.append((doc_id, len(text), len(hit), sorted(found - {None})))
+    return results
+
+
+def linked_components(texts: Sequence[str], percent: int) -> list[int]:
+    """For each text of five words or more, the first one that a chain of links connects it to."""
+    split = (words_of(fold(text)) for text in texts)
+    sets = [set(zip(*(words[shift:] for shift in range(5)))) for words in split]
+    components = list(range(len(sets)))
+    for a, b in combinations(range(len(sets)), 2):
+        shared = len(sets[a] & sets[b])
+        if 100 * shared >= percent * (len(sets[a]) + len(sets[b]) - shared):
+            low, high = sorted((components[a], components[b]))
+            if low != high:
+                components = [low if label == high else label for label in components]
+    return components
+
 
 def periodic_runs(words: Sequence, min_length: int = 12) -> list[tuple[int, int, int]]:
     """Start, length and period of each run, from comparing the text with itself at every lag."""

@@ -8,19 +8,25 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from clinilake import llm
-from clinilake.llm import queries
-from clinilake.llm.best_fit import least_capacity, pack
-from tests.llm.support import documents_in, frame
+from clinilake.llm import queries, sharding
+from clinilake.llm.best_fit import least_capacity, load, pack, pack_evenly
+from tests.llm.brute_force import best_fit_loads
+from tests.llm.support import documents_in, frame, write_corpus
 from tests.support.comparing import assert_same_rows
 
-SIZES = st.lists(st.integers(1, 120), max_size=80).map(lambda sizes: sorted(sizes, reverse=True))
+SIZES = st.lists(st.integers(1, 120) | st.sampled_from([7, 30]), max_size=80)
 
 
-def loads(bins, sizes) -> Counter:
-    totals = Counter()
-    for number, size in zip(bins, sizes):
-        totals[number] += size
-    return totals
+def histogram(sizes) -> list[tuple[int, int]]:
+    return sorted(Counter(sizes).items(), reverse=True)
+
+
+def group_sizes(placement) -> dict[int, Counter]:
+    """For each shard, the bytes of each of its groups."""
+    shards = defaultdict(Counter)
+    for row in placement:
+        shards[row.shard][row.text_crc32] += row.size
+    return shards
 
 
 def shard_loads(placement) -> list[int]:
@@ -40,18 +46,22 @@ def varied_texts(count: int) -> list[tuple]:
 
 @given(SIZES)
 def test_tree_finds_the_bin_that_a_full_search_finds(sizes):
-    filled = []
-    for size in sizes:
-        fullest = max((load for load in filled if load + size <= 100), default=0)
-        if fullest:
-            filled.remove(fullest)
-        filled.append(fullest + size)
-    assert sorted(loads(pack(sizes, 100), sizes).values()) == sorted(filled)
+    assert sorted(map(load, pack(histogram(sizes), 100))) == best_fit_loads(sizes, 100)
+
+
+@given(SIZES, st.integers(1, 9))
+def test_least_capacity_suffices_and_one_byte_less_does_not(sizes, bins):
+    capacity = least_capacity(histogram(sizes), bins)
+    assert len(best_fit_loads(sizes, capacity)) <= bins
+    assert len(sizes) <= bins or len(best_fit_loads(sizes, capacity - 1)) > bins
 
 
 @given(SIZES, st.integers(1, 9))
-def test_least_capacity_suffices(sizes, bins):
-    assert len(set(pack(sizes, least_capacity(sizes, bins)))) <= bins
+def test_levelled_bins_hold_all_items_and_none_could_give_one_away(sizes, count):
+    bins = pack_evenly(histogram(sizes), count)
+    assert len(bins) == count and sum(bins, Counter()) == Counter(sizes)
+    assert all(load(content) - min(map(load, bins)) <= min(content) for content in bins if content)
+    assert sum(map(bool, bins)) == min(len(sizes), count)
 
 
 def test_every_row_is_placed_with_its_equals(spark, corpus):
@@ -61,24 +71,38 @@ def test_every_row_is_placed_with_its_equals(spark, corpus):
     assert_same_rows([row[:4] for row in placement], expected)
     assert len({(row.text_crc32, row.shard) for row in placement}) == len({t for _, t in texts})
     sizes = shard_loads(placement)
-    assert len(sizes) <= 24
-    assert len(texts) < 100 or (len(sizes) == 24 and sizes[-1] < 1.03 * sizes[0])
+    assert len(sizes) == min(24, len({text for _, text in texts}))
+    lightest = sizes[0] if len(sizes) == 24 else 0
+    assert all(it.total() - lightest <= min(it.values()) for it in group_sizes(placement).values())
+    assert len(texts) < 100 or sizes[-1] < 1.03 * sizes[0]
 
 
-def test_hot_group_gets_its_own_shard_and_bundles_balance_the_rest(spark):
+@pytest.mark.parametrize("groups", [25, 100, 241])
+def test_groups_of_one_size_fill_all_shards_to_within_one_group(spark, tmp_path, groups):
+    folder = write_corpus(tmp_path, [(n, f"{n:0992}") for n in range(groups)])
+    dealt_in_turn = Counter(n % 24 for n in range(groups)).values()
+    placement = queries.shard_placement(spark, folder).collect()
+    assert shard_loads(placement) == sorted(1000 * count for count in dealt_in_turn)
+
+
+def test_hot_group_gets_its_own_shard_however_the_work_is_cut(spark, monkeypatch):
     rows = varied_texts(6000) + [(n, "copy " * 8) for n in range(6000, 9000)]
-    placement = llm.assign_shards(frame(spark, rows), shards=5, items_per_task=1000).collect()
+    placement = llm.assign_shards(frame(spark, rows), shards=5).collect()
     *others, hot = shard_loads(placement)
     assert hot == 3000 * 48 and len(others) == 4 and others[-1] < 1.05 * others[0]
-    again = llm.assign_shards(frame(spark, rows[::-1], partitions=5), shards=5, items_per_task=1000)
+    again = llm.assign_shards(frame(spark, rows[::-1], partitions=5), shards=5)
     assert_same_rows(again, placement)
+    monkeypatch.setattr(sharding, "ROWS_PER_SLICE", 7)
+    finely_cut = llm.assign_shards(frame(spark, rows), shards=5).collect()
+    assert shard_loads(finely_cut) == [*others, hot]
+    assert {row.doc_id: row.shard for row in finely_cut} == {r.doc_id: r.shard for r in placement}
 
 
 def test_fixed_capacity_takes_nearly_the_fewest_shards(spark):
-    placement = llm.assign_shards(
-        frame(spark, varied_texts(3000)), shard_bytes=1000, items_per_task=1000
-    ).collect()
-    sizes = shard_loads(placement)
+    rows = varied_texts(3000) + varied_texts(500)
+    placement = llm.assign_shards(frame(spark, rows), shard_bytes=1000).collect()
+    sizes, copies = shard_loads(placement), Counter(text for _, text in rows)
+    assert sizes == best_fit_loads([(len(text) + 8) * n for text, n in copies.items()], 1000)
     assert sizes[-1] <= 1000 and len(sizes) <= 1.01 * sum(sizes) / 1000 + 3
 
 
@@ -93,6 +117,13 @@ def test_written_shards_follow_the_placement_of_any_group(spark, tmp_path):
     assert written.select(group, "shard").distinct().count() == 20
 
 
+def test_odd_rows_are_written_unchanged(spark, corpus, tmp_path):
+    documents = queries.read_table(spark, corpus).drop("shard")
+    llm.write_shards(documents, llm.assign_shards(documents, shards=3), f"{tmp_path}/out")
+    written = spark.read.schema(documents.schema).parquet(f"{tmp_path}/out")
+    assert_same_rows(written.select(documents.columns), documents)
+
+
 @pytest.mark.parametrize("options", [{}, {"shards": 0}, {"shards": 2, "shard_bytes": 9}])
 def test_exactly_one_target_is_required(spark, options):
     with pytest.raises(ValueError, match="either"):
