@@ -6,6 +6,9 @@ that prefix is joined; for full containment it is the single rarest shingle. A m
 the window would lie. Length and position bounds drop those that cannot fit, and the rest are
 verified word for word.
 
+Items often share windows, such as a common instruction. A window is matched once however many
+items have it, and only names the set of those. Sets are turned into items last, once per document.
+
 Documents are never shuffled. A Bloom filter of fixed maximum size keeps back the shingles that
 have no partner, so the benchmark may be of any size.
 """
@@ -21,15 +24,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinilake.llm.arrays import list_array, offsets_of, owners, ranges
-from clinilake.llm.corpus import identified, numbered, stage, texts_of, whole_text
+from clinilake.llm.corpus import (
+    identified,
+    join_groups,
+    join_salted,
+    numbered,
+    stage,
+    texts_of,
+    whole_text,
+)
 from clinilake.llm.tasks import Columns, map_batches, map_texts, text_slices
 from clinilake.llm.words import LETTERS_AND_DIGITS, Words
 from clinilake.operators.frames import measure
-from clinilake.operators.joins import broadcast_if_small
+from clinilake.operators.joins import estimated_bytes
 
 SHINGLE_WORDS = 3
 
-# The prefixes are broadcast up to this compressed size, and shuffled beyond.
+# The prefixes and the item sets are broadcast up to this compressed size, and shuffled beyond.
 BROADCAST_BYTES = 8 * 1024 * 1024
 
 # A shingle sets five bits of one 64-bit cell. The filter takes between 0.5 and 32 MB.
@@ -58,8 +69,8 @@ class _Screen:
         shared = shingles.sparkSession.sparkContext.broadcast(cells.view(np.uint64))
         return cls(shared, seen["widths"] or [SHINGLE_WORDS])
 
-    def passing(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The positions, in rising order, and the hashes of the shingles that may be members."""
+    def passing(self, words: Words) -> np.ndarray:
+        """The positions, in rising order, hashes and widths of the shingles that may be members."""
         cells, found = self.cells.value, []
         for width in self.widths:
             starts = words.window_starts(width)
@@ -68,10 +79,9 @@ class _Screen:
             for at in _BIT_FIELDS:
                 passed = np.flatnonzero((bits >> ((hashes >> at) & 63)) & 1)
                 starts, hashes, bits = starts[passed], hashes[passed], bits[passed]
-            found.append((starts, hashes.view(np.int64)))
-        starts, hashes = map(np.concatenate, zip(*found))
-        order = np.argsort(starts)
-        return starts[order], hashes[order]
+            found.append(np.stack([starts, hashes.view(np.int64), np.full_like(starts, width)]))
+        shingles = np.hstack(found)
+        return shingles[:, np.argsort(shingles[0])]
 
 
 def find_contamination(
@@ -99,7 +109,13 @@ def find_contamination(
     """
     if window < 1 or not 0 < containment_percent <= 100:
         raise ValueError("a window needs a word, and containment must lie in 1 to 100 percent")
-    shingles = stage(_window_shingles(benchmark, window))
+    windows, item_sets = _distinct_windows(benchmark, window)
+    shingles = windows.select(
+        "item_set",
+        "words",
+        (F.size("words") - F.size("shingles") + 1).alias("width"),
+        F.posexplode("shingles").alias("offset", "shingle"),
+    )
     prefixes = stage(_prefixes(shingles, _frequencies(documents, shingles), containment_percent))
     scanned = numbered(
         map_texts(
@@ -109,7 +125,7 @@ def find_contamination(
             "shingle: long, position: long, context_start: long, context: array<string>>>",
         )
     )
-    hits = _merge_spans(_occurrences(scanned, prefixes))
+    hits = _with_items(stage(_merge_spans(_occurrences(scanned, prefixes))), item_sets)
     n_hit = F.coalesce("n_hit", F.lit(0))
     enough = (n_hit > 0) & (100 * n_hit >= contaminated_percent * F.col("n_words"))
     return scanned.join(hits, "row_no", "left").select(
@@ -122,19 +138,35 @@ def find_contamination(
     )
 
 
-def _window_shingles(benchmark: DataFrame, window: int) -> DataFrame:
-    """One row for each shingle, at its ``offset``, of each distinct window of each item."""
-    windows = map_texts(
+def _distinct_windows(benchmark: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
+    """Each distinct window with its ``item_set``, and the ``item_id`` values of each such set.
+
+    A set is named by a 128-bit digest that is folded item by item, so its items are never gathered.
+    """
+    cut = map_texts(
         benchmark.select("item_id", whole_text()),
         partial(_cut_windows, window),
         "windows array<struct<words: array<string>, shingles: array<long>>>",
     )
-    return (
-        windows.select("item_id", F.inline("windows"))
-        .distinct()
-        .withColumn("width", F.size("words") - F.size("shingles") + 1)
-        .select("item_id", "words", "width", F.posexplode("shingles").alias("offset", "shingle"))
+    members = stage(cut.select("item_id", F.inline("windows")).distinct())
+    halves = (F.hex(F.bit_xor(F.xxhash64(F.lit(half), "item_id"))) for half in range(2))
+    windows = stage(
+        members.groupBy("words", "shingles").agg(
+            F.concat_ws("-", *halves).alias("item_set"), F.count("*").alias("group_size")
+        )
     )
+    one_per_set = stage(windows.drop("shingles").dropDuplicates(["item_set"]))
+    listed = members.select("words", "item_id").dropna()
+    return windows, stage(join_groups(listed, one_per_set, ["words"]).select("item_set", "item_id"))
+
+
+def _join_benchmark(
+    rows: DataFrame, details: DataFrame, key: str, loads: DataFrame, spread: Sequence[str]
+) -> DataFrame:
+    """Join rows of the corpus to a staged table that grows with the benchmark."""
+    if estimated_bytes(details) <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(details), key)
+    return join_salted(rows, details, key, loads, spread)
 
 
 def _frequencies(documents: DataFrame, shingles: DataFrame) -> DataFrame:
@@ -145,22 +177,22 @@ def _frequencies(documents: DataFrame, shingles: DataFrame) -> DataFrame:
 
 
 def _prefixes(shingles: DataFrame, frequencies: DataFrame, percent: int) -> DataFrame:
-    """The rarest shingles of each window: one more than an occurrence may lack."""
+    """Each window's rarest shingles, one more than an occurrence may lack, if they occur at all."""
     size = F.size("words") - F.col("width") + 1
-    rarest_first = Window.partitionBy("item_id", "words").orderBy(
+    rarest_first = Window.partitionBy("words").orderBy(
         F.asc_nulls_first("frequency"), "shingle", "offset"
     )
     return (
         shingles.join(frequencies, "shingle", "left")
         .withColumn("may_lack", F.floor(size * (100 - percent) / 100))
         .withColumn("rank", F.row_number().over(rarest_first))
-        .filter(F.col("rank") <= F.col("may_lack") + 1)
-        .drop("rank", "frequency")
+        .filter((F.col("rank") <= F.col("may_lack") + 1) & F.col("frequency").isNotNull())
+        .drop("rank")
     )
 
 
 def _occurrences(scanned: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """``row_no``, ``start``, ``end`` and ``item_id`` of every verified occurrence."""
+    """``row_no``, ``start``, ``end`` and ``item_set`` of every verified occurrence."""
     length, width = F.size("words"), F.col("width")
     start = F.col("position") - F.col("offset")
     fits = (length <= F.col("n_words")) & start.between(0, F.col("n_words") - length)
@@ -170,11 +202,12 @@ def _occurrences(scanned: DataFrame, prefixes: DataFrame) -> DataFrame:
         lambda at: F.slice(span, at, width) != F.slice("words", at, width),
     )
     is_close = (F.col("may_lack") > 0) & (F.size(lacking) <= F.col("may_lack"))
+    probes = scanned.select("row_no", "n_words", F.inline("probes"))
+    loads = prefixes.groupBy("shingle").agg(F.sum("frequency").alias("load"))
     return (
-        scanned.select("row_no", "n_words", F.inline("probes"))
-        .join(broadcast_if_small(prefixes, BROADCAST_BYTES), "shingle")
+        _join_benchmark(probes, prefixes, "shingle", loads, ["row_no", "position"])
         .filter(F.when(fits, (span == F.col("words")) | is_close))
-        .select("row_no", start.alias("start"), (start + length).alias("end"), "item_id")
+        .select("row_no", start.alias("start"), (start + length).alias("end"), "item_set")
     )
 
 
@@ -189,17 +222,28 @@ def _merge_spans(occurrences: DataFrame) -> DataFrame:
         .agg(
             F.min("start").alias("start"),
             F.max("end").alias("end"),
-            F.collect_set("item_id").alias("items"),
+            F.collect_set("item_set").alias("sets"),
         )
         .groupBy("row_no")
         .agg(
             F.sum(F.col("end") - F.col("start")).alias("n_hit"),
             F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_list("items")))).alias("item_ids"),
+            F.array_distinct(F.flatten(F.collect_list("sets"))).alias("item_sets"),
         )
     )
 
 
+def _with_items(hits: DataFrame, item_sets: DataFrame) -> DataFrame:
+    """Replace each document's distinct ``item_sets`` by the sorted ``item_ids`` in any of them."""
+    named = hits.select("row_no", F.explode("item_sets").alias("item_set"))
+    uses, sizes = (rows.groupBy("item_set").count() for rows in (named, item_sets))
+    loads = uses.toDF("item_set", "uses").join(sizes, "item_set")
+    loads = loads.withColumn("load", F.col("uses") * F.col("count"))
+    items = _join_benchmark(named, item_sets, "item_set", loads, ["row_no"]).groupBy("row_no")
+    listed = items.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    return hits.drop("item_sets").join(listed, "row_no", "left")
+
+
 def _cut_windows(window: int, texts: pa.Array) -> Columns:
     words = Words.split(texts, LETTERS_AND_DIGITS)
     per_item = np.maximum(words.window_counts(window), words.lengths > 0)
@@ -221,7 +265,7 @@ def _cut_windows(window: int, texts: pa.Array) -> Columns:
 
 def _count_shingles(screen: _Screen, batch: pa.RecordBatch) -> Iterator[Columns]:
     for part in text_slices(batch):
-        _, hashes = screen.passing(Words.split(part["text"], LETTERS_AND_DIGITS))
+        _, hashes, _ = screen.passing(Words.split(part["text"], LETTERS_AND_DIGITS))
         shingles, frequencies = np.unique(hashes, return_counts=True)
         yield {"shingle": shingles, "frequency": frequencies}
 
@@ -229,11 +273,13 @@ def _count_shingles(screen: _Screen, batch: pa.RecordBatch) -> Iterator[Columns]
 def _probe(screen: _Screen, window: int, texts: pa.Array) -> Columns:
     """Each possible prefix shingle of each text, with all the words a window on it could cover."""
     words = Words.split(texts, LETTERS_AND_DIGITS)
-    positions, hashes = screen.passing(words)
+    positions, hashes, widths = screen.passing(words)
+    # A narrower shingle is the whole of its window.
+    reach = np.where(widths < SHINGLE_WORDS, widths, window)
     text = words.text_at(positions)
     first = words.offsets[text]
-    starts = np.maximum(positions - window + 1, first)
-    lengths = np.minimum(positions + window, words.offsets[text + 1]) - starts
+    starts = np.maximum(positions + widths - reach, first)
+    lengths = np.minimum(positions + reach, words.offsets[text + 1]) - starts
     columns = {
         "shingle": hashes,
         "position": positions - first,
