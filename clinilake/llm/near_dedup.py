@@ -8,6 +8,8 @@ rule out is verified on the full sets. No bucket is capped, and none is expanded
    group of near copies at linear cost.
 2. A bucket that still holds several components is cut into tiles of bounded size. The nodes outside
    its largest component are compared with all others, so no link is lost.
+3. If those nodes are too many for one tile, that would take quadratic time. The bucket's members
+   are then sorted into much finer buckets by an exact prefix filter, and steps 1 and 2 run on those.
 """
 
 from collections.abc import Callable
@@ -27,6 +29,7 @@ from clinilake.llm.corpus import (
     numbered,
     stage,
 )
+from clinilake.llm.prefix_filter import prefix_buckets
 from clinilake.llm.set_sketch import REGISTER
 from clinilake.llm.shingle_sets import Similarity, screen_pairs, sketch_texts, verify_pairs
 from clinilake.llm.tasks import map_cogroups, map_texts
@@ -65,11 +68,18 @@ def near_duplicates(
     alone = paired.withColumn("component", F.col("node"))
     roots = connected_components(_links(documents, _pivot_tiles(members), alone, similarity))
 
-    tiles = _remaining_tiles(_with_component(members, roots), tile_nodes)
-    further = _links(documents, tiles, _with_component(paired, roots), similarity)
-    if not further.isEmpty():
-        roots = connected_components(roots.unionByName(further))
-    return _label_rows(rows, _with_component(nodes, roots))
+    def linked(tiles: DataFrame, roots: DataFrame) -> DataFrame:
+        further = _links(documents, tiles, _with_component(paired, roots), similarity)
+        return roots if further.isEmpty() else connected_components(roots.unionByName(further))
+
+    undecided = _undecided(_with_component(members, roots), tile_nodes)
+    is_crowded = F.col("loose") > 1
+    tiles, crowded = _tiles(undecided.filter(~is_crowded)), undecided.filter(is_crowded)
+    if not crowded.isEmpty():
+        finer = _finer_members(documents, paired, crowded, similarity)
+        roots = linked(_pivot_tiles(finer), roots)
+        tiles = tiles.union(_tiles(_undecided(_with_component(finer, roots), tile_nodes)))
+    return _label_rows(rows, _with_component(nodes, linked(tiles, roots)))
 
 
 def _precedence(*others: str) -> Column:
@@ -95,7 +105,10 @@ def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """``bucket``, ``band``, ``node`` and ``pivot``, for all but the pivot: its lowest node."""
+    """``bucket``, ``band``, ``node`` and ``pivot``, for all but the pivot: its lowest node.
+
+    A band may hold a link between any two of its members, so each is an ``anchor``.
+    """
     size = similarity.band_registers * REGISTER.itemsize
     keys = [
         F.xxhash64(F.lit(band), F.substring("registers", band * size + 1, size))
@@ -108,7 +121,17 @@ def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         .filter(F.col("group_size") > 1)
     )
     members = join_groups(bands, shared, ["bucket"]).drop("group_size")
-    return stage(members.filter(F.col("node") != F.col("pivot")))
+    return stage(members.filter(F.col("node") != F.col("pivot"))).withColumn("anchor", F.lit(True))
+
+
+def _finer_members(
+    documents: DataFrame, nodes: DataFrame, crowded: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Like ``_bucket_members``, for the buckets that the prefix filter makes of crowded ones."""
+    wanted = nodes.join(crowded.select("node").distinct(), "node", "left_semi")
+    texts = fetch_texts(documents, stage(wanted.select("node", *IDENTITY)))
+    members = prefix_buckets(texts.select("node", "text"), similarity)
+    return members.filter(F.col("node") != F.col("pivot")).withColumn("band", F.lit(0))
 
 
 def _paired_nodes(nodes: DataFrame, members: DataFrame) -> DataFrame:
@@ -123,15 +146,21 @@ def _pivot_tiles(members: DataFrame) -> DataFrame:
     return pivots.withColumns({"left": F.array("home"), "band": F.lit(0)})
 
 
-def _remaining_tiles(members: DataFrame, tile_nodes: int) -> DataFrame:
-    """Tiles that cover each pair of a bucket that is not within its largest component."""
+def _undecided(members: DataFrame, tile_nodes: int) -> DataFrame:
+    """The members of the buckets that may hold further links, each in a ``strip`` of its bucket.
+
+    The members of one component need no comparison with each other, nor do those that are no
+    anchors. A bucket's largest such party is settled, and the others are loose. Its ``loose`` strips
+    are numbered first, then its ``settled`` ones.
+    """
     loose_nodes = F.col("group_size") - F.col("largest.count")
+    bystanders = F.struct(F.sum("bystanders").alias("count"), F.lit(None).alias("component"))
     mixed = stage(
         members.groupBy("bucket", "component")
-        .count()
+        .agg(F.count("*").alias("count"), F.count_if(~F.col("anchor")).alias("bystanders"))
         .groupBy("bucket")
         .agg(
-            F.max(F.struct("count", "component")).alias("largest"),
+            F.greatest(F.max(F.struct("count", "component")), bystanders).alias("largest"),
             F.sum("count").alias("group_size"),
         )
         .filter(loose_nodes > 0)
@@ -143,18 +172,23 @@ def _remaining_tiles(members: DataFrame, tile_nodes: int) -> DataFrame:
             F.ceil(F.col("largest.count") / tile_nodes).alias("settled"),
         )
     )
-    # The loose strips come first. Each meets every strip, and a settled one only the loose ones.
+    loose, settled = F.col("loose"), F.col("settled")
+    is_settled = F.coalesce(F.col("component") == F.col("largest"), ~F.col("anchor"))
+    strip = F.when(is_settled, loose + lane_of(settled, "node")).otherwise(lane_of(loose, "node"))
+    placed = join_groups(members, mixed, ["bucket"])
+    return stage(placed.select("bucket", "band", "node", "loose", "settled", strip.alias("strip")))
+
+
+def _tiles(undecided: DataFrame) -> DataFrame:
+    """Each loose strip against every strip of its bucket."""
     loose, settled, strip = F.col("loose"), F.col("settled"), F.col("strip")
-    is_settled = F.col("component") == F.col("largest")
-    own = F.when(is_settled, loose + lane_of(settled, "node")).otherwise(lane_of(loose, "node"))
     partners = F.sequence(F.lit(0), F.when(strip < loose, loose + settled).otherwise(loose) - 1)
 
     def nodes_of(side: str) -> Column:
         return F.first(F.when(strip == F.col(side), F.col("nodes")), ignorenulls=True)
 
     return (
-        join_groups(members, mixed, ["bucket"])
-        .groupBy("bucket", "band", "loose", "settled", own.alias("strip"))
+        undecided.groupBy("bucket", "band", "loose", "settled", "strip")
         .agg(F.sort_array(F.collect_list("node")).alias("nodes"))
         .withColumn("partner", F.explode(partners))
         .withColumns({"low": F.least(strip, "partner"), "high": F.greatest(strip, "partner")})

@@ -1,13 +1,17 @@
-import itertools
 import random
+from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from clinilake import llm
 from clinilake.llm import near_dedup
+from clinilake.llm.prefix_filter import prefix_buckets
 from clinilake.llm.set_sketch import JointEstimate, merge, sketch
-from tests.llm.support import frame, prose
+from tests.llm.brute_force import linked_components
+from tests.llm.support import frame, prose, table
 from tests.support.comparing import assert_same_rows
 
 
@@ -62,14 +66,7 @@ def test_large_group_around_the_threshold_loses_no_link(spark):
 
     variants = [edited(original, chooser.choice([1, 1, 2, 3, 4])) for _ in range(400)]
     variants += [edited(words, 2) for words in variants[:300]]
-    sets = [set(zip(*(words[shift:] for shift in range(5)))) for words in variants]
-    components = list(range(len(sets)))
-    for a, b in itertools.combinations(range(len(sets)), 2):
-        shared = len(sets[a] & sets[b])
-        if 100 * shared >= 85 * (len(sets[a]) + len(sets[b]) - shared):
-            low, high = sorted((components[a], components[b]))
-            if low != high:
-                components = [low if label == high else label for label in components]
+    components = linked_components(list(map(" ".join, variants)), 85)
     assert 50 < len(set(components)) < 400
 
     documents = frame(spark, enumerate(map(" ".join, variants)))
@@ -79,9 +76,70 @@ def test_large_group_around_the_threshold_loses_no_link(spark):
 
 def test_tiles_cover_each_open_pair_and_spare_the_largest_component(spark):
     members = spark.range(1010).selectExpr(
-        "7L AS bucket", "0 AS band", "id AS node", "greatest(id, 999) AS component"
+        "7L AS bucket", "0 AS band", "id AS node", "greatest(id, 999) AS component", "true anchor"
     )
-    tiles = near_dedup._remaining_tiles(members, 50).collect()
+    tiles = near_dedup._tiles(near_dedup._undecided(members, 50)).collect()
     pairs = {frozenset((a, b)) for tile in tiles for a in tile.left for b in tile.right if a != b}
     assert pairs == {frozenset((a, b)) for b in range(1000, 1010) for a in range(b)}
     assert max(len(tile.left) + len(tile.right) for tile in tiles) < 100
+
+
+def test_tiles_spare_the_members_that_are_no_anchors(spark):
+    members = spark.range(1010).selectExpr(
+        "7L AS bucket", "0 AS band", "id AS node", "id AS component", "id >= 1000 AS anchor"
+    )
+    tiles = near_dedup._tiles(near_dedup._undecided(members, 50)).collect()
+    pairs = {frozenset((a, b)) for tile in tiles for a in tile.left for b in tile.right if a != b}
+    assert pairs == {frozenset((a, b)) for b in range(1000, 1010) for a in range(b)}
+
+
+@pytest.mark.parametrize(("percent", "share_of_pairs"), [(50, 0.75), (85, 0.25)])
+def test_prefix_filter_keeps_every_linked_pair_together(spark, percent, share_of_pairs):
+    chooser = random.Random(0)
+    bases = [chooser.sample(range(60), chooser.randint(1, 40)) for _ in range(12)]
+    sets = [
+        {*chooser.choice(bases)[chooser.randrange(4) :], *chooser.sample(range(600), 1 + n % 3)}
+        for n in range(400)
+    ]
+    texts = frame(spark, [(n, " ".join(map(str, it))) for n, it in enumerate(sets)], "node")
+    buckets = defaultdict(list)
+    for member in prefix_buckets(texts, llm.Similarity(percent, shingle_words=1)).collect():
+        buckets[member.bucket].append(member)
+    met = {
+        frozenset((a.node, b.node))
+        for members in buckets.values()
+        for a, b in combinations(members, 2)
+        if a.anchor or b.anchor
+    }
+    linked = {
+        frozenset((a, b))
+        for a, b in combinations(range(len(sets)), 2)
+        if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
+    }
+    assert len(linked) > 100 and linked <= met and len(met) < share_of_pairs * 400 * 399 / 2
+
+
+def test_pages_under_one_header_are_linked_by_the_length_of_their_own_parts(spark):
+    header, lengths = prose(0, 204), [3, *range(10, 70)] * 6
+    pages = [f"{header} {prose(n + 1, length)}" for n, length in enumerate(lengths)]
+    pages += [f"{page} more" for page in pages[40:60]]
+    components = linked_components(pages, 85)
+    assert 150 < len(set(components)) < 250
+    result = llm.near_duplicates(frame(spark, enumerate(pages)), llm.Similarity(85), tile_nodes=10)
+    assert_same_rows(result.select("doc_id", "component_id"), enumerate(components))
+
+
+def test_twice_the_pages_under_one_header_take_about_twice_the_comparisons(spark, monkeypatch):
+    links, examined = near_dedup._links, []
+
+    def counting_links(documents, tiles, *others):
+        examined[-1] += tiles.agg(F.sum(F.size("left") * F.size("right"))).first()[0] or 0
+        return links(documents, tiles, *others)
+
+    monkeypatch.setattr(near_dedup, "_links", counting_links)
+    for count in (2000, 4000):
+        pages = [(n, f"{prose(0, 204)} {prose(n + 1, 22 + n % 30)}") for n in range(count)]
+        examined.append(0)
+        result = llm.near_duplicates(spark.createDataFrame(table(pages)), llm.Similarity(85))
+        assert result.filter("kept").count() == count
+    assert examined[0] < llm.Similarity(85).bands * 2000 and examined[1] < 2.3 * examined[0]
