@@ -19,7 +19,9 @@ from clinilake.llm.lm_scoring import score_language_model
 from clinilake.llm.near_dedup import near_duplicates
 from clinilake.llm.periodic_runs import collapse_periodic_runs
 from clinilake.llm.quality import RuleEnsemble, filter_quality, fit_quality_rules, score_quality
-from clinilake.llm.secret_scan import SecretForest, find_candidates, fit_secret_forest, scan_secrets
+from clinilake.llm.secret_candidates import find_candidates
+from clinilake.llm.secret_examples import starter_findings
+from clinilake.llm.secret_scan import SecretForest, fit_secret_forest, scan_secrets
 from clinilake.llm.session import CORPUS_SETTINGS, build_session
 from clinilake.llm.sharding import assign_shards, write_shards
 from clinilake.llm.shingle_sets import Similarity
@@ -67,6 +69,7 @@ __all__ = [
     "score_language_model",
     "score_quality",
     "score_toxicity",
+    "starter_findings",
     "toxic_share",
     "unseen_documents",
     "write_shards",

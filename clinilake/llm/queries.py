@@ -16,6 +16,8 @@ from clinilake.llm.filter_audit import audit_filters, filter_evidence
 from clinilake.llm.lm_scoring import score_language_model
 from clinilake.llm.near_dedup import near_duplicates
 from clinilake.llm.quality import fit_quality_rules, score_quality
+from clinilake.llm.secret_examples import starter_findings
+from clinilake.llm.secret_scan import fit_secret_forest, scan_secrets
 from clinilake.llm.session import corpus_job
 from clinilake.llm.sharding import assign_shards
 from clinilake.llm.shingle_sets import Similarity
@@ -69,6 +71,17 @@ def benchmark_overlaps(spark: SparkSession, source: str, *, window: int = 13) ->
     )
 
 
+@corpus_job
+def secret_findings(spark: SparkSession, source: str) -> DataFrame:
+    """Every possible credential in every document, judged by a forest of the starter findings.
+
+    A document's path is its column ``path`` or else ``source``, if it has either.
+    """
+    documents = read_table(spark, source)
+    path = next((name for name in ("path", "source") if name in documents.columns), None)
+    return scan_secrets(documents, fit_secret_forest(starter_findings(spark)), path)
+
+
 @corpus_job
 def shard_placement(spark: SparkSession, source: str, *, shards: int = 24) -> DataFrame:
     """Each document's place in shards of near equal bytes, with equal texts in the same shard."""

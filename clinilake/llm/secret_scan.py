@@ -1,46 +1,52 @@
 """Find credentials in texts, and remove false positives with a random forest.
 
-A generous pattern proposes candidates. The forest judges each by its length, its changes of
-character class, how much of it is dictionary words, its file's path and the words around it. It is
-trained on findings that people have labelled, then compiled to SQL: the whole scan consists of
-built-in functions and starts no Python worker.
+The forest judges each candidate by its length, its changes of character class, how much of it is
+dictionary words, its file's path, and the structure and words around it. It is trained on labelled
+findings, then compiled to SQL: the whole scan consists of built-in functions, starts no Python
+worker and shuffles nothing.
 """
 
+import json
 import re
+import zlib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinilake.llm.corpus import stage, whole_text
+from clinilake.llm.corpus import stage
+from clinilake.llm.secret_candidates import KEYWORDS, find_candidates
 from clinilake.llm.trees import bounded_sample, fit_forest, tree_sql
 from clinilake.operators.frames import measure
 
-# A quoted value that is assigned to something, or a long run of the characters that keys are
-# written in. Such a run may have up to three dotted parts and Base64 padding.
-_QUOTED_VALUE = r"""(?<=["'])(?<=[=:] ?["'])[^\s"']{8,}+(?=["'])"""
-_LONG_RUN = r"(?<![\w+/-])[\w+/-]{16,}+(?:\.[\w+/-]{16,}+){0,2}(?:={1,2}(?![\w+/\"'-]))?"
-CANDIDATE = f"{_QUOTED_VALUE}|{_LONG_RUN}"
-
-CONTEXT_CHARS = 48
-MAX_TELLING_WORDS = 200
-
 # Words that are common in identifiers and placeholders, and rare in random strings.
 DICTIONARY = tuple(
     """
-    abstract access account admin api application auth base buffer build cache change check class
-    client code common component config connection content context controller create data database
-    default delete demo description dummy element enable error event example exception factory fake
-    file filter format function handler header here home http image index info inter interface item
-    key library license list local main manager message method module name node number object
-    option package page param pass password path placeholder private project provider public query
-    read redacted replace request resource response result sample secret server service session
-    settings source state static status store string system table test text time token type update
-    user util value version view word write xxxx your
+    abstract access account admin api application args auth base buffer build cache change check
+    class client code common component config connection content context controller create
+    credential data database default delete demo description dummy element empty enable enter env
+    environ error event example exception expired factory fake false file filter format function get
+    goes handler header here hidden home http image index info input insert inter interface invalid
+    item key library license list local main manager message method missing module name new node
+    none null number object option package page param pass password path placeholder private process
+    project provider public query read redacted replace request required reset resource response
+    result sample secret self server service session settings source state static status store
+    string system table test text this time todo token true type undefined update user util value
+    version view with word write xxxx your
     """.split()
 )
 
+# A value that refers to a credential kept elsewhere: a variable, a template, a call or a file.
+_REFERENCE = (
+    r"^(?:\$[{(]|\$[A-Za-z_]++$|[%#]?\{|%\w*+%?$|<[a-zA-Z_ -]++>$|[~.]*/[a-z_./-]++$)|[(\[]$"
+)
+
+# Providers mark their tokens with a few fixed letters before the random part.
+_MARKED_TOKEN = r"^(?:[A-Za-z]{2,10}[_-]){1,3}[\w-]*?[A-Za-z0-9]{16}"
+
+_WORDS_PER_MAP = 4
+
 
 @dataclass(frozen=True)
 class SecretForest:
@@ -56,96 +62,93 @@ class SecretForest:
     trees: Sequence[str] = ()
 
     def features(self) -> dict[str, Column]:
+        features = self._value_features() | self._context_features()
+        return {name: F.zeroifnull(feature.cast("double")) for name, feature in features.items()}
+
+    def _value_features(self) -> dict[str, Column]:
         value, length = F.col("value"), F.length("value")
         longest_first = sorted(self.dictionary, key=len, reverse=True)
 
         def share(pattern: str, of: Column = value) -> Column:
             return 1 - F.length(F.regexp_replace(of, pattern, "")) / length
 
-        runs = F.regexp_count(value, F.lit("[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+"))
-        nearby = _odds(_neighbours(), self.neighbour_odds)
-        in_path = _odds(_words("path"), self.path_odds)
-        features = {
+        runs = F.regexp_count(value, F.lit("[A-Z]?[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+"))
+        return {
             "length": length,
             "transitions": (runs - 1) / length,
+            "classes": sum(value.rlike(it).cast("int") for it in ("[a-z]", "[A-Z]", "[0-9]")),
             "doubled_share": F.regexp_count(value, F.lit(r"(.)(?=\1)")) / length,
             "digit_share": share("[0-9]+"),
+            "hex_share": share("[0-9a-fA-F-]+"),
             "upper_share": share("[A-Z]+"),
-            "separator_share": share("[^a-zA-Z0-9]+"),
+            "separator_share": share(r"[\s_./:-]+"),
+            "symbol_share": share(r"[\p{Punct}&&[^_./:-]]+"),
             "dictionary_coverage": share("|".join(map(re.escape, longest_first)), F.lower(value)),
-            "is_assigned": F.col("before").rlike("""[=:] ?["']?$"""),
+            "is_reference": value.rlike(_REFERENCE),
+            "is_marked": value.rlike(_MARKED_TOKEN),
+        }
+
+    def _context_features(self) -> dict[str, Column]:
+        nearby, in_path, kind = F.col("nearby_odds"), F.col("path_odds"), F.col("kind")
+        return {
+            **{f"is_{name}": kind == name for name in ("block", "url", "keyword", "token")},
+            "is_private_block": (kind == "block") & F.col("before").contains("PRIVATE"),
+            "is_quoted": F.col("before").rlike("""["'`]$"""),
+            "nearest_neighbour": F.get(nearby, 0),
+            "second_neighbour": F.get(nearby, 1),
             "most_secret_neighbour": F.array_max(nearby),
             "least_secret_neighbour": F.array_min(nearby),
             "most_secret_folder": F.array_max(in_path),
             "least_secret_folder": F.array_min(in_path),
         }
-        return {name: F.coalesce(it.cast("double"), F.lit(0.0)) for name, it in features.items()}
+
+    def with_features(self, candidates: DataFrame) -> DataFrame:
+        """Add the features. They come from a generator, so no filter copies them into the trees."""
+        odds = {
+            "nearby_odds": _odds(_neighbours(), self.neighbour_odds),
+            "path_odds": _odds(_words(F.col("path")), self.path_odds),
+        }
+        features = F.struct(*[feature.alias(name) for name, feature in self.features().items()])
+        return candidates.withColumns(odds).select(*candidates.columns, F.inline(F.array(features)))
 
     def with_score(self, candidates: DataFrame) -> DataFrame:
         """Add ``score``, the mean over the trees of the share of secrets in the leaf reached."""
         votes = F.aggregate(F.array(*map(F.expr, self.trees)), F.lit(0.0), lambda a, b: a + b)
-        measured = candidates.withColumns(self.features())
-        return measured.select(*candidates.columns, (votes / len(self.trees)).alias("score"))
+        score = F.explode(F.array(votes / len(self.trees))).alias("score")
+        return self.with_features(candidates).select(*candidates.columns, score)
 
 
-def _words(name: str) -> Column:
-    parted = F.regexp_replace(F.coalesce(name, F.lit("")), "(?<=[a-z])(?=[A-Z])", " ")
-    return F.regexp_extract_all(F.lower(parted), F.lit("[a-z]{2,}"), 0)
+def _words(text: Column) -> Column:
+    """The parts of names such as ``dbPassword``, ``DB_PASSWORD`` and ``dbpassword`` are words."""
+    parted = F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), "(?<=[a-z])(?=[A-Z])", " "))
+    spaced = F.regexp_replace(parted, "|".join(KEYWORDS), " $0 ")
+    return F.regexp_extract_all(spaced, F.lit("[a-z]{2,}"), 0)
 
 
 def _neighbours() -> Column:
-    """The three words before a candidate and the one after it."""
-    return F.concat(F.slice(F.reverse(_words("before")), 1, 3), F.slice(_words("after"), 1, 1))
-
+    """The three words before a candidate, nearest first, and the one after it, within its line.
 
-def _odds(words: Column, table: Mapping[str, float]) -> Column:
-    known = F.map_from_arrays(F.lit(["", *table]), F.lit([0.0, *table.values()]))
-    return F.transform(words, lambda word: F.coalesce(known[word], F.lit(0.0)))
-
-
-def find_candidates(documents: DataFrame, path: str | None = None) -> DataFrame:
-    """Everything that may be a secret, for a forest or a person to judge.
-
-    Returns ``doc_id``, ``path`` (the named column, or null), ``start`` and ``end`` (characters from
-    0, end excluded), ``value``, and some text ``before`` and ``after`` it. The values pass through
-    the shared folder, so keep that as private as the corpus.
+    Each is marked with its place, as in ``1:token``, because a word tells most when it is nearest.
+    In a URL it is the syntax that says "password", so that word is put before the candidate.
     """
-    found = documents.select(
-        F.monotonically_increasing_id().alias("row_no"),
-        F.col("doc_id").cast("long"),
-        (F.col(path) if path else F.lit(None)).cast("string").alias("path"),
-        whole_text(),
-    ).withColumn("value", F.regexp_extract_all("text", F.lit(CANDIDATE), 0))
-    with_gaps = found.withColumn("gap", F.when(F.size("value") > 0, F.split("text", CANDIDATE)))
-    triples = F.arrays_zip(
-        "value",
-        F.slice("gap", 1, F.size("value")).alias("gap"),
-        F.slice("gap", 2, F.size("value")).alias("next_gap"),
+    line = F.substring_index(F.regexp_replace("before", r"""[\s"']+$""", ""), "\n", -1)
+    named = F.concat_ws(" ", line, F.when(F.col("kind") == "url", "password"))
+    earlier = F.slice(F.reverse(_words(named)), 1, 3)
+    later = F.slice(_words(F.substring_index("after", "\n", 1)), 1, 1)
+    return F.concat(
+        F.transform(earlier, lambda word, at: F.concat_ws(":", at + 1, word)),
+        F.transform(later, lambda word: F.concat(F.lit("next:"), word)),
     )
-    candidates = stage(
-        with_gaps.select("row_no", "doc_id", "path", F.posexplode(triples)).select(
-            "row_no",
-            "doc_id",
-            "path",
-            "pos",
-            "col.value",
-            (F.length("col.gap") + F.length("col.value")).alias("advance"),
-            F.right("col.gap", F.lit(CONTEXT_CHARS)).alias("gap"),
-            F.left("col.next_gap", F.lit(CONTEXT_CHARS)).alias("after"),
-        )
-    )
-    in_text = Window.partitionBy("row_no").orderBy("pos")
-    end = F.sum("advance").over(in_text)
-    # A long variable name is a candidate itself, and the most telling neighbour of its value.
-    before = F.concat(F.lag("value", 1, "").over(in_text), "gap")
-    return candidates.select(
-        "doc_id",
-        "path",
-        (end - F.length("value")).alias("start"),
-        end.alias("end"),
-        "value",
-        F.right(before, F.lit(CONTEXT_CHARS)).alias("before"),
-        "after",
+
+
+def _odds(words: Column, table: Mapping[str, float]) -> Column:
+    """Look words up. Spark searches a map entry by entry, so the table is hashed into small ones."""
+    maps = [{} for _ in range(len(table) // _WORDS_PER_MAP + 1)]
+    for word, odds in table.items():
+        maps[zlib.crc32(word.encode()) % len(maps)][word] = odds
+    known = F.from_json(F.lit(json.dumps(maps)), "array<map<string, double>>")
+    return F.transform(
+        words, lambda word: F.zeroifnull(known[(F.crc32(word) % len(maps)).cast("int")][word])
     )
 
 
@@ -153,44 +156,50 @@ def fit_secret_forest(
     findings: DataFrame,
     max_examples: int = 50_000,
     trees: int = 25,
-    depth: int = 7,
+    depth: int = 12,
     dictionary: Sequence[str] = DICTIONARY,
     seed: int = 0,
 ) -> SecretForest:
     """Learn from at most ``max_examples`` rows of ``find_candidates`` with a boolean ``is_secret``.
 
-    Findings without a value or a label are skipped. Both labels must occur.
+    Every neighbouring or path word that tells in those rows is kept. Findings without a value or a
+    label are skipped. Both labels must occur.
     """
     label = F.col("is_secret").cast("double").alias("label")
     usable = findings.filter((F.length("value") > 0) & F.col("is_secret").isNotNull())
-    chosen = bounded_sample(usable.select("value", "before", "after", "path", label), max_examples)
-    examples = stage(chosen).coalesce(1)
+    columns = usable.select("kind", "value", "before", "after", "path", label)
+    examples = stage(bounded_sample(columns, max_examples)).coalesce(1)
     seen = measure(examples, secrets=F.count_if(F.col("label") == 1), all=F.count("*"))
     if not 0 < seen["secrets"] < seen["all"]:
         raise ValueError("the labelled findings must hold both secrets and false positives")
-    rate = seen["secrets"] / seen["all"]
-    odds = [_telling_words(examples, words, rate) for words in (_neighbours(), _words("path"))]
+    # A plain word or number is harmless wherever it stands, and so says nothing about its place.
+    opaque = examples.filter(F.col("value").rlike("[0-9]") & F.col("value").rlike("[A-Za-z]"))
+    odds = [_telling_words(opaque, words) for words in (_neighbours(), _words(F.col("path")))]
     model = SecretForest(list(dictionary), *odds)
-    features = model.features()
-    measured = stage(examples.withColumns(features).select("label", *features)).coalesce(1)
-    forest = fit_forest(measured, list(features), trees, depth, seed)
+    measured = stage(model.with_features(examples)).coalesce(1)
+    names = list(model.features())
+    forest = fit_forest(measured, names, trees, depth, seed, features_per_split="0.4")
     return replace(model, trees=list(map(tree_sql, forest)))
 
 
-def _telling_words(examples: DataFrame, words: Column, rate: float) -> dict[str, float]:
-    """Log-odds for the words whose share of secrets is over three standard errors off ``rate``."""
-    secrets, total = F.sum("label"), F.count("*")
+def _telling_words(examples: DataFrame, words: Column) -> dict[str, float]:
+    """Log-odds for the words whose share of secrets is over three standard errors off that of all.
+
+    That test needs ten examples of a word.
+    """
+    secrets, total = F.count_if(F.col("label") == 1), F.count("*")
+    rate = measure(examples, rate=(secrets + 1) / (total + 2))["rate"]
     telling = (
         examples.select("label", F.explode(F.array_distinct(words)).alias("word"))
         .groupBy("word")
         .agg(
             F.log((secrets / rate + 1) / ((total - secrets) / (1 - rate) + 1)).alias("odds"),
             (F.abs(secrets - total * rate) / F.sqrt(total * rate * (1 - rate))).alias("errors"),
+            total.alias("total"),
         )
-        .filter(F.col("errors") > 3)
-        .orderBy(F.desc("errors"), "word")
+        .filter("errors > 3 AND total >= 10")
     )
-    return {row["word"]: row["odds"] for row in telling.take(MAX_TELLING_WORDS)}
+    return dict(sorted((row["word"], row["odds"]) for row in telling.collect()))
 
 
 def scan_secrets(
@@ -198,8 +207,9 @@ def scan_secrets(
 ) -> DataFrame:
     """One row for each candidate, with the forest's verdict but without the secret itself.
 
-    Returns ``doc_id``, ``path``, ``start``, ``end``, ``value_sha256``, ``score`` and ``is_secret``,
-    which is true from ``threshold`` upward.
+    Returns ``doc_id``, ``path``, ``start``, ``end``, ``kind``, ``value_sha256``, ``score`` and
+    ``is_secret``, which is true from ``threshold`` upward. The digest of a weak password can be
+    guessed, so keep the findings as private as the corpus.
 
     A null or empty text has no candidates, and a text of any length is read whole. A null path
     says nothing either way. Rows are scanned on their own, so a repeated row repeats its findings
@@ -210,6 +220,7 @@ def scan_secrets(
         "path",
         "start",
         "end",
+        "kind",
         F.sha2("value", 256).alias("value_sha256"),
         "score",
         (F.col("score") >= threshold).alias("is_secret"),

@@ -44,11 +44,17 @@ def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
 
 
 def fit_forest(
-    examples: DataFrame, features: Sequence[str], trees: int, depth: int, seed: int
+    examples: DataFrame,
+    features: Sequence[str],
+    trees: int,
+    depth: int,
+    seed: int,
+    features_per_split: str = "auto",
 ) -> list[Tree]:
     """Fit on rows that have the numeric ``features`` and a ``label`` of 0 or 1; both must occur."""
     vectors = examples.select("label", array_to_vector(F.array(*features)).alias("features"))
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=128, seed=seed)
+    forest.setFeatureSubsetStrategy(features_per_split)
     return [_read(tree._java_obj.rootNode(), features) for tree in forest.fit(vectors).trees]
 
 

@@ -4,14 +4,18 @@ import dataclasses
 import hashlib
 import json
 import random
+import re
 import string
 
 import pytest
 from pyspark.sql import functions as F
 
 from clinilake import llm
-from clinilake.llm import queries
-from tests.llm.support import frame, prose
+from clinilake.llm import queries, secret_scan
+from clinilake.llm.secret_examples import NOTATIONS
+from clinilake.llm.trees import Split
+from tests.llm import unseen_secrets
+from tests.llm.support import documents_in, frame, prose
 from tests.support.comparing import assert_same_rows
 
 
@@ -44,14 +48,127 @@ def model(spark) -> llm.SecretForest:
     return llm.SecretForest(**json.loads(json.dumps(dataclasses.asdict(fitted))))
 
 
+@pytest.fixture(scope="module")
+def starter_findings(spark):
+    return llm.starter_findings(spark)
+
+
+@pytest.fixture(scope="module")
+def starter_model(starter_findings) -> llm.SecretForest:
+    return llm.fit_secret_forest(starter_findings)
+
+
 def test_candidates_have_their_place_and_neighbours(spark):
     text = "é😀 A_VERY_LONG_VARIABLE=abcdEFGH1234ijkl== 'x', "
     text += "pw: 'p@ss w' pw: 'p@ssw0rd' fifteen_letters"
     found = llm.find_candidates(frame(spark, [(1, text)])).orderBy("start").collect()
     values = [row.value for row in found]
-    assert values == ["A_VERY_LONG_VARIABLE", "abcdEFGH1234ijkl==", "p@ssw0rd"]
+    assert values == ["A_VERY_LONG_VARIABLE", "abcdEFGH1234ijkl==", "p@ss w", "p@ssw0rd"]
     assert all(text[row.start : row.end] == row.value for row in found)
-    assert (found[1].before, found[2].after) == ("A_VERY_LONG_VARIABLE=", "' fifteen_letters")
+    assert all(row.before == text[: row.start][-48:] for row in found)
+    assert found[3].after == "' fifteen_letters"
+
+
+def test_structure_proposes_values_of_any_length(spark):
+    body = "QUJD" * 16 + "\n" + "REVG" * 16 + "\nR0g=\n"
+    cases = {
+        "PIN=7": [("assignment", "7")],
+        'pw   =   "a" # why': [("assignment", "a")],
+        "env: DB_PASSWORD=ab, x": [("assignment", "ab")],
+        'url = "pg://me:p@w@db"': [("assignment", "pg"), ("url", "p@w")],
+        "'Server=a;Password=b;'": [("assignment", "a"), ("assignment", "b")],
+        "Authorization: Bearer t": [("assignment", "t")],
+        "login('me', 'pw')": [("argument", "me"), ("argument", "pw")],
+        "<pw>a</pw>": [("element", "a")],
+        "run --password a. My password is b": [("keyword", "a"), ("keyword", "b")],
+        f"-----BEGIN EC PRIVATE KEY-----\n{body}-----END EC": [("block", body)],
+        "ab12cd34 abcdefgh 12345678 ab12cd3": [("token", "ab12cd34")],
+    }
+    found = llm.find_candidates(frame(spark, enumerate(cases))).select("doc_id", "kind", "value")
+    assert_same_rows(found, [(n, *one) for n, all in enumerate(cases.values()) for one in all])
+
+
+def test_text_with_very_many_candidates_has_each_at_its_place(spark):
+    text = "".join(f"é={n:05}\n" for n in range(70_000))
+    found = llm.find_candidates(frame(spark, [(1, text)]))
+    assert found.filter(F.col("start") == 8 * F.col("value").cast("int") + 2).count() == 70_000
+
+
+@pytest.mark.parametrize(
+    "forms",
+    [
+        (unseen_secrets.SECRET_FORMS, unseen_secrets.HARMLESS_FORMS),
+        (unseen_secrets.LATER_SECRET_FORMS, unseen_secrets.LATER_HARMLESS_FORMS),
+    ],
+    ids=["first", "later"],
+)
+def test_starter_model_carries_over_to_forms_written_by_hand(spark, starter_model, forms):
+    files = unseen_secrets.unseen_files(*forms)
+    secrets = {doc_id: secret for doc_id, *_, secret in files if secret}
+    flagged = llm.scan_secrets(frame(spark, files), starter_model).filter("is_secret").collect()
+    right = [
+        row.doc_id
+        for row in flagged
+        if (secret := secrets.get(row.doc_id)) and row.start < secret[1] and row.end > secret[0]
+    ]
+    recall, precision = len(set(right)) / len(secrets), len(right) / len(flagged)
+    print(f"recall {recall:.3f}, precision {precision:.3f}")
+    assert min(recall, precision) >= 0.9
+
+
+def test_notations_left_out_of_training_are_judged_right(spark):
+    trained, left_out = NOTATIONS[1::2], NOTATIONS[::2]
+    model = llm.fit_secret_forest(llm.starter_findings(spark, notations=trained))
+    others = llm.starter_findings(spark, 3000, left_out, seed=1)
+    judged = model.with_score(others.filter(F.col("form").isin(*left_out)))
+    conditions = map(F.expr, ["is_secret", "score >= 0.5", "is_secret AND score >= 0.5"])
+    secrets, flagged, right = judged.agg(*map(F.count_if, conditions)).first()
+    print(f"recall {right / secrets:.3f}, precision {right / flagged:.3f}")
+    assert right >= 0.9 * max(secrets, flagged)
+
+
+def test_query_finds_the_tokens_of_a_corpus_with_or_without_paths(
+    spark, data_dir, starter_findings, starter_model, monkeypatch, tmp_path
+):
+    monkeypatch.setattr(queries, "starter_findings", lambda _: starter_findings)
+    monkeypatch.setattr(queries, "fit_secret_forest", lambda _: starter_model)
+    source = str(data_dir / "sf0.1")
+    tokens = {
+        (doc_id, *match.span(1))
+        for doc_id, text in documents_in(source)
+        for match in re.finditer('"([0-9a-fA-F]{40})"', text)
+    }
+    queries.read_table(spark, source).drop("source").write.parquet(f"{tmp_path}/documents.parquet")
+    for folder in (source, tmp_path):
+        findings = queries.secret_findings(spark, folder).collect()
+        assert len(findings) > 5 * len(tokens) > 500
+        assert {(row.doc_id, row.start, row.end) for row in findings if row.is_secret} == tokens
+
+
+def test_compiled_score_is_the_mean_of_the_leaves_that_a_walk_reaches(spark, monkeypatch):
+    forest, fit = [], secret_scan.fit_forest
+    monkeypatch.setattr(secret_scan, "fit_forest", lambda *a, **k: forest.extend(fit(*a, **k)) or forest)
+    findings = llm.find_candidates(made_up_files(spark, 1, 300), "file")
+    model = llm.fit_secret_forest(findings.withColumn("is_secret", F.col("doc_id") % 4 == 0), trees=5)
+
+    def leaf(tree, row) -> float:
+        while isinstance(tree, Split):
+            tree = tree.low if row[tree.feature] <= tree.threshold else tree.high
+        return tree
+
+    rows = model.with_features(model.with_score(findings)).collect()
+    walked = [sum(leaf(tree, row) for tree in forest) / len(forest) for row in rows]
+    assert [row.score for row in rows] == pytest.approx(walked) and len(set(walked)) > 3
+
+
+def test_every_telling_word_is_kept(spark):
+    names = ["".join(random.Random(n).choices(string.ascii_lowercase[:10], k=9)) for n in range(300)]
+    rows = [(n, f"{name}=abc{copy}") for n, name in enumerate(names) for copy in range(12)]
+    findings = llm.find_candidates(frame(spark, rows))
+    model = llm.fit_secret_forest(findings.withColumn("is_secret", F.col("doc_id") % 2 == 0), trees=5)
+    assert set(model.neighbour_odds) == {f"1:{name}" for name in names}
+    scanned = llm.scan_secrets(frame(spark, rows), model)
+    assert scanned.filter(F.col("is_secret") != (F.col("doc_id") % 2 == 0)).isEmpty()
 
 
 def test_value_neighbours_and_path_each_tell_on_held_out_files(spark, model):
@@ -61,7 +178,7 @@ def test_value_neighbours_and_path_each_tell_on_held_out_files(spark, model):
     assert len(per_case) == 6 and min(right for _, right in per_case) >= 95
 
 
-def test_odd_rows_are_scanned_whole_without_python(spark, model, tmp_path):
+def test_odd_rows_are_scanned_whole_without_python_or_shuffle(spark, model, tmp_path):
     value = "q7Zp2LmX9vRt4KsB8nWc3YhD6fGj"
     line, long = f'token = "{value}"', prose(1, 100_000)
     rows = [(1, None), (2, ""), (None, line), (3, line), (3, line), (4, f"{long} {line}")]
@@ -73,13 +190,13 @@ def test_odd_rows_are_scanned_whole_without_python(spark, model, tmp_path):
         [(n, start, digest, True) for n, start in [(None, 9), (3, 9), (3, 9), (4, len(long) + 10)]],
     )
     plan = scanned._jdf.queryExecution().executedPlan().toString()
-    assert not any(name in plan for name in ("Python", "Arrow", "Pandas", "UDF"))
+    assert not any(name in plan for name in ("Python", "Arrow", "Pandas", "UDF", "Exchange"))
 
 
 def test_endless_runs_and_empty_tables_do_no_harm(spark, model, empty_corpus):
     rows = [(1, "a" * 300_000), (2, "= '" + "!" * 300_000), (3, ("b" * 20 + ".") * 3000)]
     found = llm.scan_secrets(frame(spark, rows), model).groupBy("doc_id").agg(F.count("score"))
-    assert_same_rows(found, [(1, 1), (3, 1000)])
+    assert_same_rows(found, [(1, 1), (2, 1), (3, 1000)])
     assert llm.scan_secrets(queries.read_table(spark, empty_corpus), model, "source").isEmpty()
 
 
