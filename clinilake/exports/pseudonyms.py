@@ -48,6 +48,13 @@ def _with_pseudonyms(rows: DataFrame, secret: str) -> DataFrame:
     return rows
 
 
+def _in_neutral_order(rows: DataFrame, key: str, secret: str) -> DataFrame:
+    """The rows with pseudonyms, sorted by their new key. The source may be in order of real ids."""
+    if key in DOCUMENT_NUMBERS:
+        return _with_pseudonyms(rows, secret).orderBy(key)
+    return _with_pseudonyms(rows.orderBy(key), secret)
+
+
 def _coarse_patients(wh: Warehouse, min_patients: int) -> DataFrame:
     """Patients with a decade for a birth date, and without what sets a small group apart."""
     year, group = F.year("born_on"), F.struct("birth_decade", "locality_id")
@@ -81,7 +88,8 @@ def pseudonymize_warehouse(
     Patient and doctor ids are permuted under the ``secret``, so all links hold and every report
     runs on the copy. A patient keeps a birth decade and a locality only if ``min_patients`` share
     both. The secret may also be given as ``spark.clinilake.pseudonym.secret``. Without one, a
-    random secret is used and forgotten, and the copy can be linked to no other.
+    random secret is used and forgotten, and the copy can be linked to no other. Each table is
+    written in the order of its key in the copy, so nothing is left of the source's row order.
 
     Returns each booking of the copy with its pseudonyms and what is left of its patient.
     """
@@ -92,7 +100,8 @@ def pseudonymize_warehouse(
 
     def write(folder: str) -> None:
         def write_table(name: str) -> None:
-            _with_pseudonyms(tables[name], secret).write.parquet(f"{folder}/{name}.parquet")
+            rows = _in_neutral_order(tables[name], TABLES[name].key, secret)
+            rows.write.parquet(f"{folder}/{name}.parquet")
 
         for_each(spark, tables, write_table)
 
