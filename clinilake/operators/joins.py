@@ -47,6 +47,18 @@ def salted_join(
     return dealt.join(with_every_salt(details, hot), [key, "_salt"], how).drop("_salt")
 
 
+def join_on_demand(facts: DataFrame, details: DataFrame, key: str, row_id: str) -> DataFrame:
+    """A salted inner join for streams, whose hot keys cannot be known when they start.
+
+    Every fact is salted. The first fact to use a salt of its key asks for a copy of the details
+    under that salt, and the facts are joined to those copies. A quiet key thus has one copy or
+    none, and a key gains copies in the very batch in which it grows hot.
+    """
+    dealt = with_own_salt(facts, F.lit(True), row_id)
+    copies = dealt.select(key, "_salt").distinct().join(details, key)
+    return dealt.join(copies, [key, "_salt"]).drop("_salt")
+
+
 @contextmanager
 def repeated_join(
     edges: DataFrame, key: str, row_id: str

@@ -1,17 +1,13 @@
 """Streaming jobs that follow reimbursements as they arrive."""
 
-import json
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinilake.functions.measures import or_zero
 from clinilake.operators.frames import union_all
-from clinilake.operators.hot_keys import hot_keys, is_among
-from clinilake.operators.joins import salted_join
+from clinilake.operators.joins import join_on_demand
 from clinilake.plans.dimensions import with_date
 from clinilake.plans.prescriptions import naming_a_prescription, per_prescription
-from clinilake.sources.files import Location
 from clinilake.sources.scratch import output_folder
 from clinilake.sources.warehouse import Warehouse
 from clinilake.streaming.runtime import (
@@ -52,14 +48,6 @@ def stream_prescription_balance(
     return keep_current(balances, ["prescription_id"], folder, pace)
 
 
-def _is_salted(wh: Warehouse, folder: str) -> Column:
-    """The prescriptions that were hot at the first start. Salts are state, so they stay."""
-    choice = Location(wh.spark, f"{folder}/_salted_prescriptions.json")
-    if not choice.exists():
-        choice.create_text(json.dumps(hot_keys(wh["payment"], "prescription_id")))
-    return is_among("prescription_id", json.loads(choice.read_text()))
-
-
 def read_payment_matches(spark: SparkSession, output: str) -> DataFrame:
     """The matches so far, and the prescriptions without one; the stream may still be running."""
     log = spark.read.schema(_MATCH_LOG).parquet(f"{output}/payment_matches")
@@ -81,6 +69,8 @@ def stream_payment_matching(
     Each match is appended once to ``output/payment_matches/entry=match``, by the micro-batch that
     brings the later of its two rows. The result also has a row for every prescription without a
     match. Either row may arrive any time after the other, so the join keeps both for good.
+
+    The payments of one prescription are spread over many tasks, whenever it turns out to be hot.
     """
     wh, folder = Warehouse(spark, source), output_folder(spark, output)
 
@@ -90,7 +80,7 @@ def stream_payment_matching(
 
     prescribed, paid = arrivals("prescription", "prescribed_on"), arrivals("payment", "paid_on")
     matches = (
-        salted_join(paid, prescribed, "prescription_id", _is_salted(wh, folder), "payment_id")
+        join_on_demand(paid, prescribed, "prescription_id", "payment_id")
         .withColumn("delay_days", F.datediff("paid_on", "prescribed_on"))
         .filter(F.col("delay_days").between(0, within_days))
         .select("prescription_id", "prescribed_on", "payment_id", "amount", "delay_days")

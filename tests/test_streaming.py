@@ -4,6 +4,7 @@ import os
 import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -150,6 +151,24 @@ def test_prescription_is_unmatched_until_a_payment_within_ninety_days(spark, tmp
     assert matches_after(payment=[(2, 1, 90, 5)]) == [(2, 90)]
 
 
+def test_prescription_that_grows_hot_after_the_start_is_spread_over_tasks(spark, tmp_path):
+    feed = Feed(tmp_path, calendar=days_from("2024-01-01", 2))
+    payments = [(n, n if n % 3 else 0, 1, 5) for n in range(6000)]
+    deliveries = [
+        {},
+        {"prescription": [(0, 0)], "payment": payments[:3]},
+        {"payment": payments[3:]},
+        {"prescription": [(n, 0) for n in range(1, 30) if n % 3]},
+    ]
+    for tables in deliveries:
+        feed.deliver(**tables)
+        matches = streaming.stream_payment_matching(spark, feed.source, feed.output)
+    expected = [(key, payment_id) for payment_id, key, *_ in payments if key < 30]
+    assert_same_rows(matches.select("prescription_id", "payment_id"), expected)
+    files = (feed.output / "payment_matches/entry=match").glob("*.parquet")
+    assert max(pq.read_metadata(file).num_rows for file in files) < 2000 / 4
+
+
 @pytest.mark.parametrize("name", streaming.__all__)
 def test_stream_without_any_file_gives_no_rows(spark, tmp_path, name):
     assert getattr(streaming, name)(spark, Feed(tmp_path).source).collect() == []
