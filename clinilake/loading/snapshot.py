@@ -6,26 +6,42 @@ from pyspark.sql import functions as F
 from clinilake.loading.conform import QUARANTINE, conform_columns
 from clinilake.operators.frames import null_cells, union_all
 from clinilake.schema import STORED_TABLES, TABLES
+from clinilake.sources.buckets import Buckets
 from clinilake.sources.files import Location
 from clinilake.sources.formats import FORMATS
 from clinilake.sources.scratch import output_folder
 from clinilake.sources.tables import Table
 from clinilake.sources.warehouse import Source, Warehouse, write_tables
 
+# The tables that the spend reports sum and join by prescription.
+BUCKETED_TABLES = ("prescription", "prescription_item", "payment")
+
 
 def write_warehouse(
-    spark: SparkSession, source: Source, output: str | None = None, *, replace: bool = True
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    replace: bool = True,
+    buckets: int = 0,
 ) -> DataFrame:
     """Write every stored table to ``output`` and describe what reads back.
 
     If ``output`` already holds a warehouse, ``replace`` chooses between replacing it and raising
     ``FileExistsError``. Readers keep seeing the old tables until all new ones are written.
+
+    With ``buckets``, prescriptions, items and payments are each dealt into so many files by
+    ``prescription_id``; aim at a few hundred megabytes of items per file. Jobs that read ``output``
+    then sum and join those tables without a shuffle. A bucket cannot be split, so a table in which
+    one prescription would overfill its bucket stays plain, and its joins are salted as usual.
     """
     folder = output_folder(spark, output)
     if not replace and len(Warehouse(spark, folder)):
         raise FileExistsError(f"{folder} already holds a warehouse")
     wh = Warehouse(spark, source).verify()
-    written = write_tables(spark, folder, {name: wh[name] for name in reversed(STORED_TABLES)})
+    tables = {name: wh[name] for name in reversed(STORED_TABLES)}
+    layout = {name: Buckets("prescription_id", buckets) for name in BUCKETED_TABLES if buckets}
+    written = write_tables(spark, folder, tables, buckets=layout)
     return union_all(_describe(written[name], name) for name in STORED_TABLES)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clinilake.functions.dates import checked, real_date
 from clinilake.functions.measures import band
+from clinilake.operators.bloom import BloomFilter
 from clinilake.operators.joins import (
     BROADCAST_LIMIT_BYTES,
     estimated_bytes,
@@ -24,6 +25,9 @@ AGE_BANDS = {"0-14": 14, "15-39": 39, "40-64": 64, "65+": 110}
 # Up to how many bytes of Parquet the bridge of doctors and specialties is broadcast.
 BRIDGE_LIMIT_SETTING = "spark.clinilake.bridgeBroadcastBytes"
 
+# A stored patient takes at least this much, which bounds their number without counting them.
+_MIN_PATIENT_BYTES = 8
+
 _DATE_PARTS = ("year_no", "month_no", "day_no")
 _NAME_COLUMNS = {
     "specialty": "specialty_name",
@@ -40,12 +44,13 @@ def join_parent(
 
     While ``parent`` is small, Spark broadcasts it. Beyond that, fact rows are salted on the link's
     hot values. Adaptive execution is not enough here: it goes by bytes, and the copies of one row
-    compress to almost none. Rows that were already aggregated, and so have no id, need no salt.
+    compress to almost none. Rows that were already aggregated, and so have no id, need no salt,
+    nor do those of a table that is stored in buckets by the link.
     """
     key = TABLES[parent].key
     children = (TABLES[link.table] for link in LINKS if link.parent == parent)
     fact = next((child for child in children if child.key in rows.columns), None)
-    if fact is None or is_broadcast_anyway(wh[parent]):
+    if fact is None or is_broadcast_anyway(wh[parent]) or wh.is_bucketed(fact.name, key):
         return rows.join(details, key, how)
     return salted_join(rows, details, key, wh.is_hot(fact.name, key), fact.key, how)
 
@@ -147,3 +152,13 @@ def with_coverage(rows: DataFrame, wh: Warehouse, how: str = "inner") -> DataFra
 def of_covered_patients(rows: DataFrame, wh: Warehouse) -> DataFrame:
     """The rows whose patient is known to have coverage."""
     return with_coverage(rows, wh).filter("has_coverage").drop("has_coverage")
+
+
+def of_possibly_covered_patients(rows: DataFrame, wh: Warehouse) -> DataFrame:
+    """All rows of covered patients and a few others, picked without a shuffle.
+
+    Use it before a shuffle on another key, and ``of_covered_patients`` once the rows are fewer.
+    """
+    covered = wh["patient"].filter("has_coverage").select("patient_id")
+    at_most = estimated_bytes(wh["patient"]) // _MIN_PATIENT_BYTES
+    return BloomFilter(covered, at_most).passing(rows, "patient_id")

@@ -108,7 +108,7 @@ def with_each_payment(prescriptions: DataFrame, wh: Warehouse) -> DataFrame:
     copies that meet none are dropped.
     """
     payments = naming_a_prescription(wh["payment"])
-    if is_broadcast_anyway(wh["payment"]):
+    if is_broadcast_anyway(wh["payment"]) or wh.is_bucketed("payment", "prescription_id"):
         return prescriptions.join(payments, "prescription_id", "left")
     hot = wh.is_hot("payment", "prescription_id")
     return (

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from clinilake.functions.dates import checked_month_start
 from clinilake.functions.measures import group_total, percent_of_total, percentage, year_to_date
 from clinilake.functions.ordering import ascending, largest_first
+from clinilake.operators.joins import is_broadcast_anyway
 from clinilake.plans.dimensions import (
     date_of,
     join_parent,
     of_covered_patients,
+    of_possibly_covered_patients,
     with_calendar_row,
     with_name,
     with_year_and_month,
@@ -42,21 +44,28 @@ def _sum_repeated(measure: str) -> Column:
     return F.sum(F.col(measure) * F.col("times"))
 
 
+def _monthly_spend(bookings: DataFrame, wh: Warehouse) -> DataFrame:
+    costed = join_parent(bookings, wh, "prescription", _costs_with_month(wh))
+    return costed.groupBy("patient_id", "year", "month").agg(F.sum("cost").alias("spend"))
+
+
 def covered_patient_spend(spark: SparkSession, source: Source) -> DataFrame:
     """Each covered patient's monthly medication spend, with its year-to-date sum and mean.
 
     Spend falls in the month of the prescription, once per booking that names it. Months without
     prescriptions have no row and do not lower the mean.
+
+    Other patients' bookings are dropped where they are read: by a broadcast of the patients while
+    those are few, and by a Bloom filter of bounded size beyond.
     """
     wh = Warehouse(spark, source)
-    monthly = (
-        join_parent(wh["appointment"], wh, "prescription", _costs_with_month(wh))
-        .groupBy("patient_id", "year", "month")
-        .agg(F.sum("cost").alias("spend"))
-    )
+    if is_broadcast_anyway(wh["patient"]):
+        monthly = _monthly_spend(of_covered_patients(wh["appointment"], wh), wh)
+    else:
+        screened = of_possibly_covered_patients(wh["appointment"], wh)
+        monthly = of_covered_patients(_monthly_spend(screened, wh), wh)
     return (
-        of_covered_patients(monthly, wh)
-        .withColumn("ytd_spend", F.sum("spend").over(year_to_date("patient_id")))
+        monthly.withColumn("ytd_spend", F.sum("spend").over(year_to_date("patient_id")))
         .withColumn("ytd_avg_spend", F.avg("spend").over(year_to_date("patient_id")))
         .orderBy(ascending("patient_id", "year", "month"))
     )

@@ -1,26 +1,59 @@
-"""An optional layout under which the spend analyses shuffle no prescription data."""
-
-from pyspark.sql import functions as F
-
-from clinilake.sources.parallel import for_each
-from clinilake.sources.warehouse import Warehouse
-
-BUCKETED_TABLES = ("prescription", "prescription_item", "payment")
+"""Parquet folders whose rows are dealt into buckets by a key, so that joins on it need no shuffle.
 
+Spark learns of buckets only from its catalog. A folder is entered there as an external table just
+long enough to be written or opened, so it needs no lasting catalog and any session can read it.
+"""
 
-def bucket_by_prescription(wh: Warehouse, database: str, buckets: int) -> Warehouse:
-    """Copy prescriptions, items and payments to catalog tables bucketed by ``prescription_id``.
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
 
-    Returns ``wh`` with those three read from ``database``. Their sums and joins then run bucket
-    by bucket. A bucket cannot be split, so keep the plain layout if single prescriptions hold a
-    large share of the rows. Fails if one of the tables exists.
-    """
-
-    def save(name: str) -> None:
-        rows = wh[name].repartition(buckets, F.col("prescription_id"))
-        writer = rows.write.bucketBy(buckets, "prescription_id").sortBy("prescription_id")
-        writer.saveAsTable(f"{database}.{name}", "parquet")
-
-    for_each(wh.spark, BUCKETED_TABLES, save)
-    bucketed = {name: wh.spark.table(f"{database}.{name}") for name in BUCKETED_TABLES}
-    return Warehouse(wh.spark, {**wh, **bucketed})
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from clinilake.operators.frames import measure
+from clinilake.sources.files import Location
+
+# One task reads a whole bucket. So none may exceed both this many even shares and this many rows.
+MAX_SHARES, ALWAYS_FEW_ROWS = 2, 1_000_000
+
+
+class Buckets(NamedTuple):
+    """So many buckets by the hash of ``key``, each one file that is sorted by it."""
+
+    key: str
+    number: int
+
+    def suit(self, rows: DataFrame) -> bool:
+        """Whether no key, null included, would make its bucket too much for one task."""
+        sizes = rows.groupBy(F.pmod(F.hash(self.key), F.lit(self.number))).count()
+        seen = measure(sizes, largest=F.max("count"), mean=F.sum("count") / self.number)
+        return (seen["largest"] or 0) <= max(MAX_SHARES * (seen["mean"] or 0), ALWAYS_FEW_ROWS)
+
+    def write(self, rows: DataFrame, folder: str) -> None:
+        writer = rows.repartition(self.number, self.key).write.bucketBy(self.number, self.key)
+        with _catalog_entry(rows.sparkSession) as name:
+            path = Location(rows.sparkSession, folder).absolute()
+            writer.sortBy(self.key).saveAsTable(name, "parquet", path=path)
+
+    def read(self, spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+        with _catalog_entry(spark) as name:
+            quoted = Location(spark, folder).absolute().replace("\\", "\\\\").replace("'", "\\'")
+            spark.sql(
+                f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet"
+                f" CLUSTERED BY ({self.key}) SORTED BY ({self.key}) INTO {self.number} BUCKETS"
+                f" LOCATION '{quoted}'"
+            )
+            return spark.table(name)
+
+
+@contextmanager
+def _catalog_entry(spark: SparkSession) -> Iterator[str]:
+    """A new table name. Dropping an external table leaves its files."""
+    name = f"clinilake_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -14,6 +14,9 @@ class Location:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute(self) -> str:
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -24,18 +27,28 @@ class Location:
         entries = self._files.listStatus(self._path)
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def files(self) -> list[str]:
+        entries = self._files.listStatus(self._path)
+        return sorted(entry.getPath().getName() for entry in entries if entry.isFile())
+
     def stamp(self) -> str:
         """Total size and time of last change, which tell a rewritten file from the old one."""
         size = self._files.getContentSummary(self._path).getLength()
         return f"{size}@{self._files.getFileStatus(self._path).getModificationTime()}"
 
     def read_text(self) -> str:
+        return self.read().decode()
+
+    def read(self) -> bytes:
         stream = self._files.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def create_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
     def create_text(self, text: str) -> None:
         self.create(text.encode())
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clinilake.operators.frames import empty_frame, latest_per_key
+from clinilake.sources.buckets import Buckets
 from clinilake.sources.files import Location
 from clinilake.sources.formats import FORMATS
 
@@ -75,6 +76,11 @@ class Table:
         """The labels of the last full replacement and of all writes since."""
         return self._record.get("labels", [])
 
+    @property
+    def buckets(self) -> Buckets | None:
+        """The table's buckets, if its last write gave it some."""
+        return Buckets(*self._record["buckets"]) if self._record.get("buckets") else None
+
     @property
     def _parts(self) -> list[str]:
         return self._record.get("parts", [])
@@ -114,18 +120,25 @@ class Table:
         *,
         partition: Column | None = None,
         file_format: str = "parquet",
+        buckets: Buckets | None = None,
     ) -> "Table":
-        """Make ``rows`` the whole table, with a folder for each value of ``partition``."""
+        """Make ``rows`` the whole table: plain, in ``buckets``, or a folder per ``partition``."""
         if label not in self.labels:
-            self._commit(self._write(rows, partition, file_format), [], [label])
+            self._commit(self._write(rows, partition, file_format, buckets), [], [label])
         return self
 
     def append(
-        self, rows: DataFrame, label: str | None = None, *, partition: Column | None = None
+        self,
+        rows: DataFrame,
+        label: str | None = None,
+        *,
+        partition: Column | None = None,
+        replacing: Sequence[str] = (),
     ) -> "Table":
-        """Add rows to the table."""
+        """Add rows to the table, in place of the earlier ones of the partitions ``replacing``."""
         if label not in self.labels:
-            self._commit(self._write(rows, partition), self._parts, [*self.labels, label])
+            written = self._write(rows, partition)
+            self._commit(written, self._parts_outside(replacing), [*self.labels, label])
         return self
 
     def replace_partitions(
@@ -136,10 +149,8 @@ class Table:
         A named partition for which ``rows`` has nothing becomes empty. This write gives the same
         table when repeated, so ``label`` is only recorded.
         """
-        replaced = set(_in_partitions(self._parts, values))
-        kept = [part for part in self._parts if part not in replaced]
         written = self._write(rows.filter(partition.isin(list(values))), partition)
-        self._commit(written, kept, [*self.labels, label])
+        self._commit(written, self._parts_outside(values), [*self.labels, label])
         return self
 
     def upsert(
@@ -167,6 +178,10 @@ class Table:
         self._commit({**self._write(changes), "keys": list(keys)}, kept, [*labels, label])
         return self
 
+    def _parts_outside(self, partitions: Iterable[str]) -> list[str]:
+        replaced = set(_in_partitions(self._parts, partitions))
+        return [part for part in self._parts if part not in replaced]
+
     def _folders(self, parts: list[str], partitions: Iterable[str] | None) -> list[str]:
         chosen = parts if partitions is None else _in_partitions(parts, partitions)
         return [f"{self.folder}/{part}" for part in chosen]
@@ -177,26 +192,35 @@ class Table:
         schema = StructType.fromJson(self._record["schema"])
         if not folders:
             return empty_frame(self.spark, schema)
+        if self.buckets:
+            return self.buckets.read(self.spark, *folders, schema)
         file_format = self._record["format"]
         options = {**FORMATS[file_format].read_options, "recursiveFileLookup": "true"}
         return self.spark.read.load(folders, file_format, schema, **options)
 
     def _write(
-        self, rows: DataFrame, partition: Column | None = None, file_format: str | None = None
+        self,
+        rows: DataFrame,
+        partition: Column | None = None,
+        file_format: str | None = None,
+        buckets: Buckets | None = None,
     ) -> dict:
         """Write rows to a new folder, which nothing reads until it is committed."""
         file_format = file_format or self._record.get("format", "parquet")
         options = FORMATS[file_format].write_options
         name = f"v{self.version + 1}-{uuid.uuid4().hex}"
         target = f"{self.folder}/{name}"
+        written = {"schema": rows.schema.jsonValue(), "format": file_format, "added": [name]}
+        if buckets:
+            buckets.write(rows, target)
+            return written | {"format": "parquet", "buckets": buckets}
         if partition is None:
             rows.write.save(target, file_format, **options)
-            added = [name]
-        else:
-            writer = rows.withColumn(_PARTITION, partition).write.partitionBy(_PARTITION)
-            writer.save(target, file_format, **options)
-            added = [f"{name}/{folder}" for folder in Location(self.spark, target).subfolders()]
-        return {"schema": rows.schema.jsonValue(), "format": file_format, "added": added}
+            return written
+        writer = rows.withColumn(_PARTITION, partition).write.partitionBy(_PARTITION)
+        writer.save(target, file_format, **options)
+        added = [f"{name}/{folder}" for folder in Location(self.spark, target).subfolders()]
+        return written | {"added": added}
 
     def _commit(self, written: dict, kept: list[str], labels: list[str | None]) -> None:
         record = {**written, "parts": kept + written["added"], "labels": list(filter(None, labels))}

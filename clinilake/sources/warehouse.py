@@ -13,6 +13,7 @@ from clinilake.operators.frames import empty_frame
 from clinilake.operators.hot_keys import is_hot_key
 from clinilake.operators.joins import broadcast_if_small
 from clinilake.schema import OPTIONAL_TABLES, SIDE_TABLES, STORED_TABLES, TABLES, table_spec
+from clinilake.sources.buckets import Buckets
 from clinilake.sources.files import Location
 from clinilake.sources.parallel import for_each
 from clinilake.sources.tables import Table, VersionLog
@@ -56,6 +57,11 @@ class Warehouse(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return sum(1 for _ in self)
 
+    @property
+    def has_files(self) -> bool:
+        """Whether the tables are read from a folder, and were not handed in as DataFrames."""
+        return self._frames is None
+
     def dimension(self, name: str) -> DataFrame:
         """A table for the small side of a join: broadcast only if its size allows."""
         return broadcast_if_small(self[name])
@@ -69,6 +75,13 @@ class Warehouse(Mapping[str, DataFrame]):
                 self._probed[name, key] = is_hot_key(self[name], key)
         return self._probed[name, key]
 
+    def is_bucketed(self, name: str, key: str) -> bool:
+        """Whether a table is stored in buckets by ``key``. None of its keys then needs a salt."""
+        if self._frames is not None:
+            return isinstance(self._frames, Warehouse) and self._frames.is_bucketed(name, key)
+        buckets = name in self._released and self._written(name).buckets
+        return bool(buckets) and buckets.key == key
+
     def verify(self, names: Iterable[str] = STORED_TABLES) -> "Warehouse":
         """Fail on a missing or retyped column, which a plain read would fill with nulls."""
         for_each(self.spark, names, self._verify_table)
@@ -99,6 +112,9 @@ class Warehouse(Mapping[str, DataFrame]):
         log = _release_log(self.spark, self._folder)
         return log.get(log.latest())
 
+    def _written(self, name: str) -> Table:
+        return Table(self.spark, f"{self._folder}/{name}", self._released[name])
+
     def _plain_path(self, name: str) -> str | None:
         if self._frames is not None or name in self._released:
             return None
@@ -116,7 +132,7 @@ class Warehouse(Mapping[str, DataFrame]):
         if self._frames is not None:
             return self._frames[name]
         if name in self._released:
-            return Table(self.spark, f"{self._folder}/{name}", self._released[name]).read()
+            return self._written(name).read()
         return self.spark.read.parquet(self._plain_path(name))
 
     def _verify_table(self, name: str) -> None:
@@ -144,10 +160,20 @@ def release(spark: SparkSession, folder: str, tables: Mapping[str, Table]) -> Wa
 
 
 def write_tables(
-    spark: SparkSession, folder: str, frames: Mapping[str, DataFrame], label: str | None = None
+    spark: SparkSession,
+    folder: str,
+    frames: Mapping[str, DataFrame],
+    label: str | None = None,
+    buckets: Mapping[str, Buckets] | None = None,
 ) -> Warehouse:
-    """Replace whole tables of the warehouse in ``folder`` and release them together."""
-    written = for_each(
-        spark, frames, lambda name: Table(spark, f"{folder}/{name}").replace(frames[name], label)
-    )
-    return release(spark, folder, written)
+    """Replace whole tables of the warehouse in ``folder`` and release them together.
+
+    A table is written in the ``buckets`` given for it, unless a hot key would overfill one.
+    """
+
+    def write(name: str) -> Table:
+        wanted = (buckets or {}).get(name)
+        layout = wanted if wanted and wanted.suit(frames[name]) else None
+        return Table(spark, f"{folder}/{name}").replace(frames[name], label, buckets=layout)
+
+    return release(spark, folder, for_each(spark, frames, write))

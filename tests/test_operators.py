@@ -204,6 +204,7 @@ def test_bloom_filter_passes_every_member_however_small_its_limit(
     passed = dict(rows_of(passing.groupBy(is_member).count()))
     assert passed[True] == 10_000 and 0 < passed[False] < most_strangers * 90_000
     assert failing.count() == 90_000 - passed[False]
+    assert 8 * sum(len(cells) for _, cells in rows_of(screen._pages)) <= limit_bytes
 
 
 def test_bloom_filter_without_keys_passes_nothing(spark):

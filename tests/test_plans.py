@@ -7,11 +7,13 @@ from unittest import mock
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from clinilake import Warehouse, analytics, drilldowns, exports, models, quality, reports, streaming
+from clinilake import analytics, drilldowns, exports, loading, models, quality, reports, streaming
 from clinilake.cli import JOBS
+from clinilake.operators import bloom
 from clinilake.operators.hot_keys import is_hot_key
 from clinilake.plans.dimensions import BRIDGE_LIMIT_SETTING
-from clinilake.sources.buckets import bucket_by_prescription
+from clinilake.sources import buckets
+from clinilake.sources.warehouse import Warehouse
 from tests.support.comparing import assert_matches_sql, rows_of
 from tests.support.faults import AS_IF_LARGE, settings
 from tests.support.golden import GOLDEN
@@ -67,7 +69,21 @@ def test_plans_have_no_python_no_product_and_no_growing_broadcast(spark, warehou
     assert not re.search("Python|Pandas|CartesianProduct", plans)
     # Only the job whose result is every pair of facilities loops over pairs.
     assert ("NestedLoop" in plans) == (name == "approx_facility_overlap")
-    assert tables_under(plans, "BroadcastExchange") <= FIXED_DIMENSIONS
+    # The pages of a Bloom filter have a fixed limit, whatever table they are made from.
+    unlimited = re.sub(r"BroadcastExchange(.*\n.*HashAggregate\(keys=\[_page#)", r"Pages\1", plans)
+    assert tables_under(unlimited, "BroadcastExchange") <= FIXED_DIMENSIONS
+
+
+def test_uncovered_patients_are_screened_out_below_the_first_shuffle(spark, awkward):
+    plan = plan_of(reports.covered_patient_spend(spark, awkward))
+    to_scan = plan[: plan.index("appointment.parquet]")]
+    assert re.search(r"BroadcastHashJoin .*_page#.*LeftSemi", to_scan.rpartition("Exchange")[2])
+
+
+def test_spend_is_exact_when_the_screen_lets_strangers_through(spark, sample):
+    with settings(spark, {bloom.LIMIT_SETTING: "128"}):
+        result = reports.covered_patient_spend(spark, sample)
+        assert_matches_sql(result, reports.covered_patient_spend, sample)
 
 
 @pytest.mark.parametrize(
@@ -130,10 +146,33 @@ def test_top_ten_is_cut_in_each_task_before_the_shuffle(spark, awkward):
     assert re.search("WindowGroupLimit .* Partial", plan)
 
 
-def test_bucketed_layout_needs_no_shuffle_by_prescription(spark, awkward):
+@pytest.fixture(scope="module")
+def bucketed(spark, awkward, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("bucketed") / "the clinic's copy"
+    written = loading.write_warehouse(spark, awkward, folder, buckets=4)
+    assert_matches_sql(written, loading.write_warehouse, awkward)
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "job", [analytics.net_cost_recovery, reports.monthly_cost_recovery, reports.reimbursement_delay]
+)
+def test_bucketed_layout_needs_no_shuffle_by_prescription(spark, awkward, bucketed, job):
     by_prescription = "Exchange hashpartitioning(prescription_id"
-    assert by_prescription in plan_of(analytics.net_cost_recovery(spark, awkward))
-    bucketed = bucket_by_prescription(Warehouse(spark, awkward), "default", buckets=4)
-    result = analytics.net_cost_recovery(spark, bucketed)
+    assert by_prescription in plan_of(job(spark, awkward))
+    result = job(spark, bucketed)
     assert by_prescription not in plan_of(result)
-    assert_matches_sql(result, analytics.net_cost_recovery, awkward)
+    assert_matches_sql(result, job, awkward)
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
+def test_table_with_a_hot_prescription_stays_plain(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets, "ALWAYS_FEW_ROWS", 100)
+    source = warehouse(**{**GOLDEN, "payment": [(n, 1, 7, 5) for n in range(2000)]})
+    loading.write_warehouse(spark, source, tmp_path, buckets=4)
+    copy = Warehouse(spark, tmp_path)
+    layouts = [copy.is_bucketed(name, "prescription_id") for name in ("prescription", "payment")]
+    assert layouts == [True, False]
+    result = reports.reimbursement_delay(spark, copy)
+    assert "_salt" in plan_of(result)
+    assert_matches_sql(result, reports.reimbursement_delay, source)
