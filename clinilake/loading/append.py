@@ -1,84 +1,79 @@
 """Append delivered batches whole or not at all."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinilake.loading.admission import Changes, decide, revise
 from clinilake.loading.conform import QUARANTINE
-from clinilake.loading.keys import (
-    IDENTITY_TABLES,
-    TABLE_KEY,
-    mentioned_stored_keys,
-    number_rows,
-    with_key_taken,
-)
 from clinilake.loading.load import table_rows
-from clinilake.operators.joins import skew_join
-from clinilake.plans.messages import as_parents, inserts, links_of
-from clinilake.schema import INTAKE, LINKS, STORED_TABLES
+from clinilake.schema import INTAKE, STORED_TABLES
 from clinilake.sources.parallel import for_each
-from clinilake.sources.scratch import materialize, output_folder
+from clinilake.sources.scratch import output_folder
 from clinilake.sources.tables import Table
 from clinilake.sources.warehouse import Source, Warehouse, release
 
-_CHECKED_LINKS = tuple(link for link in LINKS if link.parent in STORED_TABLES)
-
 # After this many runs the copy is written anew, so that its list of folders stays short.
 _MAX_APPENDS = 100
 
+# The partition of a copied table that holds all rows which the source does not have.
+_APPENDED = "appended"
 
-def _with_faults(messages: DataFrame, wh: Warehouse) -> DataFrame:
-    """Mark each message as ``misfit``, ``key_fault`` and ``orphan``."""
-    stored = mentioned_stored_keys(messages, wh)
-    fitting = messages.filter("fits")
-    same_batch = as_parents(fitting.select("batch_id", *TABLE_KEY))
-    orphans = (
-        links_of(fitting, "message_id", "batch_id", links=_CHECKED_LINKS)
-        .join(as_parents(stored), ["parent", "parent_key"], "anti")
-        .transform(skew_join, same_batch.distinct(), ["batch_id", "parent", "parent_key"], "anti")
-        .select("message_id", F.lit(True).alias("orphan"))
-        .distinct()
-    )
-    lacks_key = F.col("row_key").isNull() & ~F.col("target_table").isin(*IDENTITY_TABLES)
-    return (
-        with_key_taken(messages, stored)
-        .withColumn("misfit", ~F.col("fits"))
-        .withColumn("key_fault", F.col("fits") & (F.col("key_taken") | lacks_key))
-        .join(orphans, "message_id", "left")
-        .fillna(False, "orphan")
-        .drop("fits", "key_taken")
-    )
 
+class _Entry(NamedTuple):
+    """The label of a ledger version: what it was made from, and whose earlier rows it replaces."""
+
+    stored: str
+    intake: str
+    version: int
+    overturned: tuple[str, ...] = ()
+
+    @classmethod
+    def last_of(cls, ledger: Table) -> "_Entry":
+        stored, intake, version, *overturned = ledger.labels[-1].split("+")
+        return cls(stored, intake, int(version), tuple(overturned))
 
-def _decide(wh: Warehouse) -> DataFrame:
-    """All insert messages with their faults, ``admitted``, and a key for each admitted row."""
-    messages = materialize(inserts(wh["intake"], STORED_TABLES))
-    checked = materialize(_with_faults(messages, wh))
-    faulty = checked.filter("misfit OR key_fault OR orphan")
-    refused = faulty.select("batch_id", F.lit(False).alias("admitted")).distinct()
-    decided = skew_join(checked, refused, "batch_id", "left").fillna(True, "admitted")
-    needs_key = F.col("admitted") & F.col("row_key").isNull()
-    numbered = number_rows(decided.filter(needs_key), messages, wh)
-    return decided.filter(~needs_key).unionByName(numbered)
+    def __str__(self) -> str:
+        return "+".join([self.stored, self.intake, str(self.version), *self.overturned])
 
 
 def _carry_out(ledger: Table, wh: Warehouse, folder: str) -> None:
     """Bring the copy and the quarantine up to the ledger's last entry; done steps are skipped."""
-    entry = ledger.labels[-1]
+    entry = _Entry.last_of(ledger)
 
     def extend(name: str) -> Table:
-        table = Table(wh.spark, f"{folder}/{name}")
         if name == QUARANTINE:
-            rows = ledger.read_last_write().filter(~F.col("admitted"))
+            rows = ledger.read_last_write().filter(~F.col("admitted")).drop("fits", "numbered")
+            start, partition, replacing = rows.limit(0), F.col("target_table"), entry.overturned
         else:
             rows = table_rows(ledger.read_last_write([name]).filter("admitted"), name)
-        if len(ledger.labels) > 1:
-            return table.append(rows, entry)
-        return table.replace(rows if name == QUARANTINE else wh[name].unionByName(rows), entry)
+            start, partition = wh[name], F.lit(_APPENDED)
+            replacing = [_APPENDED] if name in entry.overturned else []
+        table = Table(wh.spark, f"{folder}/{name}")
+        if len(ledger.labels) == 1:
+            table.replace(start, f"{entry}+start")
+        return table.append(rows, str(entry), partition=partition, replacing=replacing)
 
     tables = for_each(wh.spark, [QUARANTINE, *reversed(STORED_TABLES)], extend)
     release(wh.spark, folder, {name: tables[name] for name in STORED_TABLES})
 
 
+def _intake_files(wh: Warehouse) -> DataFrame:
+    first_rows = wh[INTAKE.name].select("_metadata.*").filter(F.col("row_index") == 0)
+    return first_rows.select("file_path", "file_size", "file_modification_time")
+
+
+def _changes_since(ledger: Table, judged_files: Table, wh: Warehouse) -> Changes:
+    """If all files that were judged are still as they were, only the others are read."""
+    files, intake = _intake_files(wh), wh[INTAKE.name]
+    if ledger.labels[-1] in judged_files.labels and judged_files.read().subtract(files).isEmpty():
+        paths = [row.file_path for row in files.subtract(judged_files.read()).collect()]
+        delivery = intake.filter(F.col("_metadata.file_path").isin(paths))
+        return Changes.from_new_rows(delivery, ledger.read())
+    return Changes.from_whole_intake(intake, ledger.read())
+
+
 def validated_append(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Append each batch of inserts to a copy of the warehouse if all of its rows are valid.
 
@@ -86,30 +81,33 @@ def validated_append(spark: SparkSession, source: Source, output: str | None = N
     is missing or taken, or a link finds neither a stored row nor a row of the same batch. Links
     to doctors and localities are not checked. Returns the fault counts of every batch.
 
-    Decisions go to ``output/ledger`` before any table changes. A restart finishes the last entry.
-    Every run judges all intake against the source, so its outcome is that of a first run. If the
-    earlier decisions and keys still stand, only the new rows are written; if not, a new version of
-    the copy is. Readers of ``output`` see a run's batches in all tables at once.
+    Decisions go to ``output/ledger`` before any table changes, and a restart finishes the last
+    entry. Readers of ``output`` see a run's batches in all tables at once.
+
+    A later run has the outcome of a first run, but reads only the new intake files and judges only
+    the batches that they can affect. It writes the new rows; where they overturn a decision or a
+    given key, it also rewrites what was appended to that table. Only a change in the source's
+    stored tables makes it start over.
     """
     folder = output_folder(spark, output, apart_from=source)
     wh = Warehouse(spark, source).verify([*STORED_TABLES, INTAKE.name])
-    copy_label = wh.fingerprint()
-    inputs = f"{copy_label}+{wh.fingerprint([INTAKE.name])}"
-    ledger = Table(spark, f"{folder}/ledger")
-    last_entry = ledger.labels[-1] if ledger.exists else ""
-    same_tables = last_entry.startswith(copy_label)
-    if same_tables:
+    ledger, judged_files = (Table(spark, f"{folder}/{name}") for name in ("ledger", "judged_files"))
+    entry = _Entry(wh.fingerprint(), wh.fingerprint([INTAKE.name]), ledger.version + 1)
+    last = _Entry.last_of(ledger) if ledger.exists else _Entry("", "", 0)
+    continues = last.stored == entry.stored and "numbered" in ledger.read().columns
+    if continues:
         _carry_out(ledger, wh, folder)
-    if not last_entry.startswith(inputs):
-        decided, by_table = materialize(_decide(wh)), F.col("target_table")
-        entry = f"{inputs}+{ledger.version + 1}"
-        may_append = same_tables and len(ledger.labels) < _MAX_APPENDS
-        if may_append and ledger.read().subtract(decided).isEmpty():
-            news = decided.join(ledger.read(), "message_id", "anti").select(*decided.columns)
-            ledger.append(news, entry, partition=by_table)
+    if not continues or last.intake != entry.intake:
+        by_table = F.col("target_table")
+        if continues and len(ledger.labels) < _MAX_APPENDS:
+            rows, overturned = revise(ledger.read(), _changes_since(ledger, judged_files, wh), wh)
+            label = str(entry._replace(overturned=overturned))
+            ledger.append(rows, label, partition=by_table, replacing=overturned)
         else:
-            ledger.replace(decided, entry, partition=by_table)
+            ledger.replace(decide(wh), str(entry), partition=by_table)
         _carry_out(ledger, wh, folder)
+    if wh.has_files:
+        judged_files.replace(_intake_files(wh), ledger.labels[-1])
     return (
         ledger.read()
         .groupBy("batch_id")

@@ -4,12 +4,16 @@ All intake lines here, the corrupted ones included, are made up for the tests.
 """
 
 import datetime
+import random
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from clinilake import Table, Warehouse, loading, reports
+from clinilake.loading import admission
 from clinilake.schema import STORED_TABLES, TABLES
+from tests.support.awkward import awkward_tables
 from tests.support.building import days_from, message, write_rows
 from tests.support.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.faults import stopping_at
@@ -85,6 +89,7 @@ def test_batches_are_appended_whole_and_once_across_stops(spark, warehouse, tmp_
     ]
     source = warehouse(**golden_with(intake=first))
     loading.validated_append(spark, source, tmp_path)
+    first_files = Table(spark, tmp_path / "payment").data_folders()
     set_intake(source, first + second)
     with stopping_at("payment"):
         loading.validated_append(spark, source, tmp_path)
@@ -102,7 +107,6 @@ def test_batches_are_appended_whole_and_once_across_stops(spark, warehouse, tmp_
         assert added_rows(spark, tmp_path, "payment") == [(5, 50, 1, 10), (6, 1, 2, 40)]
         refused = Table(spark, tmp_path / "quarantine").read().select("message_id")
         assert_same_rows(refused, [(3,), (4,), (7,), (8,)])
-    first_files = Table(spark, tmp_path / "payment", version=1).data_folders()
     assert Table(spark, tmp_path / "payment").data_folders()[:-1] == first_files
 
 
@@ -137,6 +141,62 @@ def test_later_intake_that_overturns_decisions_gives_the_outcome_of_a_first_run(
         assert_same_rows(refused, [(1,), (4,), (5,)])
 
 
+def deliver(source, name: str, messages) -> Path:
+    """Add one file to the intake, which becomes a folder."""
+    intake = Path(source, "intake.parquet")
+    if intake.is_file():
+        intake.unlink()
+    write_rows(intake / f"{name}.parquet", "intake", messages)
+    return intake / f"{name}.parquet"
+
+
+def test_later_run_reads_judges_and_writes_only_what_the_new_files_affect(
+    spark, warehouse, tmp_path
+):
+    history = [message(100 + n, "prescription", f"{100 + n}|1", batch=n // 2) for n in range(200)]
+    source = warehouse(**GOLDEN)
+    deliver(source, "old", [*history, message(500, "payment", "|1|1|5", batch=500)])
+    loading.validated_append(spark, source, tmp_path)
+    before = {name: Table(spark, tmp_path / name).data_folders() for name in STORED_TABLES}
+
+    # A batch comes again, one is new, and a late message takes a key from batch 3.
+    late = message(1, "prescription", "106|2", batch=600)
+    deliver(source, "new 1", [*history[:2], late, message(501, "payment", "|1|1|6", batch=501)])
+    spies = {name: mock.Mock(wraps=getattr(admission, name)) for name in ("inserts", "_judge")}
+    with mock.patch.multiple(admission, **spies):
+        outcome = loading.validated_append(spark, source, tmp_path)
+    read, judged = (spy.call_args.args[0].select("message_id") for spy in spies.values())
+    assert_same_rows(read, [(1,), (100,), (101,), (501,)])
+    assert_same_rows(judged, [(1,), (106,), (107,), (501,)])
+
+    assert rows_of(outcome.filter("NOT admitted")) == [(3, 2, 0, 1, 0, False)]
+    assert added_rows(spark, tmp_path, "payment") == [(5, 1, 1, 5), (6, 1, 1, 6)]
+    assert added_rows(spark, tmp_path, "prescription")[5:8] == [(105, 1), (106, 2), (108, 1)]
+    for name, folders in before.items():
+        untouched = folders[:1] if name == "prescription" else folders
+        assert Table(spark, tmp_path / name).data_folders()[: len(untouched)] == untouched
+
+
+def test_intake_that_comes_and_goes_in_any_order_ends_as_a_first_run(spark, warehouse, tmp_path):
+    tables = awkward_tables()
+    messages = random.Random(0).sample(tables["intake"], len(tables["intake"]))
+    source, rerun = warehouse(**tables), tmp_path / "rerun"
+
+    def assert_like_a_first_run(fresh: Path) -> None:
+        assert_same_rows(*(loading.validated_append(spark, source, it) for it in (rerun, fresh)))
+        for name in (*STORED_TABLES, "quarantine", "ledger"):
+            assert_same_rows(*(Table(spark, output / name).read() for output in (rerun, fresh)))
+
+    deliver(source, "most", messages[60:])
+    withdrawn = deliver(source, "some", messages[30:60])
+    loading.validated_append(spark, source, rerun)
+    deliver(source, "late", messages[:30])
+    assert_like_a_first_run(tmp_path / "grown")
+    withdrawn.unlink()
+    assert_like_a_first_run(tmp_path / "shrunk")
+    assert len(Table(spark, rerun / "ledger").labels) == 3
+
+
 def test_numbering_past_the_largest_bigint_fails(spark, warehouse):
     intake = [message(1, "specialty", "|a"), message(2, "specialty", "|b")]
     source = warehouse(specialty=[(2**63 - 2, "last but one")], intake=intake)
