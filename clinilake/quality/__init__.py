@@ -7,6 +7,7 @@ from clinilake.quality.audits import (
     prescription_audit_sample,
     price_outliers,
 )
+from clinilake.quality.cleaning import clean_warehouse
 from clinilake.quality.constraints import check_foreign_keys, check_not_null, check_primary_keys
 from clinilake.quality.identity import (
     duplicate_patient_pairs,
@@ -21,6 +22,7 @@ __all__ = [
     "check_foreign_keys",
     "check_not_null",
     "check_primary_keys",
+    "clean_warehouse",
     "duplicate_patient_pairs",
     "duplicate_payments",
     "merge_duplicate_patients",

@@ -20,16 +20,10 @@ from clinilake.plans.prescriptions import (
     priced_items,
     with_prescribed_date,
 )
+from clinilake.schema import DATE_COLUMNS
 from clinilake.sources.scratch import materialize
 from clinilake.sources.warehouse import Source, Warehouse
 
-_DATE_COLUMNS = {
-    "appointment": ("scheduled_date_id", "attended_date_id", "requested_date_id"),
-    "prescription": ("date_id",),
-    "payment": ("date_id",),
-    "patient": ("birth_date_id",),
-}
-
 
 def calendar_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Calendar rows that are incomplete, impossible or repeated, and how often each is used.
@@ -40,7 +34,7 @@ def calendar_audit(spark: SparkSession, source: Source) -> DataFrame:
     uses = (
         union_all(
             wh[table].select(F.explode(F.array(*columns)).alias("date_id"))
-            for table, columns in _DATE_COLUMNS.items()
+            for table, columns in DATE_COLUMNS.items()
         )
         .groupBy("date_id")
         .agg(F.count("*").alias("uses"))

@@ -144,6 +144,14 @@ LINKS = tuple(
     Link(spec.name, column, parent) for spec in _SPECS for column, parent in spec.links.items()
 )
 
+# Every column that points at the calendar, whether or not it is a declared link.
+DATE_COLUMNS = {
+    "appointment": ("scheduled_date_id", "attended_date_id", "requested_date_id"),
+    "prescription": ("date_id",),
+    "payment": ("date_id",),
+    "patient": ("birth_date_id",),
+}
+
 # No report reads these two, so a warehouse may lack them until a load has filled them.
 OPTIONAL_TABLES = ("doctor", "locality")
 STORED_TABLES = tuple(name for name in TABLES if name not in OPTIONAL_TABLES)

@@ -1,11 +1,15 @@
 import csv
 import json
+import random
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from clinilake import Table, Warehouse, exports, reports
+from clinilake.exports.extracts import open_extract
+from clinilake.schema import STORED_TABLES
 from clinilake.sources.handover import hand_over
 from tests.support.comparing import assert_same_rows, rows_of
 from tests.support.golden import GOLDEN, golden_with
@@ -118,3 +122,63 @@ def test_pseudonymized_copy_hides_people_and_keeps_the_reports(spark, warehouse,
     assert_same_rows(Warehouse(spark, copy).verify()["payment"], GOLDEN["payment"])
     for report in (reports.no_shows_by_specialty, reports.specialty_workload):
         assert rows_of(report(spark, copy)) == rows_of(report(spark, source))
+
+
+def test_pseudonymized_copy_keeps_nothing_of_the_row_order(spark, warehouse, tmp_path):
+    people = [(1000 + n, n, "Patient", "Other", 10, True) for n in range(200)]
+    bookings = [(n * 7 % 200, 1000 + n) for n in range(200)]
+    in_order = {**GOLDEN, "patient": people, "appointment": bookings}
+    shuffled = {name: random.Random(0).sample(rows, len(rows)) for name, rows in in_order.items()}
+
+    def written(tables: dict) -> dict[str, list]:
+        # The secret is made up for the test.
+        options = {"secret": "one secret", "min_patients": 1}
+        exports.pseudonymize_warehouse(spark, warehouse(**tables), tmp_path, **options)
+        folders = {name: tmp_path / f"pseudonymized/{name}.parquet" for name in tables}
+        return {name: rows_of(pq.read_table(folder)) for name, folder in folders.items()}
+
+    copy = written(in_order)
+    assert copy == written(shuffled)
+    # A patient's locality is their place in the source.
+    assert sum(place == row[1] for place, row in enumerate(copy["patient"])) < 10
+
+
+def keys_of(extract: Warehouse) -> dict[str, list[int]]:
+    keys = {name: sorted(row[0] for row in extract[name].collect()) for name in STORED_TABLES}
+    return {name: found for name, found in keys.items() if found}
+
+
+def test_extract_holds_what_its_bookings_lead_to_and_nothing_else(spark, warehouse, tmp_path):
+    # Booking 13 names an unknown facility and a prescription of which only a payment is stored.
+    strays, idle = [(13, 300, 9, 9, 99, 5, None, None, 9), (14,)], [(-4, 1, "Idle")]
+    source = warehouse(**golden_with(appointment=strays, facility=idle, payment=[(5, 9, 6)]))
+    counts = rows_of(exports.facility_extracts(spark, source, tmp_path))
+    assert len(counts) == 55 and (-4, "payment", 0, None, None) in counts
+    assert (2, "prescription_item", 3, 3, 6) in counts
+    assert keys_of(open_extract(spark, tmp_path, 2)) == {
+        "facility": [2],
+        "appointment": [2, 7, 8, 12],
+        "patient": [100, 200, 300],
+        "doctor_specialty": [2, 3],
+        "specialty": [1, 2],
+        "cancellation_reason": [1],
+        "prescription": [2, 4],
+        "prescription_item": [3, 5, 6],
+        "medication": [1, 2],
+        "payment": [3, 4],
+        "calendar": [1, 3, 6, 7, 8, 9, 10],
+    }
+    assert keys_of(open_extract(spark, tmp_path, -4)) == {"facility": [-4]}
+    unassigned = {"appointment": [13, 14], "patient": [300], "payment": [5], "calendar": [5, 6]}
+    assert keys_of(open_extract(spark, tmp_path, None)) == unassigned
+
+    handed_over = shutil.copytree(tmp_path / "extracts/facility_2", tmp_path / "elsewhere")
+    tables = dict(Warehouse(spark, source))
+    tables["appointment"] = tables["appointment"].filter("facility_id = 2")
+    assert_same_rows(pq.read_table(handed_over / "appointment.parquet"), tables["appointment"])
+    for report in (reports.specialty_spend_ytd, reports.attendance_by_wait):
+        assert rows_of(report(spark, handed_over)) == rows_of(report(spark, tables)) != []
+
+    exports.facility_extracts(spark, warehouse(facility=[(7, 1, "New")]), tmp_path)
+    folders = sorted(path.name for path in (tmp_path / "extracts").iterdir() if path.is_dir())
+    assert folders == ["facility_7", "unassigned"]
