@@ -142,7 +142,7 @@ def _neighbours() -> Column:
 
 
 def _odds(words: Column, table: Mapping[str, float]) -> Column:
-    """Look words up. Spark searches a map entry by entry, so the table is hashed into small ones."""
+    """Look words up. Spark searches a map entry by entry, so the table is hashed into many."""
     maps = [{} for _ in range(len(table) // _WORDS_PER_MAP + 1)]
     for word, odds in table.items():
         maps[zlib.crc32(word.encode()) % len(maps)][word] = odds

@@ -85,7 +85,7 @@ def test_structure_proposes_values_of_any_length(spark):
         "ab12cd34 abcdefgh 12345678 ab12cd3": [("token", "ab12cd34")],
     }
     found = llm.find_candidates(frame(spark, enumerate(cases))).select("doc_id", "kind", "value")
-    assert_same_rows(found, [(n, *one) for n, all in enumerate(cases.values()) for one in all])
+    assert_same_rows(found, [(n, *one) for n, case in enumerate(cases.values()) for one in case])
 
 
 def test_text_with_very_many_candidates_has_each_at_its_place(spark):
@@ -147,9 +147,14 @@ def test_query_finds_the_tokens_of_a_corpus_with_or_without_paths(
 
 def test_compiled_score_is_the_mean_of_the_leaves_that_a_walk_reaches(spark, monkeypatch):
     forest, fit = [], secret_scan.fit_forest
-    monkeypatch.setattr(secret_scan, "fit_forest", lambda *a, **k: forest.extend(fit(*a, **k)) or forest)
+
+    def fit_and_keep(*args, **options):
+        forest.extend(fit(*args, **options))
+        return forest
+
+    monkeypatch.setattr(secret_scan, "fit_forest", fit_and_keep)
     findings = llm.find_candidates(made_up_files(spark, 1, 300), "file")
-    model = llm.fit_secret_forest(findings.withColumn("is_secret", F.col("doc_id") % 4 == 0), trees=5)
+    model = llm.fit_secret_forest(findings.selectExpr("*", "doc_id % 4 = 0 is_secret"), trees=5)
 
     def leaf(tree, row) -> float:
         while isinstance(tree, Split):
@@ -162,10 +167,10 @@ def test_compiled_score_is_the_mean_of_the_leaves_that_a_walk_reaches(spark, mon
 
 
 def test_every_telling_word_is_kept(spark):
-    names = ["".join(random.Random(n).choices(string.ascii_lowercase[:10], k=9)) for n in range(300)]
+    names = ["".join(random.Random(n).choices("abcdefghij", k=9)) for n in range(300)]
     rows = [(n, f"{name}=abc{copy}") for n, name in enumerate(names) for copy in range(12)]
     findings = llm.find_candidates(frame(spark, rows))
-    model = llm.fit_secret_forest(findings.withColumn("is_secret", F.col("doc_id") % 2 == 0), trees=5)
+    model = llm.fit_secret_forest(findings.selectExpr("*", "doc_id % 2 = 0 is_secret"), trees=5)
     assert set(model.neighbour_odds) == {f"1:{name}" for name in names}
     scanned = llm.scan_secrets(frame(spark, rows), model)
     assert scanned.filter(F.col("is_secret") != (F.col("doc_id") % 2 == 0)).isEmpty()
