@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinilake.llm.arrays import list_array
-from clinilake.llm.corpus import broadcast_if_few, identified, stage, texts_of, whole_text
+from clinilake.llm.corpus import IDENTITY, broadcast_if_few, identified, stage, texts_of, whole_text
 from clinilake.llm.pu_learning import SparseRows, fit_linear, sigmoid
 from clinilake.llm.stems import all_stem_features, stem_features
 from clinilake.llm.tasks import Columns, map_batches, map_texts, text_slices
@@ -34,8 +34,7 @@ _MIN_SURPRISE, _MIN_TOXIC_SHARE = 4.0, 0.4
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Log-odds of toxicity: the intercept, plus ``log2(1 + n)`` times the weight of each stem that
-    begins ``n`` of the text's words.
+    """A text's margin: the intercept, plus each stem's weight times ``log2(1 + words with it)``.
 
     The fields are plain values, so ``dataclasses.asdict`` is all it takes to store a model.
     """
@@ -88,14 +87,24 @@ def fit_toxicity(
     """
     if not 0 < prior < 1:
         raise ValueError("the class prior must lie strictly between 0 and 1")
-    ids = texts_of(documents).select("doc_id").distinct()
-    known = ids.join(confirmed.select("doc_id").distinct(), "doc_id", "left_semi")
-    positives = _sample(documents, known, training.max_confirmed)
-    unlabelled = _sample(documents, ids, training.max_unlabelled)
+    rows = identified(documents)
+    known = rows.select("doc_id").distinct().join(confirmed.select("doc_id").distinct(), "doc_id")
+    chosen = broadcast_if_few(stage(bounded_sample(known, training.max_confirmed)))
+    positives = _sample(rows.join(chosen, "doc_id", "left_semi"), training.max_confirmed)
+    unlabelled = _sample(rows, training.max_unlabelled)
     stems = _telling_stems(positives, unlabelled, prior, training)
     if not stems:
         return ToxicityModel(-math.log(1 + 1 / prior), {})
+    features, is_positive = _training_matrix(positives, unlabelled, stems)
+    penalty = training.penalty * prior / np.count_nonzero(is_positive)
+    intercept, weights = fit_linear(features, is_positive, prior, penalty, training.steps)
+    return ToxicityModel(intercept, {stem: it for stem, it in zip(stems, weights.tolist()) if it})
+
 
+def _training_matrix(
+    positives: DataFrame, unlabelled: DataFrame, stems: Sequence[str]
+) -> tuple[SparseRows, np.ndarray]:
+    """The features of both samples, in the order of their ids, and which rows are positive."""
     examples = positives.withColumn("is_positive", F.lit(True)).union(
         unlabelled.withColumn("is_positive", F.lit(False))
     )
@@ -108,18 +117,15 @@ def fit_toxicity(
         pc.list_flatten(rows["values"]).to_numpy(),
         (len(rows), len(stems)),
     )
-    is_positive = rows["is_positive"].to_numpy()
-    penalty = training.penalty * prior / np.count_nonzero(is_positive)
-    intercept, weights = fit_linear(features, is_positive, prior, penalty, training.steps)
-    return ToxicityModel(intercept, {stem: it for stem, it in zip(stems, weights.tolist()) if it})
+    return features, rows["is_positive"].to_numpy()
 
 
-def _sample(documents: DataFrame, ids: DataFrame, size: int) -> DataFrame:
-    """At most ``size`` distinct rows with these ids. No other text leaves the task that read it."""
-    chosen = broadcast_if_few(stage(bounded_sample(ids.toDF("chosen"), size)))
-    rows = identified(documents).join(chosen, F.expr("doc_id <=> chosen"), "left_semi")
-    drawn = stage(rows.distinct())
-    return drawn if drawn.count() <= size else stage(bounded_sample(drawn, size))
+def _sample(rows: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` distinct rows, by lot. No other text leaves the task that read it."""
+    with_lots = rows.withColumn("lot", F.xxhash64(*IDENTITY))
+    drawn = stage(with_lots.filter(F.pmod("lot", F.lit(max(rows.count(), 1))) < size).distinct())
+    last = measure(drawn.select("lot").orderBy("lot").limit(size), lot=F.max("lot"))["lot"]
+    return drawn.filter(F.col("lot") <= F.lit(last)).drop("lot")
 
 
 def _telling_stems(
@@ -136,16 +142,16 @@ def _telling_stems(
     shared = totals(positives, None).filter(F.col("texts") > 1)
     candidates = stage(shared.orderBy(F.desc("texts"), "stem").limit(training.max_candidates))
     names = candidates.toArrow()["stem"].combine_chunks()
-    if not len(names):
+    if not len(names) or unlabelled.isEmpty():
         return []
     at_large = totals(unlabelled, names).select("stem", F.col("amount").alias("at_large"))
     # Even a stem that only toxic texts have is found in the toxic part of the unlabelled ones.
     seen, scale = F.col("amount"), positives.count() / unlabelled.count()
     expected = F.greatest(scale * F.col("at_large"), prior * seen)
     surprise = seen * F.log(seen / expected) - seen + expected
-    telling = candidates.join(at_large, "stem", "left").filter(
-        (seen > expected) & (surprise > _MIN_SURPRISE) & (prior * seen > _MIN_TOXIC_SHARE * expected)
-    )
+    is_typical = seen > expected * max(1.0, _MIN_TOXIC_SHARE / prior)
+    is_telling = is_typical & (surprise > _MIN_SURPRISE)
+    telling = candidates.join(at_large, "stem", "left").filter(is_telling)
     best = telling.orderBy(surprise.desc(), "stem").limit(training.max_stems)
     return best.toArrow()["stem"].to_pylist()
 

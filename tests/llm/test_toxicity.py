@@ -105,7 +105,8 @@ def test_every_row_of_a_corpus_gets_a_score(spark, corpus):
 
 
 def test_insult_at_the_end_of_a_very_long_text_counts_in_full(spark):
-    rows = [(1, None), (2, ""), (None, "üb"), (3, "üb"), (3, "üb"), (4, f"{prose(1, 400_000)} üb")]
+    long = prose(1, 400_000)
+    rows = [(1, None), (2, ""), (None, "üb"), (3, "üb"), (3, "üb"), (4, f"{long} üb")]
     documents = frame(spark, rows).withColumn("score", F.lit("own"))
     low, high = (float(sigmoid(np.array(margin))) for margin in (-3.0, 1.0))
     expected = [(n, high, True) if text else (n, low, False) for n, text in rows]
