@@ -116,7 +116,7 @@ def audit_filters(
 
     ``filters`` says by name when a row fails, as a column or as SQL. ``watched`` names boolean
     columns that mark rows whose loss matters. Returns ``part``, ``filter_order`` (the names joined
-    by ``separator``), ``step`` (from 1), these counts of the part's rows, and the step's ``filter``:
+    by ``separator``), ``step`` (from 1), the step's ``filter`` last, and before it these counts:
 
     - ``kept`` after the step, and ``removed`` by it;
     - ``redundant``: they fail its filter, but an earlier step removed them;

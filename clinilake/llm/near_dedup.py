@@ -9,7 +9,7 @@ rule out is verified on the full sets. No bucket is capped, and none is expanded
 2. A bucket that still holds several components is cut into tiles of bounded size. The nodes outside
    its largest component are compared with all others, so no link is lost.
 3. If those nodes are too many for one tile, that would take quadratic time. The bucket's members
-   are then sorted into much finer buckets by an exact prefix filter, and steps 1 and 2 run on those.
+   are then sorted into finer buckets by an exact prefix filter, and steps 1 and 2 run on those.
 """
 
 from collections.abc import Callable
@@ -150,8 +150,8 @@ def _undecided(members: DataFrame, tile_nodes: int) -> DataFrame:
     """The members of the buckets that may hold further links, each in a ``strip`` of its bucket.
 
     The members of one component need no comparison with each other, nor do those that are no
-    anchors. A bucket's largest such party is settled, and the others are loose. Its ``loose`` strips
-    are numbered first, then its ``settled`` ones.
+    anchors. A bucket's largest such party is settled, and the others are loose. Its ``loose``
+    strips are numbered first, then its ``settled`` ones.
     """
     loose_nodes = F.col("group_size") - F.col("largest.count")
     bystanders = F.struct(F.sum("bystanders").alias("count"), F.lit(None).alias("component"))

@@ -1,9 +1,14 @@
+import hashlib
+from collections import defaultdict
+
 import numpy as np
 import pytest
 
 from clinilake import llm
+from clinilake.llm import corpus as corpus_steps
+from clinilake.llm import queries
 from clinilake.llm.fuse_filter import FuseFilter
-from tests.llm.support import frame
+from tests.llm.support import documents_in, fold, frame
 from tests.support.comparing import assert_same_rows
 
 
@@ -45,3 +50,22 @@ def test_a_third_of_all_rows_may_be_one_text(spark):
     rows = [(n, "É" if n % 3 == 0 else f"é{n}") for n in range(3000)]
     result = llm.exact_duplicates(frame(spark, rows)).select("doc_id", "keep_id", "group_size")
     assert_same_rows(result, [(n, n, 1) if n % 3 else (n, 2997, 1000) for n in range(3000)])
+
+
+def test_every_row_of_a_corpus_matches_grouping_by_the_text_itself(spark, corpus, monkeypatch):
+    monkeypatch.setattr(corpus_steps, "BROADCAST_ROWS", -1)
+    groups, expected = defaultdict(list), []
+    for doc_id, text in documents_in(corpus):
+        groups[fold(text)].append(doc_id)
+    for text, ids in groups.items():
+        ids.sort(key=lambda doc_id: (doc_id is not None, doc_id), reverse=True)
+        digest = hashlib.sha256(text.encode()).hexdigest()
+        expected += [(doc_id, ids[0], len(ids), n == 0, digest) for n, doc_id in enumerate(ids)]
+    assert_same_rows(queries.exact_duplicate_groups(spark, corpus), expected)
+
+
+def test_empty_snapshot_holds_no_text_and_empty_batch_has_none(spark):
+    nothing, batch = frame(spark, []), frame(spark, [(None, "a"), (1, "A"), (2, None), (None, "b")])
+    unseen = llm.unseen_documents(batch, [llm.index_snapshot(nothing)])
+    assert_same_rows(unseen, [(1, "A"), (2, None), (None, "b")])
+    assert llm.unseen_documents(nothing, [llm.index_snapshot(batch)]).isEmpty()

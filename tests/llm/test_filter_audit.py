@@ -10,6 +10,8 @@ from clinilake.llm.filter_audit import COMMON_FILTERS
 from tests.llm.support import frame
 from tests.support.comparing import assert_same_rows
 
+LABELS = "doc_id long, quality int, toxic int"
+
 
 def applied_one_by_one(part: str, rows: list[dict], names: str) -> list[tuple]:
     """Run the filters over the rows in every order."""
@@ -66,7 +68,7 @@ def test_each_common_filter_at_its_boundary(spark):
         (10, None, "A"),
         (11, "", "AE"),
     ]
-    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    labels = spark.createDataFrame([], LABELS)
     evidence = llm.filter_evidence(frame(spark, cases), F.lit("all"), labels)
     failed = F.concat_ws("", *[F.when(F.expr(sql), name) for name, sql in COMMON_FILTERS.items()])
     assert_same_rows(evidence.select("doc_id", failed), [(n, fails) for n, _, fails in cases])
@@ -74,7 +76,7 @@ def test_each_common_filter_at_its_boundary(spark):
 
 def test_id_and_text_that_most_rows_share_are_counted_whole(spark):
     rows = [(1, f"own {n}") for n in range(600)] + [(n, "copy") for n in range(2, 602)]
-    labels = spark.createDataFrame([(1, 1, 0), (1, 0, 1), (5, 1, 0)], ["doc_id", "quality", "toxic"])
+    labels = spark.createDataFrame([(1, 1, 0), (1, 0, 1), (5, 1, 0)], LABELS)
     evidence = llm.filter_evidence(frame(spark, rows), F.lit(None), labels)
     totals = evidence.agg(F.count("*"), *map(F.count_if, ["is_copy", "good", "toxic"]))
     assert_same_rows(totals, [(1200, 599, 601, 600)])

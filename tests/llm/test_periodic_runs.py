@@ -29,7 +29,7 @@ def found_in(texts: list[list[int]], min_length: int = 12) -> list[tuple]:
 
 
 def assert_all_runs_found(texts: list[list[int]], min_length: int = 12) -> None:
-    expected = [(n, *run) for n, text in enumerate(texts) for run in periodic_runs(text, min_length)]
+    expected = [(n, *run) for n, it in enumerate(texts) for run in periodic_runs(it, min_length)]
     assert found_in(texts, min_length) == expected
 
 

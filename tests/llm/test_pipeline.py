@@ -1,11 +1,17 @@
+import re
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from clinilake import llm
 from clinilake.llm import corpus, queries
-from tests.llm.support import CLASHING_COLUMNS, frame, prose, write_corpus
+from clinilake.llm.tokenizer_files import tokenizer_path
+from tests.llm.support import CLASHING_COLUMNS, ODD_ITEMS, frame, odd_documents, prose, write_corpus
 from tests.support.comparing import assert_same_rows
+from tests.support.faults import AS_IF_LARGE, settings
 
 
 def test_each_stage_removes_its_own_planted_case(spark, tmp_path):
@@ -32,6 +38,31 @@ def test_each_stage_removes_its_own_planted_case(spark, tmp_path):
     assert all(len(row.token_ids) == row.n_tokens > 200 for row in encoded)
 
 
+def test_odd_corpus_with_labels_is_encoded_and_only_its_last_copy_is_left(spark, tmp_path):
+    # Deliberately corrupted text, made up for the test.
+    junk = [(100 + n, "$$$ " * (50 + n)) for n in range(30)]
+    good = odd_documents() + [(200 + n, prose(200 + n, 3 * n + 1)) for n in range(30)]
+    labels = [*((n, 1) for n, _ in good), *((n, 0) for n, _ in junk), (7, None), (99, 7)]
+    folder = write_corpus(tmp_path, good + junk, ODD_ITEMS, labels)
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("clinilake/stage-*"))
+
+    encoded = corpus_pipeline.run(spark, folder)
+    assert len(set(scratch.glob("clinilake/stage-*")) - before) == 1
+    texts = dict(good) | {None: prose(4, 40)}
+    encode = Tokenizer.from_file(tokenizer_path(queries.ENCODING_TOKENIZER)).encode
+    survivors = [2, 3, None, 7, 9, 2**63 - 1, *range(200, 230)]
+    expected = [(n, encode(texts[n], add_special_tokens=False).ids) for n in survivors]
+    assert_same_rows(encoded.select("doc_id", "token_ids"), expected)
+
+
+def test_every_odd_row_is_encoded(spark, odd_corpus):
+    encoded = corpus_pipeline.encode(spark, queries.read_table(spark, odd_corpus), odd_corpus)
+    encode = Tokenizer.from_file(tokenizer_path(queries.ENCODING_TOKENIZER)).encode
+    expected = [(n, encode(it or "", add_special_tokens=False).ids) for n, it in odd_documents()]
+    assert_same_rows(encoded.select("doc_id", "token_ids"), expected)
+
+
 def test_empty_corpus_passes_through(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).isEmpty()
 
@@ -66,3 +97,19 @@ def test_rows_are_kept_alike_when_the_verdicts_are_too_many_to_broadcast(spark,
     ).withColumn("text_hash", F.xxhash64("text"))
     kept = llm.keep_rows(frame(spark, rows), verdicts)
     assert_same_rows(kept, [(1, "all"), (1, "all"), (None, "one")])
+
+
+def test_only_screened_texts_are_shuffled_when_the_wanted_are_many(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(corpus, "BROADCAST_ROWS", -1)
+    rows = [(n, prose(n, 5)) for n in range(5000)]
+    documents = queries.read_table(spark, write_corpus(tmp_path, rows))
+    verdicts = corpus.stage(corpus.identified(documents).drop("text"))
+    verdicts = verdicts.withColumn("kept", F.col("doc_id") % 10 > 0)
+    with settings(spark, AS_IF_LARGE):
+        fetched = corpus.fetch_texts(documents, verdicts.filter("NOT kept"))
+        kept = llm.keep_rows(documents, verdicts)
+        for result, expected in ((fetched, rows[::10]), (kept, set(rows) - set(rows[::10]))):
+            plan = result._jdf.queryExecution().executedPlan().toString()
+            *to_each_scan, _ = re.split(r"FileScan parquet \[doc_id#\w+,text#", plan)
+            assert to_each_scan and all("_page#" in it.split("Exchange")[-1] for it in to_each_scan)
+            assert_same_rows(result.select("doc_id", "text"), expected)

@@ -1,12 +1,17 @@
 import dataclasses
 import json
+import math
+import operator
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from clinilake import llm
 from clinilake.llm import queries
 from clinilake.llm.text_statistics import STATISTICS, with_statistics
-from clinilake.llm.trees import Split, paths
+from clinilake.llm.trees import Split, fit_forest, paths, tree_sql
 from tests.llm.support import documents_in, frame, words_of
 from tests.support.comparing import assert_same_rows
 
@@ -47,6 +52,28 @@ def test_every_node_gives_a_rule_without_needless_conditions():
     ]
 
 
+def test_compiled_trees_give_the_probabilities_of_the_fitted_forest(spark, monkeypatch):
+    models, fit = [], RandomForestClassifier.fit
+
+    def fit_and_keep(forest, examples):
+        models.append(fit(forest, examples))
+        return models[-1]
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", fit_and_keep)
+    points = spark.range(500).selectExpr("sin(id) a", "cos(id * id) b", "double(a > tan(b)) label")
+    trees = fit_forest(points, ["a", "b"], trees=6, depth=5, seed=0)
+    compiled = F.expr(f"({' + '.join(map(tree_sql, trees))}) / 6").alias("compiled")
+    features = array_to_vector(F.array("a", "b")).alias("features")
+    rows = models[0].transform(points.select(compiled, features))
+    assert all(row.compiled == pytest.approx(row.probability[1]) for row in rows.collect())
+
+
+def holds(rule: str, row) -> bool:
+    tests = (test.split() for test in rule.split(" AND "))
+    compare = {"<=": operator.le, ">": operator.gt}
+    return all(compare[sign](row[name], float(bound.rstrip("D"))) for name, sign, bound in tests)
+
+
 def test_few_stored_rules_predict_held_out_labels(spark, sample):
     documents = queries.read_table(spark, sample)
     labels = queries.read_table(spark, sample, "labels")
@@ -58,6 +85,9 @@ def test_few_stored_rules_predict_held_out_labels(spark, sample):
     for quality, least in ((0, 0.85), (1, 0.97)):
         verdicts = [row.kept == quality for row in judged if row.quality == quality]
         assert sum(verdicts) >= least * len(verdicts) > 0
+    for row in judged:
+        odds = model.intercept + sum(it for rule, it in model.rules.items() if holds(rule, row))
+        assert row.score == pytest.approx(1 / (1 + math.exp(-odds)))
 
 
 @pytest.mark.parametrize("name", ["odd_corpus", "empty_corpus"])
