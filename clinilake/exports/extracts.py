@@ -124,9 +124,9 @@ def facility_extracts(spark: SparkSession, source: Source, output: str | None =
     these name, and every row that any of them leads to by its links. Rows are unchanged. Bookings
     without a known facility make one more extract.
 
-    Each folder in ``output/extracts`` holds eleven plain Parquet tables. It can be handed over alone
-    and is a source for every report. A rerun replaces them all. Returns, from reading them back,
-    the number of rows and the range of keys of each extract's tables.
+    Each folder in ``output/extracts`` holds eleven plain Parquet tables. It can be handed over
+    alone and is a source for every report. A rerun replaces them all. Returns, from reading them
+    back, the number of rows and the range of keys of each extract's tables.
     """
     wh = Warehouse(spark, source).verify()
     output = output_folder(spark, output)

@@ -53,7 +53,7 @@ class BloomFilter:
     def __init__(self, keys: DataFrame, expected: int):
         limit = int(keys.sparkSession.conf.get(LIMIT_SETTING, str(DEFAULT_LIMIT_BYTES)))
         expected = max(expected, 1)
-        pages = max(1, min(math.ceil(expected * BITS_PER_KEY / _PAGE_BITS), 8 * limit // _PAGE_BITS))
+        pages = max(1, min(expected * BITS_PER_KEY, 8 * limit) // _PAGE_BITS)
         best_marks = round(math.log(2) * pages * _PAGE_BITS / expected)
         self._layout = layout = _Layout(pages, min(max(best_marks, 1), _MAX_MARKS))
 
