@@ -42,7 +42,7 @@ NOTATIONS = (
 
 # The telling part of a setting's name, by what the setting holds.
 NAMES = {
-    "password": "password password password passwd pass pwd pw passphrase secret",
+    "password": "password password password passwd pass pwd pw passphrase secret kennwort clave",
     "key": "token token secret api_key access_key secret_key private_key auth_token access_token "
     "client_secret signing_key encryption_key key auth credentials",
     "digest": "sha sha1 sha256 md5 hash checksum digest commit revision rev fingerprint etag "
@@ -64,10 +64,11 @@ SETTINGS = (
     (True, "password", f"generated generated short short chosen chosen words {_RANDOM}", 9),
     (True, "key", f"marked marked web_token cloud_key generated short {_RANDOM}", 9),
     (True, "other", "marked web_token cloud_key", 1),
+    (True, "identity", "cloud_key", 0.3),
     (False, "password", f"{_STAND_INS} phrase", 5),
     (False, "key", f"{_STAND_INS} prose number", 6),
     (False, "digest", _RANDOM, 6),
-    (False, "identity", f"{_RANDOM} short digits", 6),
+    (False, "identity", f"{_RANDOM} short digits object_id object_id", 6),
     (False, "about", _ORDINARY, 3),
     (False, "other", f"{_ORDINARY} reference hex uuid short", 9),
 )
@@ -86,6 +87,9 @@ PASSAGES = (
     (True, "Authorization: Bearer @@", "web_token marked letters hex url_safe"),
     (True, 'curl -H "Authorization: Basic @@" https://{host}', "base64 letters"),
     (False, "Authorization: Bearer @@", _STAND_INS),
+    (True, "curl -u {word}:@@ https://{host}", "short chosen letters hex"),
+    (True, "mysql -u {word} -p@@ {word}", "short chosen"),
+    (True, "https://hooks.{host}/services/@@", "letters url_safe"),
     (True, "the password is @@ for now", "generated short chosen"),
     (False, "the password is @@ for now", "word prose"),
     (False, "the {word} is @@ for now", "short short digits hex label compound"),
@@ -93,7 +97,7 @@ PASSAGES = (
     (False, "a secret @@, a token {word} and the key {word}", "word prose number"),
     (True, "@@", "marked marked web_token cloud_key"),
     (True, "{word} @@, {word}", "marked web_token cloud_key"),
-    (False, "@@", "compound compound digits hex uuid identifier label stamp location"),
+    (False, "@@", "compound compound digits hex uuid object_id identifier label stamp location"),
     (False, "{word} @@, {word}", "compound compound digits upper_hex identifier label blob"),
     (False, "commit @@", "hex"),
     (False, '<img src="data:image/png;base64,@@">', "blob blob base64"),
@@ -113,8 +117,9 @@ _CONSONANTS = [*"bcdfghjklmnprstvwz", "ch", "sch", "st", "th", "nd", "ng", "qu",
 _VOWELS = [*"aeeiou", "ei", "ou", "ea", "io"]
 _SMALL_WORDS = "and are as at by for from in is it not now of on or that the to was with".split()
 
-# The prefixes with which some well-known services mark their tokens.
-_TOKEN_MARKS = "ghp_ gho_ glpat- sk- sk_live_ rk_live_ xoxb- npm_ hf_ pypi- key- shpat_".split()
+# The prefixes with which some well-known services mark their tokens, and the ids of their objects.
+_TOKEN_MARKS = "ghp_ github_pat_ glpat- sk- sk_live_ rk_live_ xoxb- npm_ hf_ pypi- AIza".split()
+_ID_MARKS = "req_ cus_ evt_ msg_ txn_ acct_ user_ file- pk_live_".split()
 _PLACEHOLDER_WORDS = (
     "your my the insert enter replace change example dummy sample fake".split(),
     "password token secret api_key key value me this".split(),
@@ -167,7 +172,13 @@ class _Values(random.Random):
         return self.block().replace("\n", "\\n")
 
     def marked(self) -> str:
-        return self.choice(_TOKEN_MARKS) + self._drawn(_LETTERS, *range(20, 52))
+        if self.random() < 0.25:
+            return f"{self._drawn(string.ascii_lowercase, 3, 4)}_{self._drawn(_LETTERS, 32, 48)}"
+        account = self.choice(["", "", "", f"{self.digits()}-"])
+        return self.choice(_TOKEN_MARKS) + account + self.choice([self.letters, self.url_safe])()
+
+    def object_id(self) -> str:
+        return self.choice(_ID_MARKS) + self._drawn(_LETTERS, *range(14, 30))
 
     def web_token(self) -> str:
         return f"eyJ{self.letters()}.eyJ{self.letters()}{self.letters()}.{self.url_safe()}"

@@ -45,6 +45,9 @@ _REFERENCE = (
 # Providers mark their tokens with a few fixed letters before the random part.
 _MARKED_TOKEN = r"^(?:[A-Za-z]{2,10}[_-]){1,3}[\w-]*?[A-Za-z0-9]{16}"
 
+# What may stand between a name and its value without saying anything: a type, or the word "value".
+_FILLER = r"""(?i)(?:\b(?:value|string|str)\W*+)?+[\s"']*+\z"""
+
 _WORDS_PER_MAP = 4
 
 
@@ -52,13 +55,14 @@ _WORDS_PER_MAP = 4
 class SecretForest:
     """A trained filter. The fields are plain values, so ``dataclasses.asdict`` can store it.
 
-    ``neighbour_odds`` and ``path_odds`` hold the log-odds of a secret given a word. ``trees`` are
-    SQL expressions over the features.
+    The three tables hold the log-odds of a secret given a word beside it, in its path or at its own
+    start. ``trees`` are SQL expressions over the features.
     """
 
     dictionary: Sequence[str]
     neighbour_odds: Mapping[str, float]
     path_odds: Mapping[str, float]
+    mark_odds: Mapping[str, float]
     trees: Sequence[str] = ()
 
     def features(self) -> dict[str, Column]:
@@ -86,6 +90,7 @@ class SecretForest:
             "dictionary_coverage": share("|".join(map(re.escape, longest_first)), F.lower(value)),
             "is_reference": value.rlike(_REFERENCE),
             "is_marked": value.rlike(_MARKED_TOKEN),
+            "mark": F.get(_odds(_mark(), self.mark_odds), 0),
         }
 
     def _context_features(self) -> dict[str, Column]:
@@ -106,7 +111,7 @@ class SecretForest:
         """Add the features. They come from a generator, so no filter copies them into the trees."""
         odds = {
             "nearby_odds": _odds(_neighbours(), self.neighbour_odds),
-            "path_odds": _odds(_words(F.col("path")), self.path_odds),
+            "path_odds": _odds(_words("path"), self.path_odds),
         }
         features = F.struct(*[feature.alias(name) for name, feature in self.features().items()])
         return candidates.withColumns(odds).select(*candidates.columns, F.inline(F.array(features)))
@@ -118,7 +123,7 @@ class SecretForest:
         return self.with_features(candidates).select(*candidates.columns, score)
 
 
-def _words(text: Column) -> Column:
+def _words(text: Column | str) -> Column:
     """The parts of names such as ``dbPassword``, ``DB_PASSWORD`` and ``dbpassword`` are words."""
     parted = F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), "(?<=[a-z])(?=[A-Z])", " "))
     spaced = F.regexp_replace(parted, "|".join(KEYWORDS), " $0 ")
@@ -131,7 +136,7 @@ def _neighbours() -> Column:
     Each is marked with its place, as in ``1:token``, because a word tells most when it is nearest.
     In a URL it is the syntax that says "password", so that word is put before the candidate.
     """
-    line = F.substring_index(F.regexp_replace("before", r"""[\s"']+$""", ""), "\n", -1)
+    line = F.regexp_extract(F.regexp_replace("before", _FILLER, ""), r"(.*)\s*\z", 1)
     named = F.concat_ws(" ", line, F.when(F.col("kind") == "url", "password"))
     earlier = F.slice(F.reverse(_words(named)), 1, 3)
     later = F.slice(_words(F.substring_index("after", "\n", 1)), 1, 1)
@@ -141,6 +146,11 @@ def _neighbours() -> Column:
     )
 
 
+def _mark() -> Column:
+    """The letters that a value opens with, by which providers mark tokens and ids; as one word."""
+    return F.regexp_extract_all("value", F.lit("^(?:[A-Za-z]{2,10}[_-]|[A-Za-z]{3})"), 0)
+
+
 def _odds(words: Column, table: Mapping[str, float]) -> Column:
     """Look words up. Spark searches a map entry by entry, so the table is hashed into many."""
     maps = [{} for _ in range(len(table) // _WORDS_PER_MAP + 1)]
@@ -174,7 +184,7 @@ def fit_secret_forest(
         raise ValueError("the labelled findings must hold both secrets and false positives")
     # A plain word or number is harmless wherever it stands, and so says nothing about its place.
     opaque = examples.filter(F.col("value").rlike("[0-9]") & F.col("value").rlike("[A-Za-z]"))
-    odds = [_telling_words(opaque, words) for words in (_neighbours(), _words(F.col("path")))]
+    odds = [_telling_words(opaque, words) for words in (_neighbours(), _words("path"), _mark())]
     model = SecretForest(list(dictionary), *odds)
     measured = stage(model.with_features(examples)).coalesce(1)
     names = list(model.features())
