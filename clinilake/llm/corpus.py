@@ -112,7 +112,7 @@ def join_salted(
     dealt = rows.join(hot, key, "left").withColumn("salt", lane_of(salts, *spread))
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     copies = details.join(hot, key, "left").withColumn("salt", every_salt)
-    return dealt.drop("salts").join(copies.drop("salts"), [key, "salt"]).drop("salt")
+    return dealt.drop("salts").join(copies.drop("salts").hint("merge"), [key, "salt"]).drop("salt")
 
 
 class _Wanted:
