@@ -53,13 +53,15 @@ class PuTraining:
     """The bounds and settings of a fit.
 
     At most ``max_confirmed`` confirmed and ``max_unlabelled`` other rows are drawn. Of the
-    ``max_candidates`` stems that most confirmed texts have, the ``max_stems`` that stand out most
-    become features. A stem must explain ``penalty`` confirmed texts for each unit of its weight.
+    ``max_candidates`` stems that most confirmed texts have, each such text names the
+    ``stems_per_text`` that stand out most, and the best ``max_stems`` named become features. A stem
+    must explain ``penalty`` confirmed texts for each unit of its weight.
     """
 
     max_confirmed: int = 5_000
     max_unlabelled: int = 20_000
     max_candidates: int = 200_000
+    stems_per_text: int = 16
     max_stems: int = 2_000
     penalty: float = 0.1
     steps: int = 500
@@ -134,7 +136,7 @@ def _telling_stems(
     """The stems that confirmed texts have far more of than as many unlabelled texts would."""
     schema = "stem string, texts long, amount double"
 
-    def totals(texts: DataFrame, stems: Sequence[str] | None) -> DataFrame:
+    def totals(texts: DataFrame, stems: pa.Array | None) -> DataFrame:
         parts = map_batches(texts.select("text"), partial(_stem_totals, stems), schema)
         amount = F.round(F.sum("amount"), 6)
         return parts.groupBy("stem").agg(F.sum("texts").alias("texts"), amount.alias("amount"))
@@ -152,8 +154,17 @@ def _telling_stems(
     is_typical = seen > expected * max(1.0, _MIN_TOXIC_SHARE / prior)
     is_telling = is_typical & (surprise > _MIN_SURPRISE)
     telling = candidates.join(at_large, "stem", "left").filter(is_telling)
-    best = telling.orderBy(surprise.desc(), "stem").limit(training.max_stems)
-    return best.toArrow()["stem"].to_pylist()
+    ranked = telling.select((-surprise).alias("rank"), "stem").toArrow()
+    best_first = ranked.sort_by([("rank", "ascending"), ("stem", "ascending")])["stem"]
+    return _named_stems(positives, best_first.combine_chunks(), training)
+
+
+def _named_stems(positives: DataFrame, best_first: pa.Array, training: PuTraining) -> list[str]:
+    """Each text names only a few, so the words of one much-copied text cannot take every place."""
+    found = map_texts(positives, partial(_listed, best_first), "stems array<int>")
+    named = found.select(F.explode(F.slice("stems", 1, training.stems_per_text)).alias("place"))
+    places = named.distinct().orderBy("place").take(training.max_stems)
+    return [best_first[row.place].as_py() for row in places]
 
 
 def _stem_totals(stems: pa.Array | None, batch: pa.RecordBatch) -> Iterator[Columns]:
@@ -168,7 +179,7 @@ def _stem_totals(stems: pa.Array | None, batch: pa.RecordBatch) -> Iterator[Colu
         yield {"stem": names.take(found), "texts": texts[found], "amount": amounts[found]}
 
 
-def _listed(stems: Sequence[str], texts: pa.Array) -> Columns:
+def _listed(stems: Sequence[str] | pa.Array, texts: pa.Array) -> Columns:
     features = stem_features(texts, stems)
     offsets = np.searchsorted(features.rows, np.arange(len(texts) + 1))
     return {

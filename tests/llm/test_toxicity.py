@@ -81,6 +81,16 @@ def test_few_confirmed_cases_find_the_unconfirmed_ones_and_new_word_forms(spark)
     assert llm.fit_toxicity(reordered, confirmed, 0.2, training) == fitted
 
 
+def test_toxic_text_that_is_a_third_of_all_rows_crowds_out_no_other_insult(spark):
+    rant = " ".join(f"own{n}word" for n in range(400))
+    copies = [(10_000 + n, f"{rant} {n}") for n in range(500)]
+    toxic = posts(0, 1000)[::5] + copies
+    documents, confirmed = frame(spark, posts(0, 1000) + copies), frame(spark, toxic[::2])
+    model = llm.fit_toxicity(documents, confirmed, len(toxic) / 1500, llm.PuTraining(max_stems=100))
+    flagged = llm.score_toxicity(documents, model).filter("toxic").select("doc_id")
+    assert len(set(rows_of(flagged)) ^ {row[:1] for row in toxic}) < 10
+
+
 def test_held_out_labels_are_predicted(spark, data_dir):
     source = str(data_dir / "sf0.1")
     judged = queries.toxicity_scores(spark, source).filter("held_out")
