@@ -2,7 +2,8 @@
 
 The filter is a table of pages, each an array of 64-bit cells, and a key sets a few bits of one
 cell. It is applied by a broadcast join, so it works where the rows are read. Its size has a fixed
-limit: with more keys it lets more strangers through, and it never holds back a member.
+limit: with more keys it lets more strangers through, and it never holds back a member. Where it
+would have less than one bit per key it is not worth its cost, and simply passes every row.
 """
 
 import math
@@ -54,6 +55,7 @@ class BloomFilter:
         limit = int(keys.sparkSession.conf.get(LIMIT_SETTING, str(DEFAULT_LIMIT_BYTES)))
         expected = max(expected, 1)
         pages = max(1, min(expected * BITS_PER_KEY, 8 * limit) // _PAGE_BITS)
+        self._is_full = expected > pages * _PAGE_BITS
         best_marks = round(math.log(2) * pages * _PAGE_BITS / expected)
         self._layout = layout = _Layout(pages, min(max(best_marks, 1), _MAX_MARKS))
 
@@ -68,11 +70,11 @@ class BloomFilter:
 
     def passing(self, rows: DataFrame, *key: str) -> DataFrame:
         """The rows whose key is a member, and a few others."""
-        return self._join(rows, key, "left_semi")
+        return rows if self._is_full else self._join(rows, key, "left_semi")
 
     def failing(self, rows: DataFrame, *key: str) -> DataFrame:
         """The rows that ``passing`` leaves out. None of them has a member's key."""
-        return self._join(rows, key, "left_anti")
+        return rows.limit(0) if self._is_full else self._join(rows, key, "left_anti")
 
     def _join(self, rows: DataFrame, key: tuple[str, ...], how: str) -> DataFrame:
         hashed, layout = F.xxhash64(*key), self._layout

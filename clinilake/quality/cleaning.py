@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from clinilake.functions import status
 from clinilake.operators.frames import union_all
 from clinilake.operators.hot_keys import is_among_largest
-from clinilake.operators.joins import SALTS, broadcast_if_small, with_every_salt, with_own_salt
+from clinilake.operators.joins import (
+    SALTS,
+    broadcast_if_small,
+    estimated_bytes,
+    with_every_salt,
+    with_own_salt,
+)
 from clinilake.plans.dimensions import calendar_date
 from clinilake.schema import DATE_COLUMNS, STORED_TABLES, TABLES
 from clinilake.sources.parallel import for_each
@@ -18,6 +24,9 @@ from clinilake.sources.warehouse import Source, Warehouse, write_tables
 
 CHANGE_LOG = "change_log"
 
+# The entries that were made twice are broadcast up to this compressed size, and shuffled beyond.
+BROADCAST_BYTES = 16 * 1024 * 1024
+
 _SPELLINGS = [value.title() for value in (status.ATTENDED, status.NO_SHOW, status.CANCELLED)]
 
 # Two rows can be told to be one entry made twice only if they have all of these values.
@@ -66,9 +75,12 @@ def _double_entries(rows: DataFrame, table: str) -> DataFrame:
     )
     totals = F.min(key).alias("kept_key"), F.count("*").alias("copies")
     groups = materialize(entries.groupBy("hash", "content").agg(*totals).filter("copies > 1"))
-    hot = is_among_largest(groups.filter(F.col("copies") > SALTS), "hash", "copies")
-    copies = broadcast_if_small(with_every_salt(groups, hot))
-    members = with_own_salt(entries, hot, key).join(copies, ["hash", "_salt", "content"])
+    if estimated_bytes(groups) <= BROADCAST_BYTES:
+        members = entries.join(F.broadcast(groups), ["hash", "content"])
+    else:
+        hot = is_among_largest(groups.filter(F.col("copies") > SALTS), "hash", "copies")
+        dealt, copies = with_own_salt(entries, hot, key), with_every_salt(groups, hot)
+        members = dealt.join(copies, ["hash", "_salt", "content"])
     return materialize(members.filter(F.col(key) != F.col("kept_key")).select(key, "kept_key"))
 
 

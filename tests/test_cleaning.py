@@ -3,6 +3,7 @@
 import pytest
 
 from clinilake import Warehouse, quality, reports
+from clinilake.quality import cleaning
 from clinilake.schema import STORED_TABLES, TABLES
 from tests.support.comparing import assert_same_rows, rows_of
 from tests.support.faults import AS_IF_LARGE, settings
@@ -72,7 +73,8 @@ def test_copy_is_the_source_with_the_log_applied_and_needs_no_more_cleaning(
     assert Warehouse(spark, awkward).fingerprint() == before
 
 
-def test_entry_made_thousands_of_times_is_kept_once(spark, warehouse):
+def test_entry_made_thousands_of_times_is_kept_once(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(cleaning, "BROADCAST_BYTES", -1)
     source = warehouse(calendar=GOLDEN["calendar"], payment=[(n, 1, 1, 5) for n in range(3000)])
     with settings(spark, AS_IF_LARGE):
         log = quality.clean_warehouse(spark, source)

@@ -210,3 +210,8 @@ def test_bloom_filter_passes_every_member_however_small_its_limit(
 def test_bloom_filter_without_keys_passes_nothing(spark):
     screen, rows = bloom.BloomFilter(spark.range(0), expected=0), spark.range(5)
     assert screen.passing(rows, "id").isEmpty() and screen.failing(rows, "id").count() == 5
+
+
+def test_bloom_filter_for_far_too_many_keys_is_not_built(spark):
+    screen, rows = bloom.BloomFilter(spark.range(10**12), expected=10**12), spark.range(-5, 0)
+    assert screen.passing(rows, "id").count() == 5 and screen.failing(rows, "id").isEmpty()

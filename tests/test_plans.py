@@ -81,8 +81,9 @@ def test_uncovered_patients_are_screened_out_below_the_first_shuffle(spark, awkw
 
 
 def test_spend_is_exact_when_the_screen_lets_strangers_through(spark, sample):
-    with settings(spark, {bloom.LIMIT_SETTING: "128"}):
+    with settings(spark, {bloom.LIMIT_SETTING: "1280"}):
         result = reports.covered_patient_spend(spark, sample)
+        assert "_page#" in plan_of(result)
         assert_matches_sql(result, reports.covered_patient_spend, sample)
 
 
@@ -166,6 +167,11 @@ def test_bucketed_layout_needs_no_shuffle_by_prescription(spark, awkward, bucket
     assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
 
 
+def test_empty_warehouse_can_be_bucketed(spark, empty, tmp_path):
+    loading.write_warehouse(spark, empty, tmp_path, buckets=4)
+    assert reports.reimbursement_delay(spark, tmp_path).isEmpty()
+
+
 def test_table_with_a_hot_prescription_stays_plain(spark, warehouse, tmp_path, monkeypatch):
     monkeypatch.setattr(buckets, "ALWAYS_FEW_ROWS", 100)
     source = warehouse(**{**GOLDEN, "payment": [(n, 1, 7, 5) for n in range(2000)]})
