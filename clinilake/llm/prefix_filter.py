@@ -7,19 +7,24 @@ prefixes, which is why pages that differ in their own part meet in no bucket at
 
 A set that first shares the shingle at some place can share no more than it has from there on. That
 bounds the size of its partners in this bucket, and is called its ``reach``.
+
+The shingles are counted by a census of blocks, so the header costs one entry per block and only the
+shared part of each prefix ever becomes rows.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinilake.llm.arrays import list_array, offsets_of
+from clinilake.llm.arrays import binary_array, flat_values, offsets_of, owners, ranks
+from clinilake.llm.blocks import Block, Census, IsDue, stage_blocks, tasks_for
 from clinilake.llm.corpus import join_groups, stage
 from clinilake.llm.shingle_sets import Similarity, shingle_sets
-from clinilake.llm.tasks import Columns, map_texts
+from clinilake.llm.tasks import Columns, map_cogroups
 
 
 def prefix_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -29,9 +34,8 @@ def prefix_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     anchor of that bucket, so two members that are not need no comparison. The pivot is the member
     with the greatest reach: the likeliest partner of all others.
     """
-    sets = stage(map_texts(texts, partial(_list_shingles, similarity), "shingles array<long>"))
     size, reach, anchor = F.col("size"), F.col("reach"), F.col("anchor")
-    entries = stage(_prefixes(sets, similarity.percent).withColumn("anchor", size <= reach))
+    entries = stage(_prefixes(texts, similarity).withColumn("anchor", size <= reach))
     bounds = entries.groupBy("bucket").agg(
         F.min(F.when(anchor, size)).alias("smallest"),
         F.max(F.when(anchor, F.struct("reach", "node"))).alias("widest"),
@@ -44,33 +48,55 @@ def prefix_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return _distinct_buckets(stage(members.select("bucket", "node", "anchor", pivot)))
 
 
-def _list_shingles(similarity: Similarity, texts: pa.Array) -> Columns:
-    sets = shingle_sets(texts, similarity.shingle_words)
-    offsets = offsets_of(np.array(list(map(len, sets))))
-    return {"shingles": list_array(np.concatenate(sets).view(np.int64), offsets)}
-
-
-def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
+def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """``bucket``, ``node``, ``size`` and ``reach`` of each shared shingle in a set's prefix."""
-    shingles = sets.select(
-        "node", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("bucket")
+    blocks = stage_blocks(texts.withColumnRenamed("node", "doc_id"), fold_case=True)
+    totals = Census.sized_for(blocks, 1, waves=1).take(
+        blocks,
+        partial(_report_shingles, similarity),
+        ["counts"],
+        _sum_counts,
+        "block long, bucket long, totals binary",
     )
-    counts = shingles.groupBy("bucket").agg(F.count("*").alias("group_size"))
-    shared = stage(counts.filter(F.col("group_size") > 1))
-    # Counted from the common end, a shingle's rank is how many the set has from it on.
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("group_size"), "bucket")
-    return (
-        join_groups(shingles, shared, ["bucket"])
-        .withColumn("reach", _reach(F.row_number().over(commonest_first), percent))
-        .filter(100 * F.col("reach") >= percent * F.col("size"))
-        .drop("group_size")
-    )
-
-
-def _reach(shared: Column, percent: int) -> Column:
-    """The largest partner with which a set is linked if the two have so many ``shared`` shingles."""
-    together = F.call_function("div", shared.cast("long") * (100 + percent), F.lit(percent))
-    return together - F.col("size")
+    cut = partial(_cut_prefixes, similarity)
+    schema = "bucket long, node long, size long, reach long"
+    return map_cogroups(blocks, totals, ["block"], cut, schema, tasks_for(blocks))
+
+
+def _report_shingles(similarity: Similarity, block: Block, is_due: IsDue) -> dict[str, np.ndarray]:
+    shingles = np.concatenate(shingle_sets(block.words, similarity.shingle_words))
+    prints, counts = np.unique(shingles[is_due(shingles)], return_counts=True)
+    return {"prints": prints, "counts": counts.astype(np.uint32)}
+
+
+def _sum_counts(reports: pa.Table) -> Iterator[Columns]:
+    """How many sets have each shingle, for every block in the order that it asked."""
+    prints, offsets = flat_values(reports["prints"], np.uint64)
+    kinds = ranks(prints)[1]
+    sums = np.bincount(kinds, flat_values(reports["counts"], np.uint32)[0]).astype(np.int64)
+    yield {
+        "block": reports["block"].to_numpy(),
+        "bucket": reports["bucket"].to_numpy(),
+        "totals": binary_array(sums[kinds], offsets),
+    }
+
+
+def _cut_prefixes(similarity: Similarity, blocks: pa.Table, totals: pa.Table) -> Iterator[Columns]:
+    block, percent = Block.read(blocks["content"][0]), similarity.percent
+    sets = shingle_sets(block.words, similarity.shingle_words)
+    sizes, shingles = np.array(list(map(len, sets))), np.concatenate(sets)
+    counts = flat_values(totals.sort_by("bucket")["totals"], np.int64)[0][ranks(shingles)[1]]
+    owner = owners(sizes)
+    rarest_first = np.lexsort([shingles, counts, owner])
+    from_here_on = offsets_of(sizes)[owner + 1] - np.arange(len(owner))
+    reach = from_here_on * (100 + percent) // percent - sizes[owner]
+    chosen = np.flatnonzero((counts[rarest_first] > 1) & (100 * reach >= percent * sizes[owner]))
+    yield {
+        "bucket": shingles[rarest_first[chosen]].view(np.int64),
+        "node": block.rows["doc_id"].to_numpy()[owner[chosen]],
+        "size": sizes[owner[chosen]],
+        "reach": reach[chosen],
+    }
 
 
 def _distinct_buckets(members: DataFrame) -> DataFrame:

@@ -52,9 +52,8 @@ class Similarity:
         return math.ceil(math.log(self.miss_chance, differs)) if differs else 1
 
 
-def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
+def shingle_sets(words: Words, width: int) -> list[np.ndarray]:
     """Each text's distinct shingles as sorted 64-bit hashes; a shorter text is one shingle."""
-    words = Words.split(texts)
     hashes = words.window_hashes(words.window_starts(width), width)
     runs = (np.sort(hashes[a:b]) for a, b in pairwise(offsets_of(words.window_counts(width))))
     sets = [run[run_offsets(run)[:-1]] for run in runs]
@@ -69,7 +68,7 @@ def sketch_texts(similarity: Similarity, texts: pa.Array) -> Columns:
 
     Two sets differ in at least as many shingles as their parities differ in bits.
     """
-    sets = shingle_sets(texts, similarity.shingle_words)
+    sets = shingle_sets(Words.split(texts), similarity.shingle_words)
     sizes, shingles = np.array(list(map(len, sets))), np.concatenate(sets)
     registers = sketch(shingles, sizes, similarity.bands * similarity.band_registers)
     parity = np.zeros((len(sets), _PARITY_BITS), np.uint8)
@@ -152,7 +151,7 @@ def verify_pairs(similarity: Similarity, tiles: pa.Table, texts: pa.Table) -> It
         members
         for batch in texts.to_batches()
         for part in text_slices(batch)
-        for members in shingle_sets(part["text"], similarity.shingle_words)
+        for members in shingle_sets(Words.split(part["text"]), similarity.shingle_words)
     ]
     components = texts["component"].to_pylist()
     parents = {component: component for component in components}

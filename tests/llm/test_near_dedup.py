@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clinilake import llm
-from clinilake.llm import near_dedup
+from clinilake.llm import blocks, near_dedup
 from clinilake.llm.prefix_filter import prefix_buckets
 from clinilake.llm.set_sketch import JointEstimate, merge, sketch
 from tests.llm.brute_force import linked_components
@@ -94,7 +94,8 @@ def test_tiles_spare_the_members_that_are_no_anchors(spark):
 
 
 @pytest.mark.parametrize(("percent", "share_of_pairs"), [(50, 0.75), (85, 0.25)])
-def test_prefix_filter_keeps_every_linked_pair_together(spark, percent, share_of_pairs):
+def test_prefix_filter_keeps_every_link(spark, monkeypatch, percent, share_of_pairs):
+    monkeypatch.setattr(blocks, "ENTRIES_PER_BUCKET", 500)
     chooser = random.Random(0)
     bases = [chooser.sample(range(60), chooser.randint(1, 40)) for _ in range(12)]
     sets = [
