@@ -74,12 +74,17 @@ def near_duplicates(
 
     undecided = _undecided(_with_component(members, roots), tile_nodes)
     is_crowded = F.col("loose") > 1
-    tiles, crowded = _tiles(undecided.filter(~is_crowded)), undecided.filter(is_crowded)
+    crowded = undecided.filter(is_crowded).select("node")
     if not crowded.isEmpty():
-        finer = _finer_members(documents, paired, crowded, similarity)
+        sifted = stage(paired.select("node", *IDENTITY).join(crowded.distinct(), "node"))
+        finer = _finer_members(fetch_texts(documents, sifted), similarity)
         roots = linked(_pivot_tiles(finer), roots)
-        tiles = tiles.union(_tiles(_undecided(_with_component(finer, roots), tile_nodes)))
-    return _label_rows(rows, _with_component(nodes, linked(tiles, roots)))
+        # The finer buckets hold every link between two sifted nodes, so no band need compare those.
+        others = undecided.filter(~is_crowded).join(sifted, "node", "left")
+        others = others.select("bucket", "band", "node", F.isnull("text_hash").alias("anchor"))
+        remaining = others.unionByName(finer.drop("pivot"))
+        undecided = _undecided(_with_component(remaining, roots), tile_nodes)
+    return _label_rows(rows, _with_component(nodes, linked(_tiles(undecided), roots)))
 
 
 def _precedence(*others: str) -> Column:
@@ -124,12 +129,8 @@ def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     return stage(members.filter(F.col("node") != F.col("pivot"))).withColumn("anchor", F.lit(True))
 
 
-def _finer_members(
-    documents: DataFrame, nodes: DataFrame, crowded: DataFrame, similarity: Similarity
-) -> DataFrame:
+def _finer_members(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Like ``_bucket_members``, for the buckets that the prefix filter makes of crowded ones."""
-    wanted = nodes.join(crowded.select("node").distinct(), "node", "left_semi")
-    texts = fetch_texts(documents, stage(wanted.select("node", *IDENTITY)))
     members = prefix_buckets(texts.select("node", "text"), similarity)
     return members.filter(F.col("node") != F.col("pivot")).withColumn("band", F.lit(0))
 
