@@ -8,6 +8,8 @@ too long or too mixed to be an ordinary word.
 No part of the pattern backtracks more than once, so a scan is linear in the length of a text.
 """
 
+from collections.abc import Iterable
+from string import ascii_letters, digits
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +22,15 @@ CONTEXT_CHARS = 48
 # Endings of words after which a credential may stand with only a space between.
 KEYWORDS = "password passwd passphrase pass pwd secret token key bearer".split() + ["identified by"]
 
-_AT_KEYWORD = r"(?=[ \t])(?i:" + "|".join(f"(?<={word})" for word in KEYWORDS) + ")"
+
+def _one_of(characters: Iterable[str]) -> str:
+    """A class that lists its members, which Java looks up in a table instead of trying ranges."""
+    return "[" + "".join(sorted(set(characters))).replace("-", r"\-") + "]"
+
+
+# Most words are told from all keywords by their last two letters.
+_ENDINGS = "".join(_one_of(k[at] for w in KEYWORDS for k in (w, w.upper())) for at in (-2, -1))
+_AT_KEYWORD = rf"(?=[ \t])(?<={_ENDINGS})(?i:" + "|".join(f"(?<={it})" for it in KEYWORDS) + ")"
 
 # Where a value would swallow structure that has candidates of its own, it does not start, or ends.
 _OPENS = r"""-----BEGIN |[A-Za-z_-][\w.-]*+(?:=[^\s="']|=["']\w|:[ \t"']|[ \t]++[=:])"""
@@ -43,8 +53,8 @@ _LINE_BREAK = r"""(?:\s|\\[rn]|["']\s*+\+?+\s*+["'])*+"""
 _BLOCK_LINE = r"[\w+/=]{16,}+|(?:Proc-Type|DEK-Info|Version|Comment): [^\r\n\\]*+"
 _BLOCK_END = r"[^-]{1,80}+(?=-----END )"
 
-_KEY_CHAR = r"[\w+/-]"
-_IS_MIXED = r"(?=[A-Za-z_+/-]*+\d)(?=[\d_+/-]*+[A-Za-z])"
+_KEY_CHAR, _NO_DIGIT = (_one_of(f"{ascii_letters}{more}_+/-") for more in (digits, ""))
+_IS_MIXED = rf"(?={_NO_DIGIT}*+\d)(?=[\d_+/-]*+[A-Za-z])"
 
 
 class _Kind(NamedTuple):
@@ -54,6 +64,9 @@ class _Kind(NamedTuple):
     value: str
     condition: str = ""
 
+    def __str__(self) -> str:
+        return self.condition + self.opening + self.value
+
 
 KINDS = {
     "block": _Kind(
@@ -72,7 +85,16 @@ KINDS = {
         f"(?<!{_KEY_CHAR})(?={_KEY_CHAR}{{8}})(?:(?={_KEY_CHAR}{{16}})|{_IS_MIXED})",
     ),
 }
-CANDIDATE = "|".join(kind.condition + kind.opening + kind.value for kind in KINDS.values())
+
+# All kinds but the last open with one of a few marks, so a letter is spared trying them.
+*_STRUCTURES, _TOKEN = map(str, KINDS.values())
+CANDIDATE = rf"(?=[-:=(,> \t])(?:{'|'.join(_STRUCTURES)})|{_TOKEN}"
+
+
+def _gaps() -> Column:
+    """The text between the matches. Splitting by the pattern would compile it for each row."""
+    without_nul = F.replace(F.col("text"), F.lit("\0"), F.lit("\1"))
+    return F.split(F.regexp_replace(without_nul, CANDIDATE, "\0"), "\0")
 
 
 def _running_sums(values: Column, count: Column) -> Column:
@@ -115,7 +137,7 @@ def find_candidates(documents: DataFrame, path: str | None = None) -> DataFrame:
             whole_text(),
         )
         .withColumn("matches", F.regexp_extract_all("text", F.lit(CANDIDATE), 0))
-        .withColumn("gaps", F.when(count > 0, F.split("text", CANDIDATE)))
+        .withColumn("gaps", F.when(count > 0, _gaps()))
         .withColumn("pieces", pieces)
         .withColumn("ends", _running_sums(F.transform("pieces", F.length), count))
         .select("doc_id", "path", F.inline(F.transform("matches", _in_context)))
