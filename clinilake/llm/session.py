@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clinilake import session
 
@@ -69,3 +70,26 @@ def corpus_job(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
             return job(spark, *args, **options)
 
     return with_settings
+
+
+def release_heaps(spark: SparkSession) -> None:
+    """Have the executors collect their garbage, which makes them give unused heap back.
+
+    A heap otherwise stays as large as the heaviest shuffle made it, and Python workers need their
+    memory in the same container. One task per slot normally reaches every executor.
+    """
+    slots = spark.sparkContext.defaultParallelism
+    collect = F.java_method(F.lit("java.lang.System"), F.lit("gc"))
+    spark.range(slots, numPartitions=slots).select(collect).write.save(format="noop", mode="append")
+
+
+def pipeline_stage(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """A ``corpus_job`` that follows others in one application, and so first frees their memory."""
+
+    @corpus_job
+    @wraps(step)
+    def with_room(spark: SparkSession, *args, **options) -> DataFrame:
+        release_heaps(spark)
+        return step(spark, *args, **options)
+
+    return with_room

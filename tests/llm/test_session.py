@@ -3,7 +3,7 @@ from concurrent.futures import ThreadPoolExecutor
 from unittest import mock
 
 from clinilake import llm
-from clinilake.llm.session import BATCH_BYTES, FREE_SHUFFLES, corpus_job
+from clinilake.llm.session import BATCH_BYTES, FREE_SHUFFLES, corpus_job, pipeline_stage
 from tests.llm.support import frame
 
 
@@ -47,3 +47,12 @@ def test_shuffles_are_freed_until_the_last_of_two_overlapping_jobs_ends(spark):
         may_end.set()
         assert later.result() == "true"
     assert session.conf.get(FREE_SHUFFLES, None) is None
+
+
+def test_stage_starts_after_a_garbage_collection(spark):
+    def collections(own) -> int:
+        collectors = own._jvm.java.lang.management.ManagementFactory.getGarbageCollectorMXBeans()
+        return sum(collector.getCollectionCount() for collector in collectors)
+
+    before = collections(spark)
+    assert pipeline_stage(collections)(spark) > before
