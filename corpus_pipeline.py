@@ -19,25 +19,25 @@ from pyspark.sql import functions as F
 from clinilake import llm
 from clinilake.llm.corpus import WRITER_OPTIONS
 from clinilake.llm.queries import ENCODING_TOKENIZER, read_table, training_labels
-from clinilake.llm.session import corpus_job
+from clinilake.llm.session import corpus_job, pipeline_stage
 from clinilake.llm.tokenizer_files import tokenizer_path
 from clinilake.sources.scratch import IterationStore, free_stages
 
 
-@corpus_job
+@pipeline_stage
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what the quality rules accept. Equal texts fare alike, and without labels all stay."""
     model = llm.fit_quality_rules(docs, training_labels(spark, sf_dir))
     return llm.filter_quality(docs, model)
 
 
-@corpus_job
+@pipeline_stage
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each text, ignoring the case of A-Z: one with the largest id."""
     return llm.keep_rows(docs, llm.exact_duplicates(docs))
 
 
-@corpus_job
+@pipeline_stage
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the smallest id, of each group linked by 80% of their 5-word shingles.
 
@@ -46,14 +46,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return llm.keep_rows(docs, llm.near_duplicates(docs))
 
 
-@corpus_job
+@pipeline_stage
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop each row with a twentieth or more of its words in benchmark passages."""
     overlaps = llm.find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
     return llm.keep_rows(docs, overlaps.withColumn("kept", ~F.col("contaminated")))
 
 
-@corpus_job
+@pipeline_stage
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, with digests of them and of the text that they decode to."""
     outputs = ["token_ids", "packed_ids", "decoded"]
