@@ -40,6 +40,8 @@ TILE_NODES = 256
 SKETCHES_PER_LANE = 50_000
 SHINGLES_PER_LANE = 2_000_000
 
+_MEMBER = ("bucket", "band", "node", "component")
+
 
 def near_duplicates(
     documents: DataFrame, similarity: Similarity = Similarity(), tile_nodes: int = TILE_NODES
@@ -81,9 +83,9 @@ def near_duplicates(
         roots = linked(_pivot_tiles(finer), roots)
         # The finer buckets hold every link between two sifted nodes, so no band need compare those.
         others = undecided.filter(~is_crowded).join(sifted, "node", "left")
-        others = others.select("bucket", "band", "node", F.isnull("text_hash").alias("anchor"))
-        remaining = others.unionByName(finer.drop("pivot"))
-        undecided = _undecided(_with_component(remaining, roots), tile_nodes)
+        others = others.select(*_MEMBER, F.isnull("text_hash").alias("anchor"))
+        remaining = others.unionByName(_with_component(finer.drop("pivot"), roots))
+        undecided = _undecided(remaining, tile_nodes)
     return _label_rows(rows, _with_component(nodes, linked(_tiles(undecided), roots)))
 
 
@@ -177,7 +179,7 @@ def _undecided(members: DataFrame, tile_nodes: int) -> DataFrame:
     is_settled = F.coalesce(F.col("component") == F.col("largest"), ~F.col("anchor"))
     strip = F.when(is_settled, loose + lane_of(settled, "node")).otherwise(lane_of(loose, "node"))
     placed = join_groups(members, mixed, ["bucket"])
-    return stage(placed.select("bucket", "band", "node", "loose", "settled", strip.alias("strip")))
+    return stage(placed.select(*_MEMBER, "loose", "settled", strip.alias("strip")))
 
 
 def _tiles(undecided: DataFrame) -> DataFrame:
