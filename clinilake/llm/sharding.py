@@ -114,7 +114,9 @@ def _with_shards(groups: DataFrame, packer: Callable[[Histogram], Sequence[Conte
         "bytes", F.explode(F.sequence("first", "last")).alias("rank"), "shard"
     )
     ranked = _with_rank(groups.withColumn("turn", F.xxhash64("group_key")), "bytes", "group_key")
-    return stage(ranked.join(seats, ["bytes", "rank"]).select("group_key", "group_size", "shard"))
+    # Spark takes the seats to be as few as their quotas, and would otherwise broadcast them.
+    seated = ranked.join(seats.hint("merge"), ["bytes", "rank"])
+    return stage(seated.select("group_key", "group_size", "shard"))
 
 
 def _quotas(packer: Callable, histogram: pa.Table) -> Iterator[Columns]:

@@ -1,6 +1,8 @@
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
+from unittest import mock
 
 import pytest
 from hypothesis import given
@@ -106,6 +108,14 @@ def test_fixed_capacity_takes_nearly_the_fewest_shards(spark):
     assert sizes[-1] <= 1000 and len(sizes) <= 1.01 * sum(sizes) / 1000 + 3
 
 
+def test_seats_are_not_broadcast_although_their_quotas_are_few(spark):
+    with mock.patch.object(sharding, "stage", wraps=sharding.stage) as stage:
+        llm.assign_shards(frame(spark, varied_texts(50)), shards=2)
+    staged = (call.args[0] for call in stage.call_args_list)
+    plans = "".join(rows._jdf.queryExecution().executedPlan().toString() for rows in staged)
+    assert re.findall(r"(\w+)Join \[bytes#\w+, rank#", plans) == ["SortMerge"]
+
+
 def test_written_shards_follow_the_placement_of_any_group(spark, tmp_path):
     documents, group = frame(spark, varied_texts(200)), F.nullif(F.col("doc_id") % 20, F.lit(0))
     placement = llm.assign_shards(documents, shards=4, group=group)
