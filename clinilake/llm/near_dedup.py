@@ -40,8 +40,6 @@ TILE_NODES = 256
 SKETCHES_PER_LANE = 50_000
 SHINGLES_PER_LANE = 2_000_000
 
-_MEMBER = ("bucket", "band", "node", "component")
-
 
 def near_duplicates(
     documents: DataFrame, similarity: Similarity = Similarity(), tile_nodes: int = TILE_NODES
@@ -65,27 +63,23 @@ def near_duplicates(
         )
     )
     nodes = _distinct_sets(rows)
-    members = _bucket_members(nodes, similarity)
-    paired = _paired_nodes(nodes, members)
+    seated = _band_seats(nodes, similarity)
+    paired = _paired_nodes(nodes, seated)
     alone = paired.withColumn("component", F.col("node"))
-    roots = connected_components(_links(documents, _pivot_tiles(members), alone, similarity))
+    roots = connected_components(_links(documents, _pivot_tiles(seated), alone, similarity))
 
     def linked(tiles: DataFrame, roots: DataFrame) -> DataFrame:
         further = _links(documents, tiles, _with_component(paired, roots), similarity)
         return roots if further.isEmpty() else connected_components(roots.unionByName(further))
 
-    undecided = _undecided(_with_component(members, roots), tile_nodes)
-    is_crowded = F.col("loose") > 1
-    crowded = undecided.filter(is_crowded).select("node")
-    if not crowded.isEmpty():
-        sifted = stage(paired.select("node", *IDENTITY).join(crowded.distinct(), "node"))
-        finer = _finer_members(fetch_texts(documents, sifted), similarity)
+    undecided = _undecided(_members(seated, roots), tile_nodes)
+    if not undecided.filter(_is_crowded()).isEmpty():
+        others = _uncrowded_seats(undecided)
+        sifted = stage(paired.join(others.filter("sifted"), "node").select("node", *IDENTITY))
+        finer = _finer_seats(fetch_texts(documents, sifted), similarity)
         roots = linked(_pivot_tiles(finer), roots)
-        # The finer buckets hold every link between two sifted nodes, so no band need compare those.
-        others = undecided.filter(~is_crowded).join(sifted, "node", "left")
-        others = others.select(*_MEMBER, F.isnull("text_hash").alias("anchor"))
-        remaining = others.unionByName(_with_component(finer.drop("pivot"), roots))
-        undecided = _undecided(remaining, tile_nodes)
+        remaining = others.drop("sifted").unionByName(finer.drop("pivots"))
+        undecided = _undecided(_members(remaining, roots), tile_nodes)
     return _label_rows(rows, _with_component(nodes, linked(_tiles(undecided), roots)))
 
 
@@ -111,8 +105,24 @@ def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("root", "node")).drop("root")
 
 
-def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """``bucket``, ``band``, ``node`` and ``pivot``, for all but the pivot: its lowest node.
+def _seated(members: DataFrame) -> DataFrame:
+    """One row per node, with its ``seats`` in the buckets of other nodes and their ``pivots``.
+
+    A node has at most one seat per band, or per shingle of its prefix.
+    """
+    seats = F.collect_list(F.struct("bucket", "band", "anchor")).alias("seats")
+    followers = members.filter(F.col("node") != F.col("pivot"))
+    return stage(followers.groupBy("node").agg(seats, F.collect_set("pivot").alias("pivots")))
+
+
+def _members(seated: DataFrame, roots: DataFrame) -> DataFrame:
+    """One row per seat. A node's component is looked up once, however many seats it has."""
+    labelled = stage(_with_component(seated.select("node", "seats"), roots))
+    return labelled.select("node", "component", F.inline("seats"))
+
+
+def _band_seats(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Seat the nodes in the buckets of their bands. A bucket's pivot is its lowest node.
 
     A band may hold a link between any two of its members, so each is an ``anchor``.
     """
@@ -127,25 +137,40 @@ def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(F.min("node").alias("pivot"), F.count("*").alias("group_size"))
         .filter(F.col("group_size") > 1)
     )
-    members = join_groups(bands, shared, ["bucket"]).drop("group_size")
-    return stage(members.filter(F.col("node") != F.col("pivot"))).withColumn("anchor", F.lit(True))
+    return _seated(join_groups(bands, shared, ["bucket"]).withColumn("anchor", F.lit(True)))
 
 
-def _finer_members(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Like ``_bucket_members``, for the buckets that the prefix filter makes of crowded ones."""
+def _finer_seats(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Seat the nodes of crowded buckets in those that the prefix filter makes."""
     members = prefix_buckets(texts.select("node", "text"), similarity)
-    return members.filter(F.col("node") != F.col("pivot")).withColumn("band", F.lit(0))
+    return _seated(members.withColumn("band", F.lit(0)))
+
+
+def _is_crowded() -> Column:
+    return F.col("loose") > 1
+
+
+def _uncrowded_seats(undecided: DataFrame) -> DataFrame:
+    """Each node's seats outside the crowded buckets, and whether it is ``sifted`` for one inside.
+
+    The finer buckets hold every link between two sifted nodes, so those are no anchors here.
+    """
+    places = F.collect_list(F.when(~_is_crowded(), F.struct("bucket", "band"))).alias("places")
+    nodes = undecided.groupBy("node").agg(places, F.bool_or(_is_crowded()).alias("sifted"))
+    seats = F.transform("places", lambda place: place.withField("anchor", ~F.col("sifted")))
+    return stage(nodes.select("node", "sifted", seats.alias("seats")))
 
 
-def _paired_nodes(nodes: DataFrame, members: DataFrame) -> DataFrame:
+def _paired_nodes(nodes: DataFrame, seated: DataFrame) -> DataFrame:
     """The nodes that share a bucket. The sketches of all others need not move again."""
-    wanted = stage(members.select(F.explode(F.array("node", "pivot")).alias("node")).distinct())
+    ends = F.explode(F.array_append("pivots", F.col("node"))).alias("node")
+    wanted = stage(seated.select(ends).distinct())
     return stage(nodes.join(broadcast_if_few(wanted), "node", "left_semi"))
 
 
-def _pivot_tiles(members: DataFrame) -> DataFrame:
-    """Each node against its pivots, of which it has at most one per band."""
-    pivots = members.groupBy(F.col("node").alias("home")).agg(F.collect_set("pivot").alias("right"))
+def _pivot_tiles(seated: DataFrame) -> DataFrame:
+    """Each node against its pivots."""
+    pivots = seated.select(F.col("node").alias("home"), F.col("pivots").alias("right"))
     return pivots.withColumns({"left": F.array("home"), "band": F.lit(0)})
 
 
@@ -178,8 +203,8 @@ def _undecided(members: DataFrame, tile_nodes: int) -> DataFrame:
     loose, settled = F.col("loose"), F.col("settled")
     is_settled = F.coalesce(F.col("component") == F.col("largest"), ~F.col("anchor"))
     strip = F.when(is_settled, loose + lane_of(settled, "node")).otherwise(lane_of(loose, "node"))
-    placed = join_groups(members, mixed, ["bucket"])
-    return stage(placed.select(*_MEMBER, "loose", "settled", strip.alias("strip")))
+    placed = join_groups(members, mixed, ["bucket"]).withColumn("strip", strip)
+    return stage(placed.select("bucket", "band", "node", "loose", "settled", "strip"))
 
 
 def _tiles(undecided: DataFrame) -> DataFrame:

@@ -144,3 +144,16 @@ def test_twice_the_pages_under_one_header_take_about_twice_the_comparisons(spark
         result = llm.near_duplicates(spark.createDataFrame(table(pages)), llm.Similarity(85))
         assert result.filter("kept").count() == count
     assert examined[0] < llm.Similarity(85).bands * 2000 and examined[1] < 2.3 * examined[0]
+
+
+def test_components_are_looked_up_by_node_and_not_by_bucket(spark, monkeypatch):
+    with_component, looked_up = near_dedup._with_component, []
+
+    def counting_lookup(rows, roots):
+        looked_up.append(rows.count())
+        return with_component(rows, roots)
+
+    monkeypatch.setattr(near_dedup, "_with_component", counting_lookup)
+    copies = frame(spark, [(n, f"{prose(0, 200)} edition{n}") for n in range(300)])
+    assert llm.near_duplicates(copies).filter("kept").count() == 1
+    assert max(looked_up) <= 300
