@@ -1,5 +1,6 @@
 """Building and stacking DataFrames."""
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import add
@@ -30,6 +31,12 @@ def measure(frame: DataFrame, /, **aggregates: Column) -> dict:
     return frame.agg(*[value.alias(name) for name, value in aggregates.items()]).first().asDict()
 
 
+def tasks_for(frame: DataFrame, rows_per_task: int) -> int:
+    """The fewest tasks that keep every core busy and get at most ``rows_per_task`` on average."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(frame.count() / rows_per_task))
+
+
 def null_cells(frame: DataFrame) -> Column:
     """An aggregate that counts the null values over all columns of ``frame``."""
     return F.count("*") * len(frame.columns) - reduce(add, map(F.count, frame.columns))

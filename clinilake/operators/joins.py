@@ -7,10 +7,12 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinilake.operators.hot_keys import is_hot_key
+from clinilake.operators.frames import tasks_for
+from clinilake.operators.hot_keys import hot_keys, is_among
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 SALTS = 1024
+EDGES_PER_TASK = 5_000_000
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -67,16 +69,22 @@ def repeated_join(
 
     The edges are salted, partitioned and sorted once, and cached on the executors' disks. What a
     lost executor held is computed again from the staged table.
+
+    Summing the joined rows by an edge's other end shuffles one row per partition and end, in every
+    pass. The partitions are therefore few and large: small ones would send nearly a row per edge.
     """
     if is_broadcast_anyway(edges):
         yield lambda details: edges.join(details, key)
         return
-    hot = is_hot_key(edges, key)
-    by_key = with_own_salt(edges, hot, row_id).repartition(key, "_salt")
-    pinned = by_key.sortWithinPartitions(key, "_salt").persist(StorageLevel.DISK_ONLY)
+    hot_values = hot_keys(edges, key)
+    hot = is_among(key, hot_values)
+    # Spark would fold a constant salt into the partitioning, which then no longer suits the join.
+    on = [key, "_salt"] if hot_values else [key]
+    by_key = with_own_salt(edges, hot, row_id).repartition(tasks_for(edges, EDGES_PER_TASK), *on)
+    pinned = by_key.sortWithinPartitions(*on).persist(StorageLevel.DISK_ONLY)
 
     def join(details: DataFrame) -> DataFrame:
-        return pinned.join(with_every_salt(details, hot), [key, "_salt"]).drop("_salt")
+        return pinned.join(with_every_salt(details, hot), on).drop("_salt")
 
     try:
         yield join

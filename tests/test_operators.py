@@ -192,6 +192,23 @@ def test_repeated_join_shuffles_only_the_changing_side(spark):
     assert plan.count("ENSURE_REQUIREMENTS") == 1
 
 
+@pytest.mark.parametrize("hub_edges", [0, 5000])
+def test_repeated_join_leaves_one_partial_sum_per_core_and_target(spark, hub_edges):
+    cores, targets = spark.sparkContext.defaultParallelism, 20
+    keys = 50 * cores
+    edges = spark.range(-hub_edges, keys * targets).selectExpr(
+        f"greatest(id div {targets}, 0) AS key", f"pmod(id, {targets}) AS target"
+    )
+    many_partitions = {**AS_IF_LARGE, "spark.sql.shuffle.partitions": str(5 * cores)}
+    with settings(spark, many_partitions), repeated_join(edges, "key", "target") as join:
+        joined = join(spark.range(keys).toDF("key"))
+        partial_sums = rows_of(joined.groupBy(F.spark_partition_id(), "target").count())
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ENSURE_REQUIREMENTS") == 1
+    assert len(partial_sums) <= cores * targets
+    assert sum(count for *_, count in partial_sums) == hub_edges + keys * targets
+
+
 @pytest.mark.parametrize(("limit_bytes", "most_strangers"), [(1 << 20, 0.02), (2048, 0.5)])
 def test_bloom_filter_passes_every_member_however_small_its_limit(
     spark, limit_bytes, most_strangers
