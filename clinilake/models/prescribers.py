@@ -6,25 +6,37 @@ every peer figure, so a heavy prescriber cannot set the norm that they are measu
 Where the peers have too few such patients, the comparison widens to the whole specialty.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinilake.functions.measures import group_total, or_zero, sums
 from clinilake.operators.frames import union_all
-from clinilake.operators.joins import skew_join
-from clinilake.plans.dimensions import age_band, join_parent, with_birth_date, with_practice
+from clinilake.operators.joins import broadcast_if_small, skew_join
+from clinilake.plans.dimensions import (
+    AGE_BANDS,
+    age_band,
+    join_parent,
+    with_birth_date,
+    with_practice,
+)
 from clinilake.plans.prescriptions import dated_prescriptions, per_prescription
 from clinilake.sources.scratch import materialize
 from clinilake.sources.warehouse import Source, Warehouse
 
 _PRESCRIBER = ["doctor_id", "specialty_id"]
-_ANY_CASE = "any"
+_ANY_CASE = -1
 # A stratum with fewer prescriptions by peers gives way to the next coarser one.
 _MIN_PEER_PRESCRIPTIONS = 5
 # Costs within a tenth of each other are never told apart, however alike the peers are.
 _MIN_LOG_COST_VARIANCE = 0.01
 
 
+def _case(age: Column) -> Column:
+    """A number from 0 for each kind of patient: an age band and a coverage, known or not."""
+    band = F.array_position(F.lit(list(AGE_BANDS)), age_band(age)).cast("int")
+    return band * 3 + F.coalesce(F.col("has_coverage").cast("int"), F.lit(2))
+
+
 def _attributed_prescriptions(wh: Warehouse) -> DataFrame:
     """Each dated prescription with the doctor and the kind of patient of its first booking."""
     bookings = with_practice(wh["appointment"], wh, *_PRESCRIBER)
@@ -38,7 +50,7 @@ def _attributed_prescriptions(wh: Warehouse) -> DataFrame:
             "prescription_id",
             *_PRESCRIBER,
             F.year("prescribed_on").alias("year"),
-            F.concat_ws("/", age_band(age), F.col("has_coverage").cast("string")).alias("case"),
+            _case(age).alias("case"),
         )
     )
 
@@ -54,7 +66,7 @@ def _with_peers(own: DataFrame, strata: list[list[str]], *measures: str) -> Data
     for level, stratum in enumerate(strata):
         totals = own.groupBy(*stratum).agg(F.struct(*sums(*measures)).alias(f"all_{level}"))
         mine = [group_total(name, "doctor_id", *stratum).alias(name) for name in measures]
-        rows = skew_join(rows, totals, stratum)
+        rows = skew_join(rows, materialize(totals), stratum)
         others = [
             (F.col(f"all_{level}.{name}") - or_zero(part)).alias(name)
             for name, part in zip(measures, mine)
@@ -99,15 +111,21 @@ def _cost_scores(prescriptions: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def _uses_by_case(uses: DataFrame, owner: list[str], name: str) -> DataFrame:
+    """One row per ``owner`` and medication, with a map from each case, and any case, to uses."""
+    each = F.map_from_entries(F.collect_list(F.struct("case", "uses")))
+    overall = F.create_map(F.lit(_ANY_CASE), F.sum("uses"))
+    return uses.groupBy(*owner, "medication_id").agg(F.map_concat(overall, each).alias(name))
+
+
 def _observed_and_expected(prescriptions: DataFrame, contents: DataFrame) -> DataFrame:
     """For each medication a doctor used, how often they did and how often their peers would have.
 
-    ``size`` is the doctor's number of prescriptions over that of the peers.
+    ``size`` is the doctor's number of prescriptions over that of the peers. The kinds of patient,
+    fifteen at most, are summed within a row, so no join multiplies a doctor's medications by them.
     """
-    both_cases = F.explode(F.array("case", F.lit(_ANY_CASE)))
     uses = materialize(
         contents.join(prescriptions, "prescription_id")
-        .withColumn("case", both_cases)
         .groupBy(*_PRESCRIBER, "case", "medication_id")
         .agg(F.count("*").alias("uses"))
     )
@@ -120,24 +138,28 @@ def _observed_and_expected(prescriptions: DataFrame, contents: DataFrame) -> Dat
         .dropna(subset="peer")
         .groupBy(*_PRESCRIBER, compared_in.alias("case"), F.col("peer.count").alias("peer_count"))
         .agg(*sums("count"))
-    )
-    all_uses = F.sum("uses").alias("all_uses")
-    usage = materialize(uses.groupBy(*stratum, "medication_id").agg(all_uses))
-    overall = uses.filter(F.col("case") == _ANY_CASE)
-    used = overall.select(*_PRESCRIBER, "medication_id", F.col("uses").alias("observed"))
-    peer_uses = or_zero("all_uses") - or_zero("uses")
-    return (
-        # A doctor's medication is set against each of their kinds of patient: fifteen at most.
-        used.join(volumes, _PRESCRIBER)
-        .join(uses, [*_PRESCRIBER, "case", "medication_id"], "left")
-        .join(usage, [*stratum, "medication_id"], "left")
-        .groupBy(*used.columns)
+        .groupBy(*_PRESCRIBER)
         .agg(
-            F.sum(peer_uses * F.col("count") / F.col("peer_count")).alias("expected"),
+            F.sort_array(F.collect_list(F.struct("case", "count", "peer_count"))).alias("cases"),
             (F.sum("count") / F.sum("peer_count")).alias("size"),
         )
-        # One more use by a peer is assumed, so that a medication new to them has a finite score.
-        .withColumn("expected", F.col("expected") + F.col("size"))
+    )
+    in_specialty = uses.groupBy(*stratum, "medication_id").agg(*sums("uses"))
+    usage = materialize(_uses_by_case(in_specialty, ["specialty_id"], "all_uses"))
+    all_uses, own_uses = F.col("all_uses"), F.col("own_uses")
+
+    def add_case(total: Column, volume: Column) -> Column:
+        peer_uses = or_zero(all_uses[volume["case"]]) - or_zero(own_uses[volume["case"]])
+        return total + peer_uses * volume["count"] / volume["peer_count"]
+
+    # One more use by a peer is assumed, so that a medication new to them has a finite score.
+    expected = F.aggregate("cases", F.lit(0.0), add_case) + F.col("size")
+    return (
+        _uses_by_case(uses.repartition(*_PRESCRIBER), _PRESCRIBER, "own_uses")
+        .join(volumes, _PRESCRIBER)
+        .join(broadcast_if_small(usage), ["specialty_id", "medication_id"])
+        .withColumns({"observed": own_uses[_ANY_CASE], "expected": expected})
+        .select(*_PRESCRIBER, "medication_id", "observed", "expected", "size")
     )
 
 
