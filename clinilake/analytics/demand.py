@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clinilake.functions.dates import month_start
 from clinilake.functions.measures import or_zero, sums
 from clinilake.functions.status import OUTCOME_COUNTS, outcome_counts
-from clinilake.operators.frames import union_all
+from clinilake.operators.frames import tasks_for, union_all
 from clinilake.plans.bookings import dated_bookings, with_scheduled_date
 from clinilake.plans.dimensions import (
     merge_namesakes,
@@ -17,6 +17,9 @@ from clinilake.plans.dimensions import (
 )
 from clinilake.sources.warehouse import Source, Warehouse
 
+# The task that marks distinct patients holds its rows in up to four sorts at once.
+CUBE_BOOKINGS_PER_TASK = 500_000
+
 
 def demand_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Bookings per named specialty and calendar month, against one and twelve months before.
@@ -83,6 +86,7 @@ def appointment_cube(spark: SparkSession, source: Source) -> DataFrame:
 
     Distinct counts are turned into sums of marks, so only the finest cells are expanded sixteen
     times and never the bookings. A patient has one coverage, which therefore needs no marks.
+    The number of tasks that set the marks follows the bookings, so their memory does not grow.
     """
     wh = Warehouse(spark, source)
     bookings = with_scheduled_date(wh["appointment"], wh, "left")
@@ -92,6 +96,7 @@ def appointment_cube(spark: SparkSession, source: Source) -> DataFrame:
         bookings.withColumn("year", F.year("scheduled_on"))
         .groupBy("patient_id", *attributes)
         .agg(*outcome_counts())
+        .repartition(tasks_for(wh["appointment"], CUBE_BOOKINGS_PER_TASK), "patient_id")
     )
     marks = {f"first_{n}": mark.cast("int") for n, mark in enumerate(_first_of_patient(attributes))}
     cube = (

@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from clinilake import analytics, drilldowns, exports, loading, models, quality, reports, streaming
+from clinilake.analytics import demand
 from clinilake.cli import JOBS
 from clinilake.operators import bloom
 from clinilake.operators.hot_keys import is_hot_key
 from clinilake.plans.dimensions import BRIDGE_LIMIT_SETTING
 from clinilake.sources import buckets
 from clinilake.sources.warehouse import Warehouse
+from tests.support.building import booking
 from tests.support.comparing import assert_matches_sql, rows_of
 from tests.support.faults import AS_IF_LARGE, settings
 from tests.support.golden import GOLDEN
@@ -122,6 +124,20 @@ def test_price_that_most_lines_bear_is_salted(spark, warehouse):
     assert rows_of(outliers) == [(0, 1, 2023, 900, 100, "high")]
 
 
+@pytest.mark.parametrize("waves", [2, 4])
+def test_cube_marks_patients_in_more_tasks_as_bookings_grow(spark, warehouse, waves):
+    tasks = waves * max(spark.sparkContext.defaultParallelism, 8)
+    bookings = [
+        booking(n, n % 11, patient_id=n % 7 * 100 or None, facility_id=n % 4)
+        for n in range(10 * tasks)
+    ]
+    source = warehouse(**{**GOLDEN, "appointment": bookings})
+    with mock.patch.object(demand, "CUBE_BOOKINGS_PER_TASK", 10, create=True):
+        cube = analytics.appointment_cube(spark, source)
+    assert re.search(rf"\(patient_id#\w+, {tasks}\), REPARTITION_BY_NUM", plan_of(cube))
+    assert_matches_sql(cube, analytics.appointment_cube, source)
+
+
 def test_publishing_probes_each_column_once(spark, warehouse):
     with mock.patch("clinilake.sources.warehouse.is_hot_key", wraps=is_hot_key) as probe:
         reports.publish_reports(spark, warehouse(**GOLDEN))
