@@ -27,40 +27,45 @@ from clinilake.sources.warehouse import Source, Warehouse
 # Whose past bookings predict the next, and how many average bookings each history is mixed with.
 _HISTORY_WEIGHTS = {"patient_id": 8, "doctor_id": 40}
 
-_SESSION = ["doctor_id", "facility_id", "session_date"]
+_NUMBERS = ["log_wait", *[f"{key}_habit" for key in _HISTORY_WEIGHTS]]
+_LABELS = ["facility_id", "specialty_id", "has_coverage", "weekday", "hour", "age_decade"]
 
+# Small row groups spread later passes over all cores without a shuffle, even from one large file.
+_SPLITTABLE = {"parquet.block.size": 2 * 1024 * 1024}
+
+_SESSION = ["doctor_id", "facility_id", "session_date"]
 
-def _described_bookings(wh: Warehouse) -> DataFrame:
-    """Dated bookings with their doctor, specialty, request date, birth date and coverage."""
-    born = with_birth_date(wh["patient"], wh, "left")
-    patients = born.select("patient_id", "born_on", "has_coverage")
-    bookings = with_requested_date(dated_bookings(wh), wh, "left")
-    bookings = with_practice(bookings, wh, "doctor_id", "specialty_id", how="left")
-    return join_parent(bookings, wh, "patient", patients, "left")
 
+def _known_in_advance(bookings: DataFrame, wh: Warehouse, *kept: str) -> DataFrame:
+    """Describe dated bookings by what is known when they are made, so that no outcome leaks.
 
-def _known_in_advance(bookings: DataFrame, *kept: str) -> DataFrame:
-    """Narrow bookings to what is known when they are made, so no outcome can leak into a score."""
-    wait = F.datediff("scheduled_on", "requested_on")
+    They are narrowed to numbers before they meet the patients, the one join that shuffles them.
+    """
+    bookings = with_requested_date(bookings, wh, "left")
+    bookings = with_practice(bookings, wh, "doctor_id", "specialty_id", how="left")
+    ids = ["appointment_id", *_HISTORY_WEIGHTS, "facility_id", "specialty_id"]
     starts_at = utc_timestamp(epoch_seconds("scheduled_on", "scheduled_time"))
-    return bookings.select(
-        "appointment_id",
+    narrow = bookings.select(
+        *ids,
         "scheduled_on",
         *kept,
-        *_HISTORY_WEIGHTS,
-        "facility_id",
-        "specialty_id",
-        "has_coverage",
-        F.weekday("scheduled_on").alias("weekday"),
         F.when(is_valid_time("scheduled_time"), F.hour(starts_at)).alias("hour"),
-        F.floor((F.year("scheduled_on") - F.year("born_on")) / 10).alias("age_decade"),
-        F.when(wait >= 0, F.log1p(wait)).alias("log_wait"),
+        F.datediff("scheduled_on", "requested_on").alias("wait"),
     )
+    born = with_birth_date(wh["patient"], wh, "left")
+    patients = born.select("patient_id", "born_on", "has_coverage")
+    derived = {
+        "weekday": F.weekday("scheduled_on"),
+        "age_decade": F.floor((F.year("scheduled_on") - F.year("born_on")) / 10),
+        "log_wait": F.when(F.col("wait") >= 0, F.log1p("wait")),
+    }
+    described = join_parent(narrow, wh, "patient", patients, "left")
+    return described.withColumns(derived).drop("born_on", "wait")
 
 
 def _outcomes(wh: Warehouse) -> DataFrame:
-    decided = _described_bookings(wh).filter(is_decided()).withColumn("no_show", is_no_show())
-    return _known_in_advance(decided, "no_show")
+    decided = dated_bookings(wh).filter(is_decided()).withColumn("no_show", is_no_show())
+    return _known_in_advance(decided, wh, "no_show")
 
 
 @dataclass
@@ -78,8 +83,7 @@ class NoShowModel:
     @classmethod
     def train(cls, outcomes: DataFrame) -> "NoShowModel":
         labelled = outcomes.withColumn("label", F.col("no_show").cast("int"))
-        # Rebalancing spreads the solver's passes over all cores, however the input was stored.
-        training = materialize(labelled.hint("rebalance"))
+        training = materialize(labelled.drop("no_show", "scheduled_on"), _SPLITTABLE)
         base_rate = measure(training, rate=F.avg("label"))["rate"]
         record = [F.count("*").alias("bookings"), F.sum("label").alias("missed")]
         histories = {
@@ -89,14 +93,18 @@ class NoShowModel:
             return cls(0.5, histories)
         model = cls(base_rate, histories)
         learner = LogisticRegression(regParam=0.005, tol=1e-3, maxIter=50)
-        model.classifier = learner.fit(model._with_features(training, in_history=True))
+        # The learner evaluates its input more than once, which would repeat the joins' shuffles.
+        examples = model._with_habits(training, in_history=True)
+        staged = materialize(examples.select("label", *_NUMBERS, *_LABELS), _SPLITTABLE)
+        model.classifier = learner.fit(with_features(staged, _NUMBERS, _LABELS))
         return model
 
     def score(self, bookings: DataFrame) -> DataFrame:
         """Add ``risk``, the chance of a no-show. Unknown and unseen values count as average."""
         if self.classifier is None:
             return bookings.withColumn("risk", F.lit(self.base_rate))
-        scored = self.classifier.transform(self._with_features(bookings, in_history=False))
+        described = self._with_habits(bookings, in_history=False)
+        scored = self.classifier.transform(with_features(described, _NUMBERS, _LABELS))
         return scored.select(*bookings.columns, vector_to_array("probability")[1].alias("risk"))
 
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -130,7 +138,7 @@ class NoShowModel:
         hot = is_among_largest(history.filter(F.col("bookings") > SALTS), key, "bookings")
         return salted_join(bookings, history, key, hot, "appointment_id", "left")
 
-    def _with_features(self, bookings: DataFrame, in_history: bool) -> DataFrame:
+    def _with_habits(self, bookings: DataFrame, in_history: bool) -> DataFrame:
         # A training row is taken out of its own history, or the history would give its label away.
         own_booking, own_miss = (1, F.col("label")) if in_history else (0, 0)
         others = F.col("bookings") - own_booking
@@ -141,11 +149,7 @@ class NoShowModel:
                 .withColumn(f"{key}_habit", or_zero(excess / (others + weight)))
                 .drop("bookings", "missed")
             )
-        return with_features(
-            bookings,
-            numbers=["log_wait", *[f"{key}_habit" for key in _HISTORY_WEIGHTS]],
-            labels=["facility_id", "specialty_id", "has_coverage", "weekday", "hour", "age_decade"],
-        )
+        return bookings
 
 
 def no_show_risk(
@@ -184,11 +188,10 @@ def overbooking_plan(
     """
     wh = Warehouse(spark, source)
     model = NoShowModel.train(_outcomes(wh).filter(F.col("scheduled_on") <= as_of))
-    coming = _described_bookings(wh).filter(
-        (F.col("scheduled_on") > as_of) & is_not_cancelled() & F.col("doctor_id").isNotNull()
-    )
+    booked = dated_bookings(wh).filter((F.col("scheduled_on") > as_of) & is_not_cancelled())
+    coming = _known_in_advance(booked, wh).filter(F.col("doctor_id").isNotNull())
     capacities = _stated_capacities(wh) if stated_capacities else None
-    return plan_sessions(model.score(_known_in_advance(coming)), overflow_risk, capacities)
+    return plan_sessions(model.score(coming), overflow_risk, capacities)
 
 
 def _stated_capacities(wh: Warehouse) -> DataFrame:

@@ -3,9 +3,11 @@
 import datetime
 import math
 import random
+from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from clinilake import Warehouse, models
@@ -89,6 +91,16 @@ def test_overbooking_plan_would_rarely_have_overflowed(spark, sample):
     assert extra_arrivals.sum() > 0.25 * past.no_shows.sum()
 
 
+def test_learner_reads_every_example_without_repeating_a_shuffle(spark, warehouse):
+    fit = LogisticRegression.fit
+    spying = mock.patch.object(LogisticRegression, "fit", autospec=True, side_effect=fit)
+    with settings(spark, AS_IF_LARGE), spying as spy:
+        models.overbooking_plan(spark, warehouse(**GOLDEN))
+        _, examples = spy.call_args.args
+        assert "Exchange" not in examples._jdf.queryExecution().executedPlan().toString()
+    assert dict(rows_of(examples.groupBy("label").count())) == {0: 4, 1: 3}
+
+
 def test_session_takes_the_most_extra_bookings_that_keep_within_the_risk(spark):
     def overflow(booked, risk, extra):
         def chances(n, p):
