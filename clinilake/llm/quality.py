@@ -94,5 +94,9 @@ def filter_quality(documents: DataFrame, model: RuleEnsemble, threshold: float =
     Rows come back unchanged: a null text stays null, repeated rows fare alike, and other columns
     may have any name. An empty table gives no rows.
     """
-    rows = documents.select(F.struct("*").alias("row"), whole_text())
-    return with_statistics(rows).filter(model.score() >= threshold).select("row.*")
+    # Fields are named by position, since Arrow cannot return a struct in which a name repeats.
+    fields = [f"_{position}" for position in range(len(documents.columns))]
+    numbered = documents.select("*", whole_text()).toDF(*fields, "text")
+    rows = numbered.select(F.struct(*fields).alias("row"), "text")
+    kept = with_statistics(rows).filter(model.score() >= threshold)
+    return kept.select("row.*").toDF(*documents.columns)
