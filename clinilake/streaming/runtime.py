Stop stream state from reserving disk it does not use

Symptom: stream_payment_matching needed over 0.3 GB of disk for about 4,000 payments.
Evidence: The run was stopped at 0.31 GB on the smallest input, so its CPU was not measured. Every partition opens nine RocksDB stores, and each reserves 4 MB.
Fix: Turn off RocksDB's preallocation for all streams, unless the session has chosen otherwise.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1486 -> 1147 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 8968 -> 4630 s, shuffle 3.71 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.28 GB, longest task 13 -> 29 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1371 -> 1258 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 147 -> 147 MB.

@@ -25,6 +25,8 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Otherwise even an empty store reserves 4 MB of disk, and a join has four in every partition.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 _starting = threading.Lock()
 

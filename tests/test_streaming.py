@@ -169,6 +169,31 @@ def test_prescription_that_grows_hot_after_the_start_is_spread_over_tasks(spark,
     assert max(pq.read_metadata(file).num_rows for file in files) < 2000 / 4
 
 
+def test_repeated_rows_each_match_and_rows_without_a_key_never_do(spark, tmp_path):
+    feed = Feed(tmp_path, calendar=days_from("2024-01-01", 3))
+    payments = [(1, 1, 1, 5), (1, 1, 1, 5), (None, -1, 2, 5), (2, None, 1, 5), (3, 11, None, 5)]
+    deliveries = [
+        {"prescription": [(1, 0), (11, 0), (None, 0), (12, None)], "payment": payments},
+        {"prescription": [(1, 1), (11, 0), (-1, 0)]},
+    ]
+    for tables in deliveries:
+        feed.deliver(**tables)
+        matches = streaming.stream_payment_matching(spark, feed.source, feed.output)
+    assert_same_rows(
+        matches.select("prescription_id", "payment_id", "delay_days"),
+        [(1, 1, 1), (1, 1, 0), (11, None, None)] * 2 + [(-1, None, 2)],
+    )
+
+
+def test_state_stores_reserve_no_disk_beyond_what_they_hold(spark, tmp_path):
+    feed = Feed(tmp_path, calendar=days_from("2024-01-01", 2))
+    feed.deliver(prescription=[(1, 0)], payment=[(1, 1, 1, 5)])
+    streaming.stream_payment_matching(spark, feed.source, feed.output)
+    local = spark._jvm.org.apache.spark.util.Utils.getLocalDir(spark._jsc.getConf())
+    manifests = [file.stat() for file in Path(local).glob("StateStoreId*/workingDir*/MANIFEST-*")]
+    assert manifests and max(512 * file.st_blocks - file.st_size for file in manifests) < 2**20
+
+
 @pytest.mark.parametrize("name", streaming.__all__)
 def test_stream_without_any_file_gives_no_rows(spark, tmp_path, name):
     assert getattr(streaming, name)(spark, Feed(tmp_path).source).collect() == []
