Shuffle plain rows in changes_since_export

Symptom: changes_since_export shuffled 406 MB to compare 0.08 GB of input.
Evidence: Grouping before the shuffle merged almost nothing (2,908,829 booking rows in, 2,908,814 out), yet sent a minimum, a maximum and a count for every value.
Fix: Shuffle the rows as they are and compare them in a window by key. Keys that the export repeats very often are still summed up first, so they do not crowd one task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1497 -> 1192 s, shuffle 4.19 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.43 GB, longest task 47 -> 36 s, peak JVM execution memory of a task 671 -> 570 MB; at 6 GB of input CPU 5832 -> 5582 s, shuffle 24.34 -> 12.18 GB, spill 9.67 -> 2.85 GB, read 6.46 -> 10.13 GB, longest task 137 -> 122 s, peak JVM execution memory of a task 1376 -> 1376 MB; with hot keys, at 1 GB of input CPU 1337 -> 871 s, shuffle 4.19 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.42 GB, longest task 41 -> 27 s, peak JVM execution memory of a task 470 -> 570 MB.

@@ -4,12 +4,15 @@ The export is the table ``export_file``, with one row per file: its ``table_name
 ``csv_text``.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinilake.functions import csv_text, lines
 from clinilake.loading.conform import QUARANTINE
 from clinilake.operators.frames import union_all
+from clinilake.operators.hot_keys import hot_keys, is_among
 from clinilake.schema import EXPORT_FILE, STORED_TABLES, TABLES, TableSpec
 from clinilake.sources.scratch import output_folder, stage_folder
 from clinilake.sources.tables import Table
@@ -84,23 +87,49 @@ def import_warehouse(spark: SparkSession, source: Source, output: str | None = N
     return union_all([*loaded, Table(spark, f"{folder}/{QUARANTINE}").read()])
 
 
-def _differences(spec: TableSpec, stored: DataFrame, exported: DataFrame) -> DataFrame:
-    """One aggregation and no join, so a key that was exported very often is no burden."""
+def _often_exported(exported: Mapping[str, DataFrame]) -> dict[str, Column]:
+    """For each table, a predicate for the keys that its export repeats very often."""
+    keys = union_all(
+        rows.select(F.lit(name).alias("table"), F.col(TABLES[name].key).alias("key"))
+        for name, rows in exported.items()
+    )
+    found = hot_keys(keys.select(F.struct("table", "key").alias("table_key")), "table_key")
+    return {
+        name: is_among(TABLES[name].key, [key for table, key in found if table == name])
+        for name in exported
+    }
+
+
+def _key_summary(spec: TableSpec, per_key: Callable[[Column], Column]) -> list[Column]:
+    """What the rows of one key add up to. ``per_key`` applies an aggregate to those rows."""
     key, *others = spec.columns
+    rows, stored_rows = per_key(F.count("*")), per_key(F.count("is_stored"))
 
     def varies(name: str) -> Column:
-        return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
-
-    varied = F.array_compact(F.array([F.when(varies(name), name) for name in others]))
-    versions = (
-        union_all([stored.withColumn("is_stored", F.lit(True)), exported])
-        .groupBy(F.col(key).alias("row_key"))
-        .agg(
-            (F.count("is_stored") > 0).alias("is_stored"),
-            varied.alias("varied"),
-            F.count_if(F.col("is_stored").isNull()).alias("exported_rows"),
-        )
-    )
+        is_partly_null = per_key(F.count(name)).between(1, rows - 1)
+        return (per_key(F.min(name)) != per_key(F.max(name))) | is_partly_null
+
+    return [
+        per_key(F.first(key)).alias("row_key"),
+        (stored_rows > 0).alias("is_stored"),
+        F.array_compact(F.array([F.when(varies(name), name) for name in others])).alias("varied"),
+        (rows - stored_rows).alias("exported_rows"),
+    ]
+
+
+def _differences(spec: TableSpec, stored: DataFrame, exported: DataFrame, hot: Column) -> DataFrame:
+    """Shuffle each row once as it is, and sum up only the ``hot`` keys beforehand.
+
+    Most keys have one row on each side. Grouping would merge none of them before the shuffle, and
+    send a minimum, a maximum and a count in place of every value.
+    """
+    rows = union_all([stored.withColumn("is_stored", F.lit(True)), exported])
+    by_key = Window.partitionBy(spec.key).orderBy(spec.key)
+    whole_key = by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    summary = _key_summary(spec, lambda aggregate: aggregate.over(whole_key))
+    quiet = rows.filter(~hot).select(*summary, F.row_number().over(by_key).alias("place"))
+    busy = rows.filter(hot).groupBy(spec.key).agg(*_key_summary(spec, lambda aggregate: aggregate))
+    versions = union_all([quiet.filter(F.col("place") == 1), busy])
     difference = (
         F.when(~F.col("is_stored"), "export_only")
         .when(F.col("exported_rows") == 0, "stored_only")
@@ -124,6 +153,8 @@ def changes_since_export(spark: SparkSession, source: Source) -> DataFrame:
     """
     wh = Warehouse(spark, source)
     judged = _judge_records(wh)
+    exported = {name: _typed_rows(judged, name) for name in STORED_TABLES}
+    hot = _often_exported(exported)
     return union_all(
-        _differences(TABLES[name], wh[name], _typed_rows(judged, name)) for name in STORED_TABLES
+        _differences(TABLES[name], wh[name], exported[name], hot[name]) for name in STORED_TABLES
     )

@@ -121,6 +121,26 @@ def test_changes_name_each_differing_column_once(spark, warehouse):
     )
 
 
+def test_repeated_and_null_stored_keys_give_one_row_each(spark, warehouse):
+    repeated = [(1, "a", 1), (1, "a", 1), (2, "a", 1), (2, "a", None), (3, "a", 1), (3, "a", 1)]
+    source = warehouse(
+        export_file=[(1, "medication", "\n".join([HEADER, "1,a,1", "2,a,1", "4,,", ",a,1"]))],
+        medication=[*repeated, (4, None, None), (None, "a", 1), (None, "b", 1)],
+    )
+    assert_same_rows(
+        loading.changes_since_export(spark, source),
+        [
+            ("medication", 2, "changed", ["current_price"], 1),
+            ("medication", 3, "stored_only", [], 0),
+            ("medication", None, "stored_only", ["medication_name"], 0),
+        ],
+    )
+
+
+def test_empty_warehouse_and_export_do_not_differ(spark, empty):
+    assert loading.changes_since_export(spark, empty).collect() == []
+
+
 def test_sample_export_is_read_as_a_plain_parser_reads_it(spark, sample):
     imported = imported_by_hand(sample)
     assert_same_rows(loading.import_warehouse(spark, sample), imported)

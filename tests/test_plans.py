@@ -138,6 +138,29 @@ def test_cube_marks_patients_in_more_tasks_as_bookings_grow(spark, warehouse, wa
     assert_matches_sql(cube, analytics.appointment_cube, source)
 
 
+def test_export_is_compared_without_widening_rows_before_the_shuffle(spark, warehouse):
+    plan = plan_of(loading.changes_since_export(spark, warehouse(**GOLDEN)))
+    assert "partial_min" not in plan
+    assert plan.count("Exchange hashpartitioning(appointment_id") == 1
+
+
+def test_key_that_is_exported_very_often_is_summed_up_before_the_shuffle(spark, warehouse):
+    # The export is made up for the test.
+    records = ["medication_id,medication_name,current_price", "2,b,1", "3,c,1"]
+    records += [f"1,a,{price}" for price in range(5000)]
+    source = warehouse(
+        export_file=[(1, "medication", "\n".join(records))],
+        medication=[(1, "a", 1), (2, "B", 1), (3, "c", 1), (None, "d", 1)],
+    )
+    changes = loading.changes_since_export(spark, source)
+    assert "partial_min(current_price" in plan_of(changes)
+    assert set(rows_of(changes.drop("table_name"))) == {
+        (1, "changed", ("current_price",), 5000),
+        (2, "changed", ("medication_name",), 1),
+        (None, "stored_only", (), 0),
+    }
+
+
 def test_publishing_probes_each_column_once(spark, warehouse):
     with mock.patch("clinilake.sources.warehouse.is_hot_key", wraps=is_hot_key) as probe:
         reports.publish_reports(spark, warehouse(**GOLDEN))
