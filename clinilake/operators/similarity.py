Compare the names of an uncrowded birthday directly

Symptom: duplicate_patient_pairs shuffled 500 MB for 240,001 patients.
Evidence: Every name was cut into segments, however few people shared its birthday. That made 3,401,295 rows, which went through three shuffles of 174, 200 and 85 MB.
Fix: Join the names of a day directly while it has at most about 2,000 of them. Larger days, and days on which an id repeats, still use segments. Only the list of those days is broadcast, behind the usual size check.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 845 -> 508 s, shuffle 5.56 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.43 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 503 -> 118 MB; at 6 GB of input CPU 3827 -> 1330 s, shuffle 33.54 -> 1.92 GB, spill 7.05 -> 0.00 GB, read 2.96 -> 2.58 GB, longest task 93 -> 29 s, peak JVM execution memory of a task 2013 -> 302 MB; with hot keys, at 1 GB of input CPU 676 -> 432 s, shuffle 4.61 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.37 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 436 -> 118 MB.

@@ -1,16 +1,18 @@
-"""An exact edit-distance self-join that does not compare all the texts of a block.
+"""An exact edit-distance self-join that does not compare all the texts of a large block.
 
 Cut a text into k + 1 segments, and any text within k edits of it contains one of them unchanged
 and near the same place (Li et al., Pass-Join, 2011). Texts are therefore only compared if they
 meet in a bucket named by such a segment. What remains of two matching texts without that segment
 is again within k edits, so a crowded bucket is split by applying the same rule to the remainders.
+
+The buckets hold many copies of each text, so a small block is cheaper to compare whole.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinilake.operators.frames import union_all
-from clinilake.operators.joins import skew_join
+from clinilake.operators.joins import broadcast_if_small, skew_join
 from clinilake.sources.scratch import materialize
 
 # A bucket is compared directly if that takes at most this many comparisons per entry, which
@@ -24,13 +26,33 @@ def similar_texts(texts: DataFrame, max_edits: int) -> DataFrame:
     ``texts`` has ``id``, ``block`` and ``text``, with no nulls and no text twice in a block.
     Returns ``id_a``, ``id_b`` and ``distance``. An edit adds, drops or replaces one code point.
     """
+    lettered = texts.withColumn("letters", _letter_bits("text"))
+    to_cut = broadcast_if_small(materialize(_blocks_to_cut(texts, max_edits)))
+    candidates = [
+        _pairs_in_blocks(lettered.join(to_cut, "block", "anti"), max_edits),
+        _pairs_in_buckets(_in_buckets(lettered.join(to_cut, "block", "semi"), max_edits)),
+    ]
+    return _compare(union_all(candidates), max_edits)
+
+
+def _blocks_to_cut(texts: DataFrame, max_edits: int) -> DataFrame:
+    """The blocks that are too large to compare whole, or whose ids do not tell the texts apart."""
+    entries_per_text = max_edits + 2
+    blocks = texts.groupBy("block").agg(
+        F.count("*").alias("texts"), F.count_distinct("id").alias("ids")
+    )
+    is_large = F.col("texts") > COMPARISONS_PER_ENTRY * entries_per_text
+    return blocks.filter(is_large | (F.col("ids") < F.col("texts"))).select("block")
+
+
+def _in_buckets(texts: DataFrame, max_edits: int) -> DataFrame:
+    """The texts as entries of buckets that need no further splitting."""
     # A text enters once as the shorter of a pair, and once as the longer for each length by which
     # it may exceed the shorter.
     roles = [(True, 0), *[(False, surplus) for surplus in range(max_edits + 1)]]
     role = [F.struct(F.lit(s).alias("is_shorter"), F.lit(n).alias("surplus")) for s, n in roles]
     entries = (
-        texts.withColumn("letters", _letter_bits("text"))
-        .select("*", F.col("text").alias("rest"), F.inline(F.array(*role)))
+        texts.select("*", F.col("text").alias("rest"), F.inline(F.array(*role)))
         .withColumn("bucket", F.xxhash64("block", _shorter_length()))
         .filter(_shorter_length() >= 0)
     )
@@ -40,7 +62,7 @@ def similar_texts(texts: DataFrame, max_edits: int) -> DataFrame:
         comparable.append(placed.filter(~F.col("is_crowded")))
         entries = placed.filter("is_crowded")
         if entries.isEmpty():
-            return _compare(union_all(comparable), max_edits)
+            return union_all(comparable)
 
 
 def _letter_bits(text: str) -> Column:
@@ -108,22 +130,41 @@ def _with_crowding(entries: DataFrame, max_edits: int) -> DataFrame:
     return skew_join(entries, shared.select("bucket", is_crowded.alias("is_crowded")), "bucket")
 
 
-def _compare(entries: DataFrame, max_edits: int) -> DataFrame:
+def _side(texts: DataFrame, name: str) -> DataFrame:
+    own = ("id", "text", "letters", "length", "surplus")
+    return texts.withColumnsRenamed({column: f"{column}_{name}" for column in own})
+
+
+def _pairs_in_blocks(texts: DataFrame, max_edits: int) -> DataFrame:
+    """Texts of one block and of nearly the same length, the shorter as ``a``."""
+    measured = texts.withColumn("length", F.length("text"))
+    surplus = F.col("length_b") - F.col("length_a")
+    return (
+        _side(measured, "a")
+        .join(_side(measured, "b"), "block")
+        .filter(surplus.between(0, max_edits))
+        .filter((surplus > 0) | (F.col("id_a") < F.col("id_b")))
+    )
+
+
+def _pairs_in_buckets(entries: DataFrame) -> DataFrame:
+    """Texts that meet in a bucket, the shorter as ``a``."""
+
     def side(is_shorter: bool, name: str) -> DataFrame:
-        own = {column: f"{column}_{name}" for column in ("id", "text", "letters", "surplus")}
         chosen = entries.filter(F.col("is_shorter") == is_shorter)
-        return chosen.select("bucket", "block", *own).withColumnsRenamed(own)
+        return _side(chosen.select("bucket", "block", "id", "text", "letters", "surplus"), name)
+
+    # Texts of equal length meet in both roles; the ids pick one of the two meetings.
+    is_first_meeting = (F.col("surplus_b") > 0) | (F.col("id_a") < F.col("id_b"))
+    return side(True, "a").join(side(False, "b"), ["bucket", "block"]).filter(is_first_meeting)
+
 
+def _compare(pairs: DataFrame, max_edits: int) -> DataFrame:
     def loses_few_letters(one: str, other: str) -> Column:
         return F.bit_count(F.col(one).bitwiseAND(F.bitwise_not(other))) <= max_edits
 
-    # Texts of equal length meet in both roles; the ids pick one of the two meetings.
-    is_first_meeting = (F.col("surplus_b") > 0) | (F.col("id_a") < F.col("id_b"))
     return (
-        side(True, "a")
-        .join(side(False, "b"), ["bucket", "block"])
-        .filter(is_first_meeting)
-        .filter(loses_few_letters("letters_a", "letters_b"))
+        pairs.filter(loses_few_letters("letters_a", "letters_b"))
         .filter(loses_few_letters("letters_b", "letters_a"))
         .select("id_a", "id_b", F.levenshtein("text_a", "text_b", max_edits).alias("distance"))
         .filter(F.col("distance") > 0)

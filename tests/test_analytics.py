@@ -111,6 +111,24 @@ def test_duplicate_pairs_are_the_same_in_tiny_tiles(spark, awkward, monkeypatch)
     assert_matches_sql(query(spark, awkward), query, awkward)
 
 
+def test_duplicate_pairs_repeat_with_their_rows_and_skip_incomplete_ones(spark, warehouse):
+    # The people and their document numbers are made up for the test.
+    patients = [
+        *[(1, None, "Ana", "Paz", 0)] * 2,
+        (2, None, "ana ", "PAZ", 0),
+        (3, None, "Anna", "Paz", 0),
+        (4, None, "Ana", "Paz", 1),
+        (5, None, "Ana", "Pas", 1),
+        (6, None, None, "Paz", 1),
+        (7, None, "Ana", " ", 1),
+        (8, None, "Ana", "Paz", None),
+        (None, None, "Ana", "Paz", 1),
+    ]
+    pairs = quality.duplicate_patient_pairs(spark, warehouse(calendar=DAYS, patient=patients))
+    expected = [(1, 2, 0)] * 4 + [(1, 3, 1)] * 2 + [(2, 3, 1), (4, 5, 1)]
+    assert_same_rows(pairs.drop("born_on"), expected)
+
+
 def test_identity_follows_names_and_documents_through_a_chain(spark, warehouse, tmp_path):
     # The people and their document numbers are made up for the test.
     patients = [

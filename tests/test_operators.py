@@ -4,6 +4,7 @@ import datetime
 import random
 from collections import Counter
 from itertools import accumulate, combinations, groupby
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -155,6 +156,20 @@ def test_similar_texts_finds_every_pair_at_any_depth(spark, monkeypatch, max_edi
     assert_same_rows(ordered, [pair for pair in pairs if pair[2] <= max_edits])
 
 
+def test_only_large_blocks_are_cut_into_segments(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "COMPARISONS_PER_ENTRY", 2)
+    small = ["", "a", "ana", "aña", "anna", "annabel"]
+    large = [f"paz {n * 37}" for n in range(20)]
+    texts = [(n, int(word in large), word) for n, word in enumerate(small + large)]
+    with mock.patch.object(similarity, "_split", wraps=similarity._split) as split:
+        result = similarity.similar_texts(frame(spark, texts, "id", "block", "text"), 2)
+    entries, _ = split.call_args_list[0].args
+    assert set(rows_of(entries.select("block"))) == {(1,)}
+    in_one_block = [(a, b) for a, b in combinations(texts, 2) if a[1] == b[1]]
+    pairs = [(a[0], b[0], edit_distance(a[2], b[2])) for a, b in in_one_block]
+    assert_same_rows(result, [pair for pair in pairs if pair[2] <= 2])
+
+
 def test_components_follow_long_chains_stars_and_cycles(spark):
     shuffled = random.Random(3).sample(range(-200, 0), 200)
     edges = [*zip(shuffled, shuffled[1:]), *[(n, n + 1) for n in range(1000, 1300)]]
