Group equal patient spellings in one shuffle

Symptom: duplicate_patient_pairs still shuffled 53 MB for 240,001 patients.
Evidence: Summing up equal spellings and joining the sums back moved every name three times, 9 MB each, although nearly every spelling belongs to one patient.
Fix: Mark each spelling's first record with a window. Spellings that very many patients share keep the sum and join, so they do not crowd one task.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 845 -> 508 s, shuffle 5.56 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.43 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 503 -> 118 MB; at 6 GB of input CPU 3827 -> 1330 s, shuffle 33.54 -> 1.92 GB, spill 7.05 -> 0.00 GB, read 2.96 -> 2.58 GB, longest task 93 -> 29 s, peak JVM execution memory of a task 2013 -> 302 MB; with hot keys, at 1 GB of input CPU 676 -> 432 s, shuffle 4.61 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.37 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 436 -> 118 MB.

@@ -4,11 +4,12 @@ Names are compared as first name, space, last name, without outer spaces and in
 Accents, inner spaces and Unicode form matter. Equal names are collapsed before any are compared.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinilake.operators.frames import union_all
 from clinilake.operators.graphs import connected_components
+from clinilake.operators.hot_keys import is_hot_key
 from clinilake.operators.joins import skew_join
 from clinilake.operators.similarity import similar_texts
 from clinilake.plans.dimensions import join_parent, with_birth_date
@@ -28,12 +29,18 @@ def _named_patients(wh: Warehouse) -> DataFrame:
 
 
 def _with_lowest_id(patients: DataFrame, *alike: str) -> DataFrame:
-    """Add ``lowest_id`` and ``records`` of the patients that agree in the ``alike`` columns."""
-    hashed = patients.withColumn("hash", F.xxhash64(*alike))
-    groups = hashed.groupBy("hash", *alike).agg(
-        F.min("patient_id").alias("lowest_id"), F.count("*").alias("records")
-    )
-    return skew_join(hashed, groups, ["hash", *alike]).drop("hash")
+    """Add ``lowest_id`` and ``records`` of the patients that agree in the ``alike`` columns.
+
+    Nearly every group is one patient, for which a window takes one shuffle and joining a summary
+    back takes three. Only very large groups are joined, as a window would give each to one task.
+    """
+    measures = {"lowest_id": F.min("patient_id"), "records": F.count("*")}
+    hashed = patients.dropna(subset=alike).withColumn("hash", F.xxhash64(*alike))
+    hot, group = is_hot_key(hashed, "hash"), Window.partitionBy(*alike)
+    quiet = hashed.filter(~hot).withColumns({name: it.over(group) for name, it in measures.items()})
+    busy = hashed.filter(hot)
+    groups = busy.groupBy("hash", *alike).agg(*[it.alias(name) for name, it in measures.items()])
+    return union_all([quiet, skew_join(busy, groups, ["hash", *alike])]).drop("hash")
 
 
 def _spellings(patients: DataFrame) -> DataFrame:

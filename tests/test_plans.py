@@ -15,7 +15,7 @@ from clinilake.operators.hot_keys import is_hot_key
 from clinilake.plans.dimensions import BRIDGE_LIMIT_SETTING
 from clinilake.sources import buckets
 from clinilake.sources.warehouse import Warehouse
-from tests.support.building import booking
+from tests.support.building import booking, days_from
 from tests.support.comparing import assert_matches_sql, rows_of
 from tests.support.faults import AS_IF_LARGE, settings
 from tests.support.golden import GOLDEN
@@ -161,6 +161,22 @@ def test_key_that_is_exported_very_often_is_summed_up_before_the_shuffle(spark,
     }
 
 
+def test_patients_are_shuffled_once_to_find_equal_spellings(spark, warehouse):
+    plans = all_plans(quality.duplicate_patient_pairs, spark, warehouse(**GOLDEN))
+    assert len(re.findall(r"Exchange hashpartitioning\(.*full_name#", plans)) == 1
+
+
+def test_spelling_that_most_patients_bear_is_summed_up_before_the_shuffle(spark, warehouse):
+    # The people are made up for the test.
+    patients = [(10 * n, None, "Ana", "Paz", 0) for n in range(5000)]
+    patients += [(-10, None, "Anna", "Paz", 0), (-20, None, "Luis", "Sosa", 0)]
+    source = warehouse(calendar=days_from("2024-01-01", 1), patient=patients)
+    plans = all_plans(quality.duplicate_patient_pairs, spark, source)
+    assert "partial_min(patient_id" in plans
+    clusters = quality.patient_identity_clusters(spark, source).select("person_id", "records")
+    assert Counter(rows_of(clusters)) == {(-10, 5001): 5001, (-20, 1): 1}
+
+
 def test_publishing_probes_each_column_once(spark, warehouse):
     with mock.patch("clinilake.sources.warehouse.is_hot_key", wraps=is_hot_key) as probe:
         reports.publish_reports(spark, warehouse(**GOLDEN))
