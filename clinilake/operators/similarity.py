Shuffle the name segments of a crowded birthday once

Symptom: On crowded birthdays, duplicate_patient_pairs shuffled every name segment twice. More birthdays become crowded as the table grows.
Evidence: The first shuffle only removed repeated segments, and removed none (3,401,295 rows in and out when all names were cut). It was also read twice.
Fix: Remove repeats only from the buckets that are split again, where they would multiply. The pairs are still made distinct at the end.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 845 -> 508 s, shuffle 5.56 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.43 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 503 -> 118 MB; at 6 GB of input CPU 3827 -> 1330 s, shuffle 33.54 -> 1.92 GB, spill 7.05 -> 0.00 GB, read 2.96 -> 2.58 GB, longest task 93 -> 29 s, peak JVM execution memory of a task 2013 -> 302 MB; with hot keys, at 1 GB of input CPU 676 -> 432 s, shuffle 4.61 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.37 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 436 -> 118 MB.

@@ -60,9 +60,11 @@ def _in_buckets(texts: DataFrame, max_edits: int) -> DataFrame:
     while True:
         placed = materialize(_with_crowding(_split(entries, max_edits), max_edits))
         comparable.append(placed.filter(~F.col("is_crowded")))
-        entries = placed.filter("is_crowded")
-        if entries.isEmpty():
+        crowded = placed.filter("is_crowded")
+        if crowded.isEmpty():
             return union_all(comparable)
+        # Repeated letters can put a text in a bucket twice, and each split would multiply that.
+        entries = crowded.distinct()
 
 
 def _letter_bits(text: str) -> Column:
@@ -109,7 +111,6 @@ def _split(entries: DataFrame, max_edits: int) -> DataFrame:
             F.xxhash64("bucket", "segment", piece).alias("bucket"),
             F.concat(F.left("rest", start), F.substr("rest", end + 1)).alias("rest"),
         )
-        .distinct()
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 from clinilake import analytics, drilldowns, exports, loading, models, quality, reports, streaming
 from clinilake.analytics import demand
 from clinilake.cli import JOBS
-from clinilake.operators import bloom
+from clinilake.operators import bloom, similarity
 from clinilake.operators.hot_keys import is_hot_key
 from clinilake.plans.dimensions import BRIDGE_LIMIT_SETTING
 from clinilake.sources import buckets
@@ -177,6 +177,17 @@ def test_spelling_that_most_patients_bear_is_summed_up_before_the_shuffle(spark,
     assert Counter(rows_of(clusters)) == {(-10, 5001): 5001, (-20, 1): 1}
 
 
+def test_segments_of_a_crowded_birthday_are_shuffled_by_bucket_only(spark, warehouse):
+    # The people are made up for the test.
+    patients = [(n, None, "Ana", f"Paz {n}", 0) for n in range(100)]
+    source = warehouse(calendar=days_from("2024-01-01", 1), patient=patients)
+    with mock.patch.object(similarity, "COMPARISONS_PER_ENTRY", 20):
+        plans = all_plans(quality.duplicate_patient_pairs, spark, source)
+    first_split = next(plan for plan in plans.split("AdaptiveSparkPlan") if "segment#" in plan)
+    keys = re.findall(r"Exchange hashpartitioning\(([^#]*)#", first_split)
+    assert keys and all(key.endswith("bucket") for key in keys)
+
+
 def test_publishing_probes_each_column_once(spark, warehouse):
     with mock.patch("clinilake.sources.warehouse.is_hot_key", wraps=is_hot_key) as probe:
         reports.publish_reports(spark, warehouse(**GOLDEN))
