Keep each stream join's state in one store

Symptom: stream_payment_matching spent much of its time opening and committing state stores, however few rows a batch had.
Evidence: Its two joins opened four RocksDB stores each in every partition. About 4,000 payments took 47 seconds of task time.
Fix: Use Spark's single-store join format when state is in RocksDB, so a partition has three stores instead of nine. Existing checkpoints keep their format and still resume.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1486 -> 1147 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 8968 -> 4630 s, shuffle 3.71 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.28 GB, longest task 13 -> 29 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1371 -> 1258 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 147 -> 147 MB.

@@ -18,16 +18,20 @@ from clinilake.schema import table_spec
 from clinilake.sources.files import Location
 from clinilake.sources.tables import Table
 
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # State that is never dropped belongs on disk, and each batch should upload only its changes.
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _PROVIDER: _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # Otherwise even an empty store reserves 4 MB of disk, and a join has four in every partition.
+    # Otherwise even an empty store reserves 4 MB of disk.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
+# A join then opens and commits one store in each partition instead of four. Other providers refuse
+# this format, and a checkpoint keeps the format that it was started with.
+_ROCKSDB_JOIN_SETTINGS = {"spark.sql.streaming.join.stateFormatVersion": "3"}
 _starting = threading.Lock()
 
 
@@ -66,9 +70,11 @@ def read_stream(spark: SparkSession, folder: str, table: str, pace: Pace) -> Dat
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session has not chosen itself to queries started here."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    is_rocksdb = spark.conf.get(_PROVIDER, _ROCKSDB) == _ROCKSDB
+    wanted = _STATE_SETTINGS | (_ROCKSDB_JOIN_SETTINGS if is_rocksdb else {})
+    unset = [name for name in wanted if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, wanted[name])
     try:
         yield
     finally:

@@ -19,6 +19,7 @@ from tests.support.comparing import assert_matches_sql, assert_same_rows, rows_o
 from tests.support.faults import settings, stopping_at
 
 STREAMED = ("appointment", "intake", "payment", "prescription", "prescription_item")
+HEAP_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
 
 class Feed:
@@ -194,6 +195,26 @@ def test_state_stores_reserve_no_disk_beyond_what_they_hold(spark, tmp_path):
     assert manifests and max(512 * file.st_blocks - file.st_size for file in manifests) < 2**20
 
 
+@pytest.mark.parametrize(
+    "chosen, stores",
+    [
+        ({}, 3),
+        ({"spark.sql.streaming.join.stateFormatVersion": "2"}, 9),
+        ({"spark.sql.streaming.stateStore.providerClass": HEAP_PROVIDER}, 9),
+    ],
+)
+def test_joins_keep_one_store_each_unless_started_otherwise(spark, tmp_path, chosen, stores):
+    feed = Feed(tmp_path, calendar=days_from("2024-01-01", 2))
+    feed.deliver(prescription=[(1, 0)], payment=[(1, 2, 1, 5)])
+    with settings(spark, {"spark.sql.shuffle.partitions": "1", **chosen}):
+        streaming.stream_payment_matching(spark, feed.source, feed.output)
+    feed.deliver(prescription=[(2, 0)], payment=[(2, 1, 1, 5)])
+    matches = streaming.stream_payment_matching(spark, feed.source, feed.output)
+    assert_same_rows(matches.select("prescription_id", "payment_id"), [(1, 2), (2, 1)])
+    state = feed.output / "payment_matches/_checkpoint/state"
+    assert len([*state.rglob("2.changelog"), *state.rglob("2.delta")]) == stores
+
+
 @pytest.mark.parametrize("name", streaming.__all__)
 def test_stream_without_any_file_gives_no_rows(spark, tmp_path, name):
     assert getattr(streaming, name)(spark, Feed(tmp_path).source).collect() == []
